@@ -1,0 +1,165 @@
+"""Ranks, lags and running sums that stay distributed when one market holds much of the data.
+
+A window function moves each of its groups into one task. That is the cheapest plan for a market of
+ordinary size and an impossible one for a market with millions of states or files. The operators here
+count the rows of each market first, give ordinary markets a plain window, and give *hot* markets an
+exact plan that spreads every group over many tasks. Both routes return the same rows.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillscope.functions.columns import ColumnOrName
+from tillscope.functions.numbers import or_zero
+from tillscope.storage import materialize
+
+MAX_TASK_ROWS_SETTING = "spark.tillscope.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 2_000_000
+
+# Hot markets are named in a filter up to this number. Beyond it every market takes the hot route.
+MAX_NAMED_MARKETS = 1_000
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def max_task_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is asked to hold."""
+    return int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
+
+
+def by_market_size(
+    frame: DataFrame, ordinary: Transform, hot: Transform, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``hot`` to the markets above :func:`max_task_rows` and ``ordinary`` to all others.
+
+    Counting runs one small job. Where ``frame`` is costly to compute, pass the stored table that it
+    derives from as ``sized_by``, and only the ``market_id`` column of that table is read.
+    """
+    sizes = (frame if sized_by is None else sized_by).groupBy("market_id").count()
+    oversized = sizes.where(F.col("count") > max_task_rows(frame.sparkSession))
+    markets = [row.market_id for row in oversized.take(MAX_NAMED_MARKETS + 1)]
+    if not markets:
+        return ordinary(frame)
+    if len(markets) > MAX_NAMED_MARKETS:
+        return hot(frame)
+    is_hot = F.col("market_id").isin(markets)
+    return ordinary(frame.where(~is_hot)).unionByName(hot(frame.where(is_hot)))
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of an input whose rows are few but costly. Large scans stay as they are."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores, key)
+
+
+def top_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Safe for groups of any size: Spark plans this shape as a ``WindowGroupLimit``, in which every task
+    keeps only its own best ``count`` rows of a group before the shuffle.
+    """
+    numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Window columns over ordered groups of any size. Each mapping goes from new name to source.
+
+    Attributes:
+        keys: Columns that identify a group; they include ``market_id``.
+        order: The order of a group's rows.
+        position: Name of the column that numbers a group's rows from 1.
+        lags: A column's value so many rows earlier, or later if the distance is negative.
+        firsts: A column's value in the group's first row.
+        running_sums: A column's sum up to and including the row.
+        totals: A column's sum over the whole group.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    position: str = "position"
+    lags: Mapping[str, tuple[str, int]] = field(default_factory=dict)
+    firsts: Mapping[str, str] = field(default_factory=dict)
+    running_sums: Mapping[str, str] = field(default_factory=dict)
+    totals: Mapping[str, str] = field(default_factory=dict)
+
+    def add_to(self, frame: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+        """``frame`` with the window columns added. See :func:`by_market_size` for ``sized_by``."""
+        return by_market_size(frame, self._in_one_window, self._in_blocks, sized_by)
+
+    def _in_one_window(self, frame: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return frame.withColumns(
+            {self.position: F.row_number().over(group).cast("long")}
+            | {name: F.lag(source, rows).over(group) for name, (source, rows) in self.lags.items()}
+            | {name: F.first(source).over(so_far) for name, source in self.firsts.items()}
+            | {name: or_zero(F.sum(source).over(so_far)) for name, source in self.running_sums.items()}
+            | {name: F.sum(source).over(whole) for name, source in self.totals.items()}
+        )
+
+    def _in_blocks(self, frame: DataFrame) -> DataFrame:
+        """Cut each group into blocks of consecutive positions, and run the windows per block."""
+        rows = self._numbered(frame)
+        size = max_task_rows(frame.sparkSession)
+
+        def block_at(shift: int) -> Column:
+            return F.floor((F.col(self.position) + shift) / size)
+
+        blocked = result = rows.withColumn("_block", block_at(0))
+        block = Window.partitionBy(*self.keys, "_block").orderBy(self.position)
+        if self.lags:
+            # Rows near the edge of a block are lent to the neighbouring blocks that look at them.
+            distances = [0, *(distance for _, distance in self.lags.values())]
+            readers = F.sequence(block_at(min(distances)), block_at(max(distances)))
+            result = (
+                rows.withColumn("_block", F.explode(readers))
+                .withColumns({name: F.lag(*lag).over(block) for name, lag in self.lags.items()})
+                .where(F.col("_block") == block_at(0))
+            )
+        if self.firsts or self.running_sums or self.totals:
+            result = result.join(self._carried_into_blocks(blocked), [*self.keys, "_block"], "left")
+        for name, source in self.running_sums.items():
+            result = result.withColumn(name, or_zero(name) + or_zero(F.sum(source).over(block)))
+        return result.drop("_block")
+
+    def _numbered(self, frame: DataFrame) -> DataFrame:
+        """Positions from one distributed sort: a row's place in its slice, plus the slices before it."""
+        # Sorting by the source partition last lets even identical rows spread over several slices.
+        in_order = frame.withColumn("_source", F.spark_partition_id()).orderBy(
+            *self.keys, *self.order, "_source"
+        )
+        marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        rows = materialize(in_order.withColumns(marks).drop("_source"))
+        slices = rows.groupBy(*self.keys, "_slice").agg(
+            F.count("*").alias("_size"), F.min("_row").alias("_first_row")
+        )
+        before = F.sum("_size").over(Window.partitionBy(*self.keys).orderBy("_slice")) - F.col("_size")
+        shifts = slices.select(*self.keys, "_slice", (before - F.col("_first_row") + 1).alias("_shift"))
+        return rows.join(shifts, [*self.keys, "_slice"], "left").select(
+            *frame.columns, (F.col("_row") + F.col("_shift")).alias(self.position)
+        )
+
+    def _carried_into_blocks(self, blocked: DataFrame) -> DataFrame:
+        """One row per block with what it needs to know of the rest of its group."""
+        summaries = blocked.groupBy(*self.keys, "_block").agg(
+            *[F.min_by(source, self.position).alias(name) for name, source in self.firsts.items()],
+            *[F.sum(source).alias(name) for name, source in {**self.running_sums, **self.totals}.items()],
+        )
+        group = Window.partitionBy(*self.keys).orderBy("_block")
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return summaries.withColumns(
+            {name: F.first(name).over(group) for name in self.firsts}
+            | {name: F.sum(name).over(earlier) for name in self.running_sums}
+            | {name: F.sum(name).over(whole) for name in self.totals}
+        )

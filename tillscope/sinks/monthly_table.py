@@ -1,0 +1,102 @@
+"""A Parquet table with one partition per month, whose rows can be replaced by key."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillscope import storage
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table in ``folder/data`` that any Parquet reader can open. It expects one writer at a time.
+
+    Revisions concern a few recent months, so an update rewrites only the partitions that it touches.
+    Spark swaps partitions one by one, and a stop in between could lose one. Their new content is
+    therefore saved in ``folder/pending`` first, and the next update completes an unfinished swap.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    month_column: str = "date"
+
+    @property
+    def data_path(self) -> str:
+        """Where the table's partitions lie."""
+        return storage.join_path(self.folder, "data")
+
+    @property
+    def _pending_rows(self) -> str:
+        return storage.join_path(self.folder, "pending")
+
+    @property
+    def _pending_months(self) -> str:
+        return storage.join_path(self.folder, "pending_months.txt")
+
+    @property
+    def _seeded_note(self) -> str:
+        return storage.join_path(self.folder, "seeded.txt")
+
+    def read(self) -> DataFrame:
+        """The table's rows; none before the first write."""
+        if not storage.exists(self.spark, self.data_path):
+            storage.make_folder(self.spark, self.data_path)
+        return self.spark.read.schema(self.schema).parquet(self.data_path).select(*self._columns())
+
+    def is_seeded(self) -> bool:
+        """Whether :meth:`seed` has run to its end."""
+        return storage.exists(self.spark, self._seeded_note)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table its first rows. A table that already has them is left as it is."""
+        if not self.is_seeded():
+            self._write(rows.select(*self._columns()), "static")
+            storage.write_note(self.spark, self._seeded_note, "")
+
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows that match ``scope`` on all of its columns, and add ``rows``.
+
+        ``scope`` includes the month column and covers every new row, so a repeated call changes nothing.
+        """
+        self._swap_in_pending()
+        months = self.months_of(scope)
+        if not months:
+            return
+        touched = self.read().where(F.col(self.month_column).isin(months))
+        kept = touched.join(scope, scope.columns, "left_anti")
+        content = kept.unionByName(rows.select(*self._columns())).select(*self._columns())
+        if not any(storage.exists(self.spark, self._partition(month)) for month in months):
+            self._write(content, "dynamic")
+            return
+        content.write.mode("overwrite").parquet(self._pending_rows)
+        storage.write_note(self.spark, self._pending_months, "\n".join(months))
+        self._swap_in_pending()
+
+    def months_of(self, frame: DataFrame) -> list[str]:
+        """The distinct months of a frame. The calendar bounds their number."""
+        return sorted(month for (month,) in frame.select(self.month_column).distinct().collect())
+
+    def _swap_in_pending(self) -> None:
+        months = storage.read_note(self.spark, self._pending_months).split()
+        if not months:
+            return
+        content = self.spark.read.schema(self.schema).parquet(self._pending_rows)
+        self._write(content, "dynamic")
+        # A dynamic overwrite leaves a month alone if no row of it remains.
+        for month in set(months) - set(self.months_of(content)):
+            content.drop(self.month_column).limit(0).write.mode("overwrite").parquet(self._partition(month))
+        storage.write_note(self.spark, self._pending_months, "")
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+        writer = rows.hint("rebalance", self.month_column).write.partitionBy(self.month_column)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.data_path)
+
+    def _partition(self, month: str) -> str:
+        return storage.join_path(self.data_path, f"{self.month_column}={month}")
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
