@@ -81,7 +81,7 @@ def _facts(spark: SparkSession, options: Options) -> None:
 def _marts(spark: SparkSession, options: Options) -> None:
     """Publish the two standard marts from stored facts, or the marts of a folder of SQL files."""
     if options.sql:
-        sql_marts.publish_sql_marts(spark, sql_marts.read_registry(options.sql), options.input, options.output)
+        sql_marts.publish_sql_folder(spark, options.sql, options.input, options.output)
     else:
         marts.publish_marts(*read_facts(spark, options.input), options.output)
 

@@ -145,7 +145,8 @@ def concentration_index(rates: DataFrame) -> DataFrame:
         running_sums={"so_far": "pos_yoy"},
         totals={"total_growth": "pos_yoy"},
     )
-    ranked = largest_first.add_to(state_growth(rates).select(*MARKET_MONTH, "pos_yoy"), sized_by=rates)
+    growth = state_growth(rates).select(*MARKET_MONTH, "pos_yoy")
+    ranked = largest_first.add_to(growth, rates.select(*MARKET_MONTH))
     hhi = F.sum(F.try_divide("pos_yoy", "total_growth") ** 2)
     reaches_half = settled(F.try_divide("so_far", "total_growth")) >= 0.5
     return ranked.groupBy(*MARKET_MONTH).agg(

@@ -71,9 +71,9 @@ def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order:
         panel = panel.join(only, PEER_GROUP, "left_semi")
     scored = by_market_size(
         panel,
+        rates.select(*MARKET_MONTH),
         ordinary=partial(_score_in_windows, in_order=in_order),
         hot=partial(_score_by_joins, in_order=in_order),
-        sized_by=rates,
     )
     return scored.select(
         *_PANEL_COLUMNS,
@@ -85,13 +85,14 @@ def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order:
 
 
 def _score_in_windows(panel: DataFrame, in_order: bool) -> DataFrame:
-    """One shuffle serves all three windows and, when it is by range, the published order as well."""
-    group = Window.partitionBy(*PEER_GROUP)
+    """One shuffle serves both windows and, when it is by range, the published order as well."""
+    ranked = Window.partitionBy(*PEER_GROUP).orderBy(*rank_order())
+    whole_group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scored = (
         (panel.repartitionByRange(*PEER_GROUP) if in_order else panel.repartition(*PEER_GROUP))
         .withColumn("region_growth", F.sum("pos_yoy").over(Window.partitionBy(*PEER_GROUP, "region")))
-        .withColumn("state_rank", F.row_number().over(group.orderBy(*rank_order())))
-        .withColumn("group_growth", F.sum("pos_yoy").over(group))
+        .withColumn("group_growth", F.sum("pos_yoy").over(whole_group))
+        .withColumn("state_rank", F.row_number().over(ranked))
     )
     return scored.sortWithinPartitions(*PEER_GROUP, "state") if in_order else scored
 
@@ -120,15 +121,23 @@ def _score_by_joins(panel: DataFrame, in_order: bool) -> DataFrame:
 
 def state_ranks(rates: DataFrame) -> DataFrame:
     """Every panel row with its ``state_rank`` by growth among its peers, from first to last."""
-    return OrderedGroups(PEER_GROUP, rank_order(), position="state_rank").add_to(growth_panel(rates), rates)
+    by_growth = OrderedGroups(PEER_GROUP, rank_order(), position="state_rank")
+    return by_growth.add_to(growth_panel(rates), rates.select(*MARKET_MONTH))
 
 
 def by_region(rates: DataFrame) -> DataFrame:
     """Each region's growth and ``share`` of it per month, for every industry and for all of them."""
-    regions = (
-        growth_panel(rates)
-        .groupBy(*PEER_GROUP, "region")
-        .agg(F.count_distinct("state").alias("state_count"), F.sum("pos_yoy").alias("pos_yoy"))
+
+    def summed(panel: DataFrame, state_count: Column) -> DataFrame:
+        regions = panel.groupBy(*PEER_GROUP, "region")
+        return regions.agg(state_count.cast("long").alias("state_count"), F.sum("pos_yoy").alias("pos_yoy"))
+
+    # A small set of states combines before the shuffle, whereas a distinct count shuffles every state.
+    regions = by_market_size(
+        growth_panel(rates),
+        rates.select(*MARKET_MONTH),
+        ordinary=partial(summed, state_count=F.size(F.collect_set("state"))),
+        hot=partial(summed, state_count=F.count_distinct("state")),
     )
     return regions.withColumn("share", _share_within(PEER_GROUP))
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero, settled
 from tillscope.operators.contribution import PEER_GROUP, contribution_mart
-from tillscope.operators.periods import TRAILING_MONTHS, in_months_of, market_extents
+from tillscope.operators.periods import TRAILING_MONTHS, market_extents
+from tillscope.operators.skew import broadcast_if_small
 from tillscope.operators.trends import industry_totals, period_growth
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
@@ -40,23 +41,21 @@ def contribution_slices(rates: DataFrame, views: DataFrame) -> DataFrame:
     """Per view, the contribution mart's rows for its industry and dates. Only those groups are computed."""
     start = F.greatest("range_start", month_index("earliest_month"))
     end = F.least("range_end", month_index("latest_month"))
-    wanted = (
+    wanted = broadcast_if_small(
         _with_ranges(views, rates)
         .select("*", F.explode(F.when(start <= end, F.sequence(start, end))).alias("month"))
         .select("view_id", "market_id", month_at("month").alias("date"), F.col("choice").alias("industry"))
     )
     mart = contribution_mart(rates, only=wanted)
-    return mart.join(wanted.hint("shuffle_hash"), PEER_GROUP).select("view_id", *mart.columns)
+    return mart.join(wanted, PEER_GROUP).select("view_id", *mart.columns)
 
 
 def state_maps(rates: DataFrame, views: DataFrame) -> DataFrame:
     """Per view, each state's mean rate in the view's last month and industry. Declines stay negative."""
-    maps = _with_ranges(views, rates).select(
-        "view_id", "market_id", month_at("range_end").alias("date"), "choice"
-    )
+    last_month = month_at("range_end").alias("date")
+    maps = broadcast_if_small(_with_ranges(views, rates).select("view_id", "market_id", last_month, "choice"))
     return (
-        in_months_of(rates, maps)
-        .join(maps.hint("shuffle_hash"), MARKET_MONTH)
+        rates.join(maps, MARKET_MONTH)
         .where((F.col("choice") == ALL_INDUSTRIES) | (F.col("choice") == F.col("industry")))
         .groupBy("view_id", *MARKET_MONTH, F.col("choice").alias("industry"), "state")
         .agg(settled(F.avg("yoy_pct")).alias("yoy_pct"))

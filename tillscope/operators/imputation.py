@@ -41,7 +41,8 @@ def estimate_suppressed(rates: DataFrame, plausible: RateRange = PLAUSIBLE_RATES
     state or a month with the next, links the key's state to its month.
     """
     series = materialize(_state_series(rates, plausible))
-    fits = by_market_size(series.where(F.size("months") > 0), _fit_whole, _fit_in_parts, sized_by=rates)
+    observed = series.where(F.size("months") > 0)
+    fits = by_market_size(observed, rates.select(*MARKET_INDUSTRY), _fit_whole, _fit_in_parts)
     by_month = F.map_from_arrays("months", F.arrays_zip("counts", "effects", "clusters"))
     fitted = series.where(F.size("suppressed") > 0).join(
         fits.select(*MARKET_INDUSTRY, by_month.alias("fit")), MARKET_INDUSTRY, "left"

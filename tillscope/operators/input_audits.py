@@ -13,6 +13,7 @@ from tillscope.operators.wide_rates import month_cells, month_column_names, name
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sources.csv_files import ROLE_PATTERNS, column_for, header_names, month_columns
 from tillscope.sources.workbooks import is_workbook
+from tillscope.storage import materialize
 
 
 def file_manifest(level_files: DataFrame, rate_files: DataFrame) -> DataFrame:
@@ -20,15 +21,13 @@ def file_manifest(level_files: DataFrame, rate_files: DataFrame) -> DataFrame:
 
     ``copy_of`` names the first file of the same market and feed that has the same content.
     """
-    files = _both_feeds(level_files, rate_files)
-    digests = files.select(
-        "feed",
-        "market_id",
-        "file_name",
-        F.length("content").cast("long").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
+    size, digest = F.length("content").cast("long").alias("size_bytes"), F.sha2("content", 256).alias("sha256")
+    # Stored, so that the contents are read and hashed only once.
+    digests = materialize(
+        _both_feeds(level_files, rate_files).select("feed", "market_id", "file_name", size, digest)
     )
-    numbered = OrderedGroups(["feed", "market_id"], ["file_name"], position="file_no").add_to(digests, files)
+    by_name = OrderedGroups(["feed", "market_id"], ["file_name"], position="file_no")
+    numbered = by_name.add_to(digests, digests.select("feed", "market_id"))
     content_key = ["feed", "market_id", "size_bytes", "sha256"]
     originals = digests.groupBy(*content_key).agg(F.min("file_name").alias("original"))
     return numbered.join(originals, content_key, "left").select(

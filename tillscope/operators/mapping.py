@@ -101,7 +101,7 @@ def match_states(frame: DataFrame, states: DataFrame, attribute: str) -> DataFra
         .agg(F.min(F.struct(F.col("key_kind").alias("matched_by"), attribute)).alias("best"))
         .select("market_id", "lookup_key", "best.*")
     )
-    keyed = frame.withColumn("lookup_key", lookup_key("state"))
+    keyed = frame.withColumn("lookup_key", evaluated_once(lookup_key("state")))
     return keyed.join(matches, ["market_id", "lookup_key"], "left").drop("lookup_key")
 
 

@@ -48,7 +48,7 @@ def rate_history(revisions: DataFrame) -> DataFrame:
         position="version_no",
         lags={"previous_rate": ("stated_rate", 1), "valid_to": ("released_at", -1)},
     )
-    return by_release.add_to(versions, sized_by=revisions).select(
+    return by_release.add_to(versions, revisions.select(*MARKET_MONTH)).select(
         "revision_id",
         *RATE_KEY,
         "yoy_pct",

@@ -21,8 +21,10 @@ def sheet_headers(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Dat
     """Per year sheet: its header row, its month columns, the labels that a load would lose, its status."""
     month_count = or_zero(F.array_size("months"))
     unparsed_count = or_zero(F.array_size(F.filter("months", lambda month: month["date"].isNull())))
-    return _layouts(cells, window).select(
-        *_sheet_key(cells),
+    key = _sheet_key(cells)
+    every_sheet = _year_sheets(cells, window).select(*key).distinct()
+    return every_sheet.join(_layouts(cells, window), key, "left").select(
+        *key,
         "header_row",
         month_count.cast("long").alias("month_columns"),
         unparsed_count.cast("long").alias("unparsed_labels"),
@@ -126,27 +128,22 @@ def _year_sheets(cells: DataFrame, window: MonthRange) -> DataFrame:
 
 
 def _layouts(cells: DataFrame, window: MonthRange) -> DataFrame:
-    """Per year sheet: ``header_row`` and ``months``, the column number and month of each month column."""
+    """Per sheet with a header: ``header_row``, and in ``months`` the number and month of each month column."""
     key, text = _sheet_key(cells), F.col("cell_text")
     mentions_january = text.rlike("(?i)jan")
     mentions_year = (F.col("col_no") >= _FIRST_VALUE_COLUMN) & text.contains(F.col("sheet"))
-    # All other cells of a sheet fold into a single row before the shuffle.
-    relevant = _year_sheets(cells, window).select(
-        *key, F.when(mentions_january | mentions_year, F.struct("row_no", "col_no", "cell_text")).alias("cell")
-    )
     month = F.struct("col_no", parse_month_label(text).alias("date"))
-    rows = (
-        relevant.distinct()
-        .select(*key, "cell.*")
+    return (
+        _year_sheets(cells, window)
+        .where(mentions_year | mentions_january)
         .groupBy(*key, "row_no")
         .agg(
             F.bool_or(mentions_january).alias("mentions_january"),
             F.collect_list(F.when(mentions_year, month)).alias("months"),
         )
-    )
-    header_row = F.when(F.col("mentions_january"), F.col("row_no"))
-    return rows.groupBy(*key).agg(
-        F.min(header_row).alias("header_row"), F.min_by("months", header_row).alias("months")
+        .where("mentions_january")
+        .groupBy(*key)
+        .agg(F.min("row_no").alias("header_row"), F.min_by("months", "row_no").alias("months"))
     )
 
 

@@ -2,8 +2,8 @@
 
 A window function moves each of its groups into one task. That is the cheapest plan for a market of
 ordinary size and an impossible one for a market with millions of states or files. The operators here
-count the rows of each market first, give ordinary markets a plain window, and give *hot* markets an
-exact plan that spreads every group over many tasks. Both routes return the same rows.
+measure the groups first, give ordinary markets a plain window, and give *hot* markets an exact plan
+that spreads every group over many tasks. Both routes return the same rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,7 +17,7 @@ from tillscope.functions.numbers import or_zero
 from tillscope.storage import materialize
 
 MAX_TASK_ROWS_SETTING = "spark.tillscope.maxTaskRows"
-DEFAULT_MAX_TASK_ROWS = 2_000_000
+DEFAULT_MAX_TASK_ROWS = 250_000
 
 # Hot markets are named in a filter up to this number. Beyond it every market takes the hot route.
 MAX_NAMED_MARKETS = 1_000
@@ -30,31 +30,42 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
 
 
-def by_market_size(
-    frame: DataFrame, ordinary: Transform, hot: Transform, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Apply ``hot`` to the markets above :func:`max_task_rows` and ``ordinary`` to all others.
+def hot_market_filter(groups: DataFrame) -> Column | None:
+    """A condition for the markets in which some group exceeds :func:`max_task_rows`; None if none does.
 
-    Counting runs one small job. Where ``frame`` is costly to compute, pass the stored table that it
-    derives from as ``sized_by``, and only the ``market_id`` column of that table is read.
+    ``groups`` is a table cut down to the columns that make a group, ``market_id`` among them. Counting
+    runs one small job, so it should be a stored table and not something costly derived from it.
     """
-    sizes = (frame if sized_by is None else sized_by).groupBy("market_id").count()
-    oversized = sizes.where(F.col("count") > max_task_rows(frame.sparkSession))
+    sizes = groups.groupBy(*groups.columns).count()
+    oversized = sizes.where(F.col("count") > max_task_rows(groups.sparkSession)).select("market_id").distinct()
     markets = [row.market_id for row in oversized.take(MAX_NAMED_MARKETS + 1)]
     if not markets:
+        return None
+    return F.col("market_id").isin(markets) if len(markets) <= MAX_NAMED_MARKETS else F.lit(True)
+
+
+def by_market_size(frame: DataFrame, groups: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
+    """Apply ``hot`` to the markets that :func:`hot_market_filter` finds, and ``ordinary`` to all others."""
+    is_hot = hot_market_filter(groups)
+    if is_hot is None:
         return ordinary(frame)
-    if len(markets) > MAX_NAMED_MARKETS:
-        return hot(frame)
-    is_hot = F.col("market_id").isin(markets)
     return ordinary(frame.where(~is_hot)).unionByName(hot(frame.where(is_hot)))
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A join side that grows with the data: stored, counted, and broadcast only if it fits in a task.
+
+    Spark's estimate for a derived table is too vague to spare the other side its shuffle. Beyond the
+    limit both sides are merged, which adaptive execution can split where a key is hot.
+    """
+    stored = materialize(frame)
+    return stored.hint("broadcast" if stored.count() <= max_task_rows(frame.sparkSession) else "merge")
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of an input whose rows are few but costly. Large scans stay as they are."""
+    """Deal out a scan of few but costly rows that would leave most cores idle. Others stay as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores, key)
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() * 2 < cores else frame
 
 
 def top_rows(
@@ -91,9 +102,9 @@ class OrderedGroups:
     running_sums: Mapping[str, str] = field(default_factory=dict)
     totals: Mapping[str, str] = field(default_factory=dict)
 
-    def add_to(self, frame: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-        """``frame`` with the window columns added. See :func:`by_market_size` for ``sized_by``."""
-        return by_market_size(frame, self._in_one_window, self._in_blocks, sized_by)
+    def add_to(self, frame: DataFrame, groups: DataFrame) -> DataFrame:
+        """``frame`` with the window columns added. See :func:`hot_market_filter` for ``groups``."""
+        return by_market_size(frame, groups, self._in_one_window, self._in_blocks)
 
     def _in_one_window(self, frame: DataFrame) -> DataFrame:
         group = Window.partitionBy(*self.keys).orderBy(*self.order)

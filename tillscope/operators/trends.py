@@ -49,7 +49,7 @@ def market_trends(levels: DataFrame) -> DataFrame:
         lags={kind: ("sales_amount", rows) for kind, rows in GROWTH_LAGS.items()},
         firsts={"base": "sales_amount"},
     )
-    return series.add_to(levels.select(*LEVEL_KEY, "sales_amount")).select(
+    return series.add_to(levels.select(*LEVEL_KEY, "sales_amount"), levels.select(*MARKET_INDUSTRY)).select(
         *LEVEL_KEY,
         "sales_amount",
         *[growth("sales_amount", kind).alias(f"{kind}_growth_pct") for kind in GROWTH_LAGS],

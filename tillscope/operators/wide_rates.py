@@ -5,20 +5,13 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import SETTLED_DECIMALS, parse_number
+from tillscope.functions.numbers import parse_number, settled
 from tillscope.operators.mapping import map_industry_or_total, map_region
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sources.csv_files import BARE_MONTH_PATTERN, PREFIXED_MONTH_PATTERN
 
-_SERIES = ["market_id", "state", "region", "industry", "reported"]
-
-# Aggregates of one month's cells, as SQL: they are repeated for every month of the window.
-_MONTHLY_STATISTICS = {
-    "yoy_pct": f"round(avg({{}}), {SETTLED_DECIMALS})",
-    "yoy_min": "min({})",
-    "yoy_max": "max({})",
-    "value_count": "count({})",
-}
+_SERIES = ["market_id", "state", "region", "industry"]
+_TEXTS = "array<string>"
 
 
 def month_column_names(wide: DataFrame) -> list[str]:
@@ -31,8 +24,8 @@ def month_column_names(wide: DataFrame) -> list[str]:
 
 def month_cells(names: list[str]) -> Column:
     """The named month columns of a line as an array of ``date`` and ``cell``."""
-    dates = F.split(F.lit(",".join(_month_named(name) for name in names)), ",")
-    return F.arrays_zip(dates.alias("date"), F.array(*names).cast("array<string>").alias("cell"))
+    dates = F.lit([_month_named(name) for name in names])
+    return F.arrays_zip(dates.alias("date"), F.array(*names).cast(_TEXTS).alias("cell"))
 
 
 def names_within(wide: DataFrame, window: MonthRange) -> list[str]:
@@ -46,60 +39,65 @@ def unpivot_rates(wide: DataFrame, ids: list[str]) -> DataFrame:
     return cells.select(*ids, "date", parse_number("cell").alias("yoy_pct"))
 
 
-def average_wide_table(
-    wide: DataFrame,
-    crosswalk: DataFrame,
-    states: DataFrame,
-    window: MonthRange = ANALYSIS_WINDOW,
-    with_spread: bool = False,
-) -> DataFrame:
-    """:func:`average_lines` for a table, batch or streaming, of ``stateabbr``, ``naics`` and months."""
-    names = names_within(wide, window)
-    lines = wide.select(
+def table_lines(wide: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+    """A table, batch or streaming, of ``stateabbr``, ``naics`` and month columns as input for the means."""
+    columns = {_month_named(name): name for name in month_column_names(wide)}
+    return wide.select(
         "market_id",
         F.col("stateabbr").alias("state"),
         "naics",
         F.lit(True).alias("has_codes"),
-        F.array(*names).cast("array<string>").alias("cells"),
-        F.array_repeat(F.lit(True), len(names)).alias("reported"),
+        F.array(*[columns.get(month) or F.lit(None) for month in window.months]).cast(_TEXTS).alias("cells"),
+        F.lit([month in columns for month in window.months]).alias("reported"),
     )
-    return average_lines(lines, [_month_named(name) for name in names], crosswalk, states, with_spread)
 
 
-def average_lines(
-    lines: DataFrame, months: list[str], crosswalk: DataFrame, states: DataFrame, with_spread: bool = False
+def series_means(
+    lines: DataFrame,
+    crosswalk: DataFrame,
+    states: DataFrame,
+    window: MonthRange = ANALYSIS_WINDOW,
+    with_spread: bool = False,
 ) -> DataFrame:
-    """One rate per state, industry and month: the plain mean of the numbers of the industry's codes.
+    """Per state and industry, an array with each month's plain mean of the numbers of the industry's codes.
 
-    There are no state sales to weight the mean with. Lines without an industry or a region drop out,
-    and a month without any number stays, with a null rate.
+    There are no state sales to weight the mean with. Lines without an industry or a region drop out.
+    Lines stay wide while they are averaged, so a series is hashed and shuffled once and not per month;
+    :func:`monthly_rates` then gives the rows of the fact.
 
     Args:
-        lines: ``market_id``, ``state``, ``naics``, ``has_codes``, and two arrays: the raw text of the
-            ``cells``, and whether the market has ``reported`` each month. Other months give no rows.
-        months: The month of each entry of those arrays.
+        lines: ``market_id``, ``state``, ``naics``, ``has_codes``, and two arrays over the window: the raw
+            text of the ``cells``, and whether the market has ``reported`` the month at all.
         crosswalk: Rules from trade codes to industries.
         states: Each market's states and regions.
+        window: The months that the arrays stand for.
         with_spread: Also give the least and greatest number, and count the lines and the numbers.
     """
     mapped = map_industry_or_total(lines, crosswalk).where(F.col("industry").isNotNull())
     located = map_region(mapped, states).where(F.col("region").isNotNull())
-    typed = located.select(*_SERIES, F.transform("cells", parse_number).alias("rates"))
-
-    # Lines stay wide until they are averaged, so a series' key is hashed and shuffled once, not per month.
-    statistics = list(_MONTHLY_STATISTICS) if with_spread else ["yoy_pct"]
-    series = typed.groupBy(*_SERIES).agg(
-        F.count("*").alias("line_count"), *[_per_month(name, len(months)) for name in statistics]
+    typed = located.select(*_SERIES, "reported", F.transform("cells", parse_number).alias("rates"))
+
+    def per_month(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(f'{aggregate}(rates[{n}])' for n in range(len(window.months)))})")
+
+    statistics = {"yoy_pct": per_month("avg")}
+    if with_spread:
+        statistics |= {"yoy_min": per_month("min"), "yoy_max": per_month("max")}
+        statistics |= {"line_count": F.count("*"), "value_count": per_month("count")}
+    return typed.groupBy(*_SERIES, "reported").agg(*[value.alias(name) for name, value in statistics.items()])
+
+
+def monthly_rates(series: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+    """The result of :func:`series_means` as one row per reported month; without a number its rate is null."""
+    arrays = [name for name, kind in series.dtypes if kind.startswith("array")]
+    scalars = [name for name in series.columns if name not in arrays]
+    statistics = [name for name in series.columns if name not in (*_SERIES, "reported")]
+    return (
+        series.select(*scalars, F.inline(F.arrays_zip(F.lit(window.months).alias("date"), *arrays)))
+        .where("reported")
+        .select("market_id", "date", "state", "region", "industry", *statistics)
+        .withColumn("yoy_pct", settled("yoy_pct"))
     )
-    monthly = F.arrays_zip(F.lit(months).cast("array<string>").alias("date"), "reported", *statistics)
-    extra = ["yoy_min", "yoy_max", "line_count", "value_count"] if with_spread else []
-    rows = series.select("market_id", "state", "region", "industry", "line_count", F.inline(monthly))
-    return rows.where("reported").select("market_id", "date", "state", "region", "industry", "yoy_pct", *extra)
-
-
-def _per_month(statistic: str, month_count: int) -> Column:
-    aggregates = (_MONTHLY_STATISTICS[statistic].format(f"rates[{month}]") for month in range(month_count))
-    return F.expr(f"array({', '.join(aggregates)})").alias(statistic)
 
 
 def _month_named(column: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillscope import schemas
 from tillscope.operators.sheets import faulty_sheets, sheet_levels
-from tillscope.operators.wide_rates import average_lines
+from tillscope.operators.wide_rates import monthly_rates, series_means
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sinks.publish import publish_table, report_issues, write_csv
@@ -68,7 +68,8 @@ def rates_from_files(
     files: DataFrame, layouts: DataFrame, crosswalk: DataFrame, states: DataFrame, window: MonthRange
 ) -> DataFrame:
     """The rates fact of the markets that have a usable row in ``layouts``."""
-    return average_lines(read_wide_lines(files, layouts, window), window.months, crosswalk, states)
+    lines = read_wide_lines(files, layouts, window)
+    return monthly_rates(series_means(lines, crosswalk, states, window), window)
 
 
 def publish_levels_fact(

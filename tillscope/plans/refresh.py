@@ -16,6 +16,7 @@ from tillscope.functions.months import earliest
 from tillscope.operators.contribution import contribution_mart
 from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
+from tillscope.operators.skew import broadcast_if_small
 from tillscope.operators.trends import market_trends
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH, RATE_KEY
 from tillscope.sinks.monthly_table import MonthlyTable
@@ -55,17 +56,16 @@ def refresh_trends_mart(
     mart = MonthlyTable(levels.sparkSession, folder, schemas.TRENDS_MART)
     if not mart.is_seeded():
         mart.seed(market_trends(levels))
+    starts = _received(revisions, since).groupBy(*MARKET_INDUSTRY).agg(earliest().alias("first_revised"))
+    winners = winning_revisions(_competing(revisions, MARKET_INDUSTRY, since), LEVEL_KEY)
+    # Withdrawn keys come along without an amount, because their rows have to leave the mart.
+    withdrawn = winners.where("withdrawn").select(*LEVEL_KEY)
+    merged = apply_winners(levels.join(starts, MARKET_INDUSTRY, "left_semi"), winners, LEVEL_KEY)
     with staging(revisions.sparkSession) as stage:
-        winners = stage(winning_revisions(_competing(revisions, MARKET_INDUSTRY, since), LEVEL_KEY))
-        starts = _received(revisions, since).groupBy(*MARKET_INDUSTRY).agg(earliest().alias("first_revised"))
-        unrevised = levels.join(starts, MARKET_INDUSTRY, "left_semi")
-
-        def from_first_revised(rows: DataFrame) -> DataFrame:
-            return rows.join(starts, MARKET_INDUSTRY).where("date >= first_revised").select(*rows.columns)
-
-        stale = from_first_revised(unrevised.select(*LEVEL_KEY).union(winners.select(*LEVEL_KEY)))
-        fresh = from_first_revised(market_trends(stage(apply_winners(unrevised, winners, LEVEL_KEY))))
-        mart.replace(stale, fresh)
+        series = stage(merged.unionByName(withdrawn, allowMissingColumns=True).join(starts, MARKET_INDUSTRY))
+        stale = series.where("date >= first_revised").select(*LEVEL_KEY)
+        recomputed = market_trends(series.dropna(subset=["sales_amount"]))
+        mart.replace(stale, recomputed.join(stale, LEVEL_KEY, "left_semi"))
     return mart.read()
 
 
@@ -79,7 +79,7 @@ def refresh_contribution_mart(
     mart = MonthlyTable(rates.sparkSession, folder, schemas.CONTRIBUTION_MART)
     if not mart.is_seeded():
         mart.seed(contribution_mart(rates))
-    touched = _received(revisions, since).select(*MARKET_MONTH).distinct()
+    touched = broadcast_if_small(_received(revisions, since).select(*MARKET_MONTH).distinct())
     winners = winning_revisions(_competing(revisions, MARKET_MONTH, since), RATE_KEY)
     with staging(revisions.sparkSession) as stage:
         revised = stage(apply_winners(in_market_months(rates, touched), winners, RATE_KEY))

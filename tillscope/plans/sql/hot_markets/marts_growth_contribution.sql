@@ -1,0 +1,55 @@
+-- Each state's and region's share of positive growth, and its tier, per industry and overall.
+--
+-- A market may have millions of states, so no task holds a whole peer group. Totals are aggregated and
+-- joined back, and only the ten leaders are ranked, which Spark picks in each task before the shuffle.
+WITH rated AS (
+    SELECT market_id, date, industry, region, state, yoy_pct FROM {rates}
+    UNION ALL
+    SELECT market_id, date, 'All Industries', region, state, round(avg(yoy_pct), 9)
+    FROM {rates}
+    GROUP BY market_id, date, region, state
+),
+panel AS (
+    SELECT *, if(yoy_pct > 0, yoy_pct, 0) AS pos_yoy FROM rated
+),
+region_totals AS (
+    SELECT
+        market_id, date, industry, region,
+        sum(pos_yoy) AS region_growth,
+        sum(sum(pos_yoy)) OVER (PARTITION BY market_id, date, industry) AS group_growth
+    FROM panel
+    GROUP BY market_id, date, industry, region
+),
+leaders AS (
+    SELECT *
+    FROM (
+        SELECT
+            *,
+            row_number() OVER (
+                PARTITION BY market_id, date, industry
+                ORDER BY pos_yoy DESC, state, region NULLS LAST, yoy_pct NULLS LAST
+            ) AS place
+        FROM panel
+    )
+    WHERE place <= 10
+),
+-- Of identical rows, only as many leave the long tail as there are among the leaders.
+long_tail AS (
+    SELECT * FROM panel
+    EXCEPT ALL
+    SELECT * EXCEPT (place) FROM leaders
+),
+tiered AS (
+    SELECT * EXCEPT (place), if(place <= 5, 'Top5', 'Top10') AS topn_flag FROM leaders
+    UNION ALL
+    SELECT *, 'Other' FROM long_tail
+)
+SELECT
+    t.market_id, t.date, t.region, t.state, t.industry, t.yoy_pct, t.pos_yoy,
+    try_divide(t.pos_yoy, r.group_growth) AS state_contribution,
+    try_divide(r.region_growth, r.group_growth) AS region_contribution,
+    t.topn_flag
+FROM tiered AS t
+LEFT JOIN region_totals AS r
+    ON t.market_id = r.market_id AND t.date = r.date AND t.industry = r.industry AND t.region <=> r.region
+ORDER BY t.market_id, t.date, t.industry, t.state

@@ -1,0 +1,37 @@
+-- Each industry's monthly sales with growth against 1 and 12 rows earlier, and an index.
+--
+-- Repeated keys can make a series arbitrarily long, so no window spans one. Rows are numbered within
+-- their month, shifted by the rows of earlier months, and find their predecessors by that number.
+WITH month_sizes AS (
+    SELECT market_id, industry, date, count(*) AS month_rows, min(sales_amount) AS least_amount
+    FROM {levels}
+    GROUP BY market_id, industry, date
+),
+month_starts AS (
+    SELECT
+        market_id, industry, date,
+        (sum(month_rows) OVER series) - month_rows AS rows_before,
+        first(least_amount) OVER series AS opening_amount
+    FROM month_sizes
+    WINDOW series AS (PARTITION BY market_id, industry ORDER BY date)
+),
+numbered AS (
+    SELECT
+        market_id, industry, date, sales_amount, opening_amount,
+        rows_before + row_number() OVER (PARTITION BY market_id, industry, date ORDER BY sales_amount) AS row_no
+    FROM {levels}
+    LEFT JOIN month_starts USING (market_id, industry, date)
+)
+SELECT
+    market_id, date, industry, sales_amount,
+    try_divide(sales_amount, one_back) - 1 AS mom_growth_pct,
+    try_divide(sales_amount, twelve_back) - 1 AS yoy_growth_pct,
+    try_divide(sales_amount, opening_amount) * 100 AS sales_index
+FROM numbered
+LEFT JOIN (
+    SELECT market_id, industry, row_no + 1 AS row_no, sales_amount AS one_back FROM numbered
+) USING (market_id, industry, row_no)
+LEFT JOIN (
+    SELECT market_id, industry, row_no + 12 AS row_no, sales_amount AS twelve_back FROM numbered
+) USING (market_id, industry, row_no)
+ORDER BY market_id, date, industry

@@ -4,18 +4,19 @@ A registry maps each mart's name to one query, in which ``{levels}`` and ``{rate
 facts. Literal braces are written twice. The standard marts ship in this form too, as starting points.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope import schemas
 from tillscope.functions.months import earliest, latest
+from tillscope.operators.skew import hot_market_filter
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_in_order, read_csv
-from tillscope.sources.tables import read_levels, read_rates
+from tillscope.sources.tables import read_facts
 
 STANDARD_SQL_FOLDER = Path(__file__).parent / "sql"
 
@@ -26,27 +27,50 @@ STANDARD_MEASURES = {
 }
 
 
-def read_registry(folder: Path = STANDARD_SQL_FOLDER, names: Iterable[str] = ()) -> dict[str, str]:
-    """The registry of a local folder's ``NAME.sql`` files: those named, or else all of them."""
-    files = [folder / f"{name}.sql" for name in names] or sorted(folder.glob("*.sql"))
-    if not files:
-        raise FileNotFoundError(f"no mart SQL in {folder}")
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
-
-
 def publish_sql_marts(
-    spark: SparkSession, registry: Mapping[str, str | None], facts_dir: str, output_dir: str
+    spark: SparkSession,
+    registry: Mapping[str, str | None],
+    facts_dir: str,
+    output_dir: str,
+    for_hot_markets: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Run every registered query over the stored facts, and publish each result under its name.
 
     All queries are resolved first, so a missing or faulty one fails the job before any mart is replaced.
+
+    A mart whose windows grow with a market can have a second query in ``for_hot_markets`` that gives
+    the same rows without such windows. It then gets the hot markets, and the first query all others.
     """
     if undefined := [name for name, sql in registry.items() if not (sql and sql.strip())]:
         raise ValueError(f"no SQL for mart(s): {', '.join(undefined)}")
-    facts = {"levels": read_levels(spark, facts_dir), "rates": read_rates(spark, facts_dir)}
-    marts = {name: spark.sql(sql, **facts) for name, sql in registry.items()}
-    writes = [partial(publish_in_order, mart, output_dir, name) for name, mart in marts.items()]
-    return dict(zip(marts, run_together(spark, *writes)))
+    levels, rates = read_facts(spark, facts_dir)
+    series_and_months = levels.select(*schemas.MARKET_INDUSTRY).union(rates.select(*schemas.MARKET_MONTH))
+    is_hot = hot_market_filter(series_and_months) if for_hot_markets else None
+
+    def run(sql: str, markets: Column) -> DataFrame:
+        return spark.sql(sql, levels=levels.where(markets), rates=rates.where(markets))
+
+    def mart(name: str) -> DataFrame:
+        if is_hot is None or name not in for_hot_markets:
+            return run(registry[name], F.lit(True))
+        return run(registry[name], ~is_hot).unionByName(run(for_hot_markets[name], is_hot))
+
+    writes = [partial(publish_in_order, mart(name), output_dir, name) for name in registry]
+    return dict(zip(registry, run_together(spark, *writes)))
+
+
+def publish_sql_folder(
+    spark: SparkSession, sql_folder: Path, facts_dir: str, output_dir: str
+) -> dict[str, DataFrame]:
+    """:func:`publish_sql_marts` for a local folder of ``NAME.sql`` and ``hot_markets/NAME.sql`` files."""
+    registry, for_hot_markets = (
+        {file.stem: file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.sql"))}
+        for folder in (sql_folder, sql_folder / "hot_markets")
+    )
+    if not registry:
+        raise FileNotFoundError(f"no mart SQL in {sql_folder}")
+    registry = dict.fromkeys(for_hot_markets) | registry
+    return publish_sql_marts(spark, registry, facts_dir, output_dir, for_hot_markets)
 
 
 def control_totals(marts: Mapping[str, DataFrame], measures: Mapping[str, str], output_dir: str) -> DataFrame:
@@ -54,7 +78,8 @@ def control_totals(marts: Mapping[str, DataFrame], measures: Mapping[str, str],
 
     def totals(name: str, file_format: str, rows: DataFrame) -> DataFrame:
         measure = F.col(measures[name])
-        return rows.groupBy(F.lit(name).alias("mart"), F.lit(file_format).alias("file_format"), "market_id").agg(
+        labelled = rows.withColumns({"mart": F.lit(name), "file_format": F.lit(file_format)})
+        return labelled.groupBy("mart", "file_format", "market_id").agg(
             F.count("*").alias("row_count"),
             earliest().alias("first_month"),
             latest().alias("last_month"),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import code_tokens
-from tillscope.operators import input_audits, mapping, sheets
+from tillscope.operators import input_audits, mapping, sheets, wide_rates
 from tillscope.operators.skew import spread
-from tillscope.operators.wide_rates import average_wide_table, unpivot_rates
 from tillscope.plans import scans
 from tillscope.sources.landing import read_crosswalk, read_states
 from tillscope.sources.tables import read_rates, read_table
@@ -36,7 +35,8 @@ def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_period_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rate table as one typed row per line and month."""
-    return unpivot_rates(_wide_lines(spark, data_dir), ["line_id", "market_id", "stateabbr", "naics"])
+    ids = ["line_id", "market_id", "stateabbr", "naics"]
+    return wide_rates.unpivot_rates(_wide_lines(spark, data_dir), ids)
 
 
 def map_industry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def map_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per state, industry and month, with the spread and the number of the codes behind it."""
     crosswalk, states = read_crosswalk(spark, data_dir), read_states(spark, data_dir)
-    return average_wide_table(_wide_lines(spark, data_dir), crosswalk, states, with_spread=True)
+    lines = wide_rates.table_lines(_wide_lines(spark, data_dir))
+    return wide_rates.monthly_rates(wide_rates.series_means(lines, crosswalk, states, with_spread=True))
 
 
 def suppression_markers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import kpis
+from tillscope.operators.skew import spread
 from tillscope.plans import marts, reports, sql_marts
 from tillscope.sinks import publish
 from tillscope.sources.landing import read_crosswalk
@@ -23,7 +24,7 @@ def marts_growth_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_sql_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standard marts from their SQL; returns control totals of the Parquet and CSV files."""
     output_dir = fresh_folder(spark, "sql-marts")
-    published = sql_marts.publish_sql_marts(spark, sql_marts.read_registry(), data_dir, output_dir)
+    published = sql_marts.publish_sql_folder(spark, sql_marts.STANDARD_SQL_FOLDER, data_dir, output_dir)
     return sql_marts.control_totals(published, sql_marts.STANDARD_MEASURES, output_dir)
 
 
@@ -47,5 +48,5 @@ def trailing_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rates fact as Parquet and CSV; returns the CSV copy, as a dashboard would read it."""
     rates, output_dir = read_rates(spark, data_dir), fresh_folder(spark, "published")
-    publish.publish_table(rates, output_dir, "state_rates")
+    publish.publish_table(spread(rates, "date"), output_dir, "state_rates")
     return publish.read_csv(spark, output_dir, "state_rates", rates.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import storage
+from tillscope.session import run_together
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,11 @@ class MonthlyTable:
         if not months:
             return
         content = self.spark.read.schema(self.schema).parquet(self._pending_rows)
-        self._write(content, "dynamic")
+        _, remaining = run_together(
+            self.spark, lambda: self._write(content, "dynamic"), lambda: self.months_of(content)
+        )
         # A dynamic overwrite leaves a month alone if no row of it remains.
-        for month in set(months) - set(self.months_of(content)):
+        for month in set(months) - set(remaining):
             content.drop(self.month_column).limit(0).write.mode("overwrite").parquet(self._partition(month))
         storage.write_note(self.spark, self._pending_months, "")
 

@@ -6,8 +6,7 @@ Every writer replaces its output in full and returns what it wrote, read back fr
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillscope.sources.tables import table_path
@@ -79,8 +78,7 @@ def publish_summary(frame: DataFrame, folder: str, name: str, order: Sequence[st
 
 def report_issues(issues: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite a CSV list of things that a job had to leave out, and log a warning if there are any."""
-    seen = Observation()
-    stored = write_csv(issues.observe(seen, F.count("*").alias("issues")), folder, name)
-    if count := seen.get["issues"]:
-        log.warning("%d issue(s) listed in %s", count, csv_path(folder, name))
+    stored = write_csv(issues, folder, name)
+    if not stored.isEmpty():
+        log.warning("some input was left out; see %s", csv_path(folder, name))
     return stored

@@ -38,6 +38,9 @@ _UNREADABLE = (
 # The format writes a character that XML cannot hold as its UTF-16 code, such as _x000D_.
 _ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
+# The size of a sheet in this format.
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+
 _CELLS_PER_BATCH = 50_000
 
 Cell = tuple[str, int | None, int | None, str | None]
@@ -90,6 +93,8 @@ def _sheet_cells(rows: Iterator[ElementTree.Element], shared: list[str]) -> Iter
                 text = "".join(_rich_text(item) for item in cell.findall(namespace + "is"))
             elif cell.get("t") == "s" and text:
                 text = shared[int(text)]
+            if not (0 <= row_no < _MAX_ROWS and 0 <= col_no < _MAX_COLUMNS):
+                raise ValueError(f"cell outside the sheet: row {row_no}, column {col_no}")
             if text:
                 yield row_no, col_no, text
 
@@ -111,8 +116,6 @@ def _part_name(target: str) -> str:
 def _address(text: str) -> tuple[int, int]:
     """Row and column, from 0, of an address such as ``AB4``."""
     letters = text.rstrip("0123456789")
-    if not 0 < len(letters) <= 3 or len(text) > 10:
-        raise ValueError(f"not a cell address: {text!r}")
     column = 0
     for letter in letters.upper():
         column = column * 26 + ord(letter) - ord("A") + 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillscope import schemas
 from tillscope.operators.revisions import winning_revisions
-from tillscope.operators.wide_rates import average_wide_table
+from tillscope.operators.wide_rates import monthly_rates, series_means, table_lines
 from tillscope.plans.facts import level_file_issues, levels_from_files
 from tillscope.plans.refresh import revisable_copy, store_winners
 from tillscope.session import run_together
@@ -61,10 +61,13 @@ def maintain_rates_fact(
     """Keep the rates fact in ``folder`` current, updating a mean whenever another of its lines arrives."""
     fact = MonthlyTable(wide.sparkSession, folder, schemas.RATES)
 
-    def upsert(means: DataFrame) -> None:
-        fact.replace(means.select(*schemas.RATE_KEY), means)
+    def upsert(series: DataFrame) -> None:
+        rates = monthly_rates(series, window)
+        fact.replace(rates.select(*schemas.RATE_KEY), rates)
 
-    means = average_wide_table(wide, crosswalk, states, window)
+    # A batch is often a single file, whose cells one task would otherwise parse alone.
+    dealt_out = wide.repartition(wide.sparkSession.sparkContext.defaultParallelism, "line_id")
+    means = series_means(table_lines(dealt_out, window), crosswalk, states, window)
     return StreamJob(start_upserts(means, folder, upsert, interval), fact.read)
 
 

@@ -43,7 +43,7 @@ def track_leaders_share(
 
     def upsert(winners: DataFrame) -> None:
         in_force.replace(winners.select(*RATE_KEY), winners)
-        touched = winners.select(*MARKET_MONTH).distinct()
+        touched = winners.select(*MARKET_MONTH)
         revised = apply_winners(
             in_market_months(rates, touched), in_market_months(in_force.read(), touched), RATE_KEY
         )
