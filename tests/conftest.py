@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tillscope.operators.skew import MAX_TASK_ROWS_SETTING
 from tillscope.session import build_session
 
@@ -29,6 +30,14 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory):
+    """A folder of small tables full of awkward rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(spark, folder)
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
