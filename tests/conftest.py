@@ -14,7 +14,6 @@ from tillscope.session import build_session
 def spark():
     config = {
         "spark.driver.memory": "6g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

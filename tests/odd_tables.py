@@ -16,7 +16,7 @@ STATES = ["CA", "ca", " CA", "Texas", "TX", "Émile", "Ørn", "", *[f"S{number}"
 REGIONS = ["West", "South", "Île", None]
 RATES = [None, None, 0.0, -0.0, 2.0, 2.0, 2.0, 0.1, 0.2, -0.3, 7.5, -4.25, -100.0, -100.5, 300.0, 300.5]
 CODES = [None, "", "TOTAL", "44-45", "445", " 445", "4451", "44512", "445.0", "441, 445", "447", "99999452", "722"]
-CELLS = [None, "", "S", " S", "NaN", "1e999", "2d", "4,5", "+2.4", ".5", "7.", "1.2e1", " -3\t", "8", "0"]
+CELLS = [None, "", "S", " S", "NaN", "1e999", "2d", "4,5", "+2.4", ".5", "7.", "1.2e1", "\u00a0-3\t", "8", "0"]
 
 
 def write_odd_tables(spark, folder, seed=7):

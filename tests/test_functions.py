@@ -16,13 +16,13 @@ def assert_maps(spark, function, cases, kind="STRING"):
 
 
 def test_numbers_are_decimal_or_exponent_text(spark):
-    accepted = {"+2.4": 2.4, ".5": 0.5, "7.": 7.0, "-1.2E1": -12.0, "  3\t": 3.0, "1" + "0" * 20: 1e20}
+    accepted = {"+2.4": 2.4, ".5": 0.5, "7.": 7.0, "-1.2E1": -12.0, "\u00a0 3\t": 3.0, "1" + "0" * 20: 1e20}
     rejected = ["S", "(S)", "NaN", "Infinity", "1e999", "9" * 400, "1,234", "3.1%", "2d", "0x1p3", "−1", "٣"]
     assert_maps(spark, numbers.parse_number, accepted | dict.fromkeys([*rejected, ".", "-", "1 2", "", None]))
 
 
 def test_dates_of_long_files(spark):
-    april = ["2023-04", "2023-04-30", "4/30/2023", "04/01/2023", "Apr 2023", " aPR 2023 "]
+    april = ["2023-04", "2023-04-30", "4/30/2023", "04/01/2023", "Apr 2023", " aPR 2023\u00a0"]
     unknown = ["2023-13", "2023-04-31", "2/29/2023", "30/4/2023", "2023-4", "202304", "April 2023", "Apr. 2023"]
     cases = dict.fromkeys(april, "2023-04") | dict.fromkeys([*unknown, "", None]) | {"2/29/2024": "2024-02"}
     assert_maps(spark, months.parse_month, cases)
@@ -49,7 +49,7 @@ def test_month_arithmetic(spark):
 
 
 def test_trimming_knows_unicode_white_space(spark):
-    assert_maps(spark, text.trimmed, {"\t a  b \n": "a  b", "  ": "", None: None})
+    assert_maps(spark, text.trimmed, {"\t\u00a0a  b\u2003\n": "a  b", "  ": "", None: None})
     assert_maps(spark, text.lookup_key, {" zøgal-é ": "ZØGAL-É"})
 
 

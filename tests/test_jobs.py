@@ -110,7 +110,7 @@ def test_a_missing_lookup_fails_before_anything_is_written(spark, tmp_path):
 
 
 def test_the_standard_sql_gives_the_standard_marts(spark, odd_folder, tmp_path, either_route):
-    marts = sql_marts.publish_sql_folder(spark, sql_marts.STANDARD_SQL_FOLDER, odd_folder, tmp_path)
+    marts = sql_marts.publish_standard_marts(spark, odd_folder, tmp_path)
     statements = {
         schemas.TRENDS_MART_NAME: publishing_sql.TRENDS_MART,
         schemas.CONTRIBUTION_MART_NAME: publishing_sql.CONTRIBUTION_MART,

@@ -36,7 +36,7 @@ def test_an_abbreviation_beats_a_name_and_the_least_region_wins(spark):
         (1, "GH", "", None, None, None),
         (1, "", "GH", "South", None, None),
     ]
-    given = [(1, "Ab "), (1, "TWIN"), (1, "gh"), (1, " "), (1, None), (2, "AB")]
+    given = [(1, "Ab\u00a0"), (1, "TWIN"), (1, "gh"), (1, " "), (1, None), (2, "AB")]
     lines = spark.createDataFrame(given, "market_id BIGINT, state STRING")
     assert_rows(
         mapping.map_region(lines, builders.table(spark, "state_region_map", lookup)),

@@ -10,14 +10,14 @@ from tests.support import assert_rows
 from tillscope import schemas
 from tillscope.operators.skew import MAX_TASK_ROWS_SETTING
 from tillscope.plans.marts import publish_marts
-from tillscope.plans.sql_marts import STANDARD_SQL_FOLDER, publish_sql_folder
+from tillscope.plans.sql_marts import publish_standard_marts
 from tillscope.sinks import publish
 from tillscope.sinks.monthly_table import MonthlyTable
 from tillscope.sources.tables import read_facts
 
 
 def test_awkward_text_and_numbers_survive_both_formats(spark, tmp_path):
-    texts = [" padded ", 'a "quote", too', "back\\slash\\", "two\nlines", "old\r\nbreak", "#hash", "Ñ ", '"']
+    texts = [" padded ", 'a "quote", too', "back\\slash\\", "two\nlines", "old\r\nbreak", "#hash", "Ñ\u00a0", '"']
     numbers = [0.1 + 0.2, -1e-300, 1.2345678912345678e17, None, 1 / 3, 5e-324, -7.0, 0.0]
     rows = [(1, "2022-01", text, None, text, number) for text, number in zip(texts, numbers)] * 2
     stored = publish.publish_table(table(spark, "state_rates", rows), tmp_path, "rates")
@@ -43,7 +43,7 @@ def test_a_summary_is_one_sorted_file(spark, tmp_path):
 def test_marts_are_published_in_order(spark, data_root, tmp_path, configure, source, task_rows):
     configure(MAX_TASK_ROWS_SETTING, task_rows)
     if source == "sql":
-        publish_sql_folder(spark, STANDARD_SQL_FOLDER, data_root / "sf0.001", tmp_path)
+        publish_standard_marts(spark, data_root / "sf0.001", tmp_path)
     else:
         publish_marts(*read_facts(spark, data_root / "sf0.001"), tmp_path)
     readers = {

@@ -52,7 +52,7 @@ def test_a_damaged_workbook_gives_no_cells_and_is_reported(spark, tmp_path):
 def test_long_files_under_differing_headers(spark):
     files = landed(
         spark,
-        (1, "a.csv", '﻿"Sales, ""m""", Month ,NAICS\r\n5,4/30/2023,"441, 445"\r\n\r\n \r\n(S),soon\r\n,,'),
+        (1, "a.csv", '\ufeff"Sales, ""m""", Month ,NAICS\r\n5,4/30/2023,"441, 445"\r\n\r\n \r\n(S),soon\r\n,,'),
         (1, "b.txt", "date,value,sales\n2023-04,1,2\n2023-04,1,2"),
         (1, "c.csv", "period,sales\n2023-04,9"),
         (1, "d.csv", ""),
@@ -141,7 +141,7 @@ def test_an_empty_feed_fails_the_manifest(spark, tmp_path):
 
 def test_lookup_files_keep_order_and_text(spark, tmp_path):
     rules, states = tmp_path / "rules.csv", tmp_path / "states.csv"
-    rules.write_bytes('﻿naics_prefix,industry_group,notes\r\n9,"Ü, ""x""","a\nb"\r\n\r\n007, y ,""\r\n'.encode())
+    rules.write_bytes('\ufeffnaics_prefix,industry_group,notes\r\n9,"Ü, ""x""","a\nb"\r\n\r\n007, y ,""\r\n'.encode())
     states.write_text("fips,state_abbr,state_name,region,division\n06,CA,,West,\n")
     assert_rows(
         lookups.list_lookups(lookups.read_crosswalk_csv(spark, rules), lookups.read_states_csv(spark, states)),

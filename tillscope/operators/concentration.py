@@ -21,6 +21,7 @@ from tillscope.operators.contribution import (
 from tillscope.operators.periods import latest_month
 from tillscope.operators.skew import OrderedGroups, top_rows
 from tillscope.schemas import MARKET_MONTH, MARKET_STATE
+from tillscope.storage import materialize
 
 # The number of states whose share of growth is the headline measure of concentration.
 LEADER_COUNT = 5
@@ -123,7 +124,7 @@ def leading_states(rates: DataFrame, count: int = LEADER_COUNT) -> DataFrame:
 
 def latest_leaders(rates: DataFrame) -> DataFrame:
     """The top ten states of each market's latest month, with their own and their cumulative share."""
-    panel = growth_panel(latest_month(rates))
+    panel = growth_panel(materialize(latest_month(rates)))
     leaders = top_rows(panel, PEER_GROUP, rank_order(), LAST_TIERED_RANK, "state_rank")
     so_far = F.sum("pos_yoy").over(Window.partitionBy(*PEER_GROUP).orderBy("state_rank"))
     return _beside(leaders.withColumn("so_far", so_far), _group_totals(panel, PEER_GROUP), PEER_GROUP).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import ColumnOrName, as_column
 from tillscope.functions.months import half_year
 from tillscope.functions.numbers import percent, positive_part, settled
-from tillscope.operators.skew import OrderedGroups, by_market_size, top_rows
+from tillscope.operators.skew import OrderedGroups, broadcast_if_small, by_market_size, skew_join, sorted_evenly, top_rows
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
 from tillscope.storage import materialize
@@ -68,7 +68,7 @@ def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order:
     """
     panel = growth_panel(rates)
     if only is not None:
-        panel = panel.join(only, PEER_GROUP, "left_semi")
+        panel = skew_join(panel, only, PEER_GROUP, "left_semi")
     scored = by_market_size(
         panel,
         rates.select(*MARKET_MONTH),
@@ -101,7 +101,7 @@ def _score_by_joins(panel: DataFrame, in_order: bool) -> DataFrame:
     """Reduce each group to its totals and its leaders, and join those back. No task sees a whole group."""
     # Identical rows may fall on both sides of a tier's edge, so leaders are found again by a stored id.
     rows = materialize(panel.withColumn("row_id", F.monotonically_increasing_id()))
-    leaders = top_rows(rows, PEER_GROUP, rank_order(), LAST_TIERED_RANK, "state_rank")
+    ranks = top_rows(rows, PEER_GROUP, rank_order(), LAST_TIERED_RANK, "state_rank").select("row_id", "state_rank")
     # Wrapped in a struct, a null region is a join key like any other.
     region_key = F.struct("region").alias("region_key")
     totals = (
@@ -110,13 +110,9 @@ def _score_by_joins(panel: DataFrame, in_order: bool) -> DataFrame:
         .withColumn("group_growth", F.sum("region_growth").over(Window.partitionBy(*PEER_GROUP)))
         .select(*PEER_GROUP, region_key, "region_growth", "group_growth")
     )
-    scored = (
-        rows.select("*", region_key)
-        .join(leaders.select("row_id", "state_rank"), "row_id", "left")
-        .join(totals, [*PEER_GROUP, "region_key"], "left")
-        .drop("row_id", "region_key")
-    )
-    return scored.orderBy(*PEER_GROUP, "state") if in_order else scored
+    ranked = rows.select("*", region_key).join(broadcast_if_small(ranks), "row_id", "left")
+    scored = skew_join(ranked, broadcast_if_small(totals), [*PEER_GROUP, "region_key"]).drop("row_id", "region_key")
+    return sorted_evenly(scored, [*PEER_GROUP, "state"]) if in_order else scored
 
 
 def state_ranks(rates: DataFrame) -> DataFrame:
@@ -156,7 +152,7 @@ def by_dimension(rates: DataFrame, dimensions: tuple[str, ...] = ("region", "sta
         [[*MARKET_MONTH, dimension] for dimension in dimensions], *MARKET_MONTH, *dimensions
     ).agg(name.alias("dimension"), growth.alias("pos_yoy"))
     totals = rates.groupBy(*MARKET_MONTH).agg(growth.alias("total_growth"))
-    return members.join(totals, MARKET_MONTH, "left").select(
+    return skew_join(members, totals, MARKET_MONTH).select(
         *MARKET_MONTH,
         "dimension",
         F.coalesce(*dimensions).alias("member"),

@@ -11,7 +11,7 @@ from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero, settled
 from tillscope.operators.contribution import PEER_GROUP, contribution_mart
 from tillscope.operators.periods import TRAILING_MONTHS, market_extents
-from tillscope.operators.skew import broadcast_if_small
+from tillscope.operators.skew import broadcast_if_small, skew_join
 from tillscope.operators.trends import industry_totals, period_growth
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
@@ -23,8 +23,7 @@ def selection_growth(levels: DataFrame, views: DataFrame) -> DataFrame:
         "level_industries", F.col("industry")
     )
     sums = (
-        _with_ranges(views, levels)
-        .join(industry_totals(levels), "market_id")
+        skew_join(_with_ranges(views, levels), industry_totals(levels), ["market_id"], "inner")
         .where(is_chosen & (month_index("date") <= F.col("range_end")))
         .groupBy("view_id", "market_id", "range_start", "date")
         .agg(F.sum("sales_amount").alias("sales_amount"))
@@ -47,7 +46,7 @@ def contribution_slices(rates: DataFrame, views: DataFrame) -> DataFrame:
         .select("view_id", "market_id", month_at("month").alias("date"), F.col("choice").alias("industry"))
     )
     mart = contribution_mart(rates, only=wanted)
-    return mart.join(wanted, PEER_GROUP).select("view_id", *mart.columns)
+    return skew_join(mart, wanted, PEER_GROUP, "inner").select("view_id", *mart.columns)
 
 
 def state_maps(rates: DataFrame, views: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def state_maps(rates: DataFrame, views: DataFrame) -> DataFrame:
     last_month = month_at("range_end").alias("date")
     maps = broadcast_if_small(_with_ranges(views, rates).select("view_id", "market_id", last_month, "choice"))
     return (
-        rates.join(maps, MARKET_MONTH)
+        skew_join(rates, maps, MARKET_MONTH, "inner")
         .where((F.col("choice") == ALL_INDUSTRIES) | (F.col("choice") == F.col("industry")))
         .groupBy("view_id", *MARKET_MONTH, F.col("choice").alias("industry"), "state")
         .agg(settled(F.avg("yoy_pct")).alias("yoy_pct"))
@@ -65,7 +64,7 @@ def state_maps(rates: DataFrame, views: DataFrame) -> DataFrame:
 def _with_ranges(views: DataFrame, fact: DataFrame) -> DataFrame:
     """Views with their defaults filled in: the fact's last twelve months, and ``All Industries``."""
     end = month_index(F.coalesce("last_month", "latest_month"))
-    return views.join(market_extents(fact), "market_id").withColumns(
+    return skew_join(views, market_extents(fact), ["market_id"], "inner").withColumns(
         {
             "range_start": F.coalesce(month_index("first_month"), end - (TRAILING_MONTHS - 1)),
             "range_end": end,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero
 from tillscope.operators import month_effects
-from tillscope.operators.skew import by_market_size
+from tillscope.operators.skew import by_market_size, skew_join
 from tillscope.schemas import MARKET_INDUSTRY
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
 from tillscope.storage import materialize
@@ -44,9 +44,8 @@ def estimate_suppressed(rates: DataFrame, plausible: RateRange = PLAUSIBLE_RATES
     observed = series.where(F.size("months") > 0)
     fits = by_market_size(observed, rates.select(*MARKET_INDUSTRY), _fit_whole, _fit_in_parts)
     by_month = F.map_from_arrays("months", F.arrays_zip("counts", "effects", "clusters"))
-    fitted = series.where(F.size("suppressed") > 0).join(
-        fits.select(*MARKET_INDUSTRY, by_month.alias("fit")), MARKET_INDUSTRY, "left"
-    )
+    incomplete = series.where(F.size("suppressed") > 0)
+    fitted = skew_join(incomplete, fits.select(*MARKET_INDUSTRY, by_month.alias("fit")), MARKET_INDUSTRY)
 
     def fit_of(month: Column) -> Column:
         return F.try_element_at("fit", month)

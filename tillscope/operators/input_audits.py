@@ -8,7 +8,7 @@ from tillscope.functions.months import earliest, latest
 from tillscope.functions.numbers import or_zero, parse_number, percent
 from tillscope.functions.text import empty_to_null, lookup_key, trimmed
 from tillscope.operators.mapping import map_industry, map_region, match_states, state_keys
-from tillscope.operators.skew import OrderedGroups
+from tillscope.operators.skew import OrderedGroups, skew_join
 from tillscope.operators.wide_rates import month_cells, month_column_names, names_within
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sources.csv_files import ROLE_PATTERNS, column_for, header_names, month_columns
@@ -30,7 +30,7 @@ def file_manifest(level_files: DataFrame, rate_files: DataFrame) -> DataFrame:
     numbered = by_name.add_to(digests, digests.select("feed", "market_id"))
     content_key = ["feed", "market_id", "size_bytes", "sha256"]
     originals = digests.groupBy(*content_key).agg(F.min("file_name").alias("original"))
-    return numbered.join(originals, content_key, "left").select(
+    return skew_join(numbered, originals, content_key).select(
         "feed",
         "market_id",
         "file_name",
@@ -74,7 +74,7 @@ def suppression_markers(wide: DataFrame) -> DataFrame:
         )
     )
     sizes = wide.groupBy("market_id").agg((F.count("*") * len(names)).alias("market_cells"))
-    with_size = markers.join(sizes, "market_id", "left")
+    with_size = skew_join(markers, sizes, ["market_id"])
     return with_size.withColumn("cell_pct", percent("cell_count", "market_cells")).drop("market_cells")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import evaluated_once
 from tillscope.functions.text import code_tokens, lookup_key, trimmed
+from tillscope.operators.skew import skew_join
 from tillscope.settings import TOTAL_RETAIL
 
 # Up to this many prefixes become one expression, which needs no shuffle. More are matched by a join.
@@ -79,7 +80,7 @@ def _match_by_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("naics")
         .agg(F.min(F.struct("priority", "industry")).alias("rule"))
     )
-    return lines.join(decided, "naics", "left")
+    return skew_join(lines, decided, ["naics"])
 
 
 def state_keys(states: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def match_states(frame: DataFrame, states: DataFrame, attribute: str) -> DataFra
         .select("market_id", "lookup_key", "best.*")
     )
     keyed = frame.withColumn("lookup_key", evaluated_once(lookup_key("state")))
-    return keyed.join(matches, ["market_id", "lookup_key"], "left").drop("lookup_key")
+    return skew_join(keyed, matches, ["market_id", "lookup_key"]).drop("lookup_key")
 
 
 def map_region(lines: DataFrame, states: DataFrame) -> DataFrame:

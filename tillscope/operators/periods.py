@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.months import earliest, latest, month_at, month_index
+from tillscope.operators.skew import skew_join
 from tillscope.schemas import MARKET_MONTH
 
 # Length of the trailing period in KPIs and in dashboards that choose no range.
@@ -17,7 +18,7 @@ def market_extents(table: DataFrame) -> DataFrame:
 
 def in_market_months(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``table`` whose market and month occur in ``wanted``."""
-    return in_months_of(table, wanted).join(wanted, MARKET_MONTH, "left_semi").select(*table.columns)
+    return skew_join(in_months_of(table, wanted), wanted, MARKET_MONTH, "left_semi").select(*table.columns)
 
 
 def in_months_of(table: DataFrame, wanted: DataFrame) -> DataFrame:

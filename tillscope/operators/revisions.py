@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import growth_pct
 from tillscope.operators.periods import in_months_of
-from tillscope.operators.skew import OrderedGroups
+from tillscope.operators.skew import OrderedGroups, skew_join
 from tillscope.schemas import LEVEL_KEY, MARKET_MONTH, RATE_KEY
 
 RELEASE_ORDER = ["released_at", "revision_id"]
@@ -27,7 +27,7 @@ def apply_winners(fact: DataFrame, winners: DataFrame, key: list[str]) -> DataFr
 
     ``revision_id`` tells which revision a row came from, and is null for untouched rows.
     """
-    untouched = fact.join(winners, key, "left_anti").select(*fact.columns)
+    untouched = skew_join(fact, winners, key, "left_anti").select(*fact.columns)
     revised = winners.where(~F.col("withdrawn")).select(*fact.columns, "revision_id")
     return untouched.unionByName(revised, allowMissingColumns=True)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import year_of
 from tillscope.functions.numbers import SETTLED_DECIMALS, settled
+from tillscope.operators.skew import skew_join
 from tillscope.schemas import MARKET_STATE
 from tillscope.settings import ANALYSIS_WINDOW, PLAUSIBLE_RATES, MonthRange, RateRange
 from tillscope.storage import materialize
@@ -46,7 +47,7 @@ def yearly_gaps(
         settled(F.try_divide(f"sum_{year}", f"count_{year}") - F.col(f"mean_{year}")).alias(f"gap_{year}")
         for year in in_year
     ]
-    return states.join(markets, "market_id").select(*MARKET_STATE, *gaps).dropna()
+    return skew_join(states, markets, ["market_id"]).select(*MARKET_STATE, *gaps).dropna()
 
 
 def growth_segments(gaps: DataFrame, count: int = 4, seed: int = 0) -> DataFrame:

@@ -11,6 +11,7 @@ from tillscope.functions.months import parse_month_label
 from tillscope.functions.numbers import or_zero, parse_number
 from tillscope.functions.text import trimmed
 from tillscope.operators.mapping import map_industry
+from tillscope.operators.skew import skew_join
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 
 _CODE_COLUMN, _LABEL_COLUMN, _FIRST_VALUE_COLUMN = 0, 1, 2
@@ -59,7 +60,7 @@ def sheet_lines(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataF
         "months", lambda month: parse_number(F.try_element_at("texts", month["col_no"])).isNotNull()
     )
     below_header = F.col("row_no") >= F.col("header_row") + _ROWS_FROM_HEADER_TO_DATA
-    return rows.join(_layouts(cells, window).hint("shuffle_hash"), key).where(below_header & has_number)
+    return skew_join(rows, _layouts(cells, window).hint("shuffle_hash"), key).where(below_header & has_number)
 
 
 def sheet_values(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:

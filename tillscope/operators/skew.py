@@ -1,4 +1,4 @@
-"""Ranks, lags and running sums that stay distributed when one market holds much of the data.
+"""Joins, sorts, ranks, lags and running sums that stay distributed when one market holds much of the data.
 
 A window function moves each of its groups into one task. That is the cheapest plan for a market of
 ordinary size and an impossible one for a market with millions of states or files. The operators here
@@ -52,11 +52,30 @@ def by_market_size(frame: DataFrame, groups: DataFrame, ordinary: Transform, hot
     return ordinary(frame.where(~is_hot)).unionByName(hot(frame.where(is_hot)))
 
 
+def skew_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An equi-join in which adaptive execution is free to split a hot key of ``frame`` over many tasks.
+
+    Spark declines to split if ``other`` is an aggregate on the same keys, or if a later step could
+    reuse the join's partitioning. Joining on the keys' hash as well rules both out.
+    """
+    key_hash = F.xxhash64(*[F.col(key).cast(frame.schema[key].dataType) for key in keys])
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (frame, other))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def sorted_evenly(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """A global sort in which even rows with equal sort keys can lie in several partitions."""
+    # With a fixed number of partitions, runs of copies are not merged again for compressing so well.
+    slices = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt_out = frame.withColumn("_source", F.spark_partition_id()).repartitionByRange(slices, *order, "_source")
+    return dealt_out.sortWithinPartitions(*order).drop("_source")
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """A join side that grows with the data: stored, counted, and broadcast only if it fits in a task.
 
     Spark's estimate for a derived table is too vague to spare the other side its shuffle. Beyond the
-    limit both sides are merged, which adaptive execution can split where a key is hot.
+    limit, both sides are sorted and merged.
     """
     stored = materialize(frame)
     return stored.hint("broadcast" if stored.count() <= max_task_rows(frame.sparkSession) else "merge")
@@ -145,18 +164,14 @@ class OrderedGroups:
 
     def _numbered(self, frame: DataFrame) -> DataFrame:
         """Positions from one distributed sort: a row's place in its slice, plus the slices before it."""
-        # Sorting by the source partition last lets even identical rows spread over several slices.
-        in_order = frame.withColumn("_source", F.spark_partition_id()).orderBy(
-            *self.keys, *self.order, "_source"
-        )
         marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        rows = materialize(in_order.withColumns(marks).drop("_source"))
+        rows = materialize(sorted_evenly(frame, [*self.keys, *self.order]).withColumns(marks))
         slices = rows.groupBy(*self.keys, "_slice").agg(
             F.count("*").alias("_size"), F.min("_row").alias("_first_row")
         )
         before = F.sum("_size").over(Window.partitionBy(*self.keys).orderBy("_slice")) - F.col("_size")
         shifts = slices.select(*self.keys, "_slice", (before - F.col("_first_row") + 1).alias("_shift"))
-        return rows.join(shifts, [*self.keys, "_slice"], "left").select(
+        return skew_join(rows, shifts, [*self.keys, "_slice"]).select(
             *frame.columns, (F.col("_row") + F.col("_shift")).alias(self.position)
         )
 

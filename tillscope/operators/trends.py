@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import month_at, month_index, months_earlier, year_of
 from tillscope.functions.numbers import growth, growth_pct, or_zero, percent, settled
-from tillscope.operators.skew import OrderedGroups
+from tillscope.operators.skew import OrderedGroups, skew_join
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH
 
 # How many periods back each kind of growth looks.
@@ -88,7 +88,7 @@ def calendar_growth(levels: DataFrame) -> DataFrame:
 
 def industry_share(levels: DataFrame) -> DataFrame:
     """Every row with its month's ``total_sales`` and its share of that, in percent."""
-    with_total = levels.select(*LEVEL_KEY, "sales_amount").join(market_totals(levels), MARKET_MONTH, "left")
+    with_total = skew_join(levels.select(*LEVEL_KEY, "sales_amount"), market_totals(levels), MARKET_MONTH)
     return with_total.withColumn("share_pct", percent("sales_amount", "total_sales"))
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import parse_number, settled
-from tillscope.operators.mapping import map_industry_or_total, map_region
+from tillscope.functions.text import trimmed
+from tillscope.operators.mapping import map_industry_or_total, match_states
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sources.csv_files import BARE_MONTH_PATTERN, PREFIXED_MONTH_PATTERN
 
-_SERIES = ["market_id", "state", "region", "industry"]
+_SERIES = ["market_id", "state", "industry"]
 _TEXTS = "array<string>"
 
 
@@ -53,15 +54,11 @@ def table_lines(wide: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFr
 
 
 def series_means(
-    lines: DataFrame,
-    crosswalk: DataFrame,
-    states: DataFrame,
-    window: MonthRange = ANALYSIS_WINDOW,
-    with_spread: bool = False,
+    lines: DataFrame, crosswalk: DataFrame, window: MonthRange = ANALYSIS_WINDOW, with_spread: bool = False
 ) -> DataFrame:
     """Per state and industry, an array with each month's plain mean of the numbers of the industry's codes.
 
-    There are no state sales to weight the mean with. Lines without an industry or a region drop out.
+    There are no state sales to weight the mean with. Lines without an industry drop out.
     Lines stay wide while they are averaged, so a series is hashed and shuffled once and not per month;
     :func:`monthly_rates` then gives the rows of the fact.
 
@@ -69,13 +66,11 @@ def series_means(
         lines: ``market_id``, ``state``, ``naics``, ``has_codes``, and two arrays over the window: the raw
             text of the ``cells``, and whether the market has ``reported`` the month at all.
         crosswalk: Rules from trade codes to industries.
-        states: Each market's states and regions.
         window: The months that the arrays stand for.
         with_spread: Also give the least and greatest number, and count the lines and the numbers.
     """
     mapped = map_industry_or_total(lines, crosswalk).where(F.col("industry").isNotNull())
-    located = map_region(mapped, states).where(F.col("region").isNotNull())
-    typed = located.select(*_SERIES, "reported", F.transform("cells", parse_number).alias("rates"))
+    typed = mapped.withColumns({"state": trimmed("state"), "rates": F.transform("cells", parse_number)})
 
     def per_month(aggregate: str) -> Column:
         return F.expr(f"array({', '.join(f'{aggregate}(rates[{n}])' for n in range(len(window.months)))})")
@@ -87,13 +82,18 @@ def series_means(
     return typed.groupBy(*_SERIES, "reported").agg(*[value.alias(name) for name, value in statistics.items()])
 
 
-def monthly_rates(series: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
-    """The result of :func:`series_means` as one row per reported month; without a number its rate is null."""
+def monthly_rates(series: DataFrame, states: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+    """The result of :func:`series_means` as one row per reported month, whose rate is null without a number.
+
+    Regions are looked up only now, when a state has few rows left. States without one drop out.
+    """
     arrays = [name for name, kind in series.dtypes if kind.startswith("array")]
     scalars = [name for name in series.columns if name not in arrays]
     statistics = [name for name in series.columns if name not in (*_SERIES, "reported")]
     return (
-        series.select(*scalars, F.inline(F.arrays_zip(F.lit(window.months).alias("date"), *arrays)))
+        match_states(series, states, "region")
+        .where(F.col("region").isNotNull())
+        .select(*scalars, "region", F.inline(F.arrays_zip(F.lit(window.months).alias("date"), *arrays)))
         .where("reported")
         .select("market_id", "date", "state", "region", "industry", *statistics)
         .withColumn("yoy_pct", settled("yoy_pct"))

@@ -69,7 +69,7 @@ def rates_from_files(
 ) -> DataFrame:
     """The rates fact of the markets that have a usable row in ``layouts``."""
     lines = read_wide_lines(files, layouts, window)
-    return monthly_rates(series_means(lines, crosswalk, states, window), window)
+    return monthly_rates(series_means(lines, crosswalk, window), states, window)
 
 
 def publish_levels_fact(

@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame
 
 from tillscope import schemas
 from tillscope.operators.contribution import contribution_mart
+from tillscope.operators.skew import sorted_evenly
 from tillscope.operators.trends import market_trends
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_in_order
 
 
+def ordered_trends_mart(levels: DataFrame) -> DataFrame:
+    """The trends mart in the order in which it is published."""
+    return sorted_evenly(market_trends(levels), schemas.LEVEL_KEY)
+
+
 def publish_trends_mart(levels: DataFrame, output_dir: str) -> DataFrame:
     """Publish the trends mart, each market's rows ordered by month and industry."""
-    mart = market_trends(levels).orderBy(*schemas.LEVEL_KEY)
-    return publish_in_order(mart, output_dir, schemas.TRENDS_MART_NAME)
+    return publish_in_order(ordered_trends_mart(levels), output_dir, schemas.TRENDS_MART_NAME)
 
 
 def publish_contribution_mart(rates: DataFrame, output_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillscope.functions.months import earliest
 from tillscope.operators.contribution import contribution_mart
 from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
-from tillscope.operators.skew import broadcast_if_small
+from tillscope.operators.skew import broadcast_if_small, skew_join
 from tillscope.operators.trends import market_trends
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH, RATE_KEY
 from tillscope.sinks.monthly_table import MonthlyTable
@@ -60,9 +60,9 @@ def refresh_trends_mart(
     winners = winning_revisions(_competing(revisions, MARKET_INDUSTRY, since), LEVEL_KEY)
     # Withdrawn keys come along without an amount, because their rows have to leave the mart.
     withdrawn = winners.where("withdrawn").select(*LEVEL_KEY)
-    merged = apply_winners(levels.join(starts, MARKET_INDUSTRY, "left_semi"), winners, LEVEL_KEY)
+    merged = apply_winners(skew_join(levels, starts, MARKET_INDUSTRY, "left_semi"), winners, LEVEL_KEY)
     with staging(revisions.sparkSession) as stage:
-        series = stage(merged.unionByName(withdrawn, allowMissingColumns=True).join(starts, MARKET_INDUSTRY))
+        series = stage(skew_join(merged.unionByName(withdrawn, allowMissingColumns=True), starts, MARKET_INDUSTRY))
         stale = series.where("date >= first_revised").select(*LEVEL_KEY)
         recomputed = market_trends(series.dropna(subset=["sales_amount"]))
         mart.replace(stale, recomputed.join(stale, LEVEL_KEY, "left_semi"))
@@ -95,4 +95,6 @@ def _received(revisions: DataFrame, since: datetime | None) -> DataFrame:
 
 def _competing(revisions: DataFrame, unit: list[str], since: datetime | None) -> DataFrame:
     """All revisions, old or new, of the keys, series or months that newly received ones touch."""
-    return revisions if since is None else revisions.join(_received(revisions, since), unit, "left_semi")
+    if since is None:
+        return revisions
+    return skew_join(revisions, _received(revisions, since).select(*unit).distinct(), unit, "left_semi")

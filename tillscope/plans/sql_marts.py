@@ -4,22 +4,31 @@ A registry maps each mart's name to one query, in which ``{levels}`` and ``{rate
 facts. Literal braces are written twice. The standard marts ship in this form too, as starting points.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope import schemas
 from tillscope.functions.months import earliest, latest
+from tillscope.operators.contribution import contribution_mart
 from tillscope.operators.skew import hot_market_filter
+from tillscope.plans.marts import ordered_trends_mart
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_in_order, read_csv
 from tillscope.sources.tables import read_facts
 
+HotRoute = Callable[[DataFrame, DataFrame], DataFrame]
+
 STANDARD_SQL_FOLDER = Path(__file__).parent / "sql"
 
+_STANDARD_HOT_ROUTES: dict[str, HotRoute] = {
+    schemas.TRENDS_MART_NAME: lambda levels, _rates: ordered_trends_mart(levels),
+    schemas.CONTRIBUTION_MART_NAME: lambda _levels, rates: contribution_mart(rates, in_order=True),
+}
+
 # The column by which each standard mart's Parquet and CSV forms are reconciled.
 STANDARD_MEASURES = {
     schemas.TRENDS_MART_NAME: "sales_index",
@@ -27,50 +36,47 @@ STANDARD_MEASURES = {
 }
 
 
+def read_registry(folder: Path) -> dict[str, str]:
+    """The registry of a local folder with one ``NAME.sql`` file per mart."""
+    registry = {file.stem: file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.sql"))}
+    if not registry:
+        raise FileNotFoundError(f"no mart SQL in {folder}")
+    return registry
+
+
 def publish_sql_marts(
     spark: SparkSession,
     registry: Mapping[str, str | None],
     facts_dir: str,
     output_dir: str,
-    for_hot_markets: Mapping[str, str] | None = None,
+    hot_routes: Mapping[str, HotRoute] | None = None,
 ) -> dict[str, DataFrame]:
     """Run every registered query over the stored facts, and publish each result under its name.
 
     All queries are resolved first, so a missing or faulty one fails the job before any mart is replaced.
 
-    A mart whose windows grow with a market can have a second query in ``for_hot_markets`` that gives
-    the same rows without such windows. It then gets the hot markets, and the first query all others.
+    A window in SQL holds its whole group in one task. A mart that has an entry in ``hot_routes`` leaves
+    the hot markets to that function of the two facts, which must give the same rows as the query would.
     """
     if undefined := [name for name, sql in registry.items() if not (sql and sql.strip())]:
         raise ValueError(f"no SQL for mart(s): {', '.join(undefined)}")
     levels, rates = read_facts(spark, facts_dir)
     series_and_months = levels.select(*schemas.MARKET_INDUSTRY).union(rates.select(*schemas.MARKET_MONTH))
-    is_hot = hot_market_filter(series_and_months) if for_hot_markets else None
-
-    def run(sql: str, markets: Column) -> DataFrame:
-        return spark.sql(sql, levels=levels.where(markets), rates=rates.where(markets))
+    is_hot = hot_market_filter(series_and_months) if hot_routes else None
 
     def mart(name: str) -> DataFrame:
-        if is_hot is None or name not in for_hot_markets:
-            return run(registry[name], F.lit(True))
-        return run(registry[name], ~is_hot).unionByName(run(for_hot_markets[name], is_hot))
+        if is_hot is None or name not in hot_routes:
+            return spark.sql(registry[name], levels=levels, rates=rates)
+        ordinary = spark.sql(registry[name], levels=levels.where(~is_hot), rates=rates.where(~is_hot))
+        return ordinary.unionByName(hot_routes[name](levels.where(is_hot), rates.where(is_hot)))
 
     writes = [partial(publish_in_order, mart(name), output_dir, name) for name in registry]
     return dict(zip(registry, run_together(spark, *writes)))
 
 
-def publish_sql_folder(
-    spark: SparkSession, sql_folder: Path, facts_dir: str, output_dir: str
-) -> dict[str, DataFrame]:
-    """:func:`publish_sql_marts` for a local folder of ``NAME.sql`` and ``hot_markets/NAME.sql`` files."""
-    registry, for_hot_markets = (
-        {file.stem: file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.sql"))}
-        for folder in (sql_folder, sql_folder / "hot_markets")
-    )
-    if not registry:
-        raise FileNotFoundError(f"no mart SQL in {sql_folder}")
-    registry = dict.fromkeys(for_hot_markets) | registry
-    return publish_sql_marts(spark, registry, facts_dir, output_dir, for_hot_markets)
+def publish_standard_marts(spark: SparkSession, facts_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """:func:`publish_sql_marts` for the two marts that ship with the package."""
+    return publish_sql_marts(spark, read_registry(STANDARD_SQL_FOLDER), facts_dir, output_dir, _STANDARD_HOT_ROUTES)
 
 
 def control_totals(marts: Mapping[str, DataFrame], measures: Mapping[str, str], output_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def marts_growth_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_sql_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standard marts from their SQL; returns control totals of the Parquet and CSV files."""
     output_dir = fresh_folder(spark, "sql-marts")
-    published = sql_marts.publish_sql_folder(spark, sql_marts.STANDARD_SQL_FOLDER, data_dir, output_dir)
+    published = sql_marts.publish_standard_marts(spark, data_dir, output_dir)
     return sql_marts.control_totals(published, sql_marts.STANDARD_MEASURES, output_dir)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import months, numbers, text
 from tillscope.operators import contribution, findings, periods, sheets, trends, validation
+from tillscope.operators.skew import sorted_evenly
 from tillscope.operators.wide_rates import month_cells, month_column_names
 from tillscope.schemas import LEVEL_KEY, MARKET_MONTH, MARKET_STATE, RATE_KEY
 from tillscope.settings import ANALYSIS_WINDOW, TOTAL_RETAIL
@@ -215,7 +216,7 @@ def state_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels in the order in which the trends mart is published."""
-    return read_levels(spark, data_dir).orderBy(*LEVEL_KEY)
+    return sorted_evenly(read_levels(spark, data_dir), LEVEL_KEY)
 
 
 def publish_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Fixed when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A build runs far more than the default of 100 generated classes, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Used only where neither the caller nor spark-submit has set the key.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,7 +33,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. The library itself works on any session and never alters one."""
-    builder = SparkSession.builder.appName("tillscope").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tillscope").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import storage
+from tillscope.operators.skew import skew_join
 from tillscope.session import run_together
 
 
@@ -67,7 +68,7 @@ class MonthlyTable:
         if not months:
             return
         touched = self.read().where(F.col(self.month_column).isin(months))
-        kept = touched.join(scope, scope.columns, "left_anti")
+        kept = skew_join(touched, scope, scope.columns, "left_anti")
         content = kept.unionByName(rows.select(*self._columns())).select(*self._columns())
         if not any(storage.exists(self.spark, self._partition(month)) for month in months):
             self._write(content, "dynamic")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import parse_period_code
 from tillscope.functions.numbers import parse_number
+from tillscope.operators.skew import skew_join
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sources import csv_files
 from tillscope.sources.csv_files import data_lines, field_at, header_names, position_of
@@ -103,15 +104,12 @@ def read_wide_lines(files: DataFrame, layouts: DataFrame, window: MonthRange = A
 def _lines(files: DataFrame, layouts: DataFrame, *per_file: Column) -> DataFrame:
     """Data lines with ``state`` and ``naics``. The ``per_file`` columns are computed once per file."""
     # Only headers meet the layouts by market. Contents move by file, which no market can skew.
-    located = (
-        files.select("file_id", "market_id", header_names().alias("header"))
-        .join(layouts.where(F.col("error").isNull()), "market_id")
-        .select(
-            "file_id",
-            position_of(F.col("state_column")).alias("state_at"),
-            position_of(F.col("code_column")).alias("code_at"),
-            *per_file,
-        )
+    headers = files.select("file_id", "market_id", header_names().alias("header"))
+    located = skew_join(headers, layouts.where(F.col("error").isNull()), ["market_id"], "inner").select(
+        "file_id",
+        position_of(F.col("state_column")).alias("state_at"),
+        position_of(F.col("code_column")).alias("code_at"),
+        *per_file,
     )
     spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())

@@ -62,12 +62,12 @@ def maintain_rates_fact(
     fact = MonthlyTable(wide.sparkSession, folder, schemas.RATES)
 
     def upsert(series: DataFrame) -> None:
-        rates = monthly_rates(series, window)
+        rates = monthly_rates(series, states, window)
         fact.replace(rates.select(*schemas.RATE_KEY), rates)
 
     # A batch is often a single file, whose cells one task would otherwise parse alone.
     dealt_out = wide.repartition(wide.sparkSession.sparkContext.defaultParallelism, "line_id")
-    means = series_means(table_lines(dealt_out, window), crosswalk, states, window)
+    means = series_means(table_lines(dealt_out, window), crosswalk, window)
     return StreamJob(start_upserts(means, folder, upsert, interval), fact.read)
 
 

@@ -11,6 +11,7 @@ from tillscope.functions.months import earliest, latest, month_of
 from tillscope.operators.concentration import leaders_share
 from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
+from tillscope.operators.skew import broadcast_if_small
 from tillscope.schemas import MARKET_MONTH, RATE_KEY
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
 from tillscope.sinks.monthly_table import MonthlyTable
@@ -43,7 +44,7 @@ def track_leaders_share(
 
     def upsert(winners: DataFrame) -> None:
         in_force.replace(winners.select(*RATE_KEY), winners)
-        touched = winners.select(*MARKET_MONTH)
+        touched = broadcast_if_small(winners.select(*MARKET_MONTH).distinct())
         revised = apply_winners(
             in_market_months(rates, touched), in_market_months(in_force.read(), touched), RATE_KEY
         )
