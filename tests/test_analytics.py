@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import table
 from tests.support import assert_rows, rows_of
-from tillscope.operators import concentration, contribution, findings, kpis, trends, validation
+from tillscope.operators import concentration, contribution, findings, kpis, narratives, trends, validation
 from tillscope.settings import MonthRange
 
 
@@ -90,6 +90,22 @@ def test_in_a_shrinking_market_the_steepest_declines_lead_the_signed_method(spar
     assert result.correlation < 0
 
 
+@pytest.mark.parametrize(
+    "year_before, now, ending",
+    [
+        ([1] * 10, [1] * 20, "25.0% of growth in 2024-12, down 25.0 points on the year: dependence is easing."),
+        ([1] * 10, [1, -1], "100.0% of growth in 2024-12, up 50.0 points on the year: dependence is rising."),
+        ([0.1, 0.2], [7], "100.0% of growth in 2024-12, the same as a year earlier."),
+        ([], [7], "100.0% of growth in 2024-12."),
+        ([7], [-1], "No state grew in 2024-12."),
+    ],
+)
+def test_the_risk_callout_describes_the_latest_month(spark, year_before, now, ending):
+    rates = one_month_of(spark, year_before, "2023-12").union(one_month_of(spark, now))
+    [(callout,)] = rows_of(narratives.risk_callouts(concentration.concentration_change(rates)), "callout")
+    assert callout.endswith(ending)
+
+
 def test_an_absent_month_ends_a_lead(spark):
     dates = ["2022-11", "2022-12", "2023-01", "2023-03", "2023-04", "2023-05"]
     rates = table(spark, "state_rates", [(1, date, "CA", None, "Food", 1.0) for date in dates])
@@ -124,6 +140,9 @@ def test_dirty_rates_fail_every_check_and_absent_levels_count_as_empty(spark):
             (1, "levels", 0, 3, 0, None, 0, "A; B", "None", None, None, None, None, None),
         ],
     )
+    page = narratives.validation_markdown(validation.validation_report(profile)).first().markdown.splitlines()
+    assert page[0] == "# Validation of market 1"
+    assert {"| Values missing | n/a | 20.00% |", "| Industries missing | A; B | B |"} <= set(page)
     assert_rows(
         validation.gate_verdicts(profile).drop("market_id"),
         [

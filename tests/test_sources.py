@@ -7,12 +7,10 @@ from tests.builders import landed, workbook
 from tests.support import assert_rows, rows_of
 from tillscope.operators.input_audits import column_roles
 from tillscope.plans import scans
-from tillscope.plans.facts import rates_from_files
-from tillscope.settings import ANALYSIS_WINDOW
+from tillscope.plans.facts import publish_rates_fact
 from tillscope.sinks.publish import csv_path
 from tillscope.sources import lookups
 from tillscope.sources.long_csv import read_long_csv
-from tillscope.sources.wide_csv import market_layouts
 
 
 def reported(spark, folder, name, *columns):
@@ -95,7 +93,7 @@ def test_wide_files_align_by_name_within_a_market(spark, tmp_path):
     )
 
 
-def test_rates_fact_from_wide_files(spark):
+def test_rates_fact_from_wide_files(spark, tmp_path):
     usual = "CA,442,9,4.0,S\nCA,444,9,2.0,1.0\n tx ,445,9,S,-3.0\nTexas,445,9,5,5\nUSA,445,9,1,1\nCA,TOTAL,9,1,1"
     files = landed(
         spark,
@@ -105,7 +103,7 @@ def test_rates_fact_from_wide_files(spark):
     )
     crosswalk, states = builders.crosswalk(spark), builders.states(spark, (1, 2))
     assert_rows(
-        rates_from_files(files, market_layouts(files), crosswalk, states, ANALYSIS_WINDOW),
+        publish_rates_fact(files, crosswalk, states, tmp_path),
         [
             (1, "2022-01", "CA", "West", "Other", 3.0),
             (1, "2022-02", "CA", "West", "Other", 1.0),

@@ -60,7 +60,7 @@ def series_means(
 
     There are no state sales to weight the mean with. Lines without an industry drop out.
     Lines stay wide while they are averaged, so a series is hashed and shuffled once and not per month;
-    :func:`monthly_rates` then gives the rows of the fact.
+    :func:`with_regions` and :func:`monthly_rates` then give the rows of the fact.
 
     Args:
         lines: ``market_id``, ``state``, ``naics``, ``has_codes``, and two arrays over the window: the raw
@@ -82,18 +82,18 @@ def series_means(
     return typed.groupBy(*_SERIES, "reported").agg(*[value.alias(name) for name, value in statistics.items()])
 
 
-def monthly_rates(series: DataFrame, states: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
-    """The result of :func:`series_means` as one row per reported month, whose rate is null without a number.
+def with_regions(series: DataFrame, states: DataFrame) -> DataFrame:
+    """The series whose state has a region. Looking it up after averaging leaves a state few rows to join."""
+    return match_states(series, states, "region").where(F.col("region").isNotNull()).drop("matched_by")
 
-    Regions are looked up only now, when a state has few rows left. States without one drop out.
-    """
+
+def monthly_rates(series: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+    """Series from :func:`with_regions` as one row per reported month, whose rate is null without a number."""
     arrays = [name for name, kind in series.dtypes if kind.startswith("array")]
     scalars = [name for name in series.columns if name not in arrays]
-    statistics = [name for name in series.columns if name not in (*_SERIES, "reported")]
+    statistics = [name for name in series.columns if name not in (*_SERIES, "region", "reported")]
     return (
-        match_states(series, states, "region")
-        .where(F.col("region").isNotNull())
-        .select(*scalars, "region", F.inline(F.arrays_zip(F.lit(window.months).alias("date"), *arrays)))
+        series.select(*scalars, F.inline(F.arrays_zip(F.lit(window.months).alias("date"), *arrays)))
         .where("reported")
         .select("market_id", "date", "state", "region", "industry", *statistics)
         .withColumn("yoy_pct", settled("yoy_pct"))

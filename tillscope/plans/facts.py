@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from tillscope import schemas
 from tillscope.operators.sheets import faulty_sheets, sheet_levels
-from tillscope.operators.wide_rates import monthly_rates, series_means
+from tillscope.operators.skew import Transform, broadcast_if_small, skew_join
+from tillscope.operators.wide_rates import monthly_rates, series_means, with_regions
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sinks.publish import publish_table, report_issues, write_csv
@@ -64,12 +65,11 @@ def level_file_issues(files: DataFrame, unpacked: DataFrame, window: MonthRange)
     )
 
 
-def rates_from_files(
+def rate_series_from_files(
     files: DataFrame, layouts: DataFrame, crosswalk: DataFrame, states: DataFrame, window: MonthRange
 ) -> DataFrame:
-    """The rates fact of the markets that have a usable row in ``layouts``."""
-    lines = read_wide_lines(files, layouts, window)
-    return monthly_rates(series_means(lines, crosswalk, window), states, window)
+    """The rates fact in its compact form, one row per series, for the usable markets of ``layouts``."""
+    return with_regions(series_means(read_wide_lines(files, layouts, window), crosswalk, window), states)
 
 
 def publish_levels_fact(
@@ -78,10 +78,10 @@ def publish_levels_fact(
     """Publish the levels fact from whatever can be read, and list the rest in ``level_file_issues``."""
     with staging(files.sparkSession) as stage:
         unpacked = stage(unpack_workbooks(files, window))
-        fact = _declared(levels_from_files(files, unpacked, crosswalk, window), schemas.LEVELS)
+        fact = levels_from_files(files, unpacked, crosswalk, window)
         stored, _ = run_together(
             files.sparkSession,
-            lambda: publish_table(fact, output_dir, schemas.LEVELS_FACT_NAME),
+            lambda: _publish_fact(fact, output_dir, schemas.LEVELS_FACT_NAME),
             lambda: report_issues(level_file_issues(files, unpacked, window), output_dir, "level_file_issues"),
         )
     return stored
@@ -97,10 +97,10 @@ def publish_rates_fact(
     """Publish the rates fact, and list the markets whose files are unusable in ``rate_file_issues``."""
     with staging(files.sparkSession) as stage:
         layouts = stage(market_layouts(files))
-        fact = _declared(rates_from_files(files, layouts, crosswalk, states, window), schemas.RATES)
+        fact = monthly_rates(rate_series_from_files(files, layouts, crosswalk, states, window), window)
         stored, _ = run_together(
             files.sparkSession,
-            lambda: publish_table(fact, output_dir, schemas.RATES_FACT_NAME),
+            lambda: _publish_fact(fact, output_dir, schemas.RATES_FACT_NAME),
             lambda: report_issues(unusable_markets(layouts), output_dir, "rate_file_issues"),
         )
     return stored
@@ -117,38 +117,42 @@ def load_facts(
     """
     landing = read_landing(spark, input_dir)
     with staging(spark) as stage:
-        unpacked, layouts = run_together(
-            spark,
-            lambda: stage(unpack_workbooks(landing.level_files, window)),
-            lambda: stage(market_layouts(landing.rate_files)),
+        (all_levels, issues), (all_series, layouts) = run_together(
+            spark, lambda: _stage_levels(landing, window, stage), lambda: _stage_rates(landing, window, stage)
         )
-        issues = stage(level_file_issues(landing.level_files, unpacked, window))
         markets = stage(_market_errors(landing, issues, layouts))
         failed = markets.where(F.col("error").isNotNull())
-
-        def sound(frame: DataFrame) -> DataFrame:
-            return frame.join(failed, "market_id", "left_anti")
-
-        def load_levels() -> DataFrame:
-            rows = levels_from_files(landing.level_files, unpacked, landing.crosswalk, window)
-            return stage(_declared(sound(rows), schemas.LEVELS))
-
-        def load_rates() -> DataFrame:
-            rows = rates_from_files(landing.rate_files, sound(layouts), landing.crosswalk, landing.states, window)
-            return stage(_declared(rows, schemas.RATES))
-
-        levels, rates = run_together(spark, load_levels, load_rates)
-        stored_levels, stored_rates, report, *_ = run_together(
+        barred = broadcast_if_small(failed.select("market_id"))
+        levels, series = (skew_join(rows, barred, ["market_id"], "left_anti") for rows in (all_levels, all_series))
+        stored_levels, stored_rates, *_ = run_together(
             spark,
-            lambda: publish_table(levels, output_dir, schemas.LEVELS_FACT_NAME),
-            lambda: publish_table(rates, output_dir, schemas.RATES_FACT_NAME),
-            lambda: write_csv(_load_report(markets, levels, rates), output_dir, "load_report"),
+            lambda: _publish_fact(levels, output_dir, schemas.LEVELS_FACT_NAME),
+            lambda: _publish_fact(monthly_rates(series, window), output_dir, schemas.RATES_FACT_NAME),
             lambda: report_issues(failed, output_dir, "failed_markets"),
             lambda: report_issues(issues, output_dir, "level_file_issues"),
         )
+        report = write_csv(_load_report(markets, stored_levels, stored_rates), output_dir, "load_report")
     return LoadedFacts(stored_levels, stored_rates, report)
 
 
+def _stage_levels(landing: Landing, window: MonthRange, stage: Transform) -> list[DataFrame]:
+    """The level rows of all markets, and the issues of their files."""
+    files = landing.level_files
+    unpacked = stage(unpack_workbooks(files, window))
+    return run_together(
+        files.sparkSession,
+        lambda: stage(levels_from_files(files, unpacked, landing.crosswalk, window)),
+        lambda: stage(level_file_issues(files, unpacked, window)),
+    )
+
+
+def _stage_rates(landing: Landing, window: MonthRange, stage: Transform) -> list[DataFrame]:
+    """The rate series of all markets, and the markets' layouts."""
+    layouts = stage(market_layouts(landing.rate_files))
+    series = rate_series_from_files(landing.rate_files, layouts, landing.crosswalk, landing.states, window)
+    return [stage(series), layouts]
+
+
 def _market_errors(landing: Landing, issues: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per market with files in either feed, with its ``error`` or null."""
     level_markets = landing.level_files.select("market_id", F.lit(True).alias("has_levels"))
@@ -179,5 +183,6 @@ def _load_report(markets: DataFrame, levels: DataFrame, rates: DataFrame) -> Dat
     )
 
 
-def _declared(frame: DataFrame, schema: str) -> DataFrame:
-    return frame.to(StructType.fromDDL(schema))
+def _publish_fact(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Publish a fact with exactly the columns and types that are declared for it."""
+    return publish_table(rows.to(StructType.fromDDL(schemas.TABLES[name])), output_dir, name)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import concentration
+from tillscope.operators import concentration, narratives
 from tillscope.sources.tables import read_rates
 
 
@@ -36,6 +36,11 @@ def concentration_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.concentration_change(read_rates(spark, data_dir))
 
 
+def risk_callout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sentence per market on its latest top-five share and where that is heading."""
+    return narratives.risk_callouts(concentration.concentration_change(read_rates(spark, data_dir)))
+
+
 def concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration over all states rather than the top five, to compare markets of any size."""
     return concentration.concentration_index(read_rates(spark, data_dir))

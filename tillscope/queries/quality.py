@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import findings, profiles, validation
+from tillscope.operators import findings, narratives, profiles, validation
 from tillscope.plans import reports
 from tillscope.sources.landing import read_crosswalk
 from tillscope.sources.tables import read_facts, read_rates
@@ -15,6 +15,11 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_validation(levels, rates, crosswalk, fresh_folder(spark, "validation"))
 
 
+def validation_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's validation report as a Markdown page, to hand to the people who supply its data."""
+    return narratives.validation_markdown(validation.validation_report(_profile(spark, data_dir)))
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven verdicts per market on whether its facts are fit to publish; ``tillscope gate`` enforces them."""
     return validation.gate_verdicts(_profile(spark, data_dir))

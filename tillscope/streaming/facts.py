@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillscope import schemas
 from tillscope.operators.revisions import winning_revisions
-from tillscope.operators.wide_rates import monthly_rates, series_means, table_lines
+from tillscope.operators.wide_rates import monthly_rates, series_means, table_lines, with_regions
 from tillscope.plans.facts import level_file_issues, levels_from_files
 from tillscope.plans.refresh import revisable_copy, store_winners
 from tillscope.session import run_together
@@ -62,7 +62,7 @@ def maintain_rates_fact(
     fact = MonthlyTable(wide.sparkSession, folder, schemas.RATES)
 
     def upsert(series: DataFrame) -> None:
-        rates = monthly_rates(series, states, window)
+        rates = monthly_rates(with_regions(series, states), window)
         fact.replace(rates.select(*schemas.RATE_KEY), rates)
 
     # A batch is often a single file, whose cells one task would otherwise parse alone.
