@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tillscope.operators.skew import MAX_TASK_ROWS_SETTING
 from tillscope.session import build_session
+from tillscope.skew import MAX_TASK_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")

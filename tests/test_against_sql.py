@@ -1,11 +1,13 @@
 """Every query that plain SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql
-from tillscope.operators.skew import MAX_TASK_ROWS_SETTING
 from tillscope.queries import concentration, contribution, dashboards, loading, publishing, revisions, steps
+from tillscope.skew import MAX_TASK_ROWS_SETTING
 
 # The queries that plan hot markets or large join sides differently.
 ROUTED = [
@@ -21,23 +23,34 @@ ROUTED = [
     steps.state_rank,
 ]
 
-
-def name_of(query):
-    return query.__name__
+CASES = [
+    *[(query, "samples") for query in STATEMENTS],
+    *[(query, "odd rows") for query in STATEMENTS],
+    *[(query, "odd rows of hot markets") for query in ROUTED],
+]
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_on_the_samples(spark, data_root, query):
-    folder = data_root / "sf0.001"
-    assert_matches_sql(query(spark, str(folder)), STATEMENTS[query], folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_folder):
+    """The selected cases, started several at a time, since one small query leaves most cores idle."""
+    hot_session = spark.newSession()
+    hot_session.conf.set(MAX_TASK_ROWS_SETTING, 4)
+    setups = {
+        "samples": (spark, data_root / "sf0.001"),
+        "odd rows": (spark, odd_folder),
+        "odd rows of hot markets": (hot_session, odd_folder),
+    }
 
+    def compare(query, tables):
+        session, folder = setups[tables]
+        assert_matches_sql(query(session, str(folder)), STATEMENTS[query], folder)
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_on_odd_rows(spark, odd_folder, query):
-    assert_matches_sql(query(spark, str(odd_folder)), STATEMENTS[query], odd_folder)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", ROUTED, ids=name_of)
-def test_on_odd_rows_of_hot_markets(spark, odd_folder, configure, query):
-    configure(MAX_TASK_ROWS_SETTING, 4)
-    assert_matches_sql(query(spark, str(odd_folder)), STATEMENTS[query], odd_folder)
+@pytest.mark.parametrize("query, tables", CASES)
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -8,11 +8,11 @@ import pytest
 from tests.builders import table
 from tests.support import assert_rows
 from tillscope import schemas
-from tillscope.operators.skew import MAX_TASK_ROWS_SETTING
 from tillscope.plans.marts import publish_marts
 from tillscope.plans.sql_marts import publish_standard_marts
 from tillscope.sinks import publish
 from tillscope.sinks.monthly_table import MonthlyTable
+from tillscope.skew import MAX_TASK_ROWS_SETTING
 from tillscope.sources.tables import read_facts
 
 

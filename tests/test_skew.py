@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
-from tillscope.operators import contribution, skew
+from tillscope import skew
+from tillscope.operators import contribution
 from tillscope.operators.order_lines import OrderBook, levels_from_orders
 from tillscope.queries import concentration, orders, preparation, quality
 from tillscope.sources.tables import read_rates, read_table
@@ -69,6 +70,18 @@ def test_only_a_counted_small_side_is_broadcast(three_markets):
         assert strategy in plan_of(three_markets.join(side, "market_id"))
 
 
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS market_id", "id")
+    joined = skew.skew_join(rows, rows.groupBy("market_id").count(), ["market_id"])
+    sums = joined.groupBy("market_id").agg(F.sum(F.col("id") / F.col("count")))
+    assert len(sums.collect()) == 3_000
+    assert "skew=true" in plan_of(sums)
+
+
 def test_one_huge_peer_group_is_shared_among_tasks(spark, configure):
     configure(skew.MAX_TASK_ROWS_SETTING, 1_000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -6,11 +6,12 @@ from tests import builders
 from tests.builders import landed, workbook
 from tests.support import assert_rows, rows_of
 from tillscope.operators.input_audits import column_roles
+from tillscope.operators.long_levels import long_levels
 from tillscope.plans import scans
 from tillscope.plans.facts import publish_rates_fact
 from tillscope.sinks.publish import csv_path
 from tillscope.sources import lookups
-from tillscope.sources.long_csv import read_long_csv
+from tillscope.sources.long_csv import read_long_lines
 
 
 def reported(spark, folder, name, *columns):
@@ -56,7 +57,7 @@ def test_long_files_under_differing_headers(spark):
         (1, "d.csv", ""),
     )
     assert_rows(
-        read_long_csv(files, builders.crosswalk(spark)).drop("market_id"),
+        long_levels(read_long_lines(files), builders.crosswalk(spark)).drop("market_id"),
         [
             (1, 1, "2023-04", "Food", 5.0),
             (1, 2, None, None, None),

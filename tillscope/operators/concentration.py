@@ -19,8 +19,8 @@ from tillscope.operators.contribution import (
     tier_of,
 )
 from tillscope.operators.periods import latest_month
-from tillscope.operators.skew import OrderedGroups, top_rows
 from tillscope.schemas import MARKET_MONTH, MARKET_STATE
+from tillscope.skew import OrderedGroups, top_rows
 from tillscope.storage import materialize
 
 # The number of states whose share of growth is the headline measure of concentration.

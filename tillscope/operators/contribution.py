@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import ColumnOrName, as_column
 from tillscope.functions.months import half_year
 from tillscope.functions.numbers import percent, positive_part, settled
-from tillscope.operators.skew import OrderedGroups, broadcast_if_small, by_market_size, skew_join, sorted_evenly, top_rows
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
+from tillscope.skew import OrderedGroups, broadcast_if_small, by_market_size, skew_join, sorted_evenly, top_rows
 from tillscope.storage import materialize
 
 # The rows among which growth is shared out and states are ranked.

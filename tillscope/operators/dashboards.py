@@ -11,10 +11,10 @@ from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero, settled
 from tillscope.operators.contribution import PEER_GROUP, contribution_mart
 from tillscope.operators.periods import TRAILING_MONTHS, market_extents
-from tillscope.operators.skew import broadcast_if_small, skew_join
 from tillscope.operators.trends import industry_totals, period_growth
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
+from tillscope.skew import broadcast_if_small, skew_join
 
 
 def selection_growth(levels: DataFrame, views: DataFrame) -> DataFrame:

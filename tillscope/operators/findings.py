@@ -7,10 +7,10 @@ from tillscope.functions.month_masks import bit_of, masks_of, span_of
 from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero, percent
 from tillscope.operators.mapping import target_industries
-from tillscope.operators.skew import top_rows
 from tillscope.operators.validation import DATASETS, stack_facts
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ANALYSIS_WINDOW, PLAUSIBLE_RATES, MonthRange, RateRange
+from tillscope.skew import top_rows
 
 
 def month_calendar(fact: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero
 from tillscope.operators import month_effects
-from tillscope.operators.skew import by_market_size, skew_join
 from tillscope.schemas import MARKET_INDUSTRY
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
+from tillscope.skew import by_market_size, skew_join
 from tillscope.storage import materialize
 
 # Executors then need no installed copy of the package.

@@ -8,9 +8,9 @@ from tillscope.functions.months import earliest, latest
 from tillscope.functions.numbers import or_zero, parse_number, percent
 from tillscope.functions.text import empty_to_null, lookup_key, trimmed
 from tillscope.operators.mapping import map_industry, map_region, match_states, state_keys
-from tillscope.operators.skew import OrderedGroups, skew_join
 from tillscope.operators.wide_rates import month_cells, month_column_names, names_within
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
+from tillscope.skew import OrderedGroups, skew_join
 from tillscope.sources.csv_files import ROLE_PATTERNS, column_for, header_names, month_columns
 from tillscope.sources.workbooks import is_workbook
 from tillscope.storage import materialize

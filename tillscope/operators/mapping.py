@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import evaluated_once
 from tillscope.functions.text import code_tokens, lookup_key, trimmed
-from tillscope.operators.skew import skew_join
 from tillscope.settings import TOTAL_RETAIL
+from tillscope.skew import skew_join
 
 # Up to this many prefixes become one expression, which needs no shuffle. More are matched by a join.
 MAX_INLINE_PREFIXES = 200

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.skew import top_rows
 from tillscope.operators.validation import DATASETS
+from tillscope.skew import top_rows
 
 # Each column of the validation report with its caption and its format.
 _VALIDATION_LINES = {

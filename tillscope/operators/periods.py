@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.months import earliest, latest, month_at, month_index
-from tillscope.operators.skew import skew_join
 from tillscope.schemas import MARKET_MONTH
+from tillscope.skew import skew_join
 
 # Length of the trailing period in KPIs and in dashboards that choose no range.
 TRAILING_MONTHS = 12

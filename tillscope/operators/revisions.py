@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import growth_pct
 from tillscope.operators.periods import in_months_of
-from tillscope.operators.skew import OrderedGroups, skew_join
 from tillscope.schemas import LEVEL_KEY, MARKET_MONTH, RATE_KEY
+from tillscope.skew import OrderedGroups, skew_join
 
 RELEASE_ORDER = ["released_at", "revision_id"]
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import year_of
 from tillscope.functions.numbers import SETTLED_DECIMALS, settled
-from tillscope.operators.skew import skew_join
 from tillscope.schemas import MARKET_STATE
 from tillscope.settings import ANALYSIS_WINDOW, PLAUSIBLE_RATES, MonthRange, RateRange
+from tillscope.skew import skew_join
 from tillscope.storage import materialize
 
 # About the most grid cells that are ever collected.

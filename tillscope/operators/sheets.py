@@ -11,8 +11,8 @@ from tillscope.functions.months import parse_month_label
 from tillscope.functions.numbers import or_zero, parse_number
 from tillscope.functions.text import trimmed
 from tillscope.operators.mapping import map_industry
-from tillscope.operators.skew import skew_join
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
+from tillscope.skew import skew_join
 
 _CODE_COLUMN, _LABEL_COLUMN, _FIRST_VALUE_COLUMN = 0, 1, 2
 _ROWS_FROM_HEADER_TO_DATA = 2

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import month_at, month_index, months_earlier, year_of
 from tillscope.functions.numbers import growth, growth_pct, or_zero, percent, settled
-from tillscope.operators.skew import OrderedGroups, skew_join
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH
+from tillscope.skew import OrderedGroups, skew_join
 
 # How many periods back each kind of growth looks.
 GROWTH_LAGS = {"mom": 1, "yoy": 12}

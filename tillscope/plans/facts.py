@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import schemas
+from tillscope.operators.long_levels import long_levels
 from tillscope.operators.sheets import faulty_sheets, sheet_levels
-from tillscope.operators.skew import Transform, broadcast_if_small, skew_join
 from tillscope.operators.wide_rates import monthly_rates, series_means, with_regions
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sinks.publish import publish_table, report_issues, write_csv
+from tillscope.skew import Transform, broadcast_if_small, skew_join, sorted_evenly
 from tillscope.sources.landing import Landing, read_landing
-from tillscope.sources.long_csv import read_long_csv, unusable_long_files
+from tillscope.sources.long_csv import read_long_lines, unusable_long_files
 from tillscope.sources.wide_csv import market_layouts, read_wide_lines, unusable_markets
 from tillscope.sources.workbooks import unpack_workbooks, unreadable_workbooks
 from tillscope.storage import staging
@@ -48,8 +49,8 @@ def levels_from_files(
     """
     columns = ["file_id", *schemas.LEVEL_KEY, "sales_amount"]
     from_sheets = sheet_levels(unpacked, crosswalk, window).select(*columns)
-    rows = from_sheets.unionByName(read_long_csv(files, crosswalk).select(*columns))
-    return rows.dropna().where(window.contains(F.col("date")))
+    from_lines = long_levels(read_long_lines(files), crosswalk).select(*columns)
+    return from_sheets.unionByName(from_lines).dropna().where(window.contains(F.col("date")))
 
 
 def level_file_issues(files: DataFrame, unpacked: DataFrame, window: MonthRange) -> DataFrame:
@@ -97,13 +98,12 @@ def publish_rates_fact(
     """Publish the rates fact, and list the markets whose files are unusable in ``rate_file_issues``."""
     with staging(files.sparkSession) as stage:
         layouts = stage(market_layouts(files))
-        fact = monthly_rates(rate_series_from_files(files, layouts, crosswalk, states, window), window)
-        stored, _ = run_together(
+        series, _ = run_together(
             files.sparkSession,
-            lambda: _publish_fact(fact, output_dir, schemas.RATES_FACT_NAME),
+            lambda: stage(rate_series_from_files(files, layouts, crosswalk, states, window)),
             lambda: report_issues(unusable_markets(layouts), output_dir, "rate_file_issues"),
         )
-    return stored
+        return _publish_series(series, output_dir, window)
 
 
 def load_facts(
@@ -127,7 +127,7 @@ def load_facts(
         stored_levels, stored_rates, *_ = run_together(
             spark,
             lambda: _publish_fact(levels, output_dir, schemas.LEVELS_FACT_NAME),
-            lambda: _publish_fact(monthly_rates(series, window), output_dir, schemas.RATES_FACT_NAME),
+            lambda: _publish_series(series, output_dir, window),
             lambda: report_issues(failed, output_dir, "failed_markets"),
             lambda: report_issues(issues, output_dir, "level_file_issues"),
         )
@@ -183,6 +183,13 @@ def _load_report(markets: DataFrame, levels: DataFrame, rates: DataFrame) -> Dat
     )
 
 
+def _publish_series(series: DataFrame, output_dir: str, window: MonthRange) -> DataFrame:
+    """Publish the rates fact with each market's rows together, so that later sums combine before a shuffle."""
+    # Sorting is cheap here, while a series is still a single row.
+    rates = monthly_rates(sorted_evenly(series, schemas.MARKET_STATE), window)
+    return _publish_fact(rates, output_dir, schemas.RATES_FACT_NAME)
+
+
 def _publish_fact(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Publish a fact with exactly the columns and types that are declared for it."""
     return publish_table(rows.to(StructType.fromDDL(schemas.TABLES[name])), output_dir, name)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from tillscope import schemas
 from tillscope.operators.contribution import contribution_mart
-from tillscope.operators.skew import sorted_evenly
 from tillscope.operators.trends import market_trends
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_in_order
+from tillscope.skew import sorted_evenly
 
 
 def ordered_trends_mart(levels: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from tillscope.functions.months import earliest
 from tillscope.operators.contribution import contribution_mart
 from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
-from tillscope.operators.skew import broadcast_if_small, skew_join
 from tillscope.operators.trends import market_trends
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH, RATE_KEY
 from tillscope.sinks.monthly_table import MonthlyTable
+from tillscope.skew import broadcast_if_small, skew_join
 from tillscope.storage import staging
 
 

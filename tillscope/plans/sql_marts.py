@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillscope import schemas
 from tillscope.functions.months import earliest, latest
 from tillscope.operators.contribution import contribution_mart
-from tillscope.operators.skew import hot_market_filter
 from tillscope.plans.marts import ordered_trends_mart
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_in_order, read_csv
+from tillscope.skew import hot_market_filter
 from tillscope.sources.tables import read_facts
 
 HotRoute = Callable[[DataFrame, DataFrame], DataFrame]

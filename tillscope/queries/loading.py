@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators.input_audits import column_roles
+from tillscope.operators.long_levels import long_levels
 from tillscope.plans import build, facts, scans
 from tillscope.sources.landing import read_crosswalk, read_feed, read_states
-from tillscope.sources.long_csv import read_long_csv
+from tillscope.sources.long_csv import read_long_lines
 from tillscope.storage import fresh_folder
 
 
@@ -49,7 +50,8 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_long_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the long level files, with its month, industry and amount."""
-    return read_long_csv(read_feed(spark, data_dir, "level_files"), read_crosswalk(spark, data_dir))
+    lines = read_long_lines(read_feed(spark, data_dir, "level_files"))
+    return long_levels(lines, read_crosswalk(spark, data_dir))
 
 
 def scan_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.text import code_tokens
 from tillscope.operators import input_audits, mapping, sheets, wide_rates
-from tillscope.operators.skew import spread
 from tillscope.plans import scans
+from tillscope.skew import spread
 from tillscope.sources.landing import read_crosswalk, read_states
 from tillscope.sources.tables import read_rates, read_table
 from tillscope.storage import fresh_folder

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import kpis
-from tillscope.operators.skew import spread
 from tillscope.plans import marts, reports, sql_marts
 from tillscope.sinks import publish
+from tillscope.skew import spread
 from tillscope.sources.landing import read_crosswalk
 from tillscope.sources.tables import read_facts, read_levels, read_rates
 from tillscope.storage import fresh_folder

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import months, numbers, text
 from tillscope.operators import contribution, findings, periods, sheets, trends, validation
-from tillscope.operators.skew import sorted_evenly
+from tillscope.operators.long_levels import long_levels
 from tillscope.operators.wide_rates import month_cells, month_column_names
 from tillscope.schemas import LEVEL_KEY, MARKET_MONTH, MARKET_STATE, RATE_KEY
 from tillscope.settings import ANALYSIS_WINDOW, TOTAL_RETAIL
 from tillscope.sinks.publish import publish_summary
+from tillscope.skew import sorted_evenly
 from tillscope.sources.landing import read_crosswalk, read_feed
-from tillscope.sources.long_csv import read_long_csv, read_long_text
+from tillscope.sources.long_csv import read_long_lines
 from tillscope.sources.tables import read_facts, read_levels, read_rates, read_table
 from tillscope.sources.wide_csv import market_layouts
 from tillscope.storage import fresh_folder
@@ -19,7 +20,7 @@ from tillscope.storage import fresh_folder
 
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text of the long level files, the month that it is read as, and its number of lines."""
-    lines = read_long_text(read_feed(spark, data_dir, "level_files"))
+    lines = read_long_lines(read_feed(spark, data_dir, "level_files"))
     dates = lines.groupBy("date_text").agg(F.count("*").alias("line_count"))
     return dates.withColumn("date", months.parse_month("date_text"))
 
@@ -63,8 +64,8 @@ def keep_numeric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of long level files that count as all of retail, because their file has no code column."""
-    lines = read_long_csv(read_feed(spark, data_dir, "level_files"), read_crosswalk(spark, data_dir))
-    return lines.where(F.col("industry") == TOTAL_RETAIL)
+    lines = read_long_lines(read_feed(spark, data_dir, "level_files"))
+    return long_levels(lines, read_crosswalk(spark, data_dir)).where(F.col("industry") == TOTAL_RETAIL)
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import storage
-from tillscope.operators.skew import skew_join
 from tillscope.session import run_together
+from tillscope.skew import skew_join
 
 
 @dataclass(frozen=True)

@@ -4,31 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import evaluated_once
-from tillscope.functions.months import parse_month
-from tillscope.functions.numbers import parse_number
-from tillscope.operators.mapping import map_industry_or_total
-from tillscope.operators.skew import spread
+from tillscope.skew import spread
 from tillscope.sources.csv_files import column_for, data_lines, field_at, header_names, position_of
 from tillscope.sources.workbooks import is_workbook
 
 
-def read_long_csv(files: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """One typed row per data line of every level file that has a date and a value column.
-
-    No line is filtered out: a date, code or value that cannot be understood becomes null.
-    """
-    return map_industry_or_total(read_long_text(files), crosswalk).select(
-        "file_id",
-        "market_id",
-        "line_no",
-        evaluated_once(parse_month("date_text")).alias("date"),
-        "industry",
-        parse_number("value_text").alias("sales_amount"),
-    )
-
-
-def read_long_text(files: DataFrame) -> DataFrame:
-    """The same lines as :func:`read_long_csv`, with their date, value and code as written."""
+def read_long_lines(files: DataFrame) -> DataFrame:
+    """One row per data line of every level file that has a date and a value column, with the text as written."""
     return data_lines(_with_layout(spread(files, "file_id")).where("usable")).select(
         "file_id",
         "market_id",
@@ -41,7 +23,7 @@ def read_long_text(files: DataFrame) -> DataFrame:
 
 
 def unusable_long_files(files: DataFrame) -> DataFrame:
-    """The level files that :func:`read_long_csv` passes over for lack of a date or a value column."""
+    """The level files that :func:`read_long_lines` passes over for lack of a date or a value column."""
     return _with_layout(files).where(~F.col("usable")).select("file_id", "market_id", "file_name")
 
 

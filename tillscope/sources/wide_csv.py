@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import parse_period_code
 from tillscope.functions.numbers import parse_number
-from tillscope.operators.skew import skew_join
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
+from tillscope.skew import skew_join
 from tillscope.sources import csv_files
 from tillscope.sources.csv_files import data_lines, field_at, header_names, position_of
 

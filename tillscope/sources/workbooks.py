@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillscope.operators.skew import spread
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
+from tillscope.skew import spread
 from tillscope.sources import xlsx
 
 # Executors then need no installed copy of the package.

@@ -11,10 +11,10 @@ from tillscope.functions.months import earliest, latest, month_of
 from tillscope.operators.concentration import leaders_share
 from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
-from tillscope.operators.skew import broadcast_if_small
 from tillscope.schemas import MARKET_MONTH, RATE_KEY
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
 from tillscope.sinks.monthly_table import MonthlyTable
+from tillscope.skew import broadcast_if_small
 from tillscope.storage import join_path
 from tillscope.streaming.job import StreamJob, start_upserts
 
