@@ -24,12 +24,15 @@ def month_calendar(fact: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Dat
 
 def absent_months(table: DataFrame, series: list[str], window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
     """The series that lack months of the window, with those months' indexes in the array ``absent``."""
-    index, expected = month_index("date"), masks_of(window)
-    lacking = [
-        F.lit(mask).bitwiseAND(F.bitwise_not(or_zero(F.bit_or(F.when(span_of(index) == span, bit_of(index))))))
-        for span, mask in expected.items()
-    ]
-    incomplete = table.groupBy(*series).agg(F.array(*lacking).alias("lacking")).where(F.array_max("lacking") > 0)
+    index, expected = F.col("month"), masks_of(window)
+    present = {span: or_zero(F.bit_or(F.when(span_of(index) == span, bit_of(index)))) for span in expected}
+    lacking = [F.bitwise_not(present[span]).bitwiseAND(mask) for span, mask in expected.items()]
+    incomplete = (
+        table.withColumn("month", month_index("date"))
+        .groupBy(*series)
+        .agg(F.array(*lacking).alias("lacking"))
+        .where(F.array_max("lacking") > 0)
+    )
 
     def is_absent(month: Column) -> Column:
         return F.get("lacking", span_of(month) - min(expected)).bitwiseAND(bit_of(month)) > 0

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero
 from tillscope.operators import month_effects
-from tillscope.schemas import MARKET_INDUSTRY
+from tillscope.schemas import MARKET_INDUSTRY, RATE_SERIES
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
-from tillscope.skew import by_market_size, skew_join
+from tillscope.skew import Transform, by_market_size, skew_join
 from tillscope.storage import materialize
 
 # Executors then need no installed copy of the package.
@@ -40,9 +40,25 @@ def estimate_suppressed(rates: DataFrame, plausible: RateRange = PLAUSIBLE_RATES
     Implausible rates are not used. The estimate is null unless a chain of observations, each sharing a
     state or a month with the next, links the key's state to its month.
     """
-    series = materialize(_state_series(rates, plausible))
-    observed = series.where(F.size("months") > 0)
-    fits = by_market_size(observed, rates.select(*MARKET_INDUSTRY), _fit_whole, _fit_in_parts)
+    rate = F.col("yoy_pct")
+    cells = rates.select(
+        *RATE_SERIES,
+        month_index("date").alias("month"),
+        F.when(plausible.contains(rate), 1).otherwise(0).cast("long").alias("count"),
+        F.when(plausible.contains(rate), rate).alias("sum"),
+        rate.isNotNull().alias("is_rated"),
+    )
+    return by_market_size(
+        cells,
+        rates.select(*MARKET_INDUSTRY),
+        ordinary=lambda rows: _estimate(rows, _fit_whole),
+        hot=lambda rows: _estimate(_one_cell_per_month(rows), _fit_in_parts),
+    )
+
+
+def _estimate(cells: DataFrame, fit: Transform) -> DataFrame:
+    series = materialize(_state_series(cells))
+    fits = fit(series.where(F.size("months") > 0))
     by_month = F.map_from_arrays("months", F.arrays_zip("counts", "effects", "clusters"))
     incomplete = series.where(F.size("suppressed") > 0)
     fitted = skew_join(incomplete, fits.select(*MARKET_INDUSTRY, by_month.alias("fit")), MARKET_INDUSTRY)
@@ -71,20 +87,26 @@ def estimate_suppressed(rates: DataFrame, plausible: RateRange = PLAUSIBLE_RATES
     )
 
 
-def _state_series(rates: DataFrame, plausible: RateRange) -> DataFrame:
-    """Per state and industry: the count and sum of each observed month, and the suppressed months."""
-    observation = F.when(plausible.contains(F.col("yoy_pct")), F.col("yoy_pct"))
-    cells = rates.groupBy(*MARKET_INDUSTRY, "state", month_index("date").alias("month")).agg(
-        F.count(observation).alias("count"),
-        F.sum(observation).alias("sum"),
-        (F.count("yoy_pct") == 0).alias("is_suppressed"),
+def _one_cell_per_month(cells: DataFrame) -> DataFrame:
+    """Add up repeated keys, of which a hot market may have any number, before a series is gathered."""
+    return cells.groupBy(*RATE_SERIES, "month").agg(
+        F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.bool_or("is_rated").alias("is_rated")
+    )
+
+
+def _state_series(cells: DataFrame) -> DataFrame:
+    """Per state and industry: month, count and sum of its observations, and the months without any rate."""
+    month, is_observed = F.col("month"), F.col("count") > 0
+    series = cells.groupBy(*RATE_SERIES).agg(
+        F.collect_list(F.when(is_observed, F.struct("month", "count", "sum"))).alias("observed"),
+        F.collect_set(F.when(F.col("is_rated") & ~is_observed, month)).alias("implausible"),
+        F.collect_set(F.when(~F.col("is_rated"), month)).alias("withheld"),
     )
-    series = cells.groupBy(*MARKET_INDUSTRY, "state").agg(
-        F.collect_list(F.when(F.col("count") > 0, F.struct("month", "count", "sum"))).alias("observed"),
-        F.collect_list(F.when(F.col("is_suppressed"), F.col("month"))).alias("suppressed"),
+    return series.select(
+        *RATE_SERIES,
+        *[F.col(f"observed.{name}").alias(f"{name}s") for name in ("month", "count", "sum")],
+        F.array_except("withheld", F.concat("observed.month", "implausible")).alias("suppressed"),
     )
-    observed = [F.col(f"observed.{name}").alias(f"{name}s") for name in ("month", "count", "sum")]
-    return series.select(*MARKET_INDUSTRY, "state", *observed, "suppressed")
 
 
 def _fit_whole(series: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def _system_of_states(batch: pa.RecordBatch) -> System:
     months, month_no = np.unique(batch["months"].flatten().to_numpy(), return_inverse=True)
     state_no = np.repeat(np.arange(batch.num_rows), batch["months"].value_lengths().to_numpy())
     counts, sums = np.zeros((2, batch.num_rows, len(months)))
-    counts[state_no, month_no] = batch["counts"].flatten().to_numpy()
-    sums[state_no, month_no] = batch["sums"].flatten().to_numpy()
+    np.add.at(counts, (state_no, month_no), batch["counts"].flatten().to_numpy().astype(float))
+    np.add.at(sums, (state_no, month_no), batch["sums"].flatten().to_numpy())
 
     weights = counts / counts.sum(axis=1, keepdims=True)
     month_counts = counts.sum(axis=0)

@@ -47,10 +47,11 @@ def fact_profile(
     A market that occurs in one fact only is profiled as an empty table in the other.
     """
     table = ["market_id", "dataset"]
-    index, value, is_rate = month_index("date"), F.col("value"), F.col("dataset") == "rates"
+    index, value, is_rate = F.col("month"), F.col("value"), F.col("dataset") == "rates"
     month_mask = F.bit_or(bit_of(index))
     series = (
         stack_facts(levels, rates)
+        .withColumn("month", month_index("date"))
         .groupBy(*table, "state", "industry", span_of(index).alias("span"))
         .agg(
             month_mask.alias("months"),

@@ -1,6 +1,7 @@
 """Raw rate lines, with one text cell per month, turned into typed and averaged rates."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from tillscope.functions.numbers import parse_number, settled
 from tillscope.functions.text import trimmed
 from tillscope.operators.mapping import map_industry_or_total, match_states
+from tillscope.schemas import RATE_SERIES
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sources.csv_files import BARE_MONTH_PATTERN, PREFIXED_MONTH_PATTERN
 
-_SERIES = ["market_id", "state", "industry"]
 _TEXTS = "array<string>"
 
+# A row of means holds this many months of one series. Its "start" is their place in the window, from 1.
+_MONTHS_PER_ROW = 12
+_ROW_KEY = [*RATE_SERIES, "start", "reported"]
+
 
 def month_column_names(wide: DataFrame) -> list[str]:
     """The columns named ``YYYYMM`` or, only if there are none, ``yyYYYYMM``."""
@@ -56,11 +61,11 @@ def table_lines(wide: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFr
 def series_means(
     lines: DataFrame, crosswalk: DataFrame, window: MonthRange = ANALYSIS_WINDOW, with_spread: bool = False
 ) -> DataFrame:
-    """Per state and industry, an array with each month's plain mean of the numbers of the industry's codes.
+    """Per state, industry and twelve months, an array with each month's mean over the industry's codes.
 
-    There are no state sales to weight the mean with. Lines without an industry drop out.
-    Lines stay wide while they are averaged, so a series is hashed and shuffled once and not per month;
-    :func:`with_regions` and :func:`monthly_rates` then give the rows of the fact.
+    There are no state sales to weight the mean with. Lines without an industry drop out. Twelve months
+    to a row means a twelfth of the rows to hash and shuffle, and an aggregate of the same width however
+    long the window is. :func:`with_regions` and :func:`monthly_rates` then give the rows of the fact.
 
     Args:
         lines: ``market_id``, ``state``, ``naics``, ``has_codes``, and two arrays over the window: the raw
@@ -70,16 +75,21 @@ def series_means(
         with_spread: Also give the least and greatest number, and count the lines and the numbers.
     """
     mapped = map_industry_or_total(lines, crosswalk).where(F.col("industry").isNotNull())
-    typed = mapped.withColumns({"state": trimmed("state"), "rates": F.transform("cells", parse_number)})
+    years = (
+        mapped.withColumns({"state": trimmed("state"), "rates": F.transform("cells", parse_number)})
+        .withColumn("start", F.explode(F.lit(list(range(1, len(window.months) + 1, _MONTHS_PER_ROW)))))
+        .withColumns({name: F.slice(name, "start", _MONTHS_PER_ROW) for name in ("rates", "reported")})
+    )
+    rates = [F.get("rates", month) for month in range(_MONTHS_PER_ROW)]
 
-    def per_month(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(f'{aggregate}(rates[{n}])' for n in range(len(window.months)))})")
+    def per_month(aggregate: Callable[[Column], Column]) -> Column:
+        return F.array(*map(aggregate, rates))
 
-    statistics = {"yoy_pct": per_month("avg")}
+    statistics = {"yoy_pct": per_month(F.avg)}
     if with_spread:
-        statistics |= {"yoy_min": per_month("min"), "yoy_max": per_month("max")}
-        statistics |= {"line_count": F.count("*"), "value_count": per_month("count")}
-    return typed.groupBy(*_SERIES, "reported").agg(*[value.alias(name) for name, value in statistics.items()])
+        statistics |= {"yoy_min": per_month(F.min), "yoy_max": per_month(F.max)}
+        statistics |= {"line_count": F.count("*"), "value_count": per_month(F.count)}
+    return years.groupBy(*_ROW_KEY).agg(*[value.alias(name) for name, value in statistics.items()])
 
 
 def with_regions(series: DataFrame, states: DataFrame) -> DataFrame:
@@ -91,9 +101,10 @@ def monthly_rates(series: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Da
     """Series from :func:`with_regions` as one row per reported month, whose rate is null without a number."""
     arrays = [name for name, kind in series.dtypes if kind.startswith("array")]
     scalars = [name for name in series.columns if name not in arrays]
-    statistics = [name for name in series.columns if name not in (*_SERIES, "region", "reported")]
+    statistics = [name for name in series.columns if name not in (*_ROW_KEY, "region")]
+    dates = F.slice(F.lit(window.months), "start", _MONTHS_PER_ROW).alias("date")
     return (
-        series.select(*scalars, F.inline(F.arrays_zip(F.lit(window.months).alias("date"), *arrays)))
+        series.select(*scalars, F.inline(F.arrays_zip(dates, *arrays)))
         .where("reported")
         .select("market_id", "date", "state", "region", "industry", *statistics)
         .withColumn("yoy_pct", settled("yoy_pct"))

@@ -69,7 +69,7 @@ def level_file_issues(files: DataFrame, unpacked: DataFrame, window: MonthRange)
 def rate_series_from_files(
     files: DataFrame, layouts: DataFrame, crosswalk: DataFrame, states: DataFrame, window: MonthRange
 ) -> DataFrame:
-    """The rates fact in its compact form, one row per series, for the usable markets of ``layouts``."""
+    """The rates fact in its compact form, twelve months to a row, for the usable markets of ``layouts``."""
     return with_regions(series_means(read_wide_lines(files, layouts, window), crosswalk, window), states)
 
 
@@ -122,7 +122,7 @@ def load_facts(
         )
         markets = stage(_market_errors(landing, issues, layouts))
         failed = markets.where(F.col("error").isNotNull())
-        barred = broadcast_if_small(failed.select("market_id"))
+        barred = broadcast_if_small(failed.select("market_id"), stage)
         levels, series = (skew_join(rows, barred, ["market_id"], "left_anti") for rows in (all_levels, all_series))
         stored_levels, stored_rates, *_ = run_together(
             spark,
@@ -185,7 +185,7 @@ def _load_report(markets: DataFrame, levels: DataFrame, rates: DataFrame) -> Dat
 
 def _publish_series(series: DataFrame, output_dir: str, window: MonthRange) -> DataFrame:
     """Publish the rates fact with each market's rows together, so that later sums combine before a shuffle."""
-    # Sorting is cheap here, while a series is still a single row.
+    # Sorting is cheap here, while a row still holds twelve months.
     rates = monthly_rates(sorted_evenly(series, schemas.MARKET_STATE), window)
     return _publish_fact(rates, output_dir, schemas.RATES_FACT_NAME)
 

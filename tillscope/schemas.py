@@ -50,3 +50,4 @@ RATE_KEY = ["market_id", "date", "state", "industry"]
 MARKET_MONTH = ["market_id", "date"]
 MARKET_INDUSTRY = ["market_id", "industry"]
 MARKET_STATE = ["market_id", "state"]
+RATE_SERIES = ["market_id", "state", "industry"]

@@ -58,27 +58,27 @@ class MonthlyTable:
             self._write(rows.select(*self._columns()), "static")
             storage.write_note(self.spark, self._seeded_note, "")
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame, months: list[str] | None = None) -> None:
         """Remove the rows that match ``scope`` on all of its columns, and add ``rows``.
 
-        ``scope`` includes the month column and covers every new row, so a repeated call changes nothing.
+        Only ``months`` are touched, by default those in ``scope``. Every new row must lie in them and
+        match ``scope``, so that a repeated call changes nothing.
         """
         self._swap_in_pending()
-        months = self.months_of(scope)
-        if not months:
-            return
-        touched = self.read().where(F.col(self.month_column).isin(months))
-        kept = skew_join(touched, scope, scope.columns, "left_anti")
-        content = kept.unionByName(rows.select(*self._columns())).select(*self._columns())
-        if not any(storage.exists(self.spark, self._partition(month)) for month in months):
-            self._write(content, "dynamic")
-            return
-        content.write.mode("overwrite").parquet(self._pending_rows)
-        storage.write_note(self.spark, self._pending_months, "\n".join(months))
-        self._swap_in_pending()
-
-    def months_of(self, frame: DataFrame) -> list[str]:
-        """The distinct months of a frame. The calendar bounds their number."""
+        months = self._months_of(scope) if months is None else months
+        rows = rows.select(*self._columns())
+        if any(storage.exists(self.spark, self._partition(month)) for month in months):
+            touched = self.read().where(F.col(self.month_column).isin(months))
+            content = rows.unionByName(skew_join(touched, scope, scope.columns, "left_anti"))
+            content.write.mode("overwrite").parquet(self._pending_rows)
+            storage.write_note(self.spark, self._pending_months, "\n".join(months))
+            self._swap_in_pending()
+        elif months:
+            # New months have nothing to lose.
+            self._write(rows, "dynamic")
+
+    def _months_of(self, frame: DataFrame) -> list[str]:
+        """The calendar bounds how many months this collects."""
         return sorted(month for (month,) in frame.select(self.month_column).distinct().collect())
 
     def _swap_in_pending(self) -> None:
@@ -87,7 +87,7 @@ class MonthlyTable:
             return
         content = self.spark.read.schema(self.schema).parquet(self._pending_rows)
         _, remaining = run_together(
-            self.spark, lambda: self._write(content, "dynamic"), lambda: self.months_of(content)
+            self.spark, lambda: self._write(content, "dynamic"), lambda: self._months_of(content)
         )
         # A dynamic overwrite leaves a month alone if no row of it remains.
         for month in set(months) - set(remaining):

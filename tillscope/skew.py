@@ -71,20 +71,20 @@ def sorted_evenly(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return dealt_out.sortWithinPartitions(*order).drop("_source")
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, store: Transform = materialize) -> DataFrame:
     """A join side that grows with the data: stored, counted, and broadcast only if it fits in a task.
 
     Spark's estimate for a derived table is too vague to spare the other side its shuffle. Beyond the
-    limit, both sides are sorted and merged.
+    limit, both sides are sorted and merged. A job passes its own ``stage`` function as ``store``.
     """
-    stored = materialize(frame)
+    stored = store(frame)
     return stored.hint("broadcast" if stored.count() <= max_task_rows(frame.sparkSession) else "merge")
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan of few but costly rows that would leave most cores idle. Others stay as they are."""
+    """Deal out a scan of few but costly rows that would leave cores idle. Others stay as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() * 2 < cores else frame
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
 
 
 def top_rows(

@@ -63,7 +63,7 @@ def maintain_rates_fact(
 
     def upsert(series: DataFrame) -> None:
         rates = monthly_rates(with_regions(series, states), window)
-        fact.replace(rates.select(*schemas.RATE_KEY), rates)
+        fact.replace(series.select(*schemas.RATE_SERIES), rates, window.months)
 
     # A batch is often a single file, whose cells one task would otherwise parse alone.
     dealt_out = wide.repartition(wide.sparkSession.sparkContext.defaultParallelism, "line_id")

@@ -15,7 +15,7 @@ from tillscope.schemas import MARKET_MONTH, RATE_KEY
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
 from tillscope.sinks.monthly_table import MonthlyTable
 from tillscope.skew import broadcast_if_small
-from tillscope.storage import join_path
+from tillscope.storage import join_path, staging
 from tillscope.streaming.job import StreamJob, start_upserts
 
 _SHARE_SCHEMA = "market_id BIGINT, date STRING, state_count BIGINT, top5_share_pct DOUBLE"
@@ -44,11 +44,10 @@ def track_leaders_share(
 
     def upsert(winners: DataFrame) -> None:
         in_force.replace(winners.select(*RATE_KEY), winners)
-        touched = broadcast_if_small(winners.select(*MARKET_MONTH).distinct())
-        revised = apply_winners(
-            in_market_months(rates, touched), in_market_months(in_force.read(), touched), RATE_KEY
-        )
-        shares.replace(touched, leaders_share(revised))
+        with staging(spark) as stage:
+            touched = broadcast_if_small(winners.select(*MARKET_MONTH).distinct(), stage)
+            unrevised, applicable = in_market_months(rates, touched), in_market_months(in_force.read(), touched)
+            shares.replace(touched, leaders_share(apply_winners(unrevised, applicable, RATE_KEY)))
 
     winners = winning_revisions(revisions, RATE_KEY)
     return StreamJob(start_upserts(winners, folder, upsert, interval), shares.read)
