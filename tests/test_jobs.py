@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -51,6 +52,7 @@ def test_build_and_gate_from_the_command_line(spark, landing, tmp_path):
     assert (latest["total_sales"], latest["yoy_growth_pct"]) == ("110.0", "")
     mart = published_csv(output, schemas.CONTRIBUTION_MART_NAME)
     assert [row["state_contribution"] for row in mart] == ["0.75", "0.25"] * 2 + ["1.0", "0.0"] * 2
+    assert len(list((output / f"{schemas.CONTRIBUTION_MART_NAME}.csv").glob("*.csv"))) == 1
 
     gate = ["gate", "--input", str(output), "--lookups", str(landing), "--output", str(output), *WINDOW]
     assert cli.main(gate) == 0
@@ -102,9 +104,10 @@ def test_a_market_loads_both_facts_or_neither(spark, tmp_path):
     assert len(published_csv(tmp_path / "out", "failed_markets")) == len(failures)
 
 
-def test_a_missing_lookup_fails_before_anything_is_written(spark, tmp_path):
+@pytest.mark.parametrize("command", ["facts", "marts"])
+def test_a_missing_lookup_or_fact_fails_before_anything_is_written(spark, tmp_path, command):
     land(tmp_path / "in", {"level_files/a.csv": LEVELS_CSV, "rate_files/a.csv": RATES_CSV})
-    status = cli.main(["facts", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
+    status = cli.main([command, "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
     assert status == cli.EXIT_MISSING_INPUT
     assert not (tmp_path / "out").exists()
 
@@ -121,7 +124,7 @@ def test_the_standard_sql_gives_the_standard_marts(spark, odd_folder, tmp_path,
 
 
 def test_a_mart_without_sql_fails_before_anything_is_written(spark, odd_folder, tmp_path):
-    with pytest.raises(ValueError, match="second"):
+    with pytest.raises(sql_marts.MissingSqlError, match="second"):
         sql_marts.publish_sql_marts(spark, {"first": "SELECT * FROM {levels}", "second": " "}, odd_folder, tmp_path)
     assert not any(tmp_path.iterdir())
 
@@ -150,6 +153,14 @@ def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     assert all(len(line.split()) > 4 for line in lines)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
+        storage.shared_folder(cluster)
+
+
 def test_working_tables_lie_in_the_shared_folder_and_are_removed(spark):
     with storage.staging(spark) as stage:
         part = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)

@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         options.run(build_session(options.master), options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, sql_marts.MissingSqlError) as error:
         log.error("%s", error)
         return EXIT_MISSING_INPUT
     except reports.QualityGateError as error:

@@ -36,6 +36,10 @@ STANDARD_MEASURES = {
 }
 
 
+class MissingSqlError(ValueError):
+    """A mart is registered without a query."""
+
+
 def read_registry(folder: Path) -> dict[str, str]:
     """The registry of a local folder with one ``NAME.sql`` file per mart."""
     registry = {file.stem: file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.sql"))}
@@ -59,7 +63,7 @@ def publish_sql_marts(
     the hot markets to that function of the two facts, which must give the same rows as the query would.
     """
     if undefined := [name for name, sql in registry.items() if not (sql and sql.strip())]:
-        raise ValueError(f"no SQL for mart(s): {', '.join(undefined)}")
+        raise MissingSqlError(f"no SQL for mart(s): {', '.join(undefined)}")
     levels, rates = read_facts(spark, facts_dir)
     series_and_months = levels.select(*schemas.MARKET_INDUSTRY).union(rates.select(*schemas.MARKET_MONTH))
     is_hot = hot_market_filter(series_and_months) if hot_routes else None

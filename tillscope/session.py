@@ -21,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sorted marts are written from a cache, and would otherwise get one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The facts compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # No revision is ever too late, so stream state grows with the keys and belongs off the heap.
@@ -37,12 +39,18 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(config or {})).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (SQL_DEFAULTS | (one_per_core if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle.
 

@@ -63,12 +63,15 @@ def skew_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def sorted_evenly(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """A global sort in which even rows with equal sort keys can lie in several partitions."""
-    # With a fixed number of partitions, runs of copies are not merged again for compressing so well.
-    slices = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt_out = frame.withColumn("_source", F.spark_partition_id()).repartitionByRange(slices, *order, "_source")
-    return dealt_out.sortWithinPartitions(*order).drop("_source")
+def sorted_evenly(frame: DataFrame, order: Sequence[ColumnOrName], merge_small: bool = True) -> DataFrame:
+    """A global sort in which even rows with equal sort keys can lie in several partitions.
+
+    Adaptive execution merges partitions that look small, which keeps published files few. Long runs of
+    copies look small too, because they compress so well; without ``merge_small`` they stay apart.
+    """
+    fixed_count = [] if merge_small else [int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
+    marked = frame.withColumn("_source", F.spark_partition_id())
+    return marked.repartitionByRange(*fixed_count, *order, "_source").sortWithinPartitions(*order).drop("_source")
 
 
 def broadcast_if_small(frame: DataFrame, store: Transform = materialize) -> DataFrame:
@@ -165,7 +168,7 @@ class OrderedGroups:
     def _numbered(self, frame: DataFrame) -> DataFrame:
         """Positions from one distributed sort: a row's place in its slice, plus the slices before it."""
         marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        rows = materialize(sorted_evenly(frame, [*self.keys, *self.order]).withColumns(marks))
+        rows = materialize(sorted_evenly(frame, [*self.keys, *self.order], merge_small=False).withColumns(marks))
         slices = rows.groupBy(*self.keys, "_slice").agg(
             F.count("*").alias("_size"), F.min("_row").alias("_first_row")
         )

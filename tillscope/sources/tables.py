@@ -13,15 +13,18 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table, under its declared schema if it has one."""
+    if not exists(spark, table_path(folder, name)):
+        raise FileNotFoundError(f"table not found: {table_path(folder, name)}")
     reader = spark.read.schema(schemas.TABLES[name]) if name in schemas.TABLES else spark.read
     return reader.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stored table as a stream that picks up each of its Parquet files once, as it appears."""
-    schema = schemas.TABLES.get(name) or read_table(spark, folder, name).schema
-    if not exists(spark, table_path(folder, name)):
-        raise FileNotFoundError(f"no table to stream at {table_path(folder, name)}")
+    """A stored table as a stream that picks up each of its Parquet files once, as it appears.
+
+    The stream has the table's declared schema. Wide rates keep the month columns that they have at the start.
+    """
+    schema = read_table(spark, folder, name).schema
     # A file stream rejects the path of a single file, but accepts a pattern that matches one.
     pattern = join_path(folder, f"{{{name}.parquet}}")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
