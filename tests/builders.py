@@ -99,6 +99,8 @@ def workbook(sheets, shared_strings=""):
         parts[f"{number}.xml"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        book = f'<Relationship Id="b" Type="{_LINKS}/officeDocument" Target="xl/workbook.xml"/>'
+        archive.writestr("_rels/.rels", f"<Relationships>{book}</Relationships>")
         for name, xml in parts.items():
             archive.writestr(f"xl/{name}", xml)
     return buffer.getvalue()

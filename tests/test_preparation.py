@@ -1,6 +1,7 @@
 """Lookups and sheet parsing, on cases worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders
 from tests.support import assert_rows, rows_of
@@ -68,7 +69,12 @@ def test_a_sheet_sums_parents_and_children_and_suppressed_values_give_zero(spark
     )
 
 
-def test_the_audit_measures_that_double_counting(spark, report_cells):
+def test_child_codes_can_be_left_out(spark, report_cells):
+    parents = sheets.sheet_levels(report_cells, builders.crosswalk(spark), only_lines=F.length("naics") == 3)
+    assert rows_of(parents.where("date = '2022-01' AND industry = 'Food'"), "sales_amount") == [(100.0,)]
+
+
+def test_the_audit_measures_double_counting(spark, report_cells):
     assert_rows(
         sheets.double_counting(report_cells, builders.crosswalk(spark)).drop("market_id", "file_name", "sheet"),
         [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import earliest, latest, month_at, month_index
 from tillscope.schemas import MARKET_MONTH
-from tillscope.skew import skew_join
+from tillscope.skew import broadcast_if_small, skew_join
 
 # Length of the trailing period in KPIs and in dashboards that choose no range.
 TRAILING_MONTHS = 12
@@ -33,8 +33,8 @@ def in_months_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
 def trailing_months(table: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """The rows of the last ``months`` calendar months up to each market's latest month."""
     end = month_index("latest_month")
-    wanted = market_extents(table).select("market_id", F.explode(F.sequence(end - (months - 1), end)))
-    return in_market_months(table, wanted.select("market_id", month_at("col").alias("date")))
+    wanted = market_extents(table).withColumn("month", F.explode(F.sequence(end - (months - 1), end)))
+    return in_market_months(table, broadcast_if_small(wanted.select("market_id", month_at("month").alias("date"))))
 
 
 def latest_month(table: DataFrame) -> DataFrame:

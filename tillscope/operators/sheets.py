@@ -4,7 +4,7 @@ A sheet is named after its year. Its header is the first row that mentions Janua
 rows lower, with a trade code in column 0, a label in column 1 and then one value per month.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.months import parse_month_label
@@ -13,6 +13,7 @@ from tillscope.functions.text import trimmed
 from tillscope.operators.mapping import map_industry
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.skew import skew_join
+from tillscope.storage import materialize
 
 _CODE_COLUMN, _LABEL_COLUMN, _FIRST_VALUE_COLUMN = 0, 1, 2
 _ROWS_FROM_HEADER_TO_DATA = 2
@@ -70,12 +71,18 @@ def sheet_values(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Data
     )
 
 
-def sheet_levels(cells: DataFrame, crosswalk: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+def sheet_levels(
+    cells: DataFrame, crosswalk: DataFrame, window: MonthRange = ANALYSIS_WINDOW, only_lines: Column | None = None
+) -> DataFrame:
     """Sales per sheet, month and industry; zero where all of an industry's values are suppressed.
 
-    Every coded line counts, parent and child codes alike. :func:`double_counting` measures the effect.
+    Every coded line counts, parent and child codes alike. :func:`double_counting` measures the effect,
+    and ``only_lines``, a condition on ``naics``, ``kind_of_business`` or ``row_no``, can avoid it.
     """
-    values = _by_month(_industry_lines(cells, crosswalk, window)).where(F.col("date").isNotNull())
+    lines = sheet_lines(cells, window)
+    if only_lines is not None:
+        lines = lines.where(only_lines)
+    values = _by_month(_with_industry(lines, crosswalk)).where(F.col("date").isNotNull())
     return values.groupBy(*_sheet_key(cells), "date", "industry").agg(
         or_zero(F.sum("sales_amount")).alias("sales_amount")
     )
@@ -88,20 +95,9 @@ def double_counting(cells: DataFrame, crosswalk: DataFrame, window: MonthRange =
     extend a shorter plain code of the sheet.
     """
     key = _sheet_key(cells)
-    lines = sheet_lines(cells, window).withColumn("code", trimmed("naics"))
-
-    # In text order, a code is followed at once by its repeats and its descendants, and all of them sort
-    # before the code with "~" appended. One running maximum thus replaces comparing all pairs of lines.
-    plain_code = F.when(F.col("code").rlike(r"\A[0-9]{3,}\z"), F.col("code"))
-    earlier_in_family = (
-        Window.partitionBy(*key, F.substring("code", 1, 3))
-        .orderBy("code", "row_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    covered_up_to = F.coalesce(F.max(F.concat(plain_code, F.lit("~"))).over(earlier_in_family), F.lit(""))
-    lines = lines.withColumn("is_primary", F.coalesce(plain_code > covered_up_to, F.lit(False)))
-
-    values = _by_month(map_industry(lines, crosswalk)).dropna(subset=["industry", "date"])
+    lines = materialize(sheet_lines(cells, window))
+    marked = lines.join(_primary_lines(lines, key), [*key, "row_no"], "left")
+    values = _by_month(_with_industry(marked, crosswalk)).where(F.col("date").isNotNull())
     # A header may name a month twice, so lines are counted per column before columns are added up.
     columns = values.groupBy(*key, "date", "industry", "col_no").agg(
         F.sum("sales_amount").alias("reported_amount"),
@@ -148,8 +144,26 @@ def _layouts(cells: DataFrame, window: MonthRange) -> DataFrame:
     )
 
 
-def _industry_lines(cells: DataFrame, crosswalk: DataFrame, window: MonthRange) -> DataFrame:
-    return map_industry(sheet_lines(cells, window), crosswalk).where(F.col("industry").isNotNull())
+def _primary_lines(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The ``row_no`` of each primary line, with ``is_primary`` set."""
+    code = F.col("code")
+    first_lines = (
+        lines.withColumn("code", trimmed("naics"))
+        .where(code.rlike(r"\A[0-9]{3,}\z"))
+        .groupBy(*key, "code")
+        .agg(F.min("row_no").alias("row_no"))
+    )
+    # In text order a code is followed at once by its descendants, and all of them sort before the code
+    # with "~" appended. One running maximum thus replaces comparing all pairs of codes.
+    earlier_in_family = (
+        Window.partitionBy(*key, F.substring(code, 1, 3)).orderBy(code).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    covered_up_to = F.coalesce(F.max(F.concat(code, F.lit("~"))).over(earlier_in_family), F.lit(""))
+    return first_lines.select(*key, "row_no", (code > covered_up_to).alias("is_primary")).where("is_primary")
+
+
+def _with_industry(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    return map_industry(lines, crosswalk).where(F.col("industry").isNotNull())
 
 
 def _by_month(lines: DataFrame) -> DataFrame:

@@ -43,14 +43,14 @@ def trends_of(levels: str) -> str:
     """The trends mart of a levels table."""
     return f"""
         SELECT market_id, date, industry, sales_amount,
-            sales_amount / nullif(so_far[-2], 0) - 1 AS mom_growth_pct,
-            sales_amount / nullif(so_far[-13], 0) - 1 AS yoy_growth_pct,
-            sales_amount / nullif(so_far[1], 0) * 100 AS sales_index
+            sales_amount / nullif(recent[-2], 0) - 1 AS mom_growth_pct,
+            sales_amount / nullif(recent[-13], 0) - 1 AS yoy_growth_pct,
+            sales_amount / nullif(opening, 0) * 100 AS sales_index
         FROM (
-            SELECT *, list(sales_amount) OVER (
-                PARTITION BY market_id, industry ORDER BY date, sales_amount ROWS UNBOUNDED PRECEDING
-            ) AS so_far
+            SELECT *, list(sales_amount) OVER (series ROWS 12 PRECEDING) AS recent,
+                first(sales_amount) OVER series AS opening
             FROM {levels}
+            WINDOW series AS (PARTITION BY market_id, industry ORDER BY date, sales_amount)
         )"""
 
 

@@ -66,15 +66,14 @@ def decode_batches(files: Iterator[pa.RecordBatch], sheets: Collection[str]) ->
 def read_cells(content: bytes, sheets: Collection[str]) -> Iterator[Cell]:
     """The non-empty cells of the named sheets. A sheet without any gives one cell of nulls."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-        parts = {link.get("Id"): _part_name(link.attrib["Target"]) for link in links}
+        [book] = _linked_parts(archive, "", "officeDocument").values()
+        parts = _linked_parts(archive, book, "sheet")
         shared = [
             _rich_text(item)
-            for link in links
-            if link.get("Type", "").endswith("/sharedStrings")
-            for item in _elements(archive, parts[link.get("Id")], "si")
+            for part in _linked_parts(archive, book, "sharedStrings").values()
+            for item in _elements(archive, part, "si")
         ]
-        for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+        for sheet in _elements(archive, book, "sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
             if attributes["name"] in sheets:
                 cells = list(_sheet_cells(_elements(archive, parts[attributes["id"]], "row"), shared))
@@ -109,8 +108,15 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
                 element.clear()
 
 
-def _part_name(target: str) -> str:
-    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
+    """The parts of one kind that a part links to, by link id. The empty name stands for the archive itself."""
+    folder, name = posixpath.split(part)
+    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    return {
+        link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"])).lstrip("/")
+        for link in links
+        if link.attrib["Type"].endswith(kind)
+    }
 
 
 def _address(text: str) -> tuple[int, int]:
