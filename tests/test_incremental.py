@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from tests import builders
 from tests.builders import revision, table
 from tests.support import assert_matches_sql, assert_rows, rows_of
+from tillscope.operators.mapping import MAX_INLINE_PREFIXES
 from tillscope.plans import refresh
 from tillscope.queries import revisions_sql, streams_sql
 from tillscope.queries.common_sql import contribution_of
+from tillscope.settings import MonthRange
 from tillscope.sinks.monthly_table import MonthlyTable
 from tillscope.sources.landing import read_crosswalk, read_states
 from tillscope.sources.tables import read_levels, read_rates, read_table, stream_table, table_path
@@ -102,6 +104,21 @@ def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, monkeypatch):
     assert_rows(issues.select("file_name", "issue"), [("a.xlsx", "bad_sheet"), ("c.xlsx", "bad_workbook")])
 
 
+def test_rate_lines_stream_with_a_large_crosswalk_and_a_short_window(spark, tmp_path):
+    rules = [(code, str(code), f"Trade {code}", None) for code in range(100, 101 + MAX_INLINE_PREFIXES)]
+    columns = ["line_id", "market_id", "stateabbr", "naics", "202201", "202302", "202303"]
+    deliver(spark.createDataFrame([(1, 1, "ca", "2991, 300", "1.5", "S", "9")], columns), tmp_path, "wide_rates")
+    job = facts.maintain_rates_fact(
+        stream_table(spark, tmp_path, "wide_rates"),
+        table(spark, "industry_crosswalk", rules),
+        builders.states(spark),
+        str(tmp_path / "job"),
+        MonthRange("2021-12", "2023-02"),
+    )
+    rates = job.result().select("date", "industry", "yoy_pct")
+    assert_rows(rates, [("2022-01", "Trade 299", 1.5), ("2023-02", "Trade 299", None)])
+
+
 def test_a_late_revision_can_join_two_bursts(spark, tmp_path):
     def bursts_after(*minutes):
         rows = [revision(minute, 1, "2024-05", "CA", "West", "Food", 1.0, released=minute) for minute in minutes]

@@ -21,7 +21,7 @@ def reported(spark, folder, name, *columns):
 def test_workbook_strings_addresses_and_sheet_names(spark, tmp_path):
     shared = "<si><r><t>Bold</t></r><r><t> &amp; plain </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     rows = (
-        '<row r="3"><c r="A3" t="s"><v>0</v></c><c r="B3" t="s"><v>1</v></c><c r="C3"/>'
+        '<row r="3"><c r="A3" t="s"><v>0</v></c><c r="B3" t="s"><v>1</v></c><c r="C3"/><c r="AB3"><v>1</v></c>'
         '<c r="AB3"><f>1+1</f><v>2.50</v></c><c><v>7</v></c></row>'
         '<row><c t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is></c></row>'
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import evaluated_once
 from tillscope.functions.text import code_tokens, lookup_key, trimmed
 from tillscope.settings import TOTAL_RETAIL
-from tillscope.skew import skew_join
+from tillscope.skew import skew_join, top_rows
 
 # Up to this many prefixes become one expression, which needs no shuffle. More are matched by a join.
 MAX_INLINE_PREFIXES = 200
@@ -26,7 +26,10 @@ def map_industry(lines: DataFrame, crosswalk: DataFrame, max_inline: int = MAX_I
     rules = _prefix_rules(crosswalk)
     first_rules = rules.take(max_inline + 1)
     if len(first_rules) <= max_inline:
-        matched = _match_inline(lines, sorted(first_rules))
+        matched = _match_inline(lines, first_rules)
+    elif lines.isStreaming:
+        # A stream cannot be joined to its own codes. Prefixes have at most five digits, which bounds this.
+        matched = _match_inline(lines, top_rows(rules, ["prefix"], ["priority"], 1, "rank").collect())
     else:
         matched = _match_by_join(lines, rules)
     return matched.select(*[F.col(f"`{name}`") for name in lines.columns], "rule.priority", "rule.industry")
@@ -62,7 +65,8 @@ def _match_inline(lines: DataFrame, rules: list[Row]) -> DataFrame:
     spaced_tokens = F.concat_ws(" ", F.lit(""), code_tokens("naics"))
     tokens = F.col("tokens")
     matches = [
-        F.when(tokens.contains(" " + rule.prefix), outcome(rule.priority, rule.industry)) for rule in rules
+        F.when(tokens.contains(" " + rule.prefix), outcome(rule.priority, rule.industry))
+        for rule in sorted(rules, key=lambda rule: rule.priority)
     ]
     first_match = F.coalesce(*matches, outcome(None, None))
     return lines.withColumn("tokens", evaluated_once(spaced_tokens)).withColumn("rule", first_match)

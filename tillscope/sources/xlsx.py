@@ -64,23 +64,26 @@ def decode_batches(files: Iterator[pa.RecordBatch], sheets: Collection[str]) ->
 
 
 def read_cells(content: bytes, sheets: Collection[str]) -> Iterator[Cell]:
-    """The non-empty cells of the named sheets. A sheet without any gives one cell of nulls."""
+    """The non-empty cells of the named sheets, each address once. A sheet without any gives a cell of nulls."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         [book] = _linked_parts(archive, "", "officeDocument").values()
-        parts = _linked_parts(archive, book, "sheet")
         shared = [
             _rich_text(item)
             for part in _linked_parts(archive, book, "sharedStrings").values()
             for item in _elements(archive, part, "si")
         ]
-        for sheet in _elements(archive, book, "sheet"):
-            attributes = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
-            if attributes["name"] in sheets:
-                cells = list(_sheet_cells(_elements(archive, parts[attributes["id"]], "row"), shared))
-                yield from ((attributes["name"], *cell) for cell in cells or [(None, None, None)])
+        entries = [
+            {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
+            for sheet in _elements(archive, book, "sheet")
+        ]
+        links = _linked_parts(archive, book, "sheet")
+        parts = {entry["name"]: links[entry["id"]] for entry in entries if entry["name"] in sheets}
+        for name, part in parts.items():
+            texts = dict(_sheet_cells(_elements(archive, part, "row"), shared)) or {(None, None): None}
+            yield from ((name, *address, text) for address, text in texts.items())
 
 
-def _sheet_cells(rows: Iterator[ElementTree.Element], shared: list[str]) -> Iterator[tuple[int, int, str]]:
+def _sheet_cells(rows: Iterator[ElementTree.Element], shared: list[str]) -> Iterator[tuple[tuple[int, int], str]]:
     row_no = -1
     for row in rows:
         namespace = row.tag.removesuffix("row")
@@ -95,7 +98,7 @@ def _sheet_cells(rows: Iterator[ElementTree.Element], shared: list[str]) -> Iter
             if not (0 <= row_no < _MAX_ROWS and 0 <= col_no < _MAX_COLUMNS):
                 raise ValueError(f"cell outside the sheet: row {row_no}, column {col_no}")
             if text:
-                yield row_no, col_no, text
+                yield (row_no, col_no), text
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:

@@ -3,7 +3,7 @@
 No revision is ever too late to count, so no watermark is set.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope import schemas
@@ -18,6 +18,9 @@ from tillscope.skew import broadcast_if_small
 from tillscope.storage import join_path, staging
 from tillscope.streaming.job import StreamJob, start_upserts
 
+# The longest silence within one burst of deliveries.
+BURST_GAP_MINUTES = 30
+
 _SHARE_SCHEMA = "market_id BIGINT, date STRING, state_count BIGINT, top5_share_pct DOUBLE"
 _QUALITY_SCHEMA = (
     "market_id BIGINT, release_day STRING, revisions BIGINT, withdrawals BIGINT, late_rows BIGINT, "
@@ -86,7 +89,7 @@ def monitor_quality(
 
 
 def track_delivery_bursts(
-    revisions: DataFrame, folder: str, gap_minutes: int = 30, interval: str | None = None
+    revisions: DataFrame, folder: str, gap_minutes: int = BURST_GAP_MINUTES, interval: str | None = None
 ) -> StreamJob:
     """Group each market's revisions into bursts, which end after a silence longer than ``gap_minutes``.
 
@@ -111,10 +114,12 @@ def track_delivery_bursts(
         table.replace(changed.select("month", "market_id", "slot"), changed)
 
     query = start_upserts(slots, folder, upsert, interval)
-    return StreamJob(query, lambda: _chain_slots(table.read(), gap_minutes))
+    return StreamJob(query, lambda: read_bursts(table.spark, folder, gap_minutes))
 
 
-def _chain_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
+def read_bursts(spark: SparkSession, folder: str, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
+    """The bursts so far, chained from the slots that :func:`track_delivery_bursts` keeps in ``folder``."""
+    slots = MonthlyTable(spark, folder, _SLOT_SCHEMA, "month").read()
     in_time = Window.partitionBy("market_id").orderBy("slot")
     quiet_until = F.lag("last_received").over(in_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
     return (
