@@ -14,7 +14,7 @@ from tillscope.plans import refresh
 from tillscope.queries import revisions_sql, streams_sql
 from tillscope.queries.common_sql import contribution_of
 from tillscope.settings import MonthRange
-from tillscope.sinks.monthly_table import MonthlyTable
+from tillscope.sinks.partitioned_table import PartitionedTable
 from tillscope.sources.landing import read_crosswalk, read_states
 from tillscope.sources.tables import read_levels, read_rates, read_table, stream_table, table_path
 from tillscope.streaming import facts, monitors
@@ -80,7 +80,7 @@ def test_streams_ignore_arrival_order_and_restarts(spark, odd_folder, tmp_path,
     run()
     deliver(spark.createDataFrame(rows[1::2], feed.schema), tmp_path, feed_name)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MonthlyTable, "replace", stopping_after(MonthlyTable.replace))
+        patch.setattr(PartitionedTable, "replace", stopping_after(PartitionedTable.replace))
         run()
     assert_matches_sql(run(), sql, odd_folder)
 
@@ -119,6 +119,17 @@ def test_rate_lines_stream_with_a_large_crosswalk_and_a_short_window(spark, tmp_
     assert_rows(rates, [("2022-01", "Trade 299", 1.5), ("2023-02", "Trade 299", None)])
 
 
+def test_new_rate_series_leave_earlier_batches_alone(spark, tmp_path):
+    def files_after(*lines):
+        columns = ["line_id", "market_id", "stateabbr", "naics", "202201"]
+        deliver(spark.createDataFrame(list(lines), columns), tmp_path, "wide_rates")
+        feed, folder = stream_table(spark, tmp_path, "wide_rates"), str(tmp_path / "job")
+        facts.maintain_rates_fact(feed, builders.crosswalk(spark), builders.states(spark), folder).result()
+        return set((tmp_path / "job" / "data").rglob("part-*"))
+
+    assert files_after((1, 1, "CA", "445", "1")) < files_after((2, 1, "TX", "445", "2"))
+
+
 def test_a_late_revision_can_join_two_bursts(spark, tmp_path):
     def bursts_after(*minutes):
         rows = [revision(minute, 1, "2024-05", "CA", "West", "Food", 1.0, released=minute) for minute in minutes]

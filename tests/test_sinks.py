@@ -11,7 +11,7 @@ from tillscope import schemas
 from tillscope.plans.marts import publish_marts
 from tillscope.plans.sql_marts import publish_standard_marts
 from tillscope.sinks import publish
-from tillscope.sinks.monthly_table import MonthlyTable
+from tillscope.sinks.partitioned_table import PartitionedTable
 from tillscope.skew import MAX_TASK_ROWS_SETTING
 from tillscope.sources.tables import read_facts
 
@@ -62,7 +62,7 @@ STORED = [(1, "2022-01", "Food", 1.0), (1, "2022-02", "Food", 2.0), (2, "2022-02
 
 @pytest.fixture
 def monthly(spark, tmp_path):
-    stored = MonthlyTable(spark, str(tmp_path), schemas.LEVELS)
+    stored = PartitionedTable(spark, str(tmp_path), schemas.LEVELS)
     stored.seed(table(spark, "national_levels", STORED))
     return stored
 
@@ -92,7 +92,7 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, tmp_path, monthly,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MonthlyTable, "_write", lose_the_month_and_stop)
+        patch.setattr(PartitionedTable, "_write", lose_the_month_and_stop)
         monthly.replace(rows.select(*schemas.LEVEL_KEY), rows)
     monthly.replace(rows.select(*schemas.LEVEL_KEY), rows)
     assert_rows(monthly.read(), [STORED[0], (1, "2022-02", "Food", 9.0), STORED[2]])

@@ -1,7 +1,7 @@
 """Raw rate lines, with one text cell per month, turned into typed and averaged rates."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +59,10 @@ def table_lines(wide: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFr
 
 
 def series_means(
-    lines: DataFrame, crosswalk: DataFrame, window: MonthRange = ANALYSIS_WINDOW, with_spread: bool = False
+    lines: DataFrame,
+    crosswalk: DataFrame,
+    window: MonthRange = ANALYSIS_WINDOW,
+    extras: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per state, industry and twelve months, an array with each month's mean over the industry's codes.
 
@@ -72,7 +75,7 @@ def series_means(
             text of the ``cells``, and whether the market has ``reported`` the month at all.
         crosswalk: Rules from trade codes to industries.
         window: The months that the arrays stand for.
-        with_spread: Also give the least and greatest number, and count the lines and the numbers.
+        extras: Further aggregates of the same lines, by name.
     """
     mapped = map_industry_or_total(lines, crosswalk).where(F.col("industry").isNotNull())
     years = (
@@ -80,16 +83,18 @@ def series_means(
         .withColumn("start", F.explode(F.lit(list(range(1, len(window.months) + 1, _MONTHS_PER_ROW)))))
         .withColumns({name: F.slice(name, "start", _MONTHS_PER_ROW) for name in ("rates", "reported")})
     )
-    rates = [F.get("rates", month) for month in range(_MONTHS_PER_ROW)]
+    statistics = {"yoy_pct": _per_month(F.avg), **(extras or {})}
+    return years.groupBy(*_ROW_KEY).agg(*[value.alias(name) for name, value in statistics.items()])
 
-    def per_month(aggregate: Callable[[Column], Column]) -> Column:
-        return F.array(*map(aggregate, rates))
 
-    statistics = {"yoy_pct": per_month(F.avg)}
-    if with_spread:
-        statistics |= {"yoy_min": per_month(F.min), "yoy_max": per_month(F.max)}
-        statistics |= {"line_count": F.count("*"), "value_count": per_month(F.count)}
-    return years.groupBy(*_ROW_KEY).agg(*[value.alias(name) for name, value in statistics.items()])
+def spread_statistics() -> dict[str, Column]:
+    """Extras for :func:`series_means` that show how many codes a mean rests on, and how far they disagree."""
+    return {
+        "yoy_min": _per_month(F.min),
+        "yoy_max": _per_month(F.max),
+        "line_count": F.count("*"),
+        "value_count": _per_month(F.count),
+    }
 
 
 def with_regions(series: DataFrame, states: DataFrame) -> DataFrame:
@@ -111,5 +116,9 @@ def monthly_rates(series: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Da
     )
 
 
+def _per_month(aggregate: Callable[[Column], Column]) -> Column:
+    return F.array(*[aggregate(F.get("rates", month)) for month in range(_MONTHS_PER_ROW)])
+
+
 def _month_named(column: str) -> str:
     return f"{column[-6:-2]}-{column[-2:]}"

@@ -58,7 +58,7 @@ def mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per state, industry and month, with the spread and the number of the codes behind it."""
     crosswalk, states = read_crosswalk(spark, data_dir), read_states(spark, data_dir)
     lines = wide_rates.table_lines(_wide_lines(spark, data_dir))
-    series = wide_rates.series_means(lines, crosswalk, with_spread=True)
+    series = wide_rates.series_means(lines, crosswalk, extras=wide_rates.spread_statistics())
     return wide_rates.monthly_rates(wide_rates.with_regions(series, states))
 
 

@@ -1,0 +1,95 @@
+"""A partitioned Parquet table whose rows can be replaced by key."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillscope import storage
+from tillscope.session import run_together
+from tillscope.skew import skew_join
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table in ``folder/data`` that any Parquet reader can open. It expects one writer at a time.
+
+    An update rewrites only the partitions that it touches. They are periods of time, by default the
+    months of the data, since revisions concern a few recent ones. Spark swaps partitions one by one,
+    and a stop in between could lose one. Their new content is therefore saved in ``folder/pending``
+    first, and the next update completes an unfinished swap.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    period_column: str = "date"
+
+    def read(self) -> DataFrame:
+        """The table's rows; none before the first write."""
+        storage.make_folder(self.spark, self._path("data"))
+        return self._read_folders(self._path("data"))
+
+    def is_seeded(self) -> bool:
+        """Whether :meth:`seed` has run to its end."""
+        return storage.exists(self.spark, self._path("seeded.txt"))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table its first rows. A table that already has them is left as it is."""
+        if not self.is_seeded():
+            self._write(self._balanced(rows.select(*self._columns())), "static")
+            storage.write_note(self.spark, self._path("seeded.txt"), "")
+
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows that match ``scope`` on all of its columns, and add ``rows``.
+
+        ``scope`` includes the period column and covers every new row, so a repeated call changes nothing.
+        """
+        self._swap_in_pending()
+        periods, rows = self._periods_of(scope), rows.select(*self._columns())
+        if touched := [path for path in map(self._partition, periods) if storage.exists(self.spark, path)]:
+            kept = skew_join(self._read_folders(*touched), scope, scope.columns, "left_anti")
+            rows.unionByName(kept).write.mode("overwrite").parquet(self._path("pending"))
+            storage.write_note(self.spark, self._path("pending.txt"), "\n".join(periods))
+            self._swap_in_pending()
+        elif periods:
+            # New partitions have nothing to lose, and a single one needs no regrouping either.
+            self._write(rows if len(periods) == 1 else self._balanced(rows), "dynamic")
+
+    def _swap_in_pending(self) -> None:
+        periods = storage.read_note(self.spark, self._path("pending.txt")).split()
+        if not periods:
+            return
+        content = self.spark.read.schema(self.schema).parquet(self._path("pending"))
+        _, remaining = run_together(
+            self.spark, lambda: self._write(self._balanced(content), "dynamic"), lambda: self._periods_of(content)
+        )
+        # A dynamic overwrite leaves a partition alone if no row of it remains.
+        for period in set(periods) - set(remaining):
+            content.drop(self.period_column).limit(0).write.mode("overwrite").parquet(self._partition(period))
+        storage.write_note(self.spark, self._path("pending.txt"), "")
+
+    def _periods_of(self, frame: DataFrame) -> list[str]:
+        """One value per partition, so what this collects grows with time and not with the rows."""
+        return sorted(period for (period,) in frame.select(self.period_column).distinct().collect())
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition into one file, and split a large one over many tasks."""
+        return rows.hint("rebalance", self.period_column)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.partitionBy(self.period_column).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(self._path("data"))
+
+    def _read_folders(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self._path("data"))
+        return reader.parquet(*paths).select(*self._columns())
+
+    def _partition(self, period: str) -> str:
+        return self._path(f"data/{self.period_column}={period}")
+
+    def _path(self, name: str) -> str:
+        return storage.join_path(self.folder, name)
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()

@@ -19,7 +19,7 @@ from tillscope.storage import materialize
 MAX_TASK_ROWS_SETTING = "spark.tillscope.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 250_000
 
-# Hot markets are named in a filter up to this number. Beyond it every market takes the hot route.
+# A filter names up to this many markets. Beyond that it lets all through, which is slower but as exact.
 MAX_NAMED_MARKETS = 1_000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,18 +30,25 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
 
 
+def market_filter(frame: DataFrame) -> Column | None:
+    """A condition that holds for at least the markets of a frame; None if the frame is empty.
+
+    Unlike a join it reaches the Parquet scan, which can then skip the row groups of other markets.
+    """
+    markets = [row.market_id for row in frame.select("market_id").distinct().take(MAX_NAMED_MARKETS + 1)]
+    if not markets:
+        return None
+    return F.col("market_id").isin(markets) if len(markets) <= MAX_NAMED_MARKETS else F.lit(True)
+
+
 def hot_market_filter(groups: DataFrame) -> Column | None:
-    """A condition for the markets in which some group exceeds :func:`max_task_rows`; None if none does.
+    """:func:`market_filter` for the markets in which some group exceeds :func:`max_task_rows`.
 
     ``groups`` is a table cut down to the columns that make a group, ``market_id`` among them. Counting
     runs one small job, so it should be a stored table and not something costly derived from it.
     """
     sizes = groups.groupBy(*groups.columns).count()
-    oversized = sizes.where(F.col("count") > max_task_rows(groups.sparkSession)).select("market_id").distinct()
-    markets = [row.market_id for row in oversized.take(MAX_NAMED_MARKETS + 1)]
-    if not markets:
-        return None
-    return F.col("market_id").isin(markets) if len(markets) <= MAX_NAMED_MARKETS else F.lit(True)
+    return market_filter(sizes.where(F.col("count") > max_task_rows(groups.sparkSession)))
 
 
 def by_market_size(frame: DataFrame, groups: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:

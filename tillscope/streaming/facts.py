@@ -4,6 +4,7 @@ Nothing is ever too late to count, so no watermark is set and the state holds on
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillscope import schemas
 from tillscope.operators.revisions import winning_revisions
@@ -12,7 +13,7 @@ from tillscope.plans.facts import level_file_issues, levels_from_files
 from tillscope.plans.refresh import revisable_copy, store_winners
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
-from tillscope.sinks.monthly_table import MonthlyTable
+from tillscope.sinks.partitioned_table import PartitionedTable
 from tillscope.sinks.publish import report_issues
 from tillscope.sources.workbooks import unpack_workbooks
 from tillscope.storage import join_path, make_folder, staging
@@ -58,17 +59,24 @@ def maintain_rates_fact(
     window: MonthRange = ANALYSIS_WINDOW,
     interval: str | None = None,
 ) -> StreamJob:
-    """Keep the rates fact in ``folder`` current, updating a mean whenever another of its lines arrives."""
-    fact = MonthlyTable(wide.sparkSession, folder, schemas.RATES)
+    """Keep the rates fact in ``folder`` current, updating a mean whenever another of its lines arrives.
+
+    A line spans all months, so with month partitions every batch would rewrite the whole fact. A series
+    is instead stored under the time of the batch that first brought it. New series then rewrite nothing,
+    and further lines only the partitions of the series that they change.
+    """
+    fact = PartitionedTable(wide.sparkSession, folder, f"{schemas.RATES}, arrival STRING", "arrival")
 
     def upsert(series: DataFrame) -> None:
         rates = monthly_rates(with_regions(series, states), window)
-        fact.replace(series.select(*schemas.RATE_SERIES), rates, window.months)
+        fact.replace(series.select("arrival", *schemas.RATE_SERIES), rates)
 
     # A batch is often a single file, whose cells one task would otherwise parse alone.
     dealt_out = wide.repartition(wide.sparkSession.sparkContext.defaultParallelism, "line_id")
-    means = series_means(table_lines(dealt_out, window), crosswalk, window)
-    return StreamJob(start_upserts(means, folder, upsert, interval), fact.read)
+    # In a stream this is the time of the batch, which the checkpoint keeps for a replay.
+    lines = table_lines(dealt_out, window).withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+    means = series_means(lines, crosswalk, window, extras={"arrival": F.min("batch_time").cast("string")})
+    return StreamJob(start_upserts(means, folder, upsert, interval), lambda: fact.read().drop("arrival"))
 
 
 def apply_level_revisions(

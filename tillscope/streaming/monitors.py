@@ -13,8 +13,8 @@ from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
 from tillscope.schemas import MARKET_MONTH, RATE_KEY
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
-from tillscope.sinks.monthly_table import MonthlyTable
-from tillscope.skew import broadcast_if_small
+from tillscope.sinks.partitioned_table import PartitionedTable
+from tillscope.skew import broadcast_if_small, market_filter
 from tillscope.storage import join_path, staging
 from tillscope.streaming.job import StreamJob, start_upserts
 
@@ -41,15 +41,18 @@ def track_leaders_share(
     them over the fact's rows for just the markets and months that it touches.
     """
     spark = rates.sparkSession
-    shares = MonthlyTable(spark, folder, _SHARE_SCHEMA)
+    shares = PartitionedTable(spark, folder, _SHARE_SCHEMA)
     shares.seed(leaders_share(rates))
-    in_force = MonthlyTable(spark, join_path(folder, "winners"), schemas.TABLES["rate_revisions"])
+    in_force = PartitionedTable(spark, join_path(folder, "winners"), schemas.TABLES["rate_revisions"])
 
     def upsert(winners: DataFrame) -> None:
+        if (concerned := market_filter(winners)) is None:
+            return
         in_force.replace(winners.select(*RATE_KEY), winners)
         with staging(spark) as stage:
             touched = broadcast_if_small(winners.select(*MARKET_MONTH).distinct(), stage)
-            unrevised, applicable = in_market_months(rates, touched), in_market_months(in_force.read(), touched)
+            unrevised = in_market_months(rates.where(concerned), touched)
+            applicable = in_market_months(in_force.read(), touched)
             shares.replace(touched, leaders_share(apply_winners(unrevised, applicable, RATE_KEY)))
 
     winners = winning_revisions(revisions, RATE_KEY)
@@ -64,7 +67,7 @@ def monitor_quality(
     interval: str | None = None,
 ) -> StreamJob:
     """Count late, withdrawn, missing, implausible and regionless revisions per market and release day."""
-    table = MonthlyTable(revisions.sparkSession, folder, _QUALITY_SCHEMA, "month")
+    table = PartitionedTable(revisions.sparkSession, folder, _QUALITY_SCHEMA, "month")
     key, in_effect = ["market_id", "release_day"], ~F.col("withdrawn")
     deadline = F.col("released_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
     counts = (
@@ -96,7 +99,7 @@ def track_delivery_bursts(
     A session window would send all of a market's revisions to one task. Instead they are summed per
     fixed time slot as long as the gap, within which no burst can end, and bursts are chains of slots.
     """
-    table = MonthlyTable(revisions.sparkSession, folder, _SLOT_SCHEMA, "month")
+    table = PartitionedTable(revisions.sparkSession, folder, _SLOT_SCHEMA, "month")
     slots = (
         revisions.dropDuplicates(["revision_id"])
         .groupBy("market_id", F.window("received_at", f"{gap_minutes} minutes")["start"].alias("slot"))
@@ -119,7 +122,7 @@ def track_delivery_bursts(
 
 def read_bursts(spark: SparkSession, folder: str, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
     """The bursts so far, chained from the slots that :func:`track_delivery_bursts` keeps in ``folder``."""
-    slots = MonthlyTable(spark, folder, _SLOT_SCHEMA, "month").read()
+    slots = PartitionedTable(spark, folder, _SLOT_SCHEMA, "month").read()
     in_time = Window.partitionBy("market_id").orderBy("slot")
     quiet_until = F.lag("last_received").over(in_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
     return (
