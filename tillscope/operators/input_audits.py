@@ -87,28 +87,31 @@ def with_drop_reason(wide: DataFrame, crosswalk: DataFrame, states: DataFrame) -
     return mapped.select(*wide.columns, reason.alias("reason"))
 
 
-def cell_outcomes(lines: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
-    """Account for every month cell of the lines from :func:`with_drop_reason`, per market and outcome."""
-    inside = names_within(lines, window)
-    outside_count = len(month_column_names(lines)) - len(inside)
+def cell_outcomes(
+    wide: DataFrame, crosswalk: DataFrame, states: DataFrame, window: MonthRange = ANALYSIS_WINDOW
+) -> DataFrame:
+    """Account for every raw month cell, per market: kept in the rates fact, or dropped and why."""
+    inside = names_within(wide, window)
+    outside_count = len(month_column_names(wide)) - len(inside)
     numbers = F.filter(F.array(*inside).cast("array<string>"), lambda cell: parse_number(cell).isNotNull())
-    kept = F.when(F.col("reason").isNull(), F.size(numbers)).otherwise(0)
+    # Cells are counted in place and lines that look alike are added up, so no cell is ever shuffled.
+    alike = wide.groupBy("market_id", "stateabbr", "naics", F.size(numbers).alias("numbers")).count()
+    kept = F.when(F.col("reason").isNull(), F.col("numbers")).otherwise(0)
 
     def outcome(name: Column, cells: Column) -> Column:
         return F.struct(name.alias("outcome"), cells.alias("cells"))
 
-    # A line's cells are counted in place, so it adds at most three rows instead of one per month.
     outcomes = F.array(
         outcome(F.lit("outside_window"), F.lit(outside_count)),
-        outcome(F.lit("kept"), F.col("kept")),
-        outcome(F.coalesce("reason", F.lit("kept_missing")), len(inside) - F.col("kept")),
+        outcome(F.lit("kept"), kept),
+        outcome(F.coalesce("reason", F.lit("kept_missing")), len(inside) - kept),
     )
     return (
-        lines.select("market_id", "reason", kept.alias("kept"))
-        .select("market_id", F.inline(outcomes))
+        with_drop_reason(alike, crosswalk, states)
+        .select("market_id", "count", F.inline(outcomes))
         .where(F.col("cells") > 0)
         .groupBy("market_id", "outcome")
-        .agg(F.sum("cells").alias("cell_count"), F.count("*").alias("line_count"))
+        .agg(F.sum(F.col("cells") * F.col("count")).alias("cell_count"), F.sum("count").alias("line_count"))
     )
 
 

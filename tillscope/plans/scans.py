@@ -52,4 +52,4 @@ def audit_dropped_cells(
     """Count raw rate cells by what becomes of them, and keep the unmapped lines in ``quarantined_lines``."""
     lines = with_drop_reason(wide, crosswalk, states)
     write_parquet(lines.where(F.col("reason").isNotNull()), output_dir, "quarantined_lines")
-    return cell_outcomes(lines, window)
+    return cell_outcomes(wide, crosswalk, states, window)
