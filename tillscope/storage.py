@@ -1,6 +1,5 @@
 """Paths on any Hadoop-compatible file system, and working tables in the cluster's shared folder."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
@@ -52,37 +51,34 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder that every executor can reach. A local session without the setting uses its warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return join_path(shared_folder(spark), "tillscope", f"{purpose}-{uuid.uuid4().hex}")
+    """A new path inside the shared folder. What is written there lasts until the application ends."""
+    path = join_path(shared_folder(spark), "tillscope", f"{purpose}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return join_path(path, "data")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute a frame once into a working table that lasts until the application ends.
 
     The result has no lineage to replay, so it stays the same when executors are lost.
     """
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "work")
-    stored = _write_new(spark, frame, path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return stored
+    return write_new(frame, fresh_folder(frame.sparkSession, "work"), compression)
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession, compression: str = "snappy") -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like :func:`materialize` whose working tables last only as long as the ``with`` block.
 
     Each table gets a new folder of its own, and only those folders are removed.
@@ -92,15 +88,17 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         def stage(frame: DataFrame) -> DataFrame:
             path = fresh_folder(spark, "work")
             file_system, location = _locate(spark, path)
-            cleanup.callback(file_system.delete, location, True)
-            return _write_new(spark, frame, path)
+            cleanup.callback(file_system.cancelDeleteOnExit, location.getParent())
+            cleanup.callback(file_system.delete, location.getParent(), True)
+            return write_new(frame, path, compression)
 
         yield stage
 
 
-def _write_new(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    frame.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+def write_new(frame: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    """Write a frame to a Parquet folder that does not exist yet, and read it back."""
+    frame.write.mode("errorifexists").parquet(path, compression=compression)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
