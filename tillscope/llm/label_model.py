@@ -13,8 +13,10 @@ Votes = Mapping[str, Column]
 # Votes are counted by pattern, of which there are at most three to this power.
 MAX_LABELLERS = 12
 
-# Imagined votes that keep rates off zero and settle which class is the good one: right, wrong, in all.
-_PRIOR_RIGHT, _PRIOR_WRONG, _PRIOR_TOTAL = 1.0, 0.02, 2.0
+# Imagined documents of each class, and the votes on them, which keep rates off zero and settle which class
+# is the good one. A complaint is seldom wrong, whereas a labeller often approves of faults that it cannot see.
+_PRIOR_TOTAL, _PRIOR_RIGHT = 2.0, 1.0
+_PRIOR_WRONG_COMPLAINTS, _PRIOR_WRONG_APPROVALS = 0.02, 1.0
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
 
@@ -75,12 +77,13 @@ class LabelModel:
             believed = np.where(known == 0, posterior, known > 0)
             good, bad = counts * believed, counts * (1 - believed)
             prior = np.log((good.sum() + _PRIOR_TOTAL) / (bad.sum() + _PRIOR_RIGHT))
-            for_good, for_bad = _log_ratio(said_good, good, bad), -_log_ratio(said_bad, bad, good)
+            for_good = _log_ratio(said_good, good, bad, _PRIOR_WRONG_APPROVALS)
+            for_bad = -_log_ratio(said_bad, bad, good, _PRIOR_WRONG_COMPLAINTS)
             previous, posterior = posterior, sigmoid(prior + said_good @ for_good + said_bad @ for_bad)
             if np.allclose(previous, posterior, rtol=0, atol=_TOLERANCE):
                 break
         cast = counts @ (said_good | said_bad)
-        accuracy = (good @ said_good + bad @ said_bad + _PRIOR_RIGHT) / (cast + _PRIOR_RIGHT + _PRIOR_WRONG)
+        accuracy = (good @ said_good + bad @ said_bad + _PRIOR_RIGHT) / (cast + _PRIOR_TOTAL)
         learned = np.stack([cast / max(counts.sum(), 1), accuracy, for_good, for_bad], axis=1)
         return cls(float(prior), {name: Labeller(*figures) for name, figures in zip(names, learned.tolist())})
 
@@ -92,8 +95,8 @@ class LabelModel:
         )
 
 
-def _log_ratio(said: np.ndarray, right: np.ndarray, wrong: np.ndarray) -> np.ndarray:
+def _log_ratio(said: np.ndarray, right: np.ndarray, wrong: np.ndarray, prior_wrong: float) -> np.ndarray:
     """How much likelier each labeller is to cast a vote when it is right. A vote never counts against itself."""
     when_right = (right @ said + _PRIOR_RIGHT) / (right.sum() + _PRIOR_TOTAL)
-    when_wrong = (wrong @ said + _PRIOR_WRONG) / (wrong.sum() + _PRIOR_TOTAL)
+    when_wrong = (wrong @ said + prior_wrong) / (wrong.sum() + _PRIOR_TOTAL)
     return np.maximum(np.log(when_right / when_wrong), 0)

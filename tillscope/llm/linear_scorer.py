@@ -12,11 +12,13 @@ from tillscope.llm.label_model import sigmoid
 BUCKET_BITS = 24
 
 # A feature enters the model if its correlation with the labels is this many standard errors from zero.
-_MIN_Z_SCORE = 4.0
+_MIN_Z_SCORE = 5.0
 _STEPS = 300
 _STEP_SIZE = 1.0
-_L1_PENALTY = 0.1
-_L2_PENALTY = 0.01
+_L1_PENALTY = 0.3
+_L2_PENALTY = 0.2
+# With fewer rows than this the penalties shrink in proportion, or they would outweigh the data.
+_FULL_PENALTY_ROWS = 100
 
 
 class Features(NamedTuple):
@@ -47,26 +49,31 @@ class LinearScorer:
     def fit(cls, features: Features, prior: float, evidence: np.ndarray) -> "LinearScorer":
         """Fit to the posterior labels ``sigmoid(prior + evidence)`` by proximal AdaGrad.
 
-        As the scorer learns, its own log odds take the place of the prior (Raykar et al., 2010). Rows on
-        which the labellers said little then do not outvote similar rows on which they were sure.
+        A row counts the less the weaker its evidence, so those on which the labellers said little do not
+        outvote similar ones on which they were sure. No weight is positive: features stand for faults,
+        so good text cannot make up for one, and a short or unfamiliar text is not rejected for being so.
         """
-        buckets, columns = np.unique(features.buckets, return_inverse=True)
-        telling = _telling_columns(features, columns, sigmoid(prior + evidence))
+        buckets = np.unique(features.buckets)
+        columns = np.searchsorted(buckets, features.buckets)
+        labels, trust = sigmoid(prior + evidence), np.tanh(evidence / 4) ** 2
+        telling = _telling_columns(features, columns, labels, trust)
         entries = telling[columns]
         rows, values, columns = features.rows[entries], features.values[entries], (telling.cumsum() - 1)[columns[entries]]
 
         # The last parameter is what the bias differs from the prior by.
         parameters = np.zeros(telling.sum() + 1)
-        squares = np.full(len(parameters), 1e-12)
+        squares = np.ones(len(parameters))
+        l1, l2 = np.array([_L1_PENALTY, _L2_PENALTY]) * min(features.size / _FULL_PENALTY_ROWS, 1)
         for _ in range(_STEPS):
             log_odds = prior + parameters[-1] + np.bincount(rows, parameters[columns] * values, features.size)
-            errors = sigmoid(log_odds) - sigmoid(log_odds + evidence)
+            errors = trust * (sigmoid(log_odds) - labels)
             gradient = np.append(np.bincount(columns, errors[rows] * values, len(parameters) - 1), errors.sum())
-            gradient += _L2_PENALTY * parameters
+            gradient += l2 * parameters
             squares += gradient**2
-            steps = _STEP_SIZE / np.sqrt(squares + 1)
+            steps = _STEP_SIZE / np.sqrt(squares)
             parameters -= steps * gradient
-            parameters -= np.clip(parameters, -steps * _L1_PENALTY, steps * _L1_PENALTY)
+            parameters -= np.clip(parameters, -steps * l1, steps * l1)
+            parameters[:-1] = np.minimum(parameters[:-1], 0)
         weights = parameters[:-1]
         return cls(prior + parameters[-1], buckets[telling][weights != 0], weights[weights != 0])
 
@@ -77,12 +84,15 @@ class LinearScorer:
         return sigmoid(self.bias + np.bincount(features.rows[weighted], terms, features.size))
 
 
-def _telling_columns(features: Features, columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Whether each column goes with the labels. In a tiny sample a correlation of one half is enough."""
-    size = max(features.size, 1)
-    centred = labels - labels.sum() / size
-    values = features.values.astype(float)
-    spread = np.bincount(columns, values**2) - np.bincount(columns, values) ** 2 / size
-    covariance = np.bincount(columns, centred[features.rows] * values)
-    least = min(_MIN_Z_SCORE / math.sqrt(size), 0.5)
-    return covariance**2 > least**2 * np.maximum(spread * (centred**2).sum(), 1e-9)
+def _telling_columns(features: Features, columns: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """Whether each column goes with bad labels, each row counting as much as it is trusted.
+
+    In a tiny sample a correlation of a fifth is enough.
+    """
+    size = max(trust.sum(), 1)
+    centred = labels - trust @ labels / size
+    weighted = trust[features.rows] * features.values
+    spread = np.bincount(columns, weighted * features.values) - np.bincount(columns, weighted) ** 2 / size
+    covariance = np.bincount(columns, weighted * centred[features.rows])
+    least = min(_MIN_Z_SCORE / math.sqrt(size), 0.2)
+    return -covariance > least * np.sqrt(np.maximum(spread * (trust @ centred**2), 1e-9))

@@ -56,14 +56,17 @@ def prose_labellers() -> Votes:
     )
     is_long = F.col("n_words") >= 50
     return {
-        "symbols": vote(good=symbols < 0.02, bad=symbols > 0.06),
-        "odd_words": vote(good=odd < 0.05, bad=odd > 0.2),
+        "symbols": vote(bad=symbols > 0.06),
+        "odd_words": vote(bad=odd > 0.2),
         "few_letters": vote(bad=symbols + digits > 0.4),
         "shouting": vote(bad=capitals > 0.35),
         "echoes": vote(bad=echoes > 0.25),
-        "variety": vote(good=repeats < 0.2, bad=repeats > 0.45),
-        "function_words": vote(good=short.between(0.15, 0.6), bad=is_long & (short < 0.04)),
-        "sentences": vote(good=ends.between(0.03, 0.3), bad=is_long & (ends < 0.005)),
+        "repetition": vote(bad=repeats > 0.45),
+        "no_function_words": vote(bad=is_long & (short < 0.04)),
+        "no_sentences": vote(bad=is_long & (ends < 0.005)),
+        # The absence of one fault says little, so each approval looks at several.
+        "plain_words": vote(good=(odd < 0.05) & (capitals < 0.15) & (echoes < 0.1)),
+        "running_text": vote(good=short.between(0.15, 0.6) & ends.between(0.03, 0.3) & (repeats < 0.3)),
     }
 
 
@@ -95,7 +98,7 @@ class QualityClassifier:
         known: DataFrame | None = None,
         aspects: Sequence[Aspect] = ASPECTS,
         sample_rows: int = 20_000,
-        sample_words: int = 5_000_000,
+        sample_words: int = 3_000_000,
     ) -> "QualityClassifier":
         """Fit the label models on all documents, and the scorers on a bounded sample of them.
 

@@ -50,6 +50,10 @@ _CLASS = np.array(
 )
 _SHORT_WORD_BYTES = 3
 _LONG_WORD_BYTES = 7
+_STEM_BYTES = 6
+# Shapes are counted per sentence and terms per page, which puts telling values near one.
+_SENTENCE_WORDS = 20
+_PAGE_WORDS = 300
 # Shares are taken as if each text had so many more ordinary words, which keeps short texts from standing out.
 SMOOTHING_WORDS = 10
 
@@ -85,21 +89,25 @@ def signals(texts: pa.Array) -> dict[str, np.ndarray]:
 def shape_features(texts: pa.Array) -> Features:
     """How much of a text has each shape of word, whatever the language or the topic.
 
-    A shape is a word's rough length, the classes of its first and last bytes, and whether it is an echo.
+    A shape is a word's rough length and the classes of its first and last bytes. Echoes are one shape.
     """
     words = Words(texts)
     lengths = words.ends - words.starts
     size = (lengths > _SHORT_WORD_BYTES).astype(np.int64) + (lengths >= _LONG_WORD_BYTES)
     first, last = (translate(words.data[at], _CLASS) for at in (words.starts, words.ends - 1))
-    counted = Features.count((((size * 8 + first) * 8 + last) * 2) + _echoes(words), words.counts)
-    return counted._replace(values=10 * counted.values / (words.counts + SMOOTHING_WORDS)[counted.rows])
+    counted = Features.count(np.where(_echoes(words), 0, (size * 8 + first) * 8 + last), words.counts)
+    return counted._replace(values=_SENTENCE_WORDS * counted.values / (words.counts + SMOOTHING_WORDS)[counted.rows])
 
 
 def term_features(texts: pa.Array) -> Features:
-    """Which terms a text has, however often and however long it is."""
+    """How dense a text is in each term and each stem, on a logarithmic scale.
+
+    A stem is the start of a term, which its inflected forms share.
+    """
     terms = _terms(texts)
-    counted = Features.count(terms.hashes(), terms.counts)
-    return counted._replace(values=np.ones(len(counted.values)))
+    counted = Features.count(np.column_stack([terms.hashes(), terms.prefixes(_STEM_BYTES)]).ravel(), 2 * terms.counts)
+    per_page = counted.values * (_PAGE_WORDS / (terms.counts + _PAGE_WORDS))[counted.rows]
+    return counted._replace(values=2 * np.log1p(per_page))
 
 
 def _terms(texts: pa.Array) -> Words:

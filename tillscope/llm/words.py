@@ -38,12 +38,15 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
         self.counts = np.diff(self.offsets)
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of each word, eight at most, as a number."""
+        return self._read(self.starts, np.minimum(self.ends - self.starts, size))
+
     def hashes(self, seed: int = FIRST_SEED) -> np.ndarray:
         """A 64-bit hash of each word: the sum of its scrambled eight-byte parts."""
-        octets = np.ndarray((max(len(self.data) - 7, 0),), "<u8", self.data, strides=(1,))
 
         def scrambled(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return mix((octets[at] & _LOW_BYTES[np.minimum(left, 8)]) ^ (left.view(np.uint64) * np.uint64(seed)))
+            return mix(self._read(at, np.minimum(left, 8)) ^ (left.view(np.uint64) * np.uint64(seed)))
 
         lengths = self.ends - self.starts
         hashes = scrambled(self.starts, lengths)
@@ -78,3 +81,7 @@ class Words:
         words_and_gaps = binary_array(self.data, np.append(self._edges, len(self.data)), pa.string())
         by_text = list_array(words_and_gaps.take(2 * chosen), np.searchsorted(chosen, self.offsets))
         return pc.binary_join(by_text, " ")
+
+    def _read(self, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        octets = np.ndarray((max(len(self.data) - 7, 0),), "<u8", self.data, strides=(1,))
+        return octets[at] & _LOW_BYTES[sizes]
