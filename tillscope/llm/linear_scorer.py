@@ -1,6 +1,5 @@
 """Logistic regression on hashed features, trained on posterior labels."""
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,14 +10,15 @@ from tillscope.llm.label_model import sigmoid
 
 BUCKET_BITS = 24
 
-# A feature enters the model if its correlation with the labels is this many standard errors from zero.
-_MIN_Z_SCORE = 5.0
 _STEPS = 300
 _STEP_SIZE = 1.0
+
+# A feature enters the model if its correlation with the labels is this many standard errors from zero.
+_MIN_Z_SCORE = 5.0
 _L1_PENALTY = 0.3
 _L2_PENALTY = 0.2
-# With fewer rows than this the penalties shrink in proportion, or they would outweigh the data.
-_FULL_PENALTY_ROWS = 100
+# With fewer rows than this all three shrink in proportion, or they would outweigh the data.
+_SMALL_SAMPLE = 100
 
 
 class Features(NamedTuple):
@@ -53,17 +53,17 @@ class LinearScorer:
         outvote similar ones on which they were sure. No weight is positive: features stand for faults,
         so good text cannot make up for one, and a short or unfamiliar text is not rejected for being so.
         """
+        z_score, l1, l2 = np.array([_MIN_Z_SCORE, _L1_PENALTY, _L2_PENALTY]) * min(features.size / _SMALL_SAMPLE, 1)
         buckets = np.unique(features.buckets)
         columns = np.searchsorted(buckets, features.buckets)
         labels, trust = sigmoid(prior + evidence), np.tanh(evidence / 4) ** 2
-        telling = _telling_columns(features, columns, labels, trust)
+        telling = _z_scores(features, columns, labels, trust) < -z_score
         entries = telling[columns]
         rows, values, columns = features.rows[entries], features.values[entries], (telling.cumsum() - 1)[columns[entries]]
 
         # The last parameter is what the bias differs from the prior by.
         parameters = np.zeros(telling.sum() + 1)
         squares = np.ones(len(parameters))
-        l1, l2 = np.array([_L1_PENALTY, _L2_PENALTY]) * min(features.size / _FULL_PENALTY_ROWS, 1)
         for _ in range(_STEPS):
             log_odds = prior + parameters[-1] + np.bincount(rows, parameters[columns] * values, features.size)
             errors = trust * (sigmoid(log_odds) - labels)
@@ -84,15 +84,11 @@ class LinearScorer:
         return sigmoid(self.bias + np.bincount(features.rows[weighted], terms, features.size))
 
 
-def _telling_columns(features: Features, columns: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Whether each column goes with bad labels, each row counting as much as it is trusted.
-
-    In a tiny sample a correlation of a fifth is enough.
-    """
+def _z_scores(features: Features, columns: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """Each column's correlation with the labels in standard errors, a row counting as much as it is trusted."""
     size = max(trust.sum(), 1)
     centred = labels - trust @ labels / size
     weighted = trust[features.rows] * features.values
     spread = np.bincount(columns, weighted * features.values) - np.bincount(columns, weighted) ** 2 / size
     covariance = np.bincount(columns, weighted * centred[features.rows])
-    least = min(_MIN_Z_SCORE / math.sqrt(size), 0.2)
-    return -covariance > least * np.sqrt(np.maximum(spread * (trust @ centred**2), 1e-9))
+    return covariance * np.sqrt(size / np.maximum(spread * (trust @ centred**2), 1e-9))
