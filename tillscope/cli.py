@@ -8,12 +8,15 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillscope.plans import build, facts, marts, refresh, reports, scans, sql_marts
+from tillscope import schemas
+from tillscope.operators.revisions import rates_at_release
+from tillscope.plans import build, dashboards, facts, marts, refresh, repairs, reports, scans, sql_marts
 from tillscope.queries.catalog import named_queries
 from tillscope.session import build_session
 from tillscope.settings import ANALYSIS_WINDOW, PLAUSIBLE_RATES, MonthRange, RateRange
 from tillscope.sinks.publish import publish_table
-from tillscope.sources.landing import read_crosswalk, read_feed, read_states
+from tillscope.sinks.revisable_table import RevisableTable
+from tillscope.sources.landing import read_crosswalk, read_feed, read_landing, read_states
 from tillscope.sources.tables import read_facts, read_levels, read_rates, read_table, stream_table
 from tillscope.streaming import facts as fact_streams
 from tillscope.streaming import monitors
@@ -98,6 +101,41 @@ def _gate(spark: SparkSession, options: Options) -> None:
     reports.enforce_quality_gate(*inputs, options.output, options.window, options.plausible)
 
 
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Publish what a load makes of every value in the landed files, without loading."""
+    scans.reconcile_load(read_landing(spark, options.input), options.output, options.window)
+
+
+def _dashboards(spark: SparkSession, options: Options) -> None:
+    """Publish the data behind every sheet of every saved dashboard view."""
+    views = read_table(spark, options.lookups or options.input, "dashboard_views")
+    dashboards.publish_dashboards(*read_facts(spark, options.input), views, options.output)
+
+
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Publish a fact with one row per key: the levels from landed files, or the stored rates."""
+    lookups = options.lookups or options.input
+    crosswalk = read_crosswalk(spark, lookups)
+    if options.fact == "levels":
+        files = read_feed(spark, options.input, "level_files")
+        repairs.publish_deduplicated_levels(files, crosswalk, options.output, options.window)
+    else:
+        inputs = read_rates(spark, options.input), read_states(spark, lookups), crosswalk
+        repairs.publish_repaired_rates(*inputs, options.output, options.window, options.plausible)
+
+
+def _rewind(spark: SparkSession, options: Options) -> None:
+    """Publish the rates fact as it stood at the end of a month, as input for a past report."""
+    revisions = read_table(spark, options.input, "rate_revisions")
+    rates = rates_at_release(read_rates(spark, options.input), revisions, options.release)
+    publish_table(rates, options.output, schemas.RATES_FACT_NAME)
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Publish the table that a refresh or a stream keeps as plain Parquet and CSV."""
+    publish_table(RevisableTable.open(spark, options.input).read(), options.output, options.target)
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Apply revisions to a stored fact or mart, which is made on first use."""
     job, read_fact, feed = _REFRESHES[options.table]
@@ -131,6 +169,10 @@ def _query(spark: SparkSession, options: Options) -> None:
     publish_table(named_queries()[options.name](spark, options.input), options.output, options.name)
 
 
+def _month(text: str) -> str:
+    return MonthRange(text, text).first
+
+
 def _parse(arguments: Sequence[str] | None) -> Options:
     parser = argparse.ArgumentParser(prog="tillscope", description=__doc__)
     parser.set_defaults(
@@ -142,9 +184,12 @@ def _parse(arguments: Sequence[str] | None) -> Options:
         "table": {"choices": _REFRESHES},
         "job": {"choices": _STREAM_FEEDS},
         "name": {"choices": named_queries(), "metavar": "NAME"},
+        "fact": {"choices": ["levels", "rates"]},
+        "release": {"type": _month, "help": "month of the release, as YYYY-MM"},
+        "target": {"help": "name of the published table"},
         "--months": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "analysis window, as YYYY-MM"},
         "--rates": {"nargs": 2, "type": float, "metavar": ("LOW", "HIGH"), "help": "plausible rates"},
-        "--lookups": {"help": "folder with the crosswalk, if it is not the input folder"},
+        "--lookups": {"help": "folder with the lookups and saved views, if it is not the input folder"},
         "--sql": {"type": Path, "help": "local folder with one NAME.sql per mart"},
         "--since": {"type": datetime.fromisoformat, "help": "only what was received from this UTC time on"},
         "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
@@ -165,11 +210,18 @@ def _parse(arguments: Sequence[str] | None) -> Options:
     add(_marts, "--sql")
     add(_reports, "--months", "--rates", "--lookups")
     add(_gate, "--months", "--rates", "--lookups")
+    add(_reconcile, "--months")
+    add(_dashboards, "--lookups")
+    add(_repair, "fact", "--months", "--rates", "--lookups")
+    add(_rewind, "release")
+    add(_export, "target")
     add(_refresh, "table", "--since")
     add(_stream, "job", "--months", "--rates", "--interval")
     add(_query, "name")
 
     options = parser.parse_args(arguments)
+    if options.command == "rewind" and options.input.rstrip("/") == options.output.rstrip("/"):
+        parser.error("rewind needs an output folder of its own, or it would replace the fact that it reads")
     try:
         options.window, options.plausible = MonthRange(*options.months), RateRange(*options.rates)
     except ValueError as error:

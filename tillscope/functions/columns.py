@@ -1,5 +1,7 @@
 """Small helpers for passing columns around."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A large or nested value as one literal. ``F.lit`` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def evaluated_once(value: Column) -> Column:
     """A costly expression that is computed once per row however many later filters use it.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.months import month_at, month_index, months_earlier
-from tillscope.functions.numbers import percent, positive_part, settled
+from tillscope.functions.numbers import or_zero, percent, positive_part, settled
 from tillscope.operators.contribution import (
     LAST_TIERED_RANK,
     PEER_GROUP,
@@ -20,11 +20,11 @@ from tillscope.operators.contribution import (
 )
 from tillscope.operators.periods import latest_month
 from tillscope.schemas import MARKET_MONTH, MARKET_STATE
-from tillscope.skew import OrderedGroups, top_rows
-from tillscope.storage import materialize
+from tillscope.skew import OrderedGroups, skew_join, top_rows
 
 # The number of states whose share of growth is the headline measure of concentration.
 LEADER_COUNT = 5
+TREND_SIZES = (5, 10)
 
 # A sum of rates this close to zero is noise, and dividing by it would mean nothing.
 _NEGLIGIBLE_SUM = 1e-6
@@ -60,13 +60,13 @@ def leaders_share(rates: DataFrame) -> DataFrame:
     return shares.select(*MARKET_MONTH, F.col("row_count").alias("state_count"), "top5_share_pct")
 
 
-def share_trend(rates: DataFrame, sizes: Sequence[int] = (5, 10)) -> DataFrame:
+def share_trend(rates: DataFrame, sizes: Sequence[int] = TREND_SIZES, only: DataFrame | None = None) -> DataFrame:
     """The share of growth held by the top states, per month, for every industry and for all of them."""
-    shares = top_shares(growth_panel(rates), PEER_GROUP, sizes)
+    shares = top_shares(growth_panel(rates, only), PEER_GROUP, sizes)
     return shares.select(*PEER_GROUP, "row_count", *[f"top{n}_share_pct" for n in sizes])
 
 
-def top_against_rest(rates: DataFrame) -> DataFrame:
+def top_against_rest(rates: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The top five states and the rest as two buckets, with the rows and the share of growth of each."""
 
     def bucket(name: str, rows: Column, growing: Column, growth: Column) -> Column:
@@ -74,42 +74,63 @@ def top_against_rest(rates: DataFrame) -> DataFrame:
             F.lit(name).alias("bucket"),
             rows.alias("row_count"),
             growing.alias("growing_rows"),
-            F.try_divide(growth, "total_growth").alias("share"),
+            F.try_divide(growth, F.col("top5_growth") + F.col("rest_growth")).alias("share"),
         )
 
     rows, growing = F.col("row_count"), F.col("growing_rows")
     top_count, top_growing = F.least(rows, F.lit(LEADER_COUNT)), F.least(growing, F.lit(LEADER_COUNT))
     buckets = F.array(
         bucket("Top5", top_count, top_growing, F.col("top5_growth")),
-        bucket("Rest", rows - top_count, growing - top_growing, F.col("total_growth") - F.col("top5_growth")),
+        bucket("Rest", rows - top_count, growing - top_growing, F.col("rest_growth")),
     )
-    shares = top_shares(growth_panel(rates), PEER_GROUP)
+    shares = _leaders_and_rest(growth_panel(rates, only), PEER_GROUP)
     return shares.select(*PEER_GROUP, F.inline(buckets)).where("row_count > 0")
 
 
 def dependency_ratio(rates: DataFrame) -> DataFrame:
     """The growth that the top five states supply for each unit supplied by all others together."""
-    rest = settled(F.col("total_growth") - F.col("top5_growth"))
-    return top_shares(state_growth(rates), MARKET_MONTH).select(
+    return _leaders_and_rest(state_growth(rates), MARKET_MONTH).select(
         *MARKET_MONTH,
         F.col("growing_rows").alias("growing_states"),
         "top5_growth",
-        rest.alias("rest_growth"),
-        F.try_divide("top5_growth", rest).alias("dependency_ratio"),
+        "rest_growth",
+        F.try_divide("top5_growth", "rest_growth").alias("dependency_ratio"),
     )
 
 
+def _leaders_and_rest(growth: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: ``row_count``, ``growing_rows``, and the growth of its five largest rows and of all others.
+
+    Each sum is taken over its own rows. The total less the leaders would lose the rest to one huge rate.
+    """
+    largest = top_rows(growth, keys, [F.desc("pos_yoy")], LEADER_COUNT, "rank")
+    edges = largest.groupBy(*keys).agg(F.min("pos_yoy").alias("edge"), F.sum("pos_yoy").alias("top5_growth"))
+    rate, edge = F.col("pos_yoy"), F.col("edge")
+    tied_outside = F.greatest(F.count_if(rate >= edge) - LEADER_COUNT, F.lit(0))
+    return (
+        skew_join(growth, edges, keys)
+        .groupBy(*keys, "top5_growth")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(rate > 0).alias("growing_rows"),
+            (or_zero(F.sum(F.when(rate < edge, rate))) + tied_outside * F.max(edge)).alias("rest_growth"),
+        )
+    )
+
+
+def direction_of(change: Column) -> Column:
+    """A change in concentration as a word."""
+    return F.when(change > 0, "rising").when(change < 0, "falling").when(change == 0, "flat")
+
+
 def concentration_change(rates: DataFrame) -> DataFrame:
     """The top-five share against twelve calendar months earlier, in points and as a direction."""
-    change = F.col("change_pp")
     return (
         leaders_share(rates)
         .drop("state_count")
         .withColumn("prior_share_pct", months_earlier("top5_share_pct", 12, ["market_id"]))
         .withColumn("change_pp", settled(F.col("top5_share_pct") - F.col("prior_share_pct")))
-        .withColumn(
-            "direction", F.when(change > 0, "rising").when(change < 0, "falling").when(change == 0, "flat")
-        )
+        .withColumn("direction", direction_of(F.col("change_pp")))
     )
 
 
@@ -124,7 +145,11 @@ def leading_states(rates: DataFrame, count: int = LEADER_COUNT) -> DataFrame:
 
 def latest_leaders(rates: DataFrame) -> DataFrame:
     """The top ten states of each market's latest month, with their own and their cumulative share."""
-    panel = growth_panel(materialize(latest_month(rates)))
+    return ranked_leaders(growth_panel(latest_month(rates)))
+
+
+def ranked_leaders(panel: DataFrame) -> DataFrame:
+    """The top ten rows of each peer group of a growth panel, with their own and their cumulative share."""
     leaders = top_rows(panel, PEER_GROUP, rank_order(), LAST_TIERED_RANK, "state_rank")
     so_far = F.sum("pos_yoy").over(Window.partitionBy(*PEER_GROUP).orderBy("state_rank"))
     return _beside(leaders.withColumn("so_far", so_far), _group_totals(panel, PEER_GROUP), PEER_GROUP).select(

@@ -49,9 +49,17 @@ def all_industries(rates: DataFrame) -> DataFrame:
     return means.withColumn("industry", F.lit(ALL_INDUSTRIES)).select(*_PANEL_COLUMNS)
 
 
-def growth_panel(rates: DataFrame) -> DataFrame:
-    """The fact's rows and its ``All Industries`` rows, with ``pos_yoy``: the rate, floored last."""
-    panel = rates.select(*_PANEL_COLUMNS).unionByName(all_industries(rates))
+def growth_panel(rates: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The fact's rows and its ``All Industries`` rows, with ``pos_yoy``: the rate, floored last.
+
+    ``only`` names the markets, months and industries that are needed. The fact is cut down to them before
+    anything is averaged.
+    """
+    single = overall = rates
+    if only is not None:
+        single = skew_join(rates, only, PEER_GROUP, "left_semi")
+        overall = skew_join(rates, only.where(F.col("industry") == ALL_INDUSTRIES), MARKET_MONTH, "left_semi")
+    panel = single.select(*_PANEL_COLUMNS).unionByName(all_industries(overall))
     return panel.withColumn("pos_yoy", positive_part("yoy_pct"))
 
 
@@ -66,11 +74,8 @@ def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order:
         only: The markets, months and industries to compute; all of them by default.
         in_order: Sort each market's rows by month, industry and state, as they are published.
     """
-    panel = growth_panel(rates)
-    if only is not None:
-        panel = skew_join(panel, only, PEER_GROUP, "left_semi")
     scored = by_market_size(
-        panel,
+        growth_panel(rates, only),
         rates.select(*MARKET_MONTH),
         ordinary=partial(_score_in_windows, in_order=in_order),
         hot=partial(_score_by_joins, in_order=in_order),
@@ -121,7 +126,7 @@ def state_ranks(rates: DataFrame) -> DataFrame:
     return by_growth.add_to(growth_panel(rates), rates.select(*MARKET_MONTH))
 
 
-def by_region(rates: DataFrame) -> DataFrame:
+def by_region(rates: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Each region's growth and ``share`` of it per month, for every industry and for all of them."""
 
     def summed(panel: DataFrame, state_count: Column) -> DataFrame:
@@ -130,7 +135,7 @@ def by_region(rates: DataFrame) -> DataFrame:
 
     # A small set of states combines before the shuffle, whereas a distinct count shuffles every state.
     regions = by_market_size(
-        growth_panel(rates),
+        growth_panel(rates, only),
         rates.select(*MARKET_MONTH),
         ordinary=partial(summed, state_count=F.size(F.collect_set("state"))),
         hot=partial(summed, state_count=F.count_distinct("state")),

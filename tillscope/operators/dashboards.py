@@ -4,27 +4,27 @@ A view filters by industry and by date. Growth, shares and tiers are always comp
 are cut, so a filter never changes a figure.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import ColumnOrName, as_column
 from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero, settled
-from tillscope.operators.contribution import PEER_GROUP, contribution_mart
-from tillscope.operators.periods import TRAILING_MONTHS, market_extents
-from tillscope.operators.trends import industry_totals, period_growth
+from tillscope.operators import concentration
+from tillscope.operators.contribution import PEER_GROUP, by_region, contribution_mart, growth_panel
+from tillscope.operators.periods import TRAILING_MONTHS, in_months_of, market_extents
+from tillscope.operators.trends import industry_mix, industry_totals, period_growth
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
-from tillscope.skew import broadcast_if_small, skew_join
+from tillscope.skew import Transform, broadcast_if_small, skew_join, top_rows
+from tillscope.storage import materialize
 
 
 def selection_growth(levels: DataFrame, views: DataFrame) -> DataFrame:
     """Per view and month: sales summed over the view's industries, with growth as fractions."""
-    is_chosen = (or_zero(F.array_size("level_industries")) == 0) | F.array_contains(
-        "level_industries", F.col("industry")
-    )
     sums = (
         skew_join(_with_ranges(views, levels), industry_totals(levels), ["market_id"], "inner")
-        .where(is_chosen & (month_index("date") <= F.col("range_end")))
+        .where(_is_chosen() & (month_index("date") <= F.col("range_end")))
         .groupBy("view_id", "market_id", "range_start", "date")
         .agg(F.sum("sales_amount").alias("sales_amount"))
     )
@@ -36,31 +36,108 @@ def selection_growth(levels: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def contribution_slices(rates: DataFrame, views: DataFrame) -> DataFrame:
+def contribution_slices(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
     """Per view, the contribution mart's rows for its industry and dates. Only those groups are computed."""
-    start = F.greatest("range_start", month_index("earliest_month"))
-    end = F.least("range_end", month_index("latest_month"))
-    wanted = broadcast_if_small(
-        _with_ranges(views, rates)
-        .select("*", F.explode(F.when(start <= end, F.sequence(start, end))).alias("month"))
-        .select("view_id", "market_id", month_at("month").alias("date"), F.col("choice").alias("industry"))
-    )
-    mart = contribution_mart(rates, only=wanted)
+    wanted = _wanted_groups(views, rates, store)
+    mart = contribution_mart(in_months_of(rates, wanted), only=wanted)
     return skew_join(mart, wanted, PEER_GROUP, "inner").select("view_id", *mart.columns)
 
 
-def state_maps(rates: DataFrame, views: DataFrame) -> DataFrame:
+def state_maps(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
     """Per view, each state's mean rate in the view's last month and industry. Declines stay negative."""
     last_month = month_at("range_end").alias("date")
-    maps = broadcast_if_small(_with_ranges(views, rates).select("view_id", "market_id", last_month, "choice"))
+    maps = broadcast_if_small(_with_ranges(views, rates).select("view_id", "market_id", last_month, "choice"), store)
     return (
-        skew_join(rates, maps, MARKET_MONTH, "inner")
+        skew_join(in_months_of(rates, maps), maps, MARKET_MONTH, "inner")
         .where((F.col("choice") == ALL_INDUSTRIES) | (F.col("choice") == F.col("industry")))
         .groupBy("view_id", *MARKET_MONTH, F.col("choice").alias("industry"), "state")
         .agg(settled(F.avg("yoy_pct")).alias("yoy_pct"))
     )
 
 
+def overview_charts(selections: DataFrame, levels: DataFrame, views: DataFrame) -> DataFrame:
+    """The points of each view's two heatmaps and of its industries' shares, from :func:`selection_growth`.
+
+    A share is that of all the market's sales, whichever industries the view has chosen.
+    """
+    year, month = F.substring("date", 1, 4), F.substring("date", 6, 2)
+    heatmaps = [_point("heatmap_sales", year, month, "sales_amount"), _point("heatmap_yoy", year, month, "yoy_growth")]
+    months = selections.select("view_id", *MARKET_MONTH).join(views.select("view_id", "level_industries"), "view_id")
+    shares = skew_join(months, industry_mix(levels), MARKET_MONTH, "inner").where(_is_chosen())
+    return _charts(selections, *heatmaps).unionByName(
+        _charts(shares, _point("industry_share", "industry", "date", "share_pct"))
+    )
+
+
+def breakdown_charts(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
+    """The points of each view's shares of growth: by region, and of the top five against the rest."""
+    wanted = _wanted_groups(views, rates, store)
+    needed = in_months_of(rates, wanted)
+    regions = skew_join(by_region(needed, wanted), wanted, PEER_GROUP, "inner")
+    buckets = skew_join(concentration.top_against_rest(needed, wanted), wanted, PEER_GROUP, "inner")
+    return _charts(regions, _point("region_contribution", "region", "date", "share")).unionByName(
+        _charts(buckets, _point("top_vs_long_tail", "bucket", "date", "share"))
+    )
+
+
+def risk_sheets(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
+    """The three sheets of each view's risk dashboard, for its industry.
+
+    * ``trend``: in every month of the range, the share of the top 5 and of the top 10.
+    * ``snapshot``: the first ten states of the last of those months that has rows, with their shares.
+    * ``callout``: the change of that month's top-five share on the year, even from outside the range.
+    """
+
+    def with_shares(groups: DataFrame) -> DataFrame:
+        shares = concentration.share_trend(in_months_of(rates, groups), only=groups)
+        return skew_join(shares, groups, PEER_GROUP, "inner")
+
+    def sheet(rows: DataFrame, name: str, position: Column, label: Column, value: Column) -> DataFrame:
+        figures = position.cast("long").alias("position"), label.cast("string").alias("label"), value.alias("chart_value")
+        return rows.select("view_id", "market_id", "industry", F.lit(name).alias("sheet"), "date", *figures)
+
+    trend = store(with_shares(_wanted_groups(views, rates, store)))
+    latest = broadcast_if_small(top_rows(trend, ["view_id"], [F.desc("date")], 1, "recency"), store)
+    leaders = concentration.ranked_leaders(growth_panel(in_months_of(rates, latest), latest))
+    year_before = month_at(month_index("date") - 12).alias("date")
+    prior = with_shares(latest.select("view_id", "market_id", year_before, "industry"))
+    compared = latest.join(prior.select("view_id", F.col("top5_share_pct").alias("prior")), "view_id", "left")
+    change = settled(F.col("top5_share_pct") - F.col("prior"))
+
+    sizes = [F.struct(F.lit(n).alias("n"), F.col(f"top{n}_share_pct").alias("share")) for n in concentration.TREND_SIZES]
+    points, snapshots = trend.select("*", F.inline(F.array(*sizes))), skew_join(leaders, latest, PEER_GROUP, "inner")
+    return (
+        sheet(points, "trend", F.col("n"), F.lit(None), F.col("share"))
+        .unionByName(sheet(snapshots, "snapshot", F.col("state_rank"), F.col("state"), F.col("share_pct")))
+        .unionByName(
+            sheet(compared, "callout", F.lit(concentration.LEADER_COUNT), concentration.direction_of(change), change)
+        )
+    )
+
+
+def _point(sheet: str, series: ColumnOrName, period: ColumnOrName, value: str) -> Column:
+    fields = {"sheet": F.lit(sheet), "series": series, "period": period, "chart_value": value}
+    return F.struct(*[as_column(field).alias(name) for name, field in fields.items()])
+
+
+def _charts(rows: DataFrame, *points: Column) -> DataFrame:
+    return rows.select("view_id", "market_id", F.inline(F.array(*points)))
+
+
+def _is_chosen() -> Column:
+    """Whether a row's industry is among a view's choice for levels, where no choice means all."""
+    return (or_zero(F.array_size("level_industries")) == 0) | F.array_contains("level_industries", F.col("industry"))
+
+
+def _wanted_groups(views: DataFrame, rates: DataFrame, store: Transform) -> DataFrame:
+    """One row per view and month of its range that its market's rates span, with its industry."""
+    start = F.greatest("range_start", month_index("earliest_month"))
+    end = F.least("range_end", month_index("latest_month"))
+    months = _with_ranges(views, rates).select("*", F.explode(F.when(start <= end, F.sequence(start, end))).alias("month"))
+    groups = months.select("view_id", "market_id", month_at("month").alias("date"), F.col("choice").alias("industry"))
+    return broadcast_if_small(groups, store)
+
+
 def _with_ranges(views: DataFrame, fact: DataFrame) -> DataFrame:
     """Views with their defaults filled in: the fact's last twelve months, and ``All Industries``."""
     end = month_index(F.coalesce("last_month", "latest_month"))

@@ -8,13 +8,14 @@ from tillscope.functions.numbers import parse_number
 from tillscope.operators.mapping import map_industry_or_total
 
 
-def long_levels(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Each line with its month, industry and amount. What cannot be understood becomes null."""
-    return map_industry_or_total(lines, crosswalk).select(
-        "file_id",
-        "market_id",
-        "line_no",
-        evaluated_once(parse_month("date_text")).alias("date"),
-        "industry",
-        parse_number("value_text").alias("sales_amount"),
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their ``date`` and ``sales_amount``. What cannot be understood becomes null."""
+    return lines.select(
+        "*", evaluated_once(parse_month("date_text")).alias("date"), parse_number("value_text").alias("sales_amount")
     )
+
+
+def long_levels(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Each line with its month, industry and amount, any of which may be null."""
+    mapped = map_industry_or_total(parsed_lines(lines), crosswalk)
+    return mapped.select("file_id", "market_id", "line_no", "date", "industry", "sales_amount")

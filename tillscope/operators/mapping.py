@@ -3,36 +3,40 @@
 Neither lookup ever multiplies or drops a row; what has no match gets null.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import evaluated_once
+from tillscope.functions.columns import constant, evaluated_once
 from tillscope.functions.text import code_tokens, lookup_key, trimmed
 from tillscope.settings import TOTAL_RETAIL
-from tillscope.skew import skew_join, top_rows
-
-# Up to this many prefixes become one expression, which needs no shuffle. More are matched by a join.
-MAX_INLINE_PREFIXES = 200
+from tillscope.skew import skew_join
 
 _LONGEST_TOKEN = 5
 
 
-def map_industry(lines: DataFrame, crosswalk: DataFrame, max_inline: int = MAX_INLINE_PREFIXES) -> DataFrame:
+def map_industry(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add the ``priority`` and ``industry`` of the first rule that matches the trade code in ``naics``.
 
     A rule matches if its prefix starts any token of the code; ``44-45`` stands for the two prefixes 44
     and 45. The order of the rules decides, not the order of the tokens or the length of the prefix.
+
+    Tokens have at most five digits, so a crosswalk of any size comes down to a bounded table with an
+    entry for each possible start of a token. A line, in a batch or a stream, needs one look per token.
     """
-    rules = _prefix_rules(crosswalk)
-    first_rules = rules.take(max_inline + 1)
-    if len(first_rules) <= max_inline:
-        matched = _match_inline(lines, first_rules)
-    elif lines.isStreaming:
-        # A stream cannot be joined to its own codes. Prefixes have at most five digits, which bounds this.
-        matched = _match_inline(lines, top_rows(rules, ["prefix"], ["priority"], 1, "rank").collect())
-    else:
-        matched = _match_by_join(lines, rules)
-    return matched.select(*[F.col(f"`{name}`") for name in lines.columns], "rule.priority", "rule.industry")
+    prefixes = _prefix_rules(crosswalk).groupBy("prefix").agg(F.min(F.struct("priority", "industry"))).collect()
+    rules = sorted({rule for _, rule in prefixes})
+    digits = max((len(prefix) for prefix, _ in prefixes), default=0)
+    number_of = {rule: number for number, rule in enumerate(rules)}
+    table = _first_rules({prefix: number_of[rule] for prefix, rule in prefixes}, digits, no_rule=len(rules))
+
+    def first_rule(token: Column) -> Column:
+        return F.get(constant(table, "ARRAY<INT>"), F.concat(F.lit("1"), F.left(token, F.lit(digits))).cast("int"))
+
+    outcomes = constant([rule.asDict() for rule in rules], "ARRAY<STRUCT<priority BIGINT, industry STRING>>")
+    matched = lines.withColumn("_rule", evaluated_once(F.array_min(F.transform(code_tokens("naics"), first_rule))))
+    rule = F.get(outcomes, "_rule")
+    return matched.withColumns({"priority": rule["priority"], "industry": rule["industry"]}).drop("_rule")
 
 
 def map_industry_or_total(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -55,36 +59,15 @@ def _prefix_rules(crosswalk: DataFrame) -> DataFrame:
     ).where(F.col("prefix").rlike(rf"\A[0-9]{{0,{_LONGEST_TOKEN}}}\z"))
 
 
-def _match_inline(lines: DataFrame, rules: list[Row]) -> DataFrame:
-    def outcome(priority: int | None, industry: str | None) -> Column:
-        return F.struct(
-            F.lit(priority).cast("long").alias("priority"), F.lit(industry).cast("string").alias("industry")
-        )
-
-    # With a space before each token, "starts a token" is a plain substring test.
-    spaced_tokens = F.concat_ws(" ", F.lit(""), code_tokens("naics"))
-    tokens = F.col("tokens")
-    matches = [
-        F.when(tokens.contains(" " + rule.prefix), outcome(rule.priority, rule.industry))
-        for rule in sorted(rules, key=lambda rule: rule.priority)
-    ]
-    first_match = F.coalesce(*matches, outcome(None, None))
-    return lines.withColumn("tokens", evaluated_once(spaced_tokens)).withColumn("rule", first_match)
-
-
-def _match_by_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Decide each distinct code once, by joining every prefix of its tokens to the rules."""
-    prefixes = F.array(*[F.substring("token", 1, length) for length in range(_LONGEST_TOKEN + 1)])
-    decided = (
-        lines.select("naics")
-        .distinct()
-        .select("naics", F.explode(code_tokens("naics")).alias("token"))
-        .select("naics", F.explode(F.array_distinct(prefixes)).alias("prefix"))
-        .join(rules, "prefix")
-        .groupBy("naics")
-        .agg(F.min(F.struct("priority", "industry")).alias("rule"))
-    )
-    return skew_join(lines, decided, ["naics"])
+def _first_rules(rule_of: dict[str, int], digits: int, no_rule: int) -> list[int]:
+    """For each string of up to ``digits`` digits, at the index that is "1" followed by it: its first rule."""
+    table = np.full(2 * 10**digits, no_rule)
+    for prefix, number in rule_of.items():
+        table[int(f"1{prefix}")] = number
+    for length in range(1, digits + 1):
+        longer = np.arange(10**length, 2 * 10**length)
+        table[longer] = np.minimum(table[longer], table[longer // 10])
+    return table.tolist()
 
 
 def state_keys(states: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.validation import DATASETS
+from tillscope.operators.validation import DATASETS, gate_verdicts, validation_report
 from tillscope.skew import top_rows
 
 # Each column of the validation report with its caption and its format.
@@ -22,21 +22,56 @@ _VALIDATION_LINES = {
     "missing_region_rows": ("Rows without a region", "%d"),
 }
 
+# Each check of the quality gate with what it means to fail it.
+_FAILURES = {
+    "coverage": "month(s) missing or outside the window",
+    "uniqueness": "row(s) that repeat a key",
+    "industry_set": "industry label(s) that do not match the target",
+    "yoy_range": "value(s) out of range",
+}
+
+
+def validation_markdown(profile: DataFrame, violations: DataFrame) -> DataFrame:
+    """A Markdown page per market: both facts' figures, examples of out-of-range rates, and conclusions.
+
+    Takes the results of ``validation.fact_profile`` and ``findings.lowest_violations``.
+    """
+    sections = _figures(validation_report(profile)).join(_conclusions(gate_verdicts(profile)), "market_id")
+    page = F.concat_ws("\n\n", "figures", "examples", "conclusions")
+    return sections.join(_examples(violations), "market_id", "left").select("market_id", page.alias("markdown"))
+
+
+def _in_cell(text: Column) -> Column:
+    return F.regexp_replace(F.replace(text, F.lit("|"), F.lit(r"\|")), r"\R", " ")
+
+
+def _examples(violations: DataFrame) -> DataFrame:
+    labels = [_in_cell(F.col(name)) for name in ("date", "state", "industry")]
+    line = F.format_string("| %s | %s | %s | %.2f%% |", *labels, "yoy_pct")
+    lines = F.sort_array(F.collect_list(F.struct("sample_no", line.alias("line"))))["line"]
+    heading = "## Lowest rates out of range\n\n| Month | State | Industry | Rate |\n|:--|:--|:--|--:|"
+    return violations.groupBy("market_id").agg(F.concat_ws("\n", F.lit(heading), lines).alias("examples"))
+
+
+def _conclusions(verdicts: DataFrame) -> DataFrame:
+    failure = F.coalesce(*[F.when(F.col("check_name") == check, text) for check, text in _FAILURES.items()])
+    finding = F.when(~F.col("passed"), F.format_string("- The %s have %d %s.", "dataset", "violations", failure))
+    outcome = F.when(F.bool_and("passed"), "All checks pass.").otherwise("The facts are not fit to publish.\n")
+    text = F.concat_ws("\n", F.lit("## Conclusions\n"), outcome, F.sort_array(F.collect_list(finding)))
+    return verdicts.groupBy("market_id").agg(text.alias("conclusions"))
 
-def validation_markdown(report: DataFrame) -> DataFrame:
-    """Each market's validation report as a Markdown table, with the two facts side by side."""
 
+def _figures(report: DataFrame) -> DataFrame:
     def cell(measure: str, pattern: str, dataset: str) -> Column:
         value = F.max(F.when(F.col("dataset") == dataset, F.col(measure)))
-        text = F.replace(F.format_string(pattern, value), F.lit("|"), F.lit(r"\|"))
-        return F.when(value.isNotNull(), text).otherwise("n/a")
+        return F.when(value.isNotNull(), _in_cell(F.format_string(pattern, value))).otherwise("n/a")
 
     lines = [
         F.format_string(f"| {caption} | %s | %s |", *[cell(measure, pattern, dataset) for dataset in DATASETS])
         for measure, (caption, pattern) in _VALIDATION_LINES.items()
     ]
     heading = F.format_string("# Validation of market %d\n\n| Check | Levels | Rates |\n|:--|--:|--:|", "market_id")
-    return report.groupBy("market_id").agg(F.concat_ws("\n", heading, *lines).alias("markdown"))
+    return report.groupBy("market_id").agg(F.concat_ws("\n", heading, *lines).alias("figures"))
 
 
 def risk_callouts(changes: DataFrame) -> DataFrame:

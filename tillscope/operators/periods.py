@@ -22,12 +22,14 @@ def in_market_months(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def in_months_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose month occurs in ``wanted`` for any market, found without a shuffle.
+    """The rows of ``table`` whose month occurs in ``wanted``, within the range of its markets.
 
-    Markets mostly want the same few months, so this spares a later join most of its input. The
-    calendar bounds what is broadcast: there are 120,000 valid months.
+    This is a plain filter, so it reaches the Parquet scan, which can skip what holds other months or
+    markets. The calendar bounds what is collected for it: there are 120,000 valid months.
     """
-    return table.join(F.broadcast(wanted.select("date").distinct()), "date", "left_semi")
+    bounds = wanted.agg(F.collect_set("date"), F.min("market_id"), F.max("market_id"))
+    months, first_market, last_market = bounds.first()
+    return table.where(F.col("date").isin(sorted(months)) & F.col("market_id").between(first_market, last_market))
 
 
 def trailing_months(table: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:

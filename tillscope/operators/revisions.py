@@ -4,13 +4,14 @@ Of a key's revisions the last released wins, then the one with the greatest id.
 revision was delivered never matters, so every operator here can be repeated safely.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.months import month_of
 from tillscope.functions.numbers import growth_pct
 from tillscope.operators.periods import in_months_of
 from tillscope.schemas import LEVEL_KEY, MARKET_MONTH, RATE_KEY
-from tillscope.skew import OrderedGroups, skew_join
+from tillscope.skew import OrderedGroups, broadcast_if_small, skew_join
 
 RELEASE_ORDER = ["released_at", "revision_id"]
 
@@ -32,6 +33,36 @@ def apply_winners(fact: DataFrame, winners: DataFrame, key: list[str]) -> DataFr
     return untouched.unionByName(revised, allowMissingColumns=True)
 
 
+def rates_at_release(rates: DataFrame, revisions: DataFrame, release_month: str) -> DataFrame:
+    """The rates fact as it stood at the end of a month, given as ``YYYY-MM``."""
+    released = revisions.where(month_of("released_at") <= release_month)
+    return apply_winners(rates, winning_revisions(released, RATE_KEY), RATE_KEY)
+
+
+def rates_by_release(rates: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each market's whole fact at the end of every ``release_month`` in which it released revisions.
+
+    A market without revisions appears once, under a null month. Each row is first given the span of
+    releases in which it holds, and only then repeated, so nothing is shuffled once per release.
+    """
+    dated = revisions.withColumn("since", month_of("released_at"))
+    winners = winning_revisions(dated, [*RATE_KEY, "since"])
+    versions = winners.withColumn("until", F.lead("since").over(Window.partitionBy(*RATE_KEY).orderBy("since")))
+    first_revised = revisions.groupBy(*RATE_KEY).agg(month_of(F.min("released_at")).alias("until"))
+    rows = skew_join(rates, first_revised, RATE_KEY).unionByName(
+        versions.where(~F.col("withdrawn")), allowMissingColumns=True
+    )
+    releases = dated.groupBy("market_id").agg(F.collect_set("since").alias("releases"))
+    release = F.col("release_month")
+    return (
+        skew_join(rows, broadcast_if_small(releases), ["market_id"])
+        .withColumn("release_month", F.explode_outer("releases"))
+        .where(F.col("since").isNull() | (F.col("since") <= release))
+        .where(F.col("until").isNull() | (release < F.col("until")))
+        .select("market_id", "release_month", "date", "state", "region", "industry", "yoy_pct", "revision_id")
+    )
+
+
 def rate_history(revisions: DataFrame) -> DataFrame:
     """Every released version of each rate, with the period in which it was in force and what it changed."""
     versions = revisions.select(
@@ -48,7 +79,7 @@ def rate_history(revisions: DataFrame) -> DataFrame:
         position="version_no",
         lags={"previous_rate": ("stated_rate", 1), "valid_to": ("released_at", -1)},
     )
-    return by_release.add_to(versions, revisions.select(*MARKET_MONTH)).select(
+    return by_release.add_to(versions, revisions.select(*RATE_KEY)).select(
         "revision_id",
         *RATE_KEY,
         "yoy_pct",

@@ -1,33 +1,43 @@
 """States of all markets grouped by how their growth compares with their market's, year by year.
 
-The grouping is k-means. A single start can end far from the best split, and each further start would
-cost many passes over the data. So starts are compared on a grid summary of bounded size, and only the
-best is refined on all states.
+The grouping is k-means. A single start can end far from the best split, so many starts are seeded and
+advanced together: each pass over the states is one aggregate for all of them, and only centres are
+collected.
 """
 
-from functools import reduce
-from operator import add
+import math
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import constant
 from tillscope.functions.months import year_of
-from tillscope.functions.numbers import SETTLED_DECIMALS, settled
+from tillscope.functions.numbers import settled
 from tillscope.schemas import MARKET_STATE
 from tillscope.settings import ANALYSIS_WINDOW, PLAUSIBLE_RATES, MonthRange, RateRange
 from tillscope.skew import skew_join
 from tillscope.storage import materialize
 
-# About the most grid cells that are ever collected.
-_MAX_GRID_CELLS = 8_000
-# Cell widths to choose from: from finer than the gaps' precision to wider than any gap.
-_GRID_WIDTHS = [10.0**-SETTLED_DECIMALS / 2 * 3**step for step in range(28)]
-
 _STARTS = 24
-_MAX_PASSES = 100
-# Refinement ends when at most this fraction of the states is nearer to another segment's mean.
+# A start has settled when at most this fraction of the states is nearer to another segment's mean.
 _MISPLACED_FRACTION = 0.005
+# A start is given up if this many more passes like its last would not make it the best.
+_PATIENCE = 10
+
+_CENTRES = "ARRAY<ARRAY<DOUBLE>>"
+
+
+@dataclass(frozen=True)
+class _Start:
+    """One run of k-means. ``centres`` are the means of the split that the ``previous`` centres made."""
+
+    centres: list[list[float]]
+    previous: list[list[float]] | None = None
+    cost: float = math.inf
+    gain: float = math.inf
+    has_settled: bool = False
 
 
 def yearly_gaps(
@@ -57,93 +67,80 @@ def growth_segments(gaps: DataFrame, count: int = 4, seed: int = 0) -> DataFrame
     """
     points = materialize(gaps)
     axes = [name for name in gaps.columns if name.startswith("gap_")]
-    cells, weights = _grid_summary(points, axes)
-    if len(cells) == 0:
+    starts = _seed(points, axes, count, seed)
+    if not starts:
         return points.withColumn("segment", F.lit(None).cast("int"))
-    random = np.random.default_rng(seed)
-    starts = (_weighted_k_means(cells, weights, min(count, len(cells)), random) for _ in range(_STARTS))
-    _, best_start = min(starts, key=lambda start: start[0])
-    centres, means = _refine(points, axes, best_start)
-    numbers = np.argsort(np.argsort(means[:, -1], kind="stable")) + 1
-    return points.withColumn("segment", F.get(F.lit(numbers.tolist()), _nearest(axes, centres)["centre"]))
+    while moving := [start for start in starts if not start.has_settled]:
+        starts = [start for start in starts if start.has_settled] + _advance(points, axes, moving)
+        least = min(start.cost for start in starts)
+        starts = [start for start in starts if start.cost - _PATIENCE * start.gain <= least]
+    best = min(starts, key=lambda start: start.cost)
+    numbers = np.argsort(np.argsort([mean[-1] for mean in best.centres], kind="stable")) + 1
+    segment = F.get(F.lit(numbers.tolist()), _nearest(axes, "centres", len(numbers))["centre"])
+    return points.withColumn("centres", constant(best.previous, _CENTRES)).select(*gaps.columns, segment.alias("segment"))
+
+
+def _seed(points: DataFrame, axes: list[str], count: int, seed: int) -> list[_Start]:
+    """k-means++: each further centre is a point drawn in proportion to its squared distance from the others."""
+    starts = [_Start([]) for _ in range(_STARTS)]
+    for known in range(count):
+        weight = _nearest(axes, "centres", known)["distance"] if known else F.lit(1.0)
+        # Of exponential waiting times with these rates, the shortest is a weighted draw.
+        uniform = (F.shiftrightunsigned(F.xxhash64(*points.columns, "start", F.lit([seed, known])), 11) + 0.5) / 2**53
+        entries = _for_each(points, starts).withColumn("wait", F.try_divide(-F.log(uniform), weight)).dropna(subset="wait")
+        drawn = entries.groupBy("start").agg(*[F.min_by(axis, "wait") for axis in axes]).collect()
+        if not drawn:
+            break
+        starts = [_Start([*starts[number].centres, point]) for number, *point in sorted(drawn)]
+    return [start for start in starts if start.centres]
+
+
+def _advance(points: DataFrame, axes: list[str], starts: list[_Start]) -> list[_Start]:
+    """One pass of Lloyd's algorithm for all starts."""
+    nearest, before = (_nearest(axes, name, len(starts[0].centres)) for name in ("centres", "previous"))
+    clusters = (
+        _for_each(points, starts)
+        .select(*axes, "start", nearest.alias("nearest"), before["centre"].alias("before"))
+        .groupBy("start", "nearest.centre")
+        .agg(
+            F.array(*[F.avg(axis) for axis in axes]).alias("mean"),
+            F.count("*").alias("size"),
+            F.sum("nearest.distance").alias("cost"),
+            F.count_if(F.col("nearest.centre") != F.col("before")).alias("arrivals"),
+        )
+        .collect()
+    )
+    return [
+        _moved(points, axes, start, sorted(cluster for cluster in clusters if cluster.start == number))
+        for number, start in enumerate(starts)
+    ]
 
 
-def _grid_summary(points: DataFrame, axes: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of points of each occupied cell, on the finest grid that is small."""
+def _moved(points: DataFrame, axes: list[str], start: _Start, clusters: list[Row]) -> _Start:
+    means, cost = [cluster.mean for cluster in clusters], sum(cluster.cost for cluster in clusters)
+    if len(means) == len(start.centres):
+        misplaced = sum(cluster.arrivals for cluster in clusters) / sum(cluster.size for cluster in clusters)
+        has_settled = start.previous is not None and misplaced <= _MISPLACED_FRACTION
+        return _Start(means, start.centres, cost, max(start.cost - cost, 0), has_settled)
+    # A centre that no point chose starts again at the point that is worst served.
+    while len(means) < len(start.centres):
+        distance = _nearest(axes, "centres", len(means))["distance"]
+        means.append(list(_for_each(points, [_Start(means)]).orderBy(distance.desc(), *axes).select(*axes).first()))
+    return _Start(means, cost=cost)
 
-    def cell(width: Column) -> list[Column]:
-        return [F.floor(F.col(axis) / width) for axis in axes]
 
-    occupied = (
-        points.withColumn("width", F.explode(F.lit(_GRID_WIDTHS)))
-        .groupBy("width")
-        .agg(F.approx_count_distinct(F.xxhash64(*cell(F.col("width")))).alias("cells"))
-        .collect()
-    )
-    width = min((grid.width for grid in occupied if grid.cells <= _MAX_GRID_CELLS), default=_GRID_WIDTHS[-1])
-    summary = points.groupBy(*cell(F.lit(width))).agg(*[F.avg(axis) for axis in axes], F.count("*"))
-    table = np.array(sorted(summary.collect()), dtype=float).reshape(-1, 2 * len(axes) + 1)
-    return table[:, len(axes) : -1], table[:, -1]
-
-
-def _weighted_k_means(
-    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ start on the grid summary, run until it rests: its cost and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
-
-    centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-    while len(centres) < count:
-        pull = weights * distances(centres).min(axis=0)
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-    for _ in range(_MAX_PASSES):
-        members = (distances(centres).argmin(axis=0) == np.arange(count)[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        moved = np.where(sizes > 0, members @ cells / np.maximum(sizes, 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances(centres).min(axis=0)), centres
-
-
-def _refine(points: DataFrame, axes: list[str], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd passes over all points. Returns centres whose split has proved stable, and that split's means."""
-    previous = None
-    for _ in range(_MAX_PASSES):
-        nearest = _nearest(axes, centres)
-        before = nearest if previous is None else _nearest(axes, previous)
-        clusters = (
-            points.select(*axes, nearest.alias("nearest"), before["centre"].alias("before"))
-            .groupBy(F.col("nearest.centre").alias("centre"))
-            .agg(
-                F.array(*[F.avg(axis) for axis in axes]).alias("mean"),
-                F.count("*").alias("size"),
-                F.count_if(F.col("nearest.centre") != F.col("before")).alias("arrivals"),
-            )
-            .collect()
-        )
-        means = centres.copy()
-        for cluster in clusters:
-            means[cluster.centre] = cluster.mean
-        if len(clusters) < len(centres):
-            # A centre that no point chose starts again at the point that is worst served.
-            deserted = min(set(range(len(centres))) - {cluster.centre for cluster in clusters})
-            means[deserted] = points.orderBy(nearest["distance"].desc(), *axes).select(*axes).first()
-            previous, centres = None, means
-            continue
-        misplaced = sum(cluster.arrivals for cluster in clusters) / sum(cluster.size for cluster in clusters)
-        if previous is not None and misplaced <= _MISPLACED_FRACTION:
-            return previous, centres
-        previous, centres = centres, means
-    raise RuntimeError(f"segments did not settle in {_MAX_PASSES} passes")
-
-
-def _nearest(axes: list[str], centres: np.ndarray) -> Column:
-    """The squared ``distance`` to a point's nearest centre, and the position of that ``centre``."""
-    options = []
-    for position, centre in enumerate(centres.tolist()):
-        distance = reduce(add, ((F.col(axis) - value) ** 2 for axis, value in zip(axes, centre)))
-        options.append(F.struct(distance.alias("distance"), F.lit(position).alias("centre")))
-    return F.array_min(F.array(*options))
+def _for_each(points: DataFrame, starts: list[_Start]) -> DataFrame:
+    """Every point once per start, with that start's number and centres."""
+    entries = [{"start": n, "centres": start.centres, "previous": start.previous} for n, start in enumerate(starts)]
+    data_type = f"ARRAY<STRUCT<start INT, centres {_CENTRES}, previous {_CENTRES}>>"
+    return points.select("*", F.inline(constant(entries, data_type)))
+
+
+def _nearest(axes: list[str], centres: str, count: int) -> Column:
+    """The squared ``distance`` to the nearest of the centres in a column, and the position of that ``centre``."""
+
+    def option(centre: int) -> str:
+        distance = " + ".join(f"pow({axis} - {centres}[{centre}][{n}], 2)" for n, axis in enumerate(axes))
+        return f"struct({distance} AS distance, {centre} AS centre)"
+
+    return F.array_min(F.array(*[F.expr(option(centre)) for centre in range(count)]))

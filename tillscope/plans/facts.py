@@ -10,6 +10,7 @@ from tillscope import schemas
 from tillscope.operators.long_levels import long_levels
 from tillscope.operators.sheets import faulty_sheets, sheet_levels
 from tillscope.operators.wide_rates import monthly_rates, series_means, with_regions
+from tillscope.plans.scans import publish_reconciliation
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sinks.publish import publish_table, report_issues, write_csv
@@ -107,17 +108,18 @@ def publish_rates_fact(
 
 
 def load_facts(
-    spark: SparkSession, input_dir: str, output_dir: str, window: MonthRange = ANALYSIS_WINDOW
+    spark: SparkSession, input_dir: str, output_dir: str, window: MonthRange = ANALYSIS_WINDOW, reconcile: bool = True
 ) -> LoadedFacts:
     """Load and publish both facts, all or nothing per market.
 
     A market with a faulty or missing feed gets no rows in either fact and is listed in
     ``failed_markets``. Nothing in ``output_dir`` is touched until both facts are fully computed, so a
-    run that fails while reading leaves the previous facts in place.
+    run that fails while reading leaves the previous facts in place. With ``reconcile``, a further pass
+    over the files accounts for every value that the facts leave out.
     """
     landing = read_landing(spark, input_dir)
     with staging(spark) as stage:
-        (all_levels, issues), (all_series, layouts) = run_together(
+        (all_levels, issues, unpacked), (all_series, layouts) = run_together(
             spark, lambda: _stage_levels(landing, window, stage), lambda: _stage_rates(landing, window, stage)
         )
         markets = stage(_market_errors(landing, issues, layouts))
@@ -130,20 +132,22 @@ def load_facts(
             lambda: _publish_series(series, output_dir, window),
             lambda: report_issues(failed, output_dir, "failed_markets"),
             lambda: report_issues(issues, output_dir, "level_file_issues"),
+            lambda: publish_reconciliation(landing, unpacked, layouts, output_dir, window) if reconcile else None,
         )
         report = write_csv(_load_report(markets, stored_levels, stored_rates), output_dir, "load_report")
     return LoadedFacts(stored_levels, stored_rates, report)
 
 
 def _stage_levels(landing: Landing, window: MonthRange, stage: Transform) -> list[DataFrame]:
-    """The level rows of all markets, and the issues of their files."""
+    """The level rows of all markets, the issues of their files, and the cells of their workbooks."""
     files = landing.level_files
     unpacked = stage(unpack_workbooks(files, window))
-    return run_together(
+    levels, issues = run_together(
         files.sparkSession,
         lambda: stage(levels_from_files(files, unpacked, landing.crosswalk, window)),
         lambda: stage(level_file_issues(files, unpacked, window)),
     )
+    return [levels, issues, unpacked]
 
 
 def _stage_rates(landing: Landing, window: MonthRange, stage: Transform) -> list[DataFrame]:

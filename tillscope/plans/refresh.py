@@ -18,31 +18,31 @@ from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
 from tillscope.operators.trends import market_trends
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH, RATE_KEY
-from tillscope.sinks.partitioned_table import PartitionedTable
+from tillscope.sinks.revisable_table import RevisableTable
 from tillscope.skew import broadcast_if_small, skew_join
 from tillscope.storage import staging
 
 
-def revisable_copy(fact: DataFrame, schema: str, folder: str) -> PartitionedTable:
+def revisable_copy(fact: DataFrame, schema: str, key: list[str], folder: str) -> RevisableTable:
     """A stored copy of a fact with a ``revision_id`` column, made on first use."""
-    table = PartitionedTable(fact.sparkSession, folder, f"{schema}, revision_id BIGINT")
+    table = RevisableTable(fact.sparkSession, folder, f"{schema}, revision_id BIGINT", key)
     table.seed(fact.withColumn("revision_id", F.lit(None).cast("long")))
     return table
 
 
-def store_winners(table: PartitionedTable, winners: DataFrame, key: list[str]) -> None:
+def store_winners(table: RevisableTable, winners: DataFrame) -> None:
     """Insert, update and delete in a :func:`revisable_copy`, as the winning revisions say."""
-    table.replace(winners.select(*key), winners.where(~F.col("withdrawn")))
+    table.replace(winners, winners.where(~F.col("withdrawn")))
 
 
 def merge_rate_revisions(
     rates: DataFrame, revisions: DataFrame, folder: str, since: datetime | None = None
 ) -> DataFrame:
     """Apply rate revisions to the stored copy of the fact in ``folder``, and return the whole copy."""
-    table = revisable_copy(rates, schemas.RATES, folder)
+    table = revisable_copy(rates, schemas.RATES, RATE_KEY, folder)
     with staging(revisions.sparkSession) as stage:
         winners = stage(winning_revisions(_competing(revisions, RATE_KEY, since), RATE_KEY))
-        store_winners(table, winners, RATE_KEY)
+        store_winners(table, winners)
     return table.read()
 
 
@@ -53,7 +53,7 @@ def refresh_trends_mart(
 
     A revision also changes the growth of later rows, so a series is replaced from its first revised month.
     """
-    mart = PartitionedTable(levels.sparkSession, folder, schemas.TRENDS_MART)
+    mart = RevisableTable(levels.sparkSession, folder, schemas.TRENDS_MART, LEVEL_KEY)
     if not mart.is_seeded():
         mart.seed(market_trends(levels))
     starts = _received(revisions, since).groupBy(*MARKET_INDUSTRY).agg(earliest().alias("first_revised"))
@@ -76,7 +76,7 @@ def refresh_contribution_mart(
 
     One revised rate moves every share of its market and month, and nothing outside them.
     """
-    mart = PartitionedTable(rates.sparkSession, folder, schemas.CONTRIBUTION_MART)
+    mart = RevisableTable(rates.sparkSession, folder, schemas.CONTRIBUTION_MART, MARKET_MONTH)
     if not mart.is_seeded():
         mart.seed(contribution_mart(rates))
     touched = broadcast_if_small(_received(revisions, since).select(*MARKET_MONTH).distinct())

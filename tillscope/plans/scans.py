@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.input_audits import cell_outcomes, file_manifest, with_drop_reason
+from tillscope.operators.reconciliation import balance, lost_labels, value_fates
 from tillscope.operators.sheets import faulty_sheets, sheet_levels
+from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
-from tillscope.sinks.publish import publish_table, report_issues, write_parquet
+from tillscope.sinks.publish import publish_table, report_issues, write_csv, write_parquet
+from tillscope.sources.landing import Landing
+from tillscope.sources.long_csv import read_long_lines
 from tillscope.sources.wide_csv import market_layouts, read_wide_cells, unusable_markets
 from tillscope.sources.workbooks import filled_cells, unpack_workbooks, unreadable_workbooks
-from tillscope.storage import materialize
+from tillscope.storage import materialize, staging
 
 
 def publish_manifest(level_files: DataFrame, rate_files: DataFrame, output_dir: str) -> DataFrame:
@@ -53,3 +57,31 @@ def audit_dropped_cells(
     lines = with_drop_reason(wide, crosswalk, states)
     write_parquet(lines.where(F.col("reason").isNotNull()), output_dir, "quarantined_lines")
     return cell_outcomes(wide, crosswalk, states, window)
+
+
+def reconcile_load(landing: Landing, output_dir: str, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+    """:func:`publish_reconciliation` on its own, to see what a load would lose before running it."""
+    spark = landing.level_files.sparkSession
+    with staging(spark) as stage:
+        unpacked, layouts = run_together(
+            spark,
+            lambda: stage(unpack_workbooks(landing.level_files, window)),
+            lambda: stage(market_layouts(landing.rate_files)),
+        )
+        return publish_reconciliation(landing, unpacked, layouts, output_dir, window)
+
+
+def publish_reconciliation(
+    landing: Landing, unpacked: DataFrame, layouts: DataFrame, output_dir: str, window: MonthRange
+) -> DataFrame:
+    """Publish ``load_reconciliation``, which accounts for every value read, and ``lost_labels`` beside it."""
+    values = unpacked, read_long_lines(landing.level_files), read_wide_cells(landing.rate_files, layouts)
+    with staging(unpacked.sparkSession) as stage:
+        fates = stage(value_fates(*values, layouts, landing.crosswalk, landing.states, window))
+        counts = balance(fates, landing.level_files, landing.rate_files)
+        stored, _ = run_together(
+            unpacked.sparkSession,
+            lambda: publish_table(counts, output_dir, "load_reconciliation"),
+            lambda: write_csv(lost_labels(fates), output_dir, "lost_labels"),
+        )
+    return stored

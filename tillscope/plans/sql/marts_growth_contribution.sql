@@ -1,33 +1,52 @@
 -- Each state's and region's share of positive growth, and its tier, per industry and overall.
+-- No step holds a whole peer group in one task: totals and leaders shrink before their shuffles and are
+-- joined back. Identical rows are counted first and told apart last, so they fill each tier exactly.
 WITH rated AS (
-    SELECT market_id, date, region, state, industry, yoy_pct FROM {rates}
+    SELECT market_id, date, region, state, industry, yoy_pct, count(*) AS copies FROM {rates} GROUP BY ALL
     UNION ALL
-    SELECT market_id, date, region, state, 'All Industries', round(avg(yoy_pct), 9)
+    SELECT market_id, date, region, state, 'All Industries', round(avg(yoy_pct), 9), 1
     FROM {rates}
     GROUP BY market_id, date, region, state
 ),
--- One shuffle by range serves the windows and the published order alike.
+-- Inside a struct, a null is a join key like any other.
 panel AS (
-    SELECT /*+ REPARTITION_BY_RANGE(market_id, date, industry) */ *, if(yoy_pct > 0, yoy_pct, 0) AS pos_yoy
+    SELECT *, if(yoy_pct > 0, yoy_pct, 0) AS pos_yoy, struct(region) AS area, struct(state, region, yoy_pct) AS entry
     FROM rated
 ),
-by_region AS (
-    SELECT *, sum(pos_yoy) OVER (PARTITION BY market_id, date, industry, region) AS region_growth FROM panel
+totals AS (
+    SELECT
+        market_id, date, industry, area,
+        sum(pos_yoy * copies) AS region_growth,
+        sum(sum(pos_yoy * copies)) OVER (PARTITION BY market_id, date, industry) AS group_growth
+    FROM panel
+    GROUP BY market_id, date, industry, area
 ),
-by_peers AS (
+leaders AS (
     SELECT
-        *,
-        row_number() OVER (
+        market_id, date, industry, entry,
+        sum(copies) OVER (PARTITION BY market_id, date, industry ORDER BY place) - copies AS rows_ahead
+    FROM (
+        SELECT *, row_number() OVER (
             PARTITION BY market_id, date, industry
             ORDER BY pos_yoy DESC, state, region NULLS LAST, yoy_pct NULLS LAST
-        ) AS place,
-        sum(pos_yoy) OVER (PARTITION BY market_id, date, industry) AS group_growth
-    FROM by_region
+        ) AS place
+        FROM panel
+    )
+    WHERE place <= 10
+),
+-- Copies are dealt out in runs of 10,000, already in the published order.
+runs AS (
+    SELECT /*+ REPARTITION_BY_RANGE(market_id, date, industry, state, first_copy) */
+        *, explode(sequence(1, copies, 10000)) AS first_copy
+    FROM panel
+    LEFT JOIN totals USING (market_id, date, industry, area)
+    LEFT JOIN leaders USING (market_id, date, industry, entry)
 )
 SELECT
-    * EXCEPT (region_growth, place, group_growth),
+    market_id, date, region, state, industry, yoy_pct, pos_yoy,
     try_divide(pos_yoy, group_growth) AS state_contribution,
     try_divide(region_growth, group_growth) AS region_contribution,
-    if(place > 10, 'Other', if(place > 5, 'Top10', 'Top5')) AS topn_flag
-FROM by_peers
+    if(rows_ahead + copy <= 5, 'Top5', if(rows_ahead + copy <= 10, 'Top10', 'Other')) AS topn_flag
+FROM runs
+LATERAL VIEW explode(sequence(first_copy, least(first_copy + 9999, copies))) AS copy
 SORT BY market_id, date, industry, state

@@ -4,7 +4,7 @@ A registry maps each mart's name to one query, in which ``{levels}`` and ``{rate
 facts. Literal braces are written twice. The standard marts ship in this form too, as starting points.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 from pathlib import Path
 
@@ -13,22 +13,12 @@ from pyspark.sql import functions as F
 
 from tillscope import schemas
 from tillscope.functions.months import earliest, latest
-from tillscope.operators.contribution import contribution_mart
-from tillscope.plans.marts import ordered_trends_mart
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_in_order, read_csv
-from tillscope.skew import hot_market_filter
 from tillscope.sources.tables import read_facts
 
-HotRoute = Callable[[DataFrame, DataFrame], DataFrame]
-
 STANDARD_SQL_FOLDER = Path(__file__).parent / "sql"
 
-_STANDARD_HOT_ROUTES: dict[str, HotRoute] = {
-    schemas.TRENDS_MART_NAME: lambda levels, _rates: ordered_trends_mart(levels),
-    schemas.CONTRIBUTION_MART_NAME: lambda _levels, rates: contribution_mart(rates, in_order=True),
-}
-
 # The column by which each standard mart's Parquet and CSV forms are reconciled.
 STANDARD_MEASURES = {
     schemas.TRENDS_MART_NAME: "sales_index",
@@ -49,38 +39,26 @@ def read_registry(folder: Path) -> dict[str, str]:
 
 
 def publish_sql_marts(
-    spark: SparkSession,
-    registry: Mapping[str, str | None],
-    facts_dir: str,
-    output_dir: str,
-    hot_routes: Mapping[str, HotRoute] | None = None,
+    spark: SparkSession, registry: Mapping[str, str | None], facts_dir: str, output_dir: str
 ) -> dict[str, DataFrame]:
     """Run every registered query over the stored facts, and publish each result under its name.
 
     All queries are resolved first, so a missing or faulty one fails the job before any mart is replaced.
 
-    A window in SQL holds its whole group in one task. A mart that has an entry in ``hot_routes`` leaves
-    the hot markets to that function of the two facts, which must give the same rows as the query would.
+    A query runs as written for every market. A window in it holds its whole group in one task; the
+    standard marts show how to do without such windows.
     """
     if undefined := [name for name, sql in registry.items() if not (sql and sql.strip())]:
         raise MissingSqlError(f"no SQL for mart(s): {', '.join(undefined)}")
     levels, rates = read_facts(spark, facts_dir)
-    series_and_months = levels.select(*schemas.MARKET_INDUSTRY).union(rates.select(*schemas.MARKET_MONTH))
-    is_hot = hot_market_filter(series_and_months) if hot_routes else None
-
-    def mart(name: str) -> DataFrame:
-        if is_hot is None or name not in hot_routes:
-            return spark.sql(registry[name], levels=levels, rates=rates)
-        ordinary = spark.sql(registry[name], levels=levels.where(~is_hot), rates=rates.where(~is_hot))
-        return ordinary.unionByName(hot_routes[name](levels.where(is_hot), rates.where(is_hot)))
-
-    writes = [partial(publish_in_order, mart(name), output_dir, name) for name in registry]
+    marts = {name: spark.sql(sql, levels=levels, rates=rates) for name, sql in registry.items()}
+    writes = [partial(publish_in_order, mart, output_dir, name) for name, mart in marts.items()]
     return dict(zip(registry, run_together(spark, *writes)))
 
 
 def publish_standard_marts(spark: SparkSession, facts_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """:func:`publish_sql_marts` for the two marts that ship with the package."""
-    return publish_sql_marts(spark, read_registry(STANDARD_SQL_FOLDER), facts_dir, output_dir, _STANDARD_HOT_ROUTES)
+    return publish_sql_marts(spark, read_registry(STANDARD_SQL_FOLDER), facts_dir, output_dir)
 
 
 def control_totals(marts: Mapping[str, DataFrame], measures: Mapping[str, str], output_dir: str) -> DataFrame:

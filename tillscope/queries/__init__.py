@@ -1,8 +1,8 @@
 """Named queries. Each takes a session and a folder of tables, and returns a DataFrame.
 
 They use the default analysis window. Those that publish or keep state do so in a new folder under
-``spark.checkpoint.dir``; to choose the location, call the job in ``tillscope.plans`` or
-``tillscope.streaming`` instead.
+``spark.checkpoint.dir``, which lasts as long as the application. To keep the output, call the job in
+``tillscope.plans`` or ``tillscope.streaming`` with a folder of your own.
 
 Beside each module lies a ``*_sql`` module that states the same results in plain DuckDB SQL, with no
 regard for scale. The tests hold the two against each other.

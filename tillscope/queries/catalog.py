@@ -14,6 +14,7 @@ from tillscope.queries import (
     preparation,
     publishing,
     quality,
+    repairs,
     revisions,
     steps,
     streams,
@@ -32,6 +33,7 @@ TOPICS = (
     concentration,
     dashboards,
     orders,
+    repairs,
     revisions,
     streams,
     steps,

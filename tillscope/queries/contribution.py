@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import concentration, contribution, imputation, segments
-from tillscope.sources.tables import read_rates
+from tillscope.operators import concentration, contribution, imputation, segments, weighting
+from tillscope.sources.tables import read_rates, read_table
 
 
 def contribution_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def contribution_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.method_sensitivity(read_rates(spark, data_dir))
 
 
+def weighted_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's share of growth when weighted by its sales of the year before, beside the unweighted one."""
+    return weighting.weighted_contribution(read_rates(spark, data_dir), read_table(spark, data_dir, "state_sales"))
+
+
 def fill_suppressed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate for each suppressed rate, from its state's and its month's usual level."""
     return imputation.estimate_suppressed(read_rates(spark, data_dir))

@@ -93,3 +93,31 @@ YEARLY_GAPS = """
         GROUP BY ALL
     )
     WHERE gap_2022 + gap_2023 + gap_2024 IS NOT NULL"""
+
+WEIGHTED_SHARES = f"""
+    WITH single AS (
+        SELECT market_id, date, state, industry, if(rate IS NOT NULL AND sales_amount > 0, sales_amount, NULL) AS weight,
+            weight * rate / 100 AS growth
+        FROM (
+            SELECT market_id, date, state, industry, date[:4]::INT - 1 AS year, avg(yoy_pct) AS rate
+            FROM state_rates
+            GROUP BY ALL
+        )
+        LEFT JOIN (SELECT DISTINCT * FROM state_sales) USING (market_id, year, state, industry)
+    ), weighted AS (
+        SELECT market_id, date, state, coalesce(industry, 'All Industries') AS industry, sum(weight) AS weight,
+            round(sum(growth), 6) AS weighted_growth
+        FROM single
+        GROUP BY market_id, date, state, ROLLUP (single.industry)
+    )
+    SELECT *, round(100 * (weighted_share - unweighted_share), 9) AS shift_pp
+    FROM (
+        SELECT *, greatest(weighted_growth, 0) / nullif(sum(greatest(weighted_growth, 0)) OVER peers, 0) AS weighted_share
+        FROM weighted
+        WINDOW peers AS (PARTITION BY market_id, date, industry)
+    )
+    JOIN (
+        SELECT market_id, date, state, industry, sum(pos_yoy / total) AS unweighted_share
+        FROM {ranked_panel()}
+        GROUP BY ALL
+    ) USING (market_id, date, state, industry)"""

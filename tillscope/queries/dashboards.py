@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import dashboards
-from tillscope.sources.tables import read_levels, read_rates, read_table
+from tillscope.plans import dashboards as jobs
+from tillscope.sources.tables import read_facts, read_levels, read_rates, read_table
+from tillscope.storage import fresh_folder
 
 
 def selection_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,5 +23,16 @@ def state_growth_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.state_maps(read_rates(spark, data_dir), _views(spark, data_dir))
 
 
+def risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each risk dashboard: the top-N trend, the latest leaders and the callout of its industry and range."""
+    return dashboards.risk_sheets(read_rates(spark, data_dir), _views(spark, data_dir))
+
+
+def publish_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every sheet of every saved view; returns the heatmaps and the industry, region and top-five shares."""
+    views, output_dir = _views(spark, data_dir), fresh_folder(spark, "dashboards")
+    return jobs.publish_dashboards(*read_facts(spark, data_dir), views, output_dir)
+
+
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dashboard_views")

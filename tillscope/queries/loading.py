@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.operators.input_audits import column_roles
 from tillscope.operators.long_levels import long_levels
 from tillscope.plans import build, facts, scans
-from tillscope.sources.landing import read_crosswalk, read_feed, read_states
+from tillscope.sources.landing import read_crosswalk, read_feed, read_landing, read_states
 from tillscope.sources.long_csv import read_long_lines
 from tillscope.storage import fresh_folder
 
@@ -17,7 +17,12 @@ def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both facts, all or nothing per market; returns what each market loaded, or its error."""
-    return facts.load_facts(spark, data_dir, fresh_folder(spark, "facts")).report
+    return facts.load_facts(spark, data_dir, fresh_folder(spark, "facts"), reconcile=False).report
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what becomes of every value in the landed files, with the codes and states that a load loses."""
+    return scans.reconcile_load(read_landing(spark, data_dir), fresh_folder(spark, "reconciliation"))
 
 
 def fact_national_retail_sales(spark: SparkSession, data_dir: str) -> DataFrame:

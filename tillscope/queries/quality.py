@@ -6,7 +6,7 @@ from tillscope.operators import findings, narratives, profiles, validation
 from tillscope.plans import reports
 from tillscope.sources.landing import read_crosswalk
 from tillscope.sources.tables import read_facts, read_rates
-from tillscope.storage import fresh_folder
+from tillscope.storage import fresh_folder, materialize
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,8 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's validation report as a Markdown page, to hand to the people who supply its data."""
-    return narratives.validation_markdown(validation.validation_report(_profile(spark, data_dir)))
+    violations = findings.lowest_violations(read_rates(spark, data_dir))
+    return narratives.validation_markdown(materialize(_profile(spark, data_dir)), violations)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators.revisions import level_impact, rate_history
+from tillscope.operators.revisions import level_impact, rate_history, rates_by_release
 from tillscope.plans import refresh
 from tillscope.sinks.publish import write_parquet
 from tillscope.sources.tables import read_levels, read_rates, read_table
@@ -33,6 +33,11 @@ def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(history, fresh_folder(spark, "history"), "rate_revision_history")
 
 
+def rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's whole rates fact as it stood after each of its releases, to reproduce a past report."""
+    return rates_by_release(read_rates(spark, data_dir), read_table(spark, data_dir, "rate_revisions"))
+
+
 def level_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far level revisions would move each monthly total, to be seen before they are applied."""
     return level_impact(read_levels(spark, data_dir), read_table(spark, data_dir, "level_revisions"))

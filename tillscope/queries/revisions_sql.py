@@ -28,6 +28,21 @@ REVISED_CONTRIBUTION_MONTHS = f"""
     WITH revised AS ({REVISED_RATES})
     SELECT * FROM ({contribution_of("revised")}) SEMI JOIN rate_revisions USING (market_id, date)"""
 
+RATES_BY_RELEASE = f"""
+    WITH releases AS (
+        SELECT DISTINCT market_id, strftime(released_at, '%Y-%m') AS release_month FROM rate_revisions
+    ), winners AS (
+        SELECT DISTINCT ON (release_month, {_RATE_KEY}) *
+        FROM releases JOIN rate_revisions USING (market_id)
+        WHERE strftime(released_at, '%Y-%m') <= release_month
+        ORDER BY released_at DESC, revision_id DESC
+    )
+    SELECT *, NULL::BIGINT AS revision_id
+    FROM (SELECT * FROM state_rates LEFT JOIN releases USING (market_id))
+    ANTI JOIN winners USING (release_month, {_RATE_KEY})
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (withdrawn, released_at, received_at) FROM winners WHERE NOT withdrawn"""
+
 RATE_HISTORY = f"""
     SELECT revision_id, {_RATE_KEY}, yoy_pct, withdrawn, row_number() OVER versions AS version_no,
         released_at AS valid_from, lead(released_at) OVER versions AS valid_to,

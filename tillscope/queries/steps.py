@@ -8,7 +8,7 @@ from tillscope.operators import contribution, findings, periods, sheets, trends,
 from tillscope.operators.long_levels import long_levels
 from tillscope.operators.wide_rates import month_cells, month_column_names
 from tillscope.schemas import LEVEL_KEY, MARKET_MONTH, MARKET_STATE, RATE_KEY
-from tillscope.settings import ANALYSIS_WINDOW, TOTAL_RETAIL
+from tillscope.settings import ANALYSIS_WINDOW
 from tillscope.sinks.publish import publish_summary
 from tillscope.skew import sorted_evenly
 from tillscope.sources.landing import read_crosswalk, read_feed
@@ -65,7 +65,7 @@ def keep_numeric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of long level files that count as all of retail, because their file has no code column."""
     lines = read_long_lines(read_feed(spark, data_dir, "level_files"))
-    return long_levels(lines, read_crosswalk(spark, data_dir)).where(F.col("industry") == TOTAL_RETAIL)
+    return long_levels(lines.where(~F.col("has_codes")), read_crosswalk(spark, data_dir))
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ TABLES = {
         "view_id BIGINT, market_id BIGINT, first_month STRING, last_month STRING, "
         "level_industries ARRAY<STRING>, rate_industry STRING"
     ),
+    "state_sales": "market_id BIGINT, year INT, state STRING, industry STRING, sales_amount DOUBLE",
     LEVELS_FACT_NAME: LEVELS,
     RATES_FACT_NAME: RATES,
     TRENDS_MART_NAME: TRENDS_MART,

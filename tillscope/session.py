@@ -25,16 +25,11 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The facts compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # No revision is ever too late, so stream state grows with the keys and belongs off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. The library itself works on any session and never alters one."""
+    """A session tuned for these jobs. The library itself works on any session and leaves it as it was."""
     builder = SparkSession.builder.appName("tillscope").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)

@@ -1 +1 @@
-"""Writers for published tables, reports and tables that are updated in place."""
+"""Writers for published tables, reports and tables that are revised by key."""

@@ -1,95 +1,116 @@
-"""A partitioned Parquet table whose rows can be replaced by key."""
+"""A Parquet table whose rows can be replaced by key, at the cost of the change and not of the table."""
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import storage
-from tillscope.session import run_together
 from tillscope.skew import skew_join
 
+# With more segments than this, the newest are merged.
+MAX_SEGMENTS = 16
+
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """A table in ``folder/data`` that any Parquet reader can open. It expects one writer at a time.
+class RevisableTable:
+    """A table made of segments that are written once and never altered. It expects one writer at a time.
 
-    An update rewrites only the partitions that it touches. They are periods of time, by default the
-    months of the data, since revisions concern a few recent ones. Spark swaps partitions one by one,
-    and a stop in between could lose one. Their new content is therefore saved in ``folder/pending``
-    first, and the next update completes an unfinished swap.
+    An update is a segment with the new rows, and a tombstone for each key whose older rows no longer
+    count. It takes effect through one small commit file that lists the current segments, so a reader
+    sees the whole table either before or after it, wherever a writer stops.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    period_column: str = "date"
+    key: list[str]
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "RevisableTable":
+        """The table that a refresh or a stream keeps in a folder."""
+        version, commit = _last_commit(spark, folder)
+        if not version:
+            raise FileNotFoundError(f"no table has been committed in {folder}")
+        return cls(spark, folder, commit["schema"], commit["key"])
 
     def read(self) -> DataFrame:
-        """The table's rows; none before the first write."""
-        storage.make_folder(self.spark, self._path("data"))
-        return self._read_folders(self._path("data"))
+        """The table's rows as of now; none before the first write. Later updates do not affect the result."""
+        return self._resolve(self.segments()).where(~F.col("_tombstone")).drop("_version", "_tombstone")
+
+    def segments(self) -> list[str]:
+        """The current subfolders of ``data``, oldest first. Others serve only readers that started earlier."""
+        return _last_commit(self.spark, self.folder)[1].get("segments", [])
 
     def is_seeded(self) -> bool:
-        """Whether :meth:`seed` has run to its end."""
-        return storage.exists(self.spark, self._path("seeded.txt"))
+        """Whether anything has been committed."""
+        return bool(self.segments())
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows. A table that already has them is left as it is."""
         if not self.is_seeded():
-            self._write(self._balanced(rows.select(*self._columns())), "static")
-            storage.write_note(self.spark, self._path("seeded.txt"), "")
+            self._append(rows.withColumn("_tombstone", F.lit(False)))
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows that match ``scope`` on all of its columns, and add ``rows``.
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove all rows with one of ``keys``, and add ``rows``.
 
-        ``scope`` includes the period column and covers every new row, so a repeated call changes nothing.
+        ``keys`` covers every new row, so a repeated call changes nothing.
         """
-        self._swap_in_pending()
-        periods, rows = self._periods_of(scope), rows.select(*self._columns())
-        if touched := [path for path in map(self._partition, periods) if storage.exists(self.spark, path)]:
-            kept = skew_join(self._read_folders(*touched), scope, scope.columns, "left_anti")
-            rows.unionByName(kept).write.mode("overwrite").parquet(self._path("pending"))
-            storage.write_note(self.spark, self._path("pending.txt"), "\n".join(periods))
-            self._swap_in_pending()
-        elif periods:
-            # New partitions have nothing to lose, and a single one needs no regrouping either.
-            self._write(rows if len(periods) == 1 else self._balanced(rows), "dynamic")
-
-    def _swap_in_pending(self) -> None:
-        periods = storage.read_note(self.spark, self._path("pending.txt")).split()
-        if not periods:
-            return
-        content = self.spark.read.schema(self.schema).parquet(self._path("pending"))
-        _, remaining = run_together(
-            self.spark, lambda: self._write(self._balanced(content), "dynamic"), lambda: self._periods_of(content)
-        )
-        # A dynamic overwrite leaves a partition alone if no row of it remains.
-        for period in set(periods) - set(remaining):
-            content.drop(self.period_column).limit(0).write.mode("overwrite").parquet(self._partition(period))
-        storage.write_note(self.spark, self._path("pending.txt"), "")
-
-    def _periods_of(self, frame: DataFrame) -> list[str]:
-        """One value per partition, so what this collects grows with time and not with the rows."""
-        return sorted(period for (period,) in frame.select(self.period_column).distinct().collect())
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather a small partition into one file, and split a large one over many tasks."""
-        return rows.hint("rebalance", self.period_column)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.partitionBy(self.period_column).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(self._path("data"))
-
-    def _read_folders(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self._path("data"))
-        return reader.parquet(*paths).select(*self._columns())
-
-    def _partition(self, period: str) -> str:
-        return self._path(f"data/{self.period_column}={period}")
-
-    def _path(self, name: str) -> str:
-        return storage.join_path(self.folder, name)
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+        tombstones = keys.select(*self.key, F.lit(True).alias("_tombstone"))
+        self._append(rows.withColumn("_tombstone", F.lit(False)).unionByName(tombstones, allowMissingColumns=True))
+        if len(self.segments()) > MAX_SEGMENTS:
+            self._merge_newest()
+
+    def _append(self, changes: DataFrame) -> None:
+        version, commit = _last_commit(self.spark, self.folder)
+        self._commit(commit.get("segments", []), changes.withColumn("_version", F.lit(version + 1)))
+
+    def _merge_newest(self) -> None:
+        """Merge back to the oldest segment that the later ones outweigh, so a row is rewritten only a few times."""
+        segments = self.segments()
+        sizes = [storage.size_of(self.spark, self._path(name)) for name in segments]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        merged = self._resolve(segments[first:])
+        self._commit(segments[:first], merged if first else merged.where(~F.col("_tombstone")))
+
+    def _resolve(self, segments: list[str]) -> DataFrame:
+        """The rows and tombstones of some segments that no later tombstone among them cancels."""
+        later = self._scan(segments[1:]).where("_tombstone").groupBy(*self.key).agg(F.max("_version").alias("_since"))
+        stored = self._scan(segments)
+        alive = F.col("_version") >= F.coalesce("_since", F.lit(0))
+        return skew_join(stored, later, self.key).where(alive).select(*stored.columns)
+
+    def _commit(self, kept: list[str], segment: DataFrame) -> None:
+        version = _last_commit(self.spark, self.folder)[0] + 1
+        name = f"{version}-{uuid.uuid4().hex}"
+        segment.to(self._stored_schema()).write.parquet(self._path(name))
+        commit = {"schema": self.schema, "key": self.key, "segments": [*kept, name]}
+        storage.write_note(self.spark, _commit_path(self.folder, version), json.dumps(commit))
+
+    def _scan(self, segments: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema()).parquet(*map(self._path, segments))
+        return rows if segments else rows.limit(0)
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, _version BIGINT, _tombstone BOOLEAN")
+
+    def _path(self, segment: str) -> str:
+        return storage.join_path(self.folder, "data", segment)
+
+
+def _commit_path(folder: str, version: int) -> str:
+    return storage.join_path(folder, "commits", f"{version}.json")
+
+
+def _last_commit(spark: SparkSession, folder: str) -> tuple[int, dict]:
+    """Versions count up from 1 without gaps, so the last is found by probing in steps that double and halve."""
+    version, step = 0, 1
+    while step:
+        if storage.exists(spark, _commit_path(folder, version + step)):
+            version, step = version + step, step * 2
+        else:
+            step //= 2
+    return version, json.loads(storage.read_note(spark, _commit_path(folder, version)) or "{}")

@@ -19,9 +19,6 @@ from tillscope.storage import materialize
 MAX_TASK_ROWS_SETTING = "spark.tillscope.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 250_000
 
-# A filter names up to this many markets. Beyond that it lets all through, which is slower but as exact.
-MAX_NAMED_MARKETS = 1_000
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -30,33 +27,24 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
 
 
-def market_filter(frame: DataFrame) -> Column | None:
-    """A condition that holds for at least the markets of a frame; None if the frame is empty.
-
-    Unlike a join it reaches the Parquet scan, which can then skip the row groups of other markets.
-    """
-    markets = [row.market_id for row in frame.select("market_id").distinct().take(MAX_NAMED_MARKETS + 1)]
-    if not markets:
-        return None
-    return F.col("market_id").isin(markets) if len(markets) <= MAX_NAMED_MARKETS else F.lit(True)
-
-
-def hot_market_filter(groups: DataFrame) -> Column | None:
-    """:func:`market_filter` for the markets in which some group exceeds :func:`max_task_rows`.
+def hot_markets(groups: DataFrame) -> DataFrame:
+    """The ``market_id`` of each group that exceeds :func:`max_task_rows`.
 
-    ``groups`` is a table cut down to the columns that make a group, ``market_id`` among them. Counting
-    runs one small job, so it should be a stored table and not something costly derived from it.
+    ``groups`` is a table cut down to the columns that make a group, ``market_id`` among them. It is
+    counted in a job of its own, so it should be a stored table and not something costly derived from it.
     """
     sizes = groups.groupBy(*groups.columns).count()
-    return market_filter(sizes.where(F.col("count") > max_task_rows(groups.sparkSession)))
+    return sizes.where(F.col("count") > max_task_rows(groups.sparkSession)).select("market_id")
 
 
 def by_market_size(frame: DataFrame, groups: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
-    """Apply ``hot`` to the markets that :func:`hot_market_filter` finds, and ``ordinary`` to all others."""
-    is_hot = hot_market_filter(groups)
-    if is_hot is None:
+    """Apply ``hot`` to the :func:`hot_markets`, however many there are, and ``ordinary`` to all others."""
+    markets = hot_markets(groups)
+    if markets.isEmpty():
         return ordinary(frame)
-    return ordinary(frame.where(~is_hot)).unionByName(hot(frame.where(is_hot)))
+    markets = broadcast_if_small(markets.distinct())
+    small, large = (skew_join(frame, markets, ["market_id"], how).select(*frame.columns) for how in ("anti", "semi"))
+    return ordinary(small).unionByName(hot(large))
 
 
 def skew_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -132,7 +120,7 @@ class OrderedGroups:
     totals: Mapping[str, str] = field(default_factory=dict)
 
     def add_to(self, frame: DataFrame, groups: DataFrame) -> DataFrame:
-        """``frame`` with the window columns added. See :func:`hot_market_filter` for ``groups``."""
+        """``frame`` with the window columns added. See :func:`hot_markets` for ``groups``."""
         return by_market_size(frame, groups, self._in_one_window, self._in_blocks)
 
     def _in_one_window(self, frame: DataFrame) -> DataFrame:

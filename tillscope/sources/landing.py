@@ -8,15 +8,26 @@ Each input of a folder is either a Parquet table or in its raw form::
     state_region_map.parquet      or  state_region_map.csv
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.sources.lookups import read_crosswalk_csv, read_states_csv, with_market
+from tillscope.functions.columns import evaluated_once
+from tillscope.sources import loose_files
+from tillscope.sources.lookups import SOLE_MARKET_ID, read_crosswalk_csv, read_states_csv
 from tillscope.sources.tables import read_table, table_path
-from tillscope.storage import exists, join_path
+from tillscope.storage import exists, join_path, materialize, qualified
+
+# Executors then need no installed copy of the package.
+cloudpickle.register_pickle_by_value(loose_files)
+
+_MARKET_FOLDER = re.compile(r"market_id=(-?[0-9]+)")
+_BYTES_PER_TASK = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -55,16 +66,27 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder, or of its ``market_id=N`` subfolders, as a table of landed files.
+    """Every file of a folder and of its ``market_id=N`` subfolders, as a table of landed files.
 
-    Spark's file listing leaves out empty files and names that start with an underscore or a dot.
+    Empty files and all names count. Tasks list the markets' folders once, so a file that lands later
+    joins no step of the load.
     """
-    return with_market(spark.read.format("binaryFile").load(folder)).select(
-        F.xxhash64("path").alias("file_id"),
+    root = qualified(spark, folder)
+    subfolders = (entry.base_name for entry in loose_files.entries(root) if not entry.is_file)
+    markets = {join_path(root, name): int(match[1]) for name in subfolders if (match := _MARKET_FOLDER.fullmatch(name))}
+    markets[root] = SOLE_MARKET_ID
+    folders = spark.createDataFrame(pa.table({"folder": list(markets), "market_id": list(markets.values())}))
+
+    cores = spark.sparkContext.defaultParallelism
+    listing = materialize(folders.repartition(cores, "folder").mapInArrow(loose_files.list_files, loose_files.LISTING))
+    tasks = max(cores, (listing.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_TASK)
+    content = F.arrow_udf(loose_files.read_contents, "binary")("folder", "file_name")
+    return listing.repartition(tasks, "folder", "file_name").select(
+        F.xxhash64("market_id", "file_name").alias("file_id"),
         "market_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
+        "file_name",
+        "landed_at",
+        evaluated_once(content).alias("content"),
     )
 
 

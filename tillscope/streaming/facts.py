@@ -13,8 +13,8 @@ from tillscope.plans.facts import level_file_issues, levels_from_files
 from tillscope.plans.refresh import revisable_copy, store_winners
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
-from tillscope.sinks.partitioned_table import PartitionedTable
 from tillscope.sinks.publish import report_issues
+from tillscope.sinks.revisable_table import RevisableTable
 from tillscope.sources.workbooks import unpack_workbooks
 from tillscope.storage import join_path, make_folder, staging
 from tillscope.streaming.job import StreamJob, start_stream, start_upserts
@@ -61,22 +61,17 @@ def maintain_rates_fact(
 ) -> StreamJob:
     """Keep the rates fact in ``folder`` current, updating a mean whenever another of its lines arrives.
 
-    A line spans all months, so with month partitions every batch would rewrite the whole fact. A series
-    is instead stored under the time of the batch that first brought it. New series then rewrite nothing,
-    and further lines only the partitions of the series that they change.
+    A line spans all months of its series, so a batch replaces just the series that it has lines for.
     """
-    fact = PartitionedTable(wide.sparkSession, folder, f"{schemas.RATES}, arrival STRING", "arrival")
+    fact = RevisableTable(wide.sparkSession, folder, schemas.RATES, schemas.RATE_SERIES)
 
     def upsert(series: DataFrame) -> None:
-        rates = monthly_rates(with_regions(series, states), window)
-        fact.replace(series.select("arrival", *schemas.RATE_SERIES), rates)
+        fact.replace(series, monthly_rates(with_regions(series, states), window))
 
     # A batch is often a single file, whose cells one task would otherwise parse alone.
     dealt_out = wide.repartition(wide.sparkSession.sparkContext.defaultParallelism, "line_id")
-    # In a stream this is the time of the batch, which the checkpoint keeps for a replay.
-    lines = table_lines(dealt_out, window).withColumn("batch_time", F.unix_millis(F.current_timestamp()))
-    means = series_means(lines, crosswalk, window, extras={"arrival": F.min("batch_time").cast("string")})
-    return StreamJob(start_upserts(means, folder, upsert, interval), lambda: fact.read().drop("arrival"))
+    means = series_means(table_lines(dealt_out, window), crosswalk, window)
+    return StreamJob(start_upserts(means, folder, upsert, interval), fact.read)
 
 
 def apply_level_revisions(
@@ -87,10 +82,10 @@ def apply_level_revisions(
     The state remembers each key's winner, withdrawals included, so an older revision that arrives late
     can neither overwrite a newer one nor revive a withdrawn key.
     """
-    fact = revisable_copy(levels, schemas.LEVELS, folder)
+    fact = revisable_copy(levels, schemas.LEVELS, schemas.LEVEL_KEY, folder)
 
     def upsert(winners: DataFrame) -> None:
-        store_winners(fact, winners, schemas.LEVEL_KEY)
+        store_winners(fact, winners)
 
     winners = winning_revisions(revisions, schemas.LEVEL_KEY)
     return StreamJob(start_upserts(winners, folder, upsert, interval), fact.read)

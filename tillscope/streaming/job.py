@@ -1,13 +1,25 @@
 """What all streaming jobs share: a folder with a checkpoint, and a write that is safe to repeat."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.storage import join_path, staging
 
+# No revision is ever too late, so stream state grows with the keys and belongs off the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -32,7 +44,19 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    return writer.option("checkpointLocation", join_path(folder, "checkpoint")).start()
+    with _state_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", join_path(folder, "checkpoint")).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a starting stream needs to copy them."""
+    with _STARTING, ExitStack() as restore:
+        for key, value in STATE_DEFAULTS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
+        yield
 
 
 def start_upserts(
@@ -46,6 +70,7 @@ def start_upserts(
 
     def store(changes: DataFrame, _batch_id: int) -> None:
         with staging(aggregate.sparkSession) as stage:
-            upsert(stage(changes))
+            if not (stored := stage(changes)).isEmpty():
+                upsert(stored)
 
     return start_stream(aggregate, folder, store, interval)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope import schemas
-from tillscope.functions.months import earliest, latest, month_of
+from tillscope.functions.months import earliest, latest
 from tillscope.operators.concentration import leaders_share
 from tillscope.operators.periods import in_market_months
 from tillscope.operators.revisions import apply_winners, winning_revisions
 from tillscope.schemas import MARKET_MONTH, RATE_KEY
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
-from tillscope.sinks.partitioned_table import PartitionedTable
-from tillscope.skew import broadcast_if_small, market_filter
+from tillscope.sinks.revisable_table import RevisableTable
+from tillscope.skew import broadcast_if_small
 from tillscope.storage import join_path, staging
 from tillscope.streaming.job import StreamJob, start_upserts
 
@@ -24,12 +24,13 @@ BURST_GAP_MINUTES = 30
 _SHARE_SCHEMA = "market_id BIGINT, date STRING, state_count BIGINT, top5_share_pct DOUBLE"
 _QUALITY_SCHEMA = (
     "market_id BIGINT, release_day STRING, revisions BIGINT, withdrawals BIGINT, late_rows BIGINT, "
-    "null_rates BIGINT, out_of_range_rows BIGINT, missing_region_rows BIGINT, month STRING"
+    "null_rates BIGINT, out_of_range_rows BIGINT, missing_region_rows BIGINT"
 )
 _SLOT_SCHEMA = (
     "market_id BIGINT, slot TIMESTAMP_NTZ, first_received TIMESTAMP_NTZ, last_received TIMESTAMP_NTZ, "
-    "revisions BIGINT, first_month STRING, last_month STRING, month STRING"
+    "revisions BIGINT, first_month STRING, last_month STRING"
 )
+_SLOT_KEY = ["market_id", "slot"]
 
 
 def track_leaders_share(
@@ -41,17 +42,15 @@ def track_leaders_share(
     them over the fact's rows for just the markets and months that it touches.
     """
     spark = rates.sparkSession
-    shares = PartitionedTable(spark, folder, _SHARE_SCHEMA)
+    shares = RevisableTable(spark, folder, _SHARE_SCHEMA, MARKET_MONTH)
     shares.seed(leaders_share(rates))
-    in_force = PartitionedTable(spark, join_path(folder, "winners"), schemas.TABLES["rate_revisions"])
+    in_force = RevisableTable(spark, join_path(folder, "winners"), schemas.TABLES["rate_revisions"], RATE_KEY)
 
     def upsert(winners: DataFrame) -> None:
-        if (concerned := market_filter(winners)) is None:
-            return
-        in_force.replace(winners.select(*RATE_KEY), winners)
+        in_force.replace(winners, winners)
         with staging(spark) as stage:
             touched = broadcast_if_small(winners.select(*MARKET_MONTH).distinct(), stage)
-            unrevised = in_market_months(rates.where(concerned), touched)
+            unrevised = in_market_months(rates, touched)
             applicable = in_market_months(in_force.read(), touched)
             shares.replace(touched, leaders_share(apply_winners(unrevised, applicable, RATE_KEY)))
 
@@ -67,8 +66,8 @@ def monitor_quality(
     interval: str | None = None,
 ) -> StreamJob:
     """Count late, withdrawn, missing, implausible and regionless revisions per market and release day."""
-    table = PartitionedTable(revisions.sparkSession, folder, _QUALITY_SCHEMA, "month")
     key, in_effect = ["market_id", "release_day"], ~F.col("withdrawn")
+    table = RevisableTable(revisions.sparkSession, folder, _QUALITY_SCHEMA, key)
     deadline = F.col("released_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
     counts = (
         revisions.dropDuplicates(["revision_id"])
@@ -82,13 +81,12 @@ def monitor_quality(
             F.count_if(in_effect & ~plausible.contains(F.col("yoy_pct"))).alias("out_of_range_rows"),
             F.count_if(in_effect & F.col("region").isNull()).alias("missing_region_rows"),
         )
-        .withColumn("month", month_of("release_day"))
     )
 
     def upsert(days: DataFrame) -> None:
-        table.replace(days.select("month", *key), days)
+        table.replace(days, days)
 
-    return StreamJob(start_upserts(counts, folder, upsert, interval), lambda: table.read().drop("month"))
+    return StreamJob(start_upserts(counts, folder, upsert, interval), table.read)
 
 
 def track_delivery_bursts(
@@ -99,7 +97,7 @@ def track_delivery_bursts(
     A session window would send all of a market's revisions to one task. Instead they are summed per
     fixed time slot as long as the gap, within which no burst can end, and bursts are chains of slots.
     """
-    table = PartitionedTable(revisions.sparkSession, folder, _SLOT_SCHEMA, "month")
+    table = RevisableTable(revisions.sparkSession, folder, _SLOT_SCHEMA, _SLOT_KEY)
     slots = (
         revisions.dropDuplicates(["revision_id"])
         .groupBy("market_id", F.window("received_at", f"{gap_minutes} minutes")["start"].alias("slot"))
@@ -110,11 +108,10 @@ def track_delivery_bursts(
             earliest().alias("first_month"),
             latest().alias("last_month"),
         )
-        .withColumn("month", month_of("slot"))
     )
 
     def upsert(changed: DataFrame) -> None:
-        table.replace(changed.select("month", "market_id", "slot"), changed)
+        table.replace(changed, changed)
 
     query = start_upserts(slots, folder, upsert, interval)
     return StreamJob(query, lambda: read_bursts(table.spark, folder, gap_minutes))
@@ -122,7 +119,7 @@ def track_delivery_bursts(
 
 def read_bursts(spark: SparkSession, folder: str, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
     """The bursts so far, chained from the slots that :func:`track_delivery_bursts` keeps in ``folder``."""
-    slots = PartitionedTable(spark, folder, _SLOT_SCHEMA, "month").read()
+    slots = RevisableTable(spark, folder, _SLOT_SCHEMA, _SLOT_KEY).read()
     in_time = Window.partitionBy("market_id").orderBy("slot")
     quiet_until = F.lag("last_received").over(in_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
     return (
