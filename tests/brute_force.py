@@ -5,7 +5,7 @@ import io
 import math
 import re
 import zipfile
-from collections import defaultdict, namedtuple
+from collections import Counter, defaultdict, namedtuple
 from datetime import datetime
 from pathlib import Path
 from statistics import fmean
@@ -173,17 +173,53 @@ class Loader:
                     values = line.get(found.state), line.get(found.code), date, number(line.get(label))
                     yield file["file_id"], file["market_id"], line_no, label, *values
 
+    def level_values(self, file):
+        """A level file's values as code, industry, month and amount."""
+        for sheet, grid in (self.workbooks.get(file["file_id"]) or {}).items():
+            header, months = sheet_layout(sheet, grid)
+            for row in [row for row, column in grid if months and column == 0 and row >= header + 2]:
+                amounts = [number(grid.get((row, column))) for column in months]
+                for value in zip(months.values(), amounts) if set(amounts) != {None} else []:
+                    yield grid[row, 0], self.industry(grid[row, 0]), *value
+        header, lines = ([], []) if is_workbook(file) else read_csv(file)
+        found = roles(header)
+        for line in lines if found.date and found.value else []:
+            industry = self.industry(line.get(found.code)) if found.code else "Total Retail"
+            yield line.get(found.code), industry, month(line.get(found.date), CSV_DATES), number(line.get(found.value))
+
+    def deduplicated_levels(self):
+        by_key = defaultdict(lambda: defaultdict(float))
+        for file in self.level_files:
+            values = [((code or "").strip(), *rest) for code, *rest in self.level_values(file)]
+            for _, industry, date, amount in values if is_workbook(file) else set(values):
+                if industry and date and in_window(date) and (is_workbook(file) or amount is not None):
+                    by_key[file["market_id"], date, industry][file["landed_at"], file["file_id"]] += amount or 0
+        return [(*key, sums[max(sums)], max(sums)[1], len(sums)) for key, sums in by_key.items()]
+
+    def reconciliation(self):
+        values = defaultdict(list)
+        for file in self.level_files:
+            values["levels", file["market_id"]] += [(file["file_id"], *value, "", True) for value in self.level_values(file)]
+        has_codes = {market: roles(stack).code for market, stack in self.stacks.items()}
+        for file_id, market, _, _, state, code, date, rate in self.wide_cells():
+            industry, state = self.industry(code) if has_codes[market] else "Total Retail", (state or "").strip()
+            values["rates", market].append((file_id, code, industry, date, rate, state, self.region(market, state)))
+        feeds = {"levels": self.level_files, "rates": self.rate_files}
+        for key, files in Counter((feed, file["market_id"]) for feed in feeds for file in feeds[feed]).items():
+            fates, codes, states = [0] * 6, {""}, {""}
+            for _, code, industry, date, value, state, region in values[key]:
+                fates[[not date, not in_window(date or ""), not industry, not region, value is None, True].index(True)] += 1
+                codes.add("" if industry else (code or "").strip())
+                states.add("" if region else state)
+            silent_files = files - len({value[0] for value in values[key]})
+            yield *key, files, silent_files, len(values[key]), *fates, len(codes) - 1, len(states) - 1
+
     def levels(self):
         """Rows of file, market, month, industry and amount."""
         sums = defaultdict(float)
         for file in self.level_files:
-            for sheet, grid in (self.workbooks.get(file["file_id"]) or {}).items():
-                header, months = sheet_layout(sheet, grid)
-                for row in [row for row, column in grid if months and column == 0 and row >= header + 2]:
-                    values = {column: number(grid.get((row, column))) for column in months}
-                    for column in months if set(values.values()) != {None} else []:
-                        key = file["file_id"], file["market_id"], months[column], self.industry(grid[row, 0])
-                        sums[key] += values[column] or 0
+            for _, industry, date, amount in self.level_values(file) if is_workbook(file) else []:
+                sums[file["file_id"], file["market_id"], date, industry] += amount or 0
         rows = [(*key, amount) for key, amount in sums.items()]
         rows += [(file, market, *values) for file, market, _, *values in self.long_lines()]
         return [row for row in rows if None not in row and in_window(row[2])]

@@ -11,13 +11,14 @@ from tillscope.skew import MAX_TASK_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     config = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", config)
+    session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

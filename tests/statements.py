@@ -17,6 +17,8 @@ from tillscope.queries import (
     publishing_sql,
     quality,
     quality_sql,
+    repairs,
+    repairs_sql,
     revisions,
     revisions_sql,
     steps,
@@ -90,6 +92,11 @@ STATEMENTS = {
     dashboards.selection_growth: dashboards_sql.SELECTION_GROWTH,
     dashboards.dashboard_slice: dashboards_sql.CONTRIBUTION_SLICES,
     dashboards.state_growth_map: dashboards_sql.STATE_MAPS,
+    dashboards.risk_dashboard: dashboards_sql.RISK_SHEETS,
+    dashboards.publish_dashboards: dashboards_sql.DASHBOARD_CHARTS,
+    repairs.repair_state_rates: repairs_sql.REPAIRED_RATES,
+    contribution.weighted_contribution: contribution_sql.WEIGHTED_SHARES,
+    revisions.rates_as_of: revisions_sql.RATES_BY_RELEASE,
     orders.order_lines_to_trends: orders_sql.ORDER_TRENDS,
     orders.order_lines_to_contribution: orders_sql.ORDER_CONTRIBUTION,
     revisions.merge_rate_revisions: revisions_sql.REVISED_RATES,

@@ -14,12 +14,15 @@ ROUTED = [
     concentration.concentration_index,
     contribution.contribution_by_region,
     dashboards.dashboard_slice,
+    dashboards.publish_dashboards,
+    dashboards.risk_dashboard,
     dashboards.state_growth_map,
     loading.raw_file_manifest,
     publishing.marts_growth_contribution,
     publishing.marts_market_trends,
     publishing.materialize_sql_marts,
     revisions.rate_revision_history,
+    revisions.rates_as_of,
     steps.state_rank,
 ]
 

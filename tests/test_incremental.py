@@ -3,21 +3,22 @@
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import builders
 from tests.builders import revision, table
 from tests.support import assert_matches_sql, assert_rows, rows_of
-from tillscope.operators.mapping import MAX_INLINE_PREFIXES
 from tillscope.plans import refresh
 from tillscope.queries import revisions_sql, streams_sql
 from tillscope.queries.common_sql import contribution_of
 from tillscope.settings import MonthRange
-from tillscope.sinks.partitioned_table import PartitionedTable
+from tillscope.sinks.revisable_table import RevisableTable
 from tillscope.sources.landing import read_crosswalk, read_states
 from tillscope.sources.tables import read_levels, read_rates, read_table, stream_table, table_path
 from tillscope.streaming import facts, monitors
+from tillscope.streaming.job import STATE_DEFAULTS
 
 # Each stream: its feed, how to start it from the fixed tables, and the table that it must end with.
 STREAMS = {
@@ -80,7 +81,7 @@ def test_streams_ignore_arrival_order_and_restarts(spark, odd_folder, tmp_path,
     run()
     deliver(spark.createDataFrame(rows[1::2], feed.schema), tmp_path, feed_name)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "replace", stopping_after(PartitionedTable.replace))
+        patch.setattr(RevisableTable, "replace", stopping_after(RevisableTable.replace))
         run()
     assert_matches_sql(run(), sql, odd_folder)
 
@@ -105,7 +106,7 @@ def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, monkeypatch):
 
 
 def test_rate_lines_stream_with_a_large_crosswalk_and_a_short_window(spark, tmp_path):
-    rules = [(code, str(code), f"Trade {code}", None) for code in range(100, 101 + MAX_INLINE_PREFIXES)]
+    rules = [(code, str(code), f"Trade {code}", None) for code in range(100, 3_100)]
     columns = ["line_id", "market_id", "stateabbr", "naics", "202201", "202302", "202303"]
     deliver(spark.createDataFrame([(1, 1, "ca", "2991, 300", "1.5", "S", "9")], columns), tmp_path, "wide_rates")
     job = facts.maintain_rates_fact(
@@ -119,15 +120,25 @@ def test_rate_lines_stream_with_a_large_crosswalk_and_a_short_window(spark, tmp_
     assert_rows(rates, [("2022-01", "Trade 299", 1.5), ("2023-02", "Trade 299", None)])
 
 
-def test_new_rate_series_leave_earlier_batches_alone(spark, tmp_path):
+def test_one_late_line_after_a_backfill_writes_only_its_series(spark, tmp_path):
     def files_after(*lines):
         columns = ["line_id", "market_id", "stateabbr", "naics", "202201"]
         deliver(spark.createDataFrame(list(lines), columns), tmp_path, "wide_rates")
         feed, folder = stream_table(spark, tmp_path, "wide_rates"), str(tmp_path / "job")
-        facts.maintain_rates_fact(feed, builders.crosswalk(spark), builders.states(spark), folder).result()
+        facts.maintain_rates_fact(feed, builders.crosswalk(spark), builders.states(spark, range(50)), folder).result()
         return set((tmp_path / "job" / "data").rglob("part-*"))
 
-    assert files_after((1, 1, "CA", "445", "1")) < files_after((2, 1, "TX", "445", "2"))
+    backfilled = files_after(*[(market, market, "CA", "445", "1") for market in range(50)])
+    updated = files_after((50, 1, "CA", "445", "2"))
+    assert backfilled < updated
+    assert {market for path in updated - backfilled for market in pq.read_table(path)["market_id"].to_pylist()} == {1}
+
+
+def test_state_stays_off_the_heap_and_the_session_as_it_was(spark, odd_folder, tmp_path):
+    job = monitors.monitor_quality(stream_table(spark, odd_folder, "rate_revisions"), str(tmp_path))
+    job.result()
+    assert all("rocksdbGetCount" in state["customMetrics"] for state in job.query.lastProgress["stateOperators"])
+    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
 
 
 def test_a_late_revision_can_join_two_bursts(spark, tmp_path):
@@ -160,4 +171,4 @@ def test_refreshing_in_steps_equals_a_rebuild(spark, odd_folder, tmp_path, job,
     cutoff = builders.NOON + timedelta(hours=50)
     job(fact, feed.where(f"received_at < '{cutoff}'"), str(tmp_path))
     job(fact, feed, str(tmp_path), since=cutoff - timedelta(hours=1))
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "data")), sql, odd_folder)
+    assert_matches_sql(RevisableTable.open(spark, str(tmp_path)).read(), sql, odd_folder)

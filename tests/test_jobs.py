@@ -11,8 +11,9 @@ from tests import builders
 from tests.support import assert_matches_sql, assert_rows
 from tillscope import cli, schemas, storage
 from tillscope.plans import build, facts, sql_marts
-from tillscope.queries import publishing_sql
+from tillscope.queries import loading, publishing_sql, revisions_sql
 from tillscope.queries.catalog import named_queries
+from tillscope.skew import MAX_TASK_ROWS_SETTING
 from tillscope.sources.tables import read_table
 
 LEVELS_CSV = "date,naics,sales\n2022-01,445,100\n2022-02,445,110\n"
@@ -53,6 +54,8 @@ def test_build_and_gate_from_the_command_line(spark, landing, tmp_path):
     mart = published_csv(output, schemas.CONTRIBUTION_MART_NAME)
     assert [row["state_contribution"] for row in mart] == ["0.75", "0.25"] * 2 + ["1.0", "0.0"] * 2
     assert len(list((output / f"{schemas.CONTRIBUTION_MART_NAME}.csv").glob("*.csv"))) == 1
+    accounted = {row["feed"]: (row["values_read"], row["used"]) for row in published_csv(output, "load_reconciliation")}
+    assert accounted == {"levels": ("2", "2"), "rates": ("4", "3")}
 
     gate = ["gate", "--input", str(output), "--lookups", str(landing), "--output", str(output), *WINDOW]
     assert cli.main(gate) == 0
@@ -104,6 +107,16 @@ def test_a_market_loads_both_facts_or_neither(spark, tmp_path):
     assert len(published_csv(tmp_path / "out", "failed_markets")) == len(failures)
 
 
+def test_empty_files_and_any_names_count_as_landed(spark, landing, tmp_path):
+    late = "date,naics,sales\n2022-03,445,7\n"
+    land(landing / "level_files", {"_b.csv": late, ".c%20é.csv": "date,sales\n2022-04,8", "d.xlsx": "", "old/e.csv": late})
+    manifest = loading.raw_file_manifest(spark, str(landing)).where("feed = 'levels'").select("file_name", "size_bytes")
+    assert_rows(manifest, [("sales 2022.csv", len(LEVELS_CSV)), ("_b.csv", len(late)), (".c%20é.csv", 20), ("d.xlsx", 0)])
+    amounts = loading.fact_national_retail_sales(spark, str(landing)).select("sales_amount")
+    assert_rows(amounts, [(100,), (110,), (7,), (8,)])
+    assert_rows(loading.transform_fact_tables(spark, str(landing)), [(0, "bad_workbook", 0, 0, None, None)])
+
+
 @pytest.mark.parametrize("command", ["facts", "marts"])
 def test_a_missing_lookup_or_fact_fails_before_anything_is_written(spark, tmp_path, command):
     land(tmp_path / "in", {"level_files/a.csv": LEVELS_CSV, "rate_files/a.csv": RATES_CSV})
@@ -112,7 +125,7 @@ def test_a_missing_lookup_or_fact_fails_before_anything_is_written(spark, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
-def test_the_standard_sql_gives_the_standard_marts(spark, odd_folder, tmp_path, either_route):
+def test_the_standard_sql_gives_the_standard_marts(spark, odd_folder, tmp_path):
     marts = sql_marts.publish_standard_marts(spark, odd_folder, tmp_path)
     statements = {
         schemas.TRENDS_MART_NAME: publishing_sql.TRENDS_MART,
@@ -123,6 +136,20 @@ def test_the_standard_sql_gives_the_standard_marts(spark, odd_folder, tmp_path,
         assert_matches_sql(marts[name], sql, odd_folder)
 
 
+def test_edited_sql_holds_for_a_hot_market_and_identical_rows_fill_each_tier(spark, tmp_path, configure):
+    configure(MAX_TASK_ROWS_SETTING, 3)
+    rows = spark.range(25_001).selectExpr("least(id, 1) AS market_id", "'2024-12' AS date", "'Food' AS industry")
+    rows.selectExpr("*", "5D AS sales_amount").write.parquet(str(tmp_path / "national_levels.parquet"))
+    rows.selectExpr("*", "'CA' AS state", "2D AS yoy_pct").write.parquet(str(tmp_path / "state_rates.parquet"))
+    registry = sql_marts.read_registry(sql_marts.STANDARD_SQL_FOLDER)
+    edited = {name: sql.replace("* 100 AS", "* 1000 AS").replace("'Other'", "'Tail'") for name, sql in registry.items()}
+    marts = sql_marts.publish_sql_marts(spark, edited, tmp_path, tmp_path / "out")
+    trends = marts[schemas.TRENDS_MART_NAME].groupBy("market_id", "sales_index", "yoy_growth_pct").count()
+    assert_rows(trends, [(0, 1000, None, 1), (1, 1000, None, 12), (1, 1000, 0, 24_988)])
+    tiers = marts[schemas.CONTRIBUTION_MART_NAME].where("market_id = 1 AND industry = 'Food'").groupBy("topn_flag").count()
+    assert_rows(tiers, [("Top5", 5), ("Top10", 5), ("Tail", 24_990)])
+
+
 def test_a_mart_without_sql_fails_before_anything_is_written(spark, odd_folder, tmp_path):
     with pytest.raises(sql_marts.MissingSqlError, match="second"):
         sql_marts.publish_sql_marts(spark, {"first": "SELECT * FROM {levels}", "second": " "}, odd_folder, tmp_path)
@@ -135,6 +162,11 @@ def test_a_mart_without_sql_fails_before_anything_is_written(spark, odd_folder,
         (["manifest"], "raw_file_manifest.csv"),
         (["marts"], "marts_market_trends.csv"),
         (["reports"], "violation_sample.csv"),
+        (["reconcile"], "load_reconciliation.csv"),
+        (["dashboards"], "risk_dashboard.csv"),
+        (["repair", "levels"], "deduplicated_levels.csv"),
+        (["repair", "rates"], "quarantined_rates.parquet"),
+        (["rewind", "2024-06"], "fact_state_retail_growth.parquet"),
         (["refresh", "rates", "--since", "2024-06-11"], "data"),
         (["stream", "quality"], "data"),
         (["query", "total_growth"], "total_growth.parquet"),
@@ -146,6 +178,12 @@ def test_commands_write_their_output(spark, odd_folder, tmp_path, command, outpu
     assert any((tmp_path / output).rglob("part-*"))
 
 
+def test_a_refreshed_table_can_be_exported(spark, odd_folder, tmp_path):
+    assert cli.main(["refresh", "rates", "--input", str(odd_folder), "--output", str(tmp_path / "kept")]) == 0
+    assert cli.main(["export", "revised", "--input", str(tmp_path / "kept"), "--output", str(tmp_path)]) == 0
+    assert_matches_sql(read_table(spark, tmp_path, "revised"), revisions_sql.REVISED_RATES, odd_folder)
+
+
 def test_every_query_is_listed_with_one_line_on_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
@@ -165,4 +203,4 @@ def test_working_tables_lie_in_the_shared_folder_and_are_removed(spark):
     with storage.staging(spark) as stage:
         part = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
         assert part.exists() and part.is_relative_to(urlparse(storage.shared_folder(spark)).path)
-    assert not part.parent.exists() and part.parent.parent.exists()
+    assert not part.parents[1].exists() and part.parents[2].exists()

@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 from tillscope import schemas
 from tillscope.plans.build import build_all
-from tillscope.queries import loading, publishing_sql, quality_sql, steps, streams
+from tillscope.queries import loading, publishing_sql, quality_sql, repairs, steps, streams
 from tillscope.sources.tables import read_table
 
 
@@ -43,7 +43,9 @@ def test_workbook_cells(spark, folder, expected):
 def test_long_lines(spark, folder, expected):
     lines = list(expected.long_lines())
     assert_rows(loading.scan_long_csv(spark, str(folder)), lines)
-    assert_rows(steps.default_industry(spark, str(folder)), [line for line in lines if "Total Retail" in line])
+    long_files = [file for file in expected.level_files if not brute_force.is_workbook(file)]
+    uncoded = {file["file_id"] for file in long_files if not brute_force.roles(brute_force.read_csv(file)[0]).code}
+    assert_rows(steps.default_industry(spark, str(folder)), [line for line in lines if line[0] in uncoded])
 
 
 def test_date_texts(spark, folder, expected):
@@ -71,6 +73,14 @@ def test_rates_fact(spark, folder, expected):
     assert_rows(loading.fact_state_retail_growth(spark, str(folder)), expected.rates())
 
 
+def test_deduplicated_levels(spark, folder, expected):
+    assert_rows(repairs.deduplicated_levels(spark, str(folder)), expected.deduplicated_levels())
+
+
+def test_reconciliation(spark, folder, expected):
+    assert_rows(loading.load_reconciliation(spark, str(folder)), expected.reconciliation())
+
+
 def test_load_report(spark, folder, expected, sound_facts):
     report = []
     for market, error in expected.errors().items():

@@ -9,8 +9,9 @@ from tillscope.operators import mapping, sheets, wide_rates
 from tillscope.settings import MonthRange
 
 
-@pytest.mark.parametrize("max_inline", [mapping.MAX_INLINE_PREFIXES, 0], ids=["expression", "join"])
-def test_the_first_matching_rule_wins(spark, max_inline):
+@pytest.mark.parametrize("further_rules", [0, 3_000])
+def test_the_first_matching_rule_wins(spark, further_rules):
+    rules = builders.RULES + [(100 + n, str(44_000 + n), f"Trade {n}", None) for n in range(further_rules)]
     expected = {
         "Food": ["445", "44511", "445.0", "441, 445"],
         "General": ["452311", "99999452"],
@@ -21,7 +22,15 @@ def test_the_first_matching_rule_wins(spark, max_inline):
     }
     pairs = [(code, industry) for industry, codes in expected.items() for code in codes] * 2
     lines = spark.createDataFrame([(code,) for code, _ in pairs], "naics STRING")
-    assert_rows(mapping.map_industry(lines, builders.crosswalk(spark), max_inline).drop("priority"), pairs)
+    crosswalk = builders.table(spark, "industry_crosswalk", rules[::-1])
+    assert_rows(mapping.map_industry(lines, crosswalk).drop("priority"), pairs)
+
+
+def test_a_prefix_may_be_empty_and_never_matches_a_shorter_token(spark):
+    crosswalk = builders.table(spark, "industry_crosswalk", [(1, "04451", "Long", None), (2, "044", "Short", None), (3, "-", "Any", None)])
+    pairs = [("04451", "Long"), ("0445", "Short"), ("044", "Short"), ("4451", "Any"), ("44", None)]
+    lines = spark.createDataFrame([(code,) for code, _ in pairs], "naics STRING")
+    assert_rows(mapping.map_industry(lines, crosswalk).drop("priority"), pairs)
 
 
 def test_an_empty_crosswalk_maps_nothing(spark):

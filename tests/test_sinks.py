@@ -1,4 +1,4 @@
-"""Publishing loses nothing, and a table that is updated in place survives a stop."""
+"""Publishing loses nothing, and a table that is revised by key survives a stop."""
 
 import csv
 
@@ -7,11 +7,11 @@ import pytest
 
 from tests.builders import table
 from tests.support import assert_rows
-from tillscope import schemas
+from tillscope import schemas, storage
 from tillscope.plans.marts import publish_marts
 from tillscope.plans.sql_marts import publish_standard_marts
-from tillscope.sinks import publish
-from tillscope.sinks.partitioned_table import PartitionedTable
+from tillscope.sinks import publish, revisable_table
+from tillscope.sinks.revisable_table import RevisableTable
 from tillscope.skew import MAX_TASK_ROWS_SETTING
 from tillscope.sources.tables import read_facts
 
@@ -61,38 +61,66 @@ STORED = [(1, "2022-01", "Food", 1.0), (1, "2022-02", "Food", 2.0), (2, "2022-02
 
 
 @pytest.fixture
-def monthly(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path), schemas.LEVELS)
+def revisable(spark, tmp_path):
+    stored = RevisableTable(spark, str(tmp_path), schemas.LEVELS, schemas.LEVEL_KEY)
+    assert stored.read().collect() == []
     stored.seed(table(spark, "national_levels", STORED))
     return stored
 
 
-def test_an_update_rewrites_only_the_months_that_it_touches(spark, tmp_path, monthly):
-    untouched = list((tmp_path / "data" / "date=2022-01").iterdir())
+def test_an_update_writes_only_its_own_rows(spark, tmp_path, revisable):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+
     changes = [(1, "2022-02", "Food", 9.0), (1, "2022-03", "Food", 4.0)]
     rows = table(spark, "national_levels", changes)
     for _ in range(2):
-        monthly.replace(rows.select(*schemas.LEVEL_KEY), rows)
-        monthly.seed(rows)
-        assert_rows(monthly.read(), [STORED[0], STORED[2], *changes])
-    assert list((tmp_path / "data" / "date=2022-01").iterdir()) == untouched
+        before = files()
+        revisable.replace(rows, rows)
+        revisable.seed(rows)
+        assert_rows(RevisableTable.open(spark, str(tmp_path)).read(), [STORED[0], STORED[2], *changes])
+        assert before.items() <= files().items()
+        rows_and_tombstones = sum(pq.read_metadata(path).num_rows for path in files().keys() - before.keys())
+        assert rows_and_tombstones == 2 * len(changes)
 
 
-def test_a_month_can_lose_its_last_row(spark, monthly):
+def test_a_month_can_lose_its_last_row(spark, revisable):
     rows = table(spark, "national_levels", STORED[:1])
-    monthly.replace(rows.select(*schemas.LEVEL_KEY), rows.limit(0))
-    assert_rows(monthly.read(), STORED[1:])
+    revisable.replace(rows, rows.limit(0))
+    assert_rows(revisable.read(), STORED[1:])
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, tmp_path, monthly, monkeypatch):
+def test_after_a_stop_a_reader_sees_the_old_table_in_full(spark, revisable, monkeypatch):
     rows = table(spark, "national_levels", [(1, "2022-02", "Food", 9.0)])
 
-    def lose_the_month_and_stop(*_):
-        rows.drop("date").limit(0).write.mode("overwrite").parquet(str(tmp_path / "data" / "date=2022-02"))
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_write", lose_the_month_and_stop)
-        monthly.replace(rows.select(*schemas.LEVEL_KEY), rows)
-    monthly.replace(rows.select(*schemas.LEVEL_KEY), rows)
-    assert_rows(monthly.read(), [STORED[0], (1, "2022-02", "Food", 9.0), STORED[2]])
+        patch.setattr(storage, "write_note", stop)
+        revisable.replace(rows, rows)
+    opened_before = revisable.read()
+    revisable.replace(rows, rows)
+    assert_rows(opened_before, STORED)
+    assert_rows(revisable.read(), [STORED[0], (1, "2022-02", "Food", 9.0), STORED[2]])
+
+
+@pytest.mark.parametrize("markets", [4, 20_000])
+def test_merging_segments_revives_no_row_and_spares_a_large_seed(spark, tmp_path, monkeypatch, markets):
+    monkeypatch.setattr(revisable_table, "MAX_SEGMENTS", 3)
+    stored = RevisableTable(spark, str(tmp_path), "market_id BIGINT, amount BIGINT", ["market_id"])
+    stored.seed(spark.range(markets, numPartitions=1).selectExpr("id AS market_id", "id AS amount"))
+    seed, expected = stored.segments()[0], {market: market for market in range(markets)}
+    for market, amount in [(0, None), (1, 7), (2, None), (1, 8), (2, 9)]:
+        change = spark.range(market, market + 1).selectExpr("id AS market_id", f"bigint({amount or 'NULL'}) AS amount")
+        stored.replace(change, change.dropna())
+        expected[market] = amount
+    assert_rows(stored.read(), [row for row in expected.items() if row[1] is not None])
+    assert len(stored.segments()) <= 3
+    assert (seed in stored.segments()) == (markets > 4)
+
+
+def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
+    storage.write_note(spark, str(tmp_path / "1.json"), "first")
+    with pytest.raises(FileExistsError):
+        storage.write_note(spark, str(tmp_path / "1.json"), "second")

@@ -8,11 +8,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.builders import revision, table
 from tests.support import assert_rows, rows_of
 from tillscope import skew
 from tillscope.operators import contribution
 from tillscope.operators.order_lines import OrderBook, levels_from_orders
-from tillscope.queries import concentration, orders, preparation, quality
+from tillscope.operators.revisions import rate_history
+from tillscope.queries import concentration, dashboards, orders, preparation, quality, steps
 from tillscope.sources.tables import read_rates, read_table
 
 
@@ -54,14 +56,20 @@ def three_markets(spark, configure):
     return spark.createDataFrame([(1,)] * 2 + [(2,)] * 3 + [(3,)] * 3, "market_id BIGINT")
 
 
-def test_only_oversized_markets_are_hot(three_markets):
-    assert_rows(three_markets.where(skew.hot_market_filter(three_markets)).distinct(), [(2,), (3,)])
-    assert skew.hot_market_filter(three_markets.where("market_id = 1")) is None
+@pytest.mark.parametrize("hot_count", [0, 2, 1_500])
+def test_only_oversized_markets_take_the_hot_route_however_many_they_are(spark, configure, hot_count):
+    configure(skew.MAX_TASK_ROWS_SETTING, 2)
+    markets = spark.range(2_000).toDF("market_id")
+    rows = markets.union(markets).union(markets.where(F.col("market_id") < hot_count))
+    routed = skew.by_market_size(rows, rows, ordinary=lambda part: part.limit(0), hot=lambda part: part)
+    assert_rows(routed, [(market,) for market in range(hot_count)] * 3)
+    assert_rows(skew.by_market_size(rows, rows, lambda part: part, lambda part: part), rows)
 
 
-def test_with_too_many_hot_markets_to_name_all_are_hot(three_markets, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_NAMED_MARKETS", 1)
-    assert three_markets.where(skew.hot_market_filter(three_markets)).count() == 8
+def test_many_revised_keys_in_a_month_do_not_make_a_history_hot(spark, configure):
+    configure(skew.MAX_TASK_ROWS_SETTING, 3)
+    feed = [revision(n, 1, "2024-05", f"S{n}", None, "Food", 1.0) for n in range(20)]
+    assert "Union" not in plan_of(rate_history(table(spark, "rate_revisions", feed)))
 
 
 def test_only_a_counted_small_side_is_broadcast(three_markets):
@@ -127,3 +135,18 @@ def test_the_published_contribution_mart_shuffles_its_rows_once(spark, data_root
     plan = plan_of(contribution.contribution_mart(read_rates(spark, str(data_root / "sf0.001")), in_order=True))
     assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning", "hashpartitioning"]
     assert plan.count("Window [") == 2
+
+
+@pytest.mark.parametrize(
+    "query", [dashboards.dashboard_slice, dashboards.state_growth_map, steps.latest_month, concentration.concentration_snapshot]
+)
+def test_the_wanted_months_reach_every_scan_of_the_fact(spark, data_root, configure, query):
+    configure("spark.sql.maxMetadataStringLength", 5000)
+    scans = re.findall(r"FileScan .*state_rates.*", plan_of(query(spark, str(data_root / "sf0.001"))))
+    assert scans and all(re.search(r"PushedFilters: .*(In|EqualTo)\(date,", scan) for scan in scans)
+
+
+def test_a_slice_is_cut_before_industries_are_averaged(spark, data_root):
+    plan = dashboards.dashboard_slice(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    below_the_rollup = plan[plan.index("avg(yoy_pct") :]
+    assert below_the_rollup.index("LeftSemi") < below_the_rollup.index("Relation")
