@@ -33,6 +33,22 @@ def prose(count: int, seed: int) -> str:
     return " ".join(words)
 
 
+def junk(seed: int) -> str:
+    """Text that is spoiled on purpose, in one of four ways."""
+    words = prose(60 + seed % 90, seed).split()
+    return [
+        " ".join(f"{word}~~~" for word in words),
+        " ".join(f"{word.upper()}!" for word in words),
+        " > ".join(words),
+        " ".join(word for word in words[:8] for _ in range(12)),
+    ][seed % 4]
+
+
+def abuse(seed: int) -> str:
+    """Prose that ends in an insult, made up for the tests."""
+    return f"{prose(80, seed)} You stupid idiot, you worthless moron."
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

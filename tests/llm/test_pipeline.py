@@ -1,8 +1,7 @@
 """Each stage removes what was planted for it and nothing else."""
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose
-from tests.llm.test_quality import junk
+from tests.llm.corpus import abuse, documents, junk, prose
 from tests.support import assert_rows, rows_of
 
 QUESTION = prose(30, 999)
@@ -16,8 +15,7 @@ def write_inputs(spark, folder, rows):
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     clean = [(n, prose(60 + 5 * n, n)) for n in range(40)] + [(40, prose(30_000, 40))]
-    # The abuse is made up for the test.
-    abusive = [(120 + n, f"{prose(80, 120 + n)} You stupid idiot, you worthless moron.") for n in range(8)]
+    abusive = [(n, abuse(n)) for n in range(120, 128)]
     planted = [
         [(100 + n, junk(n)) for n in range(12)] + abusive + [(130, None), (131, " "), (None, prose(70, 132))],
         [(-1, clean[5][1]), clean[6]],

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import answered, awkward_rows, documents, prose
+from tests.llm.corpus import abuse, answered, awkward_rows, documents, junk, prose
 from tests.support import assert_rows, rows_of
 from tillscope.llm.label_model import LabelModel
 from tillscope.llm.quality import QualityClassifier
@@ -13,17 +13,6 @@ from tillscope.llm.queries import fit_quality_classifier
 from tillscope.sources.tables import read_table
 
 
-def junk(seed):
-    """Text that is spoiled on purpose, in one of four ways."""
-    words = prose(60 + seed % 90, seed).split()
-    return [
-        " ".join(f"{word}~~~" for word in words),
-        " ".join(f"{word.upper()}!" for word in words),
-        " > ".join(words),
-        " ".join(word for word in words[:8] for _ in range(12)),
-    ][seed % 4]
-
-
 def test_accuracies_are_recovered_without_any_true_label(spark):
     draw = np.random.default_rng(0)
     truth = draw.random(30_000) < 0.7
@@ -61,8 +50,9 @@ def test_a_small_sample_is_enough_and_awkward_rows_all_get_a_verdict(spark):
     assert not any(kept[doc_id] for doc_id in [-5, 0, 1, 8, *dict(spoiled)])
 
 
-@pytest.mark.parametrize("clean, spoiled", [(0, 0), (1, 0), (40, 0), (1, 4), (0, 8)])
-def test_no_share_of_junk_is_assumed(spark, clean, spoiled):
+@pytest.mark.parametrize("clean, spoiled, abusive", [(0, 0, 0), (1, 0, 0), (40, 0, 0), (1, 4, 0), (0, 8, 0), (200, 1, 1)])
+def test_no_share_of_bad_documents_is_assumed(spark, clean, spoiled, abusive):
     good_rows = [(n, prose(80 + n, n)) for n in range(clean)]
-    docs = documents(spark, good_rows + [(100 + n, junk(n)) for n in range(spoiled)])
+    bad_texts = [*map(junk, range(spoiled)), *map(abuse, range(500, 500 + abusive))]
+    docs = documents(spark, [*good_rows, *enumerate(bad_texts, 1_000)])
     assert_rows(QualityClassifier.fit(docs).drop_rejected(docs), documents(spark, good_rows))

@@ -39,13 +39,14 @@ class Labeller:
     Attributes:
         coverage: The share of documents that it votes on.
         accuracy: The estimated share of its votes that are right.
-        for_good, for_bad: What each of its two votes adds to the log odds of a good document.
+        for_good, for_bad, for_silence: What each of its votes, or none, adds to the log odds of a good document.
     """
 
     coverage: float
     accuracy: float
     for_good: float
     for_bad: float
+    for_silence: float
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class LabelModel:
 
     @classmethod
     def _fit_patterns(cls, names: list[str], counts: np.ndarray, known: np.ndarray, patterns: np.ndarray) -> "LabelModel":
-        said_good, said_bad = patterns > 0, patterns < 0
+        said_good, said_bad, silent = patterns > 0, patterns < 0, patterns == 0
         # Faults are of many kinds and a labeller sees only some, so at first every complaint is believed.
         posterior = 0.3 ** said_bad.sum(axis=1)
         for _ in range(_MAX_STEPS):
@@ -79,20 +80,24 @@ class LabelModel:
             prior = np.log((good.sum() + _PRIOR_TOTAL) / (bad.sum() + _PRIOR_RIGHT))
             for_good = _log_ratio(said_good, good, bad, _PRIOR_WRONG_APPROVALS)
             for_bad = -_log_ratio(said_bad, bad, good, _PRIOR_WRONG_COMPLAINTS)
-            previous, posterior = posterior, sigmoid(prior + said_good @ for_good + said_bad @ for_bad)
+            # Overlapping labellers fall silent together, so their silences are averaged and not added up.
+            for_silence = _log_ratio(silent, good, bad, _PRIOR_WRONG_APPROVALS) / len(names)
+            evidence = said_good @ for_good + said_bad @ for_bad + silent @ for_silence
+            previous, posterior = posterior, sigmoid(prior + evidence)
             if np.allclose(previous, posterior, rtol=0, atol=_TOLERANCE):
                 break
         cast = counts @ (said_good | said_bad)
         accuracy = (good @ said_good + bad @ said_bad + _PRIOR_RIGHT) / (cast + _PRIOR_TOTAL)
-        learned = np.stack([cast / max(counts.sum(), 1), accuracy, for_good, for_bad], axis=1)
+        learned = np.stack([cast / max(counts.sum(), 1), accuracy, for_good, for_bad, for_silence], axis=1)
         return cls(float(prior), {name: Labeller(*figures) for name, figures in zip(names, learned.tolist())})
 
-    def evidence(self, votes: Votes) -> Column:
-        """What a row's votes add to the prior. The sigmoid of both is the row's posterior label."""
-        return sum(
-            F.when(votes[name], labeller.for_good).when(~votes[name], labeller.for_bad).otherwise(0.0)
-            for name, labeller in self.labellers.items()
+    def posterior(self, votes: Votes) -> Column:
+        """The probability that a row with these votes is good."""
+        evidence = sum(
+            F.when(votes[name], each.for_good).when(~votes[name], each.for_bad).otherwise(each.for_silence)
+            for name, each in self.labellers.items()
         )
+        return 1 / (1 + F.exp(-self.prior - evidence))
 
 
 def _log_ratio(said: np.ndarray, right: np.ndarray, wrong: np.ndarray, prior_wrong: float) -> np.ndarray:

@@ -13,11 +13,9 @@ BUCKET_BITS = 24
 _STEPS = 300
 _STEP_SIZE = 1.0
 
-# A feature enters the model if its correlation with the labels is this many standard errors from zero.
-_MIN_Z_SCORE = 5.0
 _L1_PENALTY = 0.3
 _L2_PENALTY = 0.2
-# With fewer rows than this all three shrink in proportion, or they would outweigh the data.
+# With fewer rows than this penalties and screening ease in proportion, or they would outweigh the data.
 _SMALL_SAMPLE = 100
 
 
@@ -46,26 +44,26 @@ class LinearScorer:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: Features, prior: float, evidence: np.ndarray) -> "LinearScorer":
-        """Fit to the posterior labels ``sigmoid(prior + evidence)`` by proximal AdaGrad.
+    def fit(cls, features: Features, labels: np.ndarray, trust: np.ndarray) -> "LinearScorer":
+        """Fit by proximal AdaGrad to each row's probability of being good. A row counts as much as its ``trust``.
 
-        A row counts the less the weaker its evidence, so those on which the labellers said little do not
-        outvote similar ones on which they were sure. No weight is positive: features stand for faults,
-        so good text cannot make up for one, and a short or unfamiliar text is not rejected for being so.
+        Only features that go with bad labels more than the luckiest of them would by chance are used.
+        No weight is positive: features stand for faults, so good text cannot make up for one, and a
+        short or unfamiliar text is not rejected for being so.
         """
-        z_score, l1, l2 = np.array([_MIN_Z_SCORE, _L1_PENALTY, _L2_PENALTY]) * min(features.size / _SMALL_SAMPLE, 1)
         buckets = np.unique(features.buckets)
         columns = np.searchsorted(buckets, features.buckets)
-        labels, trust = sigmoid(prior + evidence), np.tanh(evidence / 4) ** 2
+        by_chance = np.sqrt(2 * np.log1p(len(buckets)))
+        z_score, l1, l2 = np.array([by_chance, _L1_PENALTY, _L2_PENALTY]) * min(features.size / _SMALL_SAMPLE, 1)
         telling = _z_scores(features, columns, labels, trust) < -z_score
         entries = telling[columns]
         rows, values, columns = features.rows[entries], features.values[entries], (telling.cumsum() - 1)[columns[entries]]
 
-        # The last parameter is what the bias differs from the prior by.
+        # The last parameter is the bias.
         parameters = np.zeros(telling.sum() + 1)
         squares = np.ones(len(parameters))
         for _ in range(_STEPS):
-            log_odds = prior + parameters[-1] + np.bincount(rows, parameters[columns] * values, features.size)
+            log_odds = parameters[-1] + np.bincount(rows, parameters[columns] * values, features.size)
             errors = trust * (sigmoid(log_odds) - labels)
             gradient = np.append(np.bincount(columns, errors[rows] * values, len(parameters) - 1), errors.sum())
             gradient += l2 * parameters
@@ -75,7 +73,7 @@ class LinearScorer:
             parameters -= np.clip(parameters, -steps * l1, steps * l1)
             parameters[:-1] = np.minimum(parameters[:-1], 0)
         weights = parameters[:-1]
-        return cls(prior + parameters[-1], buckets[telling][weights != 0], weights[weights != 0])
+        return cls(parameters[-1], buckets[telling][weights != 0], weights[weights != 0])
 
     def probabilities(self, features: Features) -> np.ndarray:
         """For each row, the probability that it is good."""

@@ -27,8 +27,8 @@ from tillscope.storage import staging
 
 Featurizer = Callable[[pa.Array], Features]
 
-# The log odds that a label given by a person is worth.
-_KNOWN_EVIDENCE = 12.0
+# With this many labels from people in the sample, an inferred label counts half as much as one of theirs.
+_HALVING_LABELS = 50
 _BYTES_PER_WORD = 6
 
 
@@ -113,11 +113,10 @@ class QualityClassifier:
         with staging(docs.sparkSession) as stage:
             rows = stage(_with_known(texts.mapInArrow(_measure, schema), known, aspects))
             label_models = {each.name: LabelModel.fit(rows, each.labellers(), F.col(each.name)) for each in aspects}
-            evidence = [_evidence(each, label_models[each.name]).alias(each.name) for each in aspects]
-            chosen = _choose_sample(rows, evidence, aspects, sample_rows, sample_words)
-            labelled = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
-            sample = stage(labelled)
-            scorers = {each.name: _fit_scorer(sample, each, label_models[each.name].prior) for each in aspects}
+            posteriors = {f"{each.name}_guess": label_models[each.name].posterior(each.labellers()) for each in aspects}
+            chosen = _choose_sample(rows.withColumns(posteriors), list(label_models), sample_rows, sample_words)
+            sample = stage(texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).dropDuplicates(["text_hash"]))
+            scorers = {each.name: _fit_scorer(sample, each) for each in aspects}
         return cls(aspects, label_models, scorers)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -150,31 +149,29 @@ def _with_known(rows: DataFrame, known: DataFrame | None, aspects: Sequence[Aspe
     return rows.withColumns({each.name: vote() for each in aspects if each.name not in given})
 
 
-def _evidence(aspect: Aspect, model: LabelModel) -> Column:
-    known = F.col(aspect.name)
-    return F.when(known, _KNOWN_EVIDENCE).when(~known, -_KNOWN_EVIDENCE).otherwise(model.evidence(aspect.labellers()))
-
-
-def _choose_sample(
-    rows: DataFrame, evidence: list[Column], aspects: Sequence[Aspect], max_rows: int, max_words: int
-) -> DataFrame:
+def _choose_sample(rows: DataFrame, aspects: list[str], max_rows: int, max_words: int) -> DataFrame:
     """One row for each chosen text, so that a text with many copies counts once."""
-    unknown = F.coalesce(*[F.col(each.name) for each in aspects]).isNull().alias("unknown")
+    unknown = F.coalesce(*aspects).isNull().alias("unknown")
+    details = F.struct(unknown, "doc_id", "n_words", *aspects, *[f"{name}_guess" for name in aspects])
     eligible = rows.where(F.col("n_words").between(1, max_words))
-    first_copies = eligible.groupBy("text_hash").agg(F.min(F.struct(unknown, "doc_id", "n_words", *evidence)).alias("row"))
+    first_copies = eligible.groupBy("text_hash").agg(F.min(details).alias("row"))
     ranked = first_copies.select("text_hash", "row.*").orderBy("unknown", "text_hash").limit(max_rows)
     chosen = ranked.toArrow()
     chosen = chosen.filter(chosen["n_words"].to_numpy().cumsum() <= max_words)
     return rows.sparkSession.createDataFrame(chosen, ranked.schema)
 
 
-def _fit_scorer(sample: DataFrame, aspect: Aspect, prior: float) -> LinearScorer:
-    labelled = sample.select("text_hash", F.col(aspect.name).alias("evidence"), "text")
-    schema = "text_hash BIGINT, evidence DOUBLE, buckets ARRAY<INT>, values ARRAY<FLOAT>"
+def _fit_scorer(sample: DataFrame, aspect: Aspect) -> LinearScorer:
+    known = F.col(aspect.name)
+    label = F.coalesce(known.cast("double"), f"{aspect.name}_guess")
+    labelled = sample.select("text_hash", known.isNotNull().alias("is_known"), label.alias("label"), "text")
+    schema = "text_hash BIGINT, is_known BOOLEAN, label DOUBLE, buckets ARRAY<INT>, values ARRAY<FLOAT>"
     table = labelled.mapInArrow(partial(_featurize, featurizer=aspect.features), schema).toArrow().sort_by("text_hash")
     buckets, values = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "values"))
     rows = owners(pc.list_value_length(table["buckets"]).to_numpy())
-    return LinearScorer.fit(Features(table.num_rows, rows, buckets, values), prior, table["evidence"].to_numpy())
+    is_known = table["is_known"].to_numpy()
+    trust = np.where(is_known, 1, _HALVING_LABELS / (_HALVING_LABELS + is_known.sum()))
+    return LinearScorer.fit(Features(table.num_rows, rows, buckets, values), table["label"].to_numpy(), trust)
 
 
 def _featurize(batches: Batches, featurizer: Featurizer) -> Iterator[pa.RecordBatch]:
