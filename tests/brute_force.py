@@ -199,7 +199,9 @@ class Loader:
     def reconciliation(self):
         values = defaultdict(list)
         for file in self.level_files:
-            values["levels", file["market_id"]] += [(file["file_id"], *value, "", True) for value in self.level_values(file)]
+            values["levels", file["market_id"]] += [
+                (file["file_id"], *value, "", True) for value in self.level_values(file)
+            ]
         has_codes = {market: roles(stack).code for market, stack in self.stacks.items()}
         for file_id, market, _, _, state, code, date, rate in self.wide_cells():
             industry, state = self.industry(code) if has_codes[market] else "Total Retail", (state or "").strip()
@@ -208,7 +210,8 @@ class Loader:
         for key, files in Counter((feed, file["market_id"]) for feed in feeds for file in feeds[feed]).items():
             fates, codes, states = [0] * 6, {""}, {""}
             for _, code, industry, date, value, state, region in values[key]:
-                fates[[not date, not in_window(date or ""), not industry, not region, value is None, True].index(True)] += 1
+                applies = [not date, not in_window(date or ""), not industry, not region, value is None, True]
+                fates[applies.index(True)] += 1
                 codes.add("" if industry else (code or "").strip())
                 states.add("" if region else state)
             silent_files = files - len({value[0] for value in values[key]})

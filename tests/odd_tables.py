@@ -84,7 +84,9 @@ def write_odd_tables(spark, folder, seed=7):
     amounts = [None, 0.0, -5.0, 8.0, 8.0, 1250.5]
     sales_keys = itertools.product((1, 2, 7), (2021, 2023, 2024), STATES[1:], INDUSTRIES[:4])
     weights = random.Random(seed)
-    tables["state_sales"] = [row for key in sales_keys for row in [(*key, weights.choice(amounts))] * weights.randrange(3)]
+    tables["state_sales"] = [
+        row for key in sales_keys for row in [(*key, weights.choice(amounts))] * weights.randrange(3)
+    ]
     frames = {name: builders.table(spark, name, rows) for name, rows in tables.items()}
 
     month_columns = ", ".join(f"yy{month.replace('-', '')} STRING" for month in MONTHS)

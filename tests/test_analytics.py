@@ -144,7 +144,9 @@ def test_dirty_rates_fail_every_check_and_absent_levels_count_as_empty(spark):
     page = narratives.validation_markdown(profile, violations).first().markdown.splitlines()
     assert page[0] == "# Validation of market 1"
     assert {"| Values missing | n/a | 20.00% |", "| Industries missing | A; B | B |"} <= set(page)
-    assert [line for line in page if line.startswith("| 2022")] == ["| 2022-04 | ZZ | C | -101.00% |", "| 2022-01 | CA | A | 301.00% |"]
+    assert [line for line in page if line.startswith("| 2022")] == [
+        "| 2022-04 | ZZ | C | -101.00% |", "| 2022-01 | CA | A | 301.00% |"
+    ]
     assert {"The facts are not fit to publish.", "- The rates have 2 value(s) out of range."} <= set(page)
     assert sum(line.startswith("- The ") for line in page) == 6
     assert_rows(

@@ -51,7 +51,9 @@ def test_growth_looks_back_beyond_the_range(levels, views):
 
 
 def test_a_slice_keeps_the_shares_and_tiers_of_the_mart(rates, views):
-    found = rows_of(dashboards.contribution_slices(rates, views), "view_id", "date", "state", "state_contribution", "topn_flag")
+    found = rows_of(
+        dashboards.contribution_slices(rates, views), "view_id", "date", "state", "state_contribution", "topn_flag"
+    )
     march = [("2024-03", "A", 0.5, "Top5"), *[("2024-03", state, 0.1, "Top5") for state in "BCDE"]]
     march += [("2024-03", "F", 0.1, "Top10"), ("2024-03", "G", 0, "Top10")]
     assert_rows(of_view(found, NARROW), march)
@@ -60,7 +62,9 @@ def test_a_slice_keeps_the_shares_and_tiers_of_the_mart(rates, views):
 
 
 def test_a_map_shows_the_last_month_with_declines_and_gaps(rates, views):
-    found = rows_of(dashboards.state_maps(rates, views).where("state IN ('A', 'G')"), "view_id", "date", "state", "yoy_pct")
+    found = rows_of(
+        dashboards.state_maps(rates, views).where("state IN ('A', 'G')"), "view_id", "date", "state", "yoy_pct"
+    )
     narrow = [(NARROW, "2024-03", "A", 5), (NARROW, "2024-03", "G", None)]
     assert_rows(found, [*narrow, (OVERALL, "2024-04", "A", -2), (REVERSED, "2024-03", "A", -7)])
 
@@ -69,7 +73,11 @@ def test_the_risk_callout_compares_with_a_month_outside_the_range(rates, views):
     found = rows_of(dashboards.risk_sheets(rates, views).drop("market_id", "industry"))
     leaders = enumerate(zip("ABCDEFG", [50, 10, 10, 10, 10, 10, 0]), 1)
     march = [("snapshot", "2024-03", rank, *leader) for rank, leader in leaders]
-    march += [("trend", "2024-03", 5, None, 90), ("trend", "2024-03", 10, None, 100), ("callout", "2024-03", 5, "falling", -10)]
+    march += [
+        ("trend", "2024-03", 5, None, 90),
+        ("trend", "2024-03", 10, None, 100),
+        ("callout", "2024-03", 5, "falling", -10),
+    ]
     assert_rows(of_view(found, NARROW), march)
     assert_rows(of_view(found, WIDE), march + [("trend", "2023-03", size, None, 100) for size in (5, 10)])
     assert ("callout", "2024-04", 5, None, None) in of_view(found, OVERALL)

@@ -11,8 +11,10 @@ from tests import builders
 from tests.support import assert_matches_sql, assert_rows
 from tillscope import cli, schemas, storage
 from tillscope.plans import build, facts, sql_marts
+from tillscope.plans.marts import publish_trends_mart
 from tillscope.queries import loading, publishing_sql, revisions_sql
 from tillscope.queries.catalog import named_queries
+from tillscope.session import run_together
 from tillscope.skew import MAX_TASK_ROWS_SETTING
 from tillscope.sources.tables import read_table
 
@@ -109,9 +111,14 @@ def test_a_market_loads_both_facts_or_neither(spark, tmp_path):
 
 def test_empty_files_and_any_names_count_as_landed(spark, landing, tmp_path):
     late = "date,naics,sales\n2022-03,445,7\n"
-    land(landing / "level_files", {"_b.csv": late, ".c%20é.csv": "date,sales\n2022-04,8", "d.xlsx": "", "old/e.csv": late})
+    land(
+        landing / "level_files",
+        {"_b.csv": late, ".c%20é.csv": "date,sales\n2022-04,8", "d.xlsx": "", "old/e.csv": late},
+    )
     manifest = loading.raw_file_manifest(spark, str(landing)).where("feed = 'levels'").select("file_name", "size_bytes")
-    assert_rows(manifest, [("sales 2022.csv", len(LEVELS_CSV)), ("_b.csv", len(late)), (".c%20é.csv", 20), ("d.xlsx", 0)])
+    assert_rows(
+        manifest, [("sales 2022.csv", len(LEVELS_CSV)), ("_b.csv", len(late)), (".c%20é.csv", 20), ("d.xlsx", 0)]
+    )
     amounts = loading.fact_national_retail_sales(spark, str(landing)).select("sales_amount")
     assert_rows(amounts, [(100,), (110,), (7,), (8,)])
     assert_rows(loading.transform_fact_tables(spark, str(landing)), [(0, "bad_workbook", 0, 0, None, None)])
@@ -146,8 +153,8 @@ def test_edited_sql_holds_for_a_hot_market_and_identical_rows_fill_each_tier(spa
     marts = sql_marts.publish_sql_marts(spark, edited, tmp_path, tmp_path / "out")
     trends = marts[schemas.TRENDS_MART_NAME].groupBy("market_id", "sales_index", "yoy_growth_pct").count()
     assert_rows(trends, [(0, 1000, None, 1), (1, 1000, None, 12), (1, 1000, 0, 24_988)])
-    tiers = marts[schemas.CONTRIBUTION_MART_NAME].where("market_id = 1 AND industry = 'Food'").groupBy("topn_flag").count()
-    assert_rows(tiers, [("Top5", 5), ("Top10", 5), ("Tail", 24_990)])
+    peers = marts[schemas.CONTRIBUTION_MART_NAME].where("market_id = 1 AND industry = 'Food'")
+    assert_rows(peers.groupBy("topn_flag").count(), [("Top5", 5), ("Top10", 5), ("Tail", 24_990)])
 
 
 def test_a_mart_without_sql_fails_before_anything_is_written(spark, odd_folder, tmp_path):
@@ -204,3 +211,17 @@ def test_working_tables_lie_in_the_shared_folder_and_are_removed(spark):
         part = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
         assert part.exists() and part.is_relative_to(urlparse(storage.shared_folder(spark)).path)
     assert not part.parents[1].exists() and part.parents[2].exists()
+
+
+def test_a_publishing_job_leaves_no_working_table_behind_even_for_hot_markets(spark, odd_folder, tmp_path, configure):
+    def working_tables():
+        return set(Path(urlparse(storage.shared_folder(spark)).path).glob("tillscope/work-*"))
+
+    configure(MAX_TASK_ROWS_SETTING, 3)
+    outside = storage.materialize(spark.range(3))
+    before = working_tables()
+    with storage.publishing_job():
+        run_together(spark, lambda: storage.materialize(outside))
+        assert working_tables() > before
+    publish_trends_mart(read_table(spark, odd_folder, "national_levels"), str(tmp_path))
+    assert working_tables() == before

@@ -27,7 +27,9 @@ def test_the_first_matching_rule_wins(spark, further_rules):
 
 
 def test_a_prefix_may_be_empty_and_never_matches_a_shorter_token(spark):
-    crosswalk = builders.table(spark, "industry_crosswalk", [(1, "04451", "Long", None), (2, "044", "Short", None), (3, "-", "Any", None)])
+    crosswalk = builders.table(
+        spark, "industry_crosswalk", [(1, "04451", "Long", None), (2, "044", "Short", None), (3, "-", "Any", None)]
+    )
     pairs = [("04451", "Long"), ("0445", "Short"), ("044", "Short"), ("4451", "Any"), ("44", None)]
     lines = spark.createDataFrame([(code,) for code, _ in pairs], "naics STRING")
     assert_rows(mapping.map_industry(lines, crosswalk).drop("priority"), pairs)

@@ -25,7 +25,9 @@ def test_every_value_read_has_one_fate(spark, tmp_path):
             (1, "notes.txt", "About"),
             (2, "book.xlsx", builders.workbook({"2022": builders.REPORT_SHEET})),
         ),
-        builders.landed(spark, (1, "wide.csv", wide_file), (2, "uncoded.csv", "state,202201\nCA,1"), (3, "empty.csv", "")),
+        builders.landed(
+            spark, (1, "wide.csv", wide_file), (2, "uncoded.csv", "state,202201\nCA,1"), (3, "empty.csv", "")
+        ),
         builders.crosswalk(spark),
         builders.states(spark, (1, 2)),
     )
@@ -53,8 +55,12 @@ def test_the_last_file_wins_key_by_key(spark, tmp_path):
         (file_id, 1, f"{file_id}.csv", NOON + timedelta(days=day), f"date,naics,sales\n{lines}".encode())
         for file_id, day, lines in files
     ]
-    found = repairs.publish_deduplicated_levels(table(spark, "level_files", rows), builders.crosswalk(spark), str(tmp_path))
-    assert_rows(found.drop("market_id", "industry"), [("2022-01", 20, 2, 2), ("2022-02", 2, 9, 1), ("2022-03", 300, 3, 3)])
+    found = repairs.publish_deduplicated_levels(
+        table(spark, "level_files", rows), builders.crosswalk(spark), str(tmp_path)
+    )
+    assert_rows(
+        found.drop("market_id", "industry"), [("2022-01", 20, 2, 2), ("2022-02", 2, 9, 1), ("2022-03", 300, 3, 3)]
+    )
 
 
 def test_rates_are_repaired_or_quarantined_unchanged(spark, tmp_path):
@@ -87,14 +93,19 @@ def test_unmapped_lines_are_kept_with_their_reason(spark, tmp_path):
 
 def test_sheets_that_give_nothing_are_reported(spark, tmp_path):
     grids = {"2022": builders.REPORT_SHEET, "2023": [["no header"]], "2024": [["Since January"]], "Notes": [["x"]]}
-    cells = table(spark, "sheet_cells", [cell for name, grid in grids.items() for cell in builders.cell_rows(grid, sheet=name)])
+    cells = table(
+        spark, "sheet_cells", [cell for name, grid in grids.items() for cell in builders.cell_rows(grid, sheet=name)]
+    )
     scans.scan_sheets(cells, builders.crosswalk(spark), str(tmp_path))
     reported = published_csv(spark, tmp_path, "faulty_sheets").select("sheet", "status")
     assert_rows(reported, [("2023", "no_header"), ("2024", "no_month_columns")])
 
 
 def test_a_rule_named_total_retail_is_no_default(spark, tmp_path):
-    files = builders.landed(spark, (1, "coded.csv", "date,naics,sales\n2022-01,445,1"), (1, "plain.csv", "date,sales\n2022-01,2"))
+    files = builders.landed(
+        spark, (1, "coded.csv", "date,naics,sales\n2022-01,445,1"), (1, "plain.csv", "date,sales\n2022-01,2")
+    )
     files.write.parquet(str(tmp_path / "level_files.parquet"))
-    table(spark, "industry_crosswalk", [(1, "44", "Total Retail", None)]).write.parquet(str(tmp_path / "industry_crosswalk.parquet"))
+    crosswalk = table(spark, "industry_crosswalk", [(1, "44", "Total Retail", None)])
+    crosswalk.write.parquet(str(tmp_path / "industry_crosswalk.parquet"))
     assert_rows(steps.default_industry(spark, str(tmp_path)), [(2, 1, 1, "2022-01", "Total Retail", 2)])

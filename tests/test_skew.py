@@ -138,7 +138,8 @@ def test_the_published_contribution_mart_shuffles_its_rows_once(spark, data_root
 
 
 @pytest.mark.parametrize(
-    "query", [dashboards.dashboard_slice, dashboards.state_growth_map, steps.latest_month, concentration.concentration_snapshot]
+    "query",
+    [dashboards.dashboard_slice, dashboards.state_growth_map, steps.latest_month, concentration.concentration_snapshot],
 )
 def test_the_wanted_months_reach_every_scan_of_the_fact(spark, data_root, configure, query):
     configure("spark.sql.maxMetadataStringLength", 5000)
@@ -147,6 +148,7 @@ def test_the_wanted_months_reach_every_scan_of_the_fact(spark, data_root, config
 
 
 def test_a_slice_is_cut_before_industries_are_averaged(spark, data_root):
-    plan = dashboards.dashboard_slice(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    slices = dashboards.dashboard_slice(spark, str(data_root / "sf0.001"))
+    plan = slices._jdf.queryExecution().optimizedPlan().toString()
     below_the_rollup = plan[plan.index("avg(yoy_pct") :]
     assert below_the_rollup.index("LeftSemi") < below_the_rollup.index("Relation")

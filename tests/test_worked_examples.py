@@ -1,6 +1,7 @@
 """Shares, trends and revisions on cases with ties, nulls and gaps, worked out by hand."""
 
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 import pytest
 
@@ -47,20 +48,27 @@ def test_one_huge_rate_does_not_swallow_the_growth_of_the_rest(spark, huge):
 
 def test_the_snapshot_breaks_ties_by_name(rates):
     shares = [30, 20, 15, 10, 10, 10, 5, 0, 0, 0]
-    expected = [(n + 1, "ABCDEFGHIJ"[n], share, sum(shares[: n + 1]), "Top5" if n < 5 else "Top10") for n, share in enumerate(shares)]
+    expected = zip(range(1, 11), "ABCDEFGHIJ", shares, accumulate(shares), ["Top5"] * 5 + ["Top10"] * 5)
     assert_rows(december_food(concentration.latest_leaders(rates)).drop("region"), expected)
 
 
 def test_shares_by_region_industry_and_state(rates):
-    assert_rows(december_food(contribution.by_region(rates)), [("West", 4, 10, 0.5), ("East", 4, 6, 0.3), (None, 2, 4, 0.2)])
+    assert_rows(
+        december_food(contribution.by_region(rates)), [("West", 4, 10, 0.5), ("East", 4, 6, 0.3), (None, 2, 4, 0.2)]
+    )
     industries = contribution.by_industry(rates).where("date >= '2024-11'").select("industry", "pos_yoy", "share")
     assert_rows(industries, [("Food", 20, 0.5), ("Motor", 20, 0.5), ("Food", 0, None)])
     members = contribution.by_dimension(rates).where("date = '2024-12' AND (member IN ('A', 'West') OR member IS NULL)")
-    assert_rows(members.select("dimension", "member", "share"), [("state", "A", 0.65), ("region", "West", 0.75), ("region", None, 0.1)])
+    assert_rows(
+        members.select("dimension", "member", "share"),
+        [("state", "A", 0.65), ("region", "West", 0.75), ("region", None, 0.1)],
+    )
 
 
 def test_half_years_pool_their_months_and_equal_regions_share_a_rank(rates):
-    found = contribution.by_half_year(rates).where("industry = 'Food'").select("period", "region", "share", "region_rank")
+    found = contribution.by_half_year(rates).where("industry = 'Food'").select(
+        "period", "region", "share", "region_rank"
+    )
     second_half = [("2024-H2", "West", 10 / 24, 1), ("2024-H2", "East", 10 / 24, 1), ("2024-H2", None, 4 / 24, 3)]
     assert_rows(found, [("2024-H1", "East", 1, 1), *second_half])
 
@@ -104,7 +112,9 @@ def two_years(spark):
 
 
 def test_momentum_needs_a_base_and_equal_industries_share_a_rank(two_years):
-    assert_rows(trends.industry_momentum(two_years), [(1, 2024, name, 1, 100, 150, -50, 1) for name in ("Food", "Motor")])
+    assert_rows(
+        trends.industry_momentum(two_years), [(1, 2024, name, 1, 100, 150, -50, 1) for name in ("Food", "Motor")]
+    )
 
 
 def test_an_industry_that_comes_or_goes_shifts_the_mix(two_years):
@@ -135,7 +145,9 @@ def test_a_gap_shortens_the_trailing_year(spark):
 
 
 def test_the_impact_of_an_update_an_insert_and_two_withdrawals(spark):
-    levels = levels_of(spark, [("2024-05", "Food", 30), ("2024-05", "Food", 30), ("2024-05", "Motor", 40), ("2024-04", "Food", 1)])
+    levels = levels_of(
+        spark, [("2024-05", "Food", 30), ("2024-05", "Food", 30), ("2024-05", "Motor", 40), ("2024-04", "Food", 1)]
+    )
     feed = [
         revision(9, 1, "2024-05", "Food", 1.0),
         *[revision(2, 1, "2024-05", "Food", 70.0, released=5)] * 2,
@@ -157,9 +169,14 @@ def one_rate_revised(spark):
 
 
 def test_versions_follow_release_time_and_then_id(one_rate_revised):
-    found = revisions.rate_history(one_rate_revised).select("revision_id", "version_no", "valid_to", "is_current", "change_pp")
+    found = revisions.rate_history(one_rate_revised).select(
+        "revision_id", "version_no", "valid_to", "is_current", "change_pp"
+    )
     july, august = NOON + timedelta(days=31), NOON + timedelta(days=62)
-    assert_rows(found, [(7, 1, NOON, False, None), (8, 2, july, False, 2), (1, 3, august, False, None), (2, 4, None, True, None)])
+    assert_rows(
+        found,
+        [(7, 1, NOON, False, None), (8, 2, july, False, 2), (1, 3, august, False, None), (2, 4, None, True, None)],
+    )
 
 
 def test_the_fact_at_each_release(spark, one_rate_revised):
@@ -177,7 +194,16 @@ def test_the_fact_at_each_release(spark, one_rate_revised):
 
 def test_order_lines_give_trends_and_contributions(spark, tmp_path):
     placed = [(1, 1997, 1), (2, 1997, 1), (1, 1998, 1), (2, 1998, 1), (1, 1998, 3)]
-    lines = [(0, 0, 10.0), (1, 0, 50.0), (2, 0, 20.004), (2, 0, 20.004), (3, 0, 100.0), (4, 0, 70.0), (4, 0, None), (4, 1, 9.0)]
+    lines = [
+        (0, 0, 10.0),
+        (1, 0, 50.0),
+        (2, 0, 20.004),
+        (2, 0, 20.004),
+        (3, 0, 100.0),
+        (4, 0, 70.0),
+        (4, 0, None),
+        (4, 1, 9.0),
+    ]
     tables = {
         "lineitem": (lines, "l_orderkey LONG, l_partkey LONG, l_extendedprice DOUBLE"),
         "orders": (

@@ -16,7 +16,7 @@ from tillscope.operators.periods import TRAILING_MONTHS, in_months_of, market_ex
 from tillscope.operators.trends import industry_mix, industry_totals, period_growth
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
-from tillscope.skew import Transform, broadcast_if_small, skew_join, top_rows
+from tillscope.skew import broadcast_if_small, skew_join, top_rows
 from tillscope.storage import materialize
 
 
@@ -36,17 +36,17 @@ def selection_growth(levels: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def contribution_slices(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
+def contribution_slices(rates: DataFrame, views: DataFrame) -> DataFrame:
     """Per view, the contribution mart's rows for its industry and dates. Only those groups are computed."""
-    wanted = _wanted_groups(views, rates, store)
+    wanted = _wanted_groups(views, rates)
     mart = contribution_mart(in_months_of(rates, wanted), only=wanted)
     return skew_join(mart, wanted, PEER_GROUP, "inner").select("view_id", *mart.columns)
 
 
-def state_maps(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
+def state_maps(rates: DataFrame, views: DataFrame) -> DataFrame:
     """Per view, each state's mean rate in the view's last month and industry. Declines stay negative."""
     last_month = month_at("range_end").alias("date")
-    maps = broadcast_if_small(_with_ranges(views, rates).select("view_id", "market_id", last_month, "choice"), store)
+    maps = broadcast_if_small(_with_ranges(views, rates).select("view_id", "market_id", last_month, "choice"))
     return (
         skew_join(in_months_of(rates, maps), maps, MARKET_MONTH, "inner")
         .where((F.col("choice") == ALL_INDUSTRIES) | (F.col("choice") == F.col("industry")))
@@ -69,9 +69,9 @@ def overview_charts(selections: DataFrame, levels: DataFrame, views: DataFrame)
     )
 
 
-def breakdown_charts(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
+def breakdown_charts(rates: DataFrame, views: DataFrame) -> DataFrame:
     """The points of each view's shares of growth: by region, and of the top five against the rest."""
-    wanted = _wanted_groups(views, rates, store)
+    wanted = _wanted_groups(views, rates)
     needed = in_months_of(rates, wanted)
     regions = skew_join(by_region(needed, wanted), wanted, PEER_GROUP, "inner")
     buckets = skew_join(concentration.top_against_rest(needed, wanted), wanted, PEER_GROUP, "inner")
@@ -80,7 +80,7 @@ def breakdown_charts(rates: DataFrame, views: DataFrame, store: Transform = mate
     )
 
 
-def risk_sheets(rates: DataFrame, views: DataFrame, store: Transform = materialize) -> DataFrame:
+def risk_sheets(rates: DataFrame, views: DataFrame) -> DataFrame:
     """The three sheets of each view's risk dashboard, for its industry.
 
     * ``trend``: in every month of the range, the share of the top 5 and of the top 10.
@@ -93,18 +93,28 @@ def risk_sheets(rates: DataFrame, views: DataFrame, store: Transform = materiali
         return skew_join(shares, groups, PEER_GROUP, "inner")
 
     def sheet(rows: DataFrame, name: str, position: Column, label: Column, value: Column) -> DataFrame:
-        figures = position.cast("long").alias("position"), label.cast("string").alias("label"), value.alias("chart_value")
-        return rows.select("view_id", "market_id", "industry", F.lit(name).alias("sheet"), "date", *figures)
+        return rows.select(
+            "view_id",
+            "market_id",
+            "industry",
+            F.lit(name).alias("sheet"),
+            "date",
+            position.cast("long").alias("position"),
+            label.cast("string").alias("label"),
+            value.alias("chart_value"),
+        )
 
-    trend = store(with_shares(_wanted_groups(views, rates, store)))
-    latest = broadcast_if_small(top_rows(trend, ["view_id"], [F.desc("date")], 1, "recency"), store)
+    trend = materialize(with_shares(_wanted_groups(views, rates)))
+    latest = broadcast_if_small(top_rows(trend, ["view_id"], [F.desc("date")], 1, "recency"))
     leaders = concentration.ranked_leaders(growth_panel(in_months_of(rates, latest), latest))
     year_before = month_at(month_index("date") - 12).alias("date")
     prior = with_shares(latest.select("view_id", "market_id", year_before, "industry"))
     compared = latest.join(prior.select("view_id", F.col("top5_share_pct").alias("prior")), "view_id", "left")
     change = settled(F.col("top5_share_pct") - F.col("prior"))
 
-    sizes = [F.struct(F.lit(n).alias("n"), F.col(f"top{n}_share_pct").alias("share")) for n in concentration.TREND_SIZES]
+    sizes = [
+        F.struct(F.lit(n).alias("n"), F.col(f"top{n}_share_pct").alias("share")) for n in concentration.TREND_SIZES
+    ]
     points, snapshots = trend.select("*", F.inline(F.array(*sizes))), skew_join(leaders, latest, PEER_GROUP, "inner")
     return (
         sheet(points, "trend", F.col("n"), F.lit(None), F.col("share"))
@@ -129,13 +139,13 @@ def _is_chosen() -> Column:
     return (or_zero(F.array_size("level_industries")) == 0) | F.array_contains("level_industries", F.col("industry"))
 
 
-def _wanted_groups(views: DataFrame, rates: DataFrame, store: Transform) -> DataFrame:
+def _wanted_groups(views: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per view and month of its range that its market's rates span, with its industry."""
     start = F.greatest("range_start", month_index("earliest_month"))
     end = F.least("range_end", month_index("latest_month"))
-    months = _with_ranges(views, rates).select("*", F.explode(F.when(start <= end, F.sequence(start, end))).alias("month"))
+    months = _with_ranges(views, rates).withColumn("month", F.explode(F.when(start <= end, F.sequence(start, end))))
     groups = months.select("view_id", "market_id", month_at("month").alias("date"), F.col("choice").alias("industry"))
-    return broadcast_if_small(groups, store)
+    return broadcast_if_small(groups)
 
 
 def _with_ranges(views: DataFrame, fact: DataFrame) -> DataFrame:

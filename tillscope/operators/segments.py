@@ -77,7 +77,8 @@ def growth_segments(gaps: DataFrame, count: int = 4, seed: int = 0) -> DataFrame
     best = min(starts, key=lambda start: start.cost)
     numbers = np.argsort(np.argsort([mean[-1] for mean in best.centres], kind="stable")) + 1
     segment = F.get(F.lit(numbers.tolist()), _nearest(axes, "centres", len(numbers))["centre"])
-    return points.withColumn("centres", constant(best.previous, _CENTRES)).select(*gaps.columns, segment.alias("segment"))
+    with_centres = points.withColumn("centres", constant(best.previous, _CENTRES))
+    return with_centres.select(*gaps.columns, segment.alias("segment"))
 
 
 def _seed(points: DataFrame, axes: list[str], count: int, seed: int) -> list[_Start]:
@@ -87,8 +88,8 @@ def _seed(points: DataFrame, axes: list[str], count: int, seed: int) -> list[_St
         weight = _nearest(axes, "centres", known)["distance"] if known else F.lit(1.0)
         # Of exponential waiting times with these rates, the shortest is a weighted draw.
         uniform = (F.shiftrightunsigned(F.xxhash64(*points.columns, "start", F.lit([seed, known])), 11) + 0.5) / 2**53
-        entries = _for_each(points, starts).withColumn("wait", F.try_divide(-F.log(uniform), weight)).dropna(subset="wait")
-        drawn = entries.groupBy("start").agg(*[F.min_by(axis, "wait") for axis in axes]).collect()
+        entries = _for_each(points, starts).withColumn("wait", F.try_divide(-F.log(uniform), weight))
+        drawn = entries.dropna(subset="wait").groupBy("start").agg(*[F.min_by(axis, "wait") for axis in axes]).collect()
         if not drawn:
             break
         starts = [_Start([*starts[number].centres, point]) for number, *point in sorted(drawn)]

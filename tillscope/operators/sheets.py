@@ -19,13 +19,38 @@ _CODE_COLUMN, _LABEL_COLUMN, _FIRST_VALUE_COLUMN = 0, 1, 2
 _ROWS_FROM_HEADER_TO_DATA = 2
 
 
-def sheet_headers(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+def sheet_layouts(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+    """Per sheet with a header: ``header_row``, and in ``months`` the number and month of each month column.
+
+    A job that needs both the rows and the faults of its sheets stores this once and passes it as ``layouts``.
+    """
+    key, text = _sheet_key(cells), F.col("cell_text")
+    mentions_january = text.rlike("(?i)jan")
+    mentions_year = (F.col("col_no") >= _FIRST_VALUE_COLUMN) & text.contains(F.col("sheet"))
+    month = F.struct("col_no", parse_month_label(text).alias("date"))
+    return (
+        _year_sheets(cells, window)
+        .where(mentions_year | mentions_january)
+        .groupBy(*key, "row_no")
+        .agg(
+            F.bool_or(mentions_january).alias("mentions_january"),
+            F.collect_list(F.when(mentions_year, month)).alias("months"),
+        )
+        .where("mentions_january")
+        .groupBy(*key)
+        .agg(F.min("row_no").alias("header_row"), F.min_by("months", "row_no").alias("months"))
+    )
+
+
+def sheet_headers(
+    cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW, layouts: DataFrame | None = None
+) -> DataFrame:
     """Per year sheet: its header row, its month columns, the labels that a load would lose, its status."""
     month_count = or_zero(F.array_size("months"))
     unparsed_count = or_zero(F.array_size(F.filter("months", lambda month: month["date"].isNull())))
     key = _sheet_key(cells)
     every_sheet = _year_sheets(cells, window).select(*key).distinct()
-    return every_sheet.join(_layouts(cells, window), key, "left").select(
+    return every_sheet.join(layouts or sheet_layouts(cells, window), key, "left").select(
         *key,
         "header_row",
         month_count.cast("long").alias("month_columns"),
@@ -37,12 +62,14 @@ def sheet_headers(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Dat
     )
 
 
-def faulty_sheets(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+def faulty_sheets(
+    cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW, layouts: DataFrame | None = None
+) -> DataFrame:
     """The year sheets that give no rows because they lack a header or month columns."""
-    return sheet_headers(cells, window).where(F.col("status") != "ok").select(*_sheet_key(cells), "status")
+    return sheet_headers(cells, window, layouts).where(F.col("status") != "ok").select(*_sheet_key(cells), "status")
 
 
-def sheet_lines(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
+def sheet_lines(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW, layouts: DataFrame | None = None) -> DataFrame:
     """The coded rows below the header that have a number in some month column, as one row each."""
     key, column, text = _sheet_key(cells), F.col("col_no"), F.col("cell_text")
     rows = (
@@ -61,7 +88,8 @@ def sheet_lines(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataF
         "months", lambda month: parse_number(F.try_element_at("texts", month["col_no"])).isNotNull()
     )
     below_header = F.col("row_no") >= F.col("header_row") + _ROWS_FROM_HEADER_TO_DATA
-    return skew_join(rows, _layouts(cells, window).hint("shuffle_hash"), key).where(below_header & has_number)
+    layouts = layouts or sheet_layouts(cells, window)
+    return skew_join(rows, layouts.hint("shuffle_hash"), key).where(below_header & has_number)
 
 
 def sheet_values(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> DataFrame:
@@ -72,14 +100,18 @@ def sheet_values(cells: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Data
 
 
 def sheet_levels(
-    cells: DataFrame, crosswalk: DataFrame, window: MonthRange = ANALYSIS_WINDOW, only_lines: Column | None = None
+    cells: DataFrame,
+    crosswalk: DataFrame,
+    window: MonthRange = ANALYSIS_WINDOW,
+    only_lines: Column | None = None,
+    layouts: DataFrame | None = None,
 ) -> DataFrame:
     """Sales per sheet, month and industry; zero where all of an industry's values are suppressed.
 
     Every coded line counts, parent and child codes alike. :func:`double_counting` measures the effect,
     and ``only_lines``, a condition on ``naics``, ``kind_of_business`` or ``row_no``, can avoid it.
     """
-    lines = sheet_lines(cells, window)
+    lines = sheet_lines(cells, window, layouts)
     if only_lines is not None:
         lines = lines.where(only_lines)
     values = _by_month(_with_industry(lines, crosswalk)).where(F.col("date").isNotNull())
@@ -124,26 +156,6 @@ def _year_sheets(cells: DataFrame, window: MonthRange) -> DataFrame:
     return cells.where(F.col("sheet").isin([str(year) for year in window.years]))
 
 
-def _layouts(cells: DataFrame, window: MonthRange) -> DataFrame:
-    """Per sheet with a header: ``header_row``, and in ``months`` the number and month of each month column."""
-    key, text = _sheet_key(cells), F.col("cell_text")
-    mentions_january = text.rlike("(?i)jan")
-    mentions_year = (F.col("col_no") >= _FIRST_VALUE_COLUMN) & text.contains(F.col("sheet"))
-    month = F.struct("col_no", parse_month_label(text).alias("date"))
-    return (
-        _year_sheets(cells, window)
-        .where(mentions_year | mentions_january)
-        .groupBy(*key, "row_no")
-        .agg(
-            F.bool_or(mentions_january).alias("mentions_january"),
-            F.collect_list(F.when(mentions_year, month)).alias("months"),
-        )
-        .where("mentions_january")
-        .groupBy(*key)
-        .agg(F.min("row_no").alias("header_row"), F.min_by("months", "row_no").alias("months"))
-    )
-
-
 def _primary_lines(lines: DataFrame, key: list[str]) -> DataFrame:
     """The ``row_no`` of each primary line, with ``is_primary`` set."""
     code = F.col("code")

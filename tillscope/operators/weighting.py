@@ -22,7 +22,9 @@ def weighted_contribution(rates: DataFrame, sales: DataFrame) -> DataFrame:
     or without sales above zero. ``All Industries`` adds up a state's industries before the floor at
     zero, so there declines offset growth. ``shift_pp`` is what weighting changes, in percentage points.
     """
-    keys = rates.groupBy(*RATE_KEY).agg(F.avg("yoy_pct").alias("rate"), F.sum(positive_part("yoy_pct")).alias("pos_yoy"))
+    keys = rates.groupBy(*RATE_KEY).agg(
+        F.avg("yoy_pct").alias("rate"), F.sum(positive_part("yoy_pct")).alias("pos_yoy")
+    )
     weights = sales.where("sales_amount > 0").select(*RATE_SERIES, "year", "sales_amount").distinct()
     by_industry = skew_join(keys.withColumn("year", year_of("date") - 1), weights, [*RATE_SERIES, "year"]).select(
         *RATE_KEY,

@@ -66,7 +66,7 @@ def series_means(
 ) -> DataFrame:
     """Per state, industry and twelve months, an array with each month's mean over the industry's codes.
 
-    There are no state sales to weight the mean with. Lines without an industry drop out. Twelve months
+    There are no sales by code to weight the mean with. Lines without an industry drop out. Twelve months
     to a row means a twelfth of the rows to hash and shuffle, and an aggregate of the same width however
     long the window is. :func:`with_regions` and :func:`monthly_rates` then give the rows of the fact.
 

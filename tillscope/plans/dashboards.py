@@ -5,28 +5,27 @@ from pyspark.sql import DataFrame
 from tillscope.operators import dashboards
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_table
-from tillscope.storage import staging
+from tillscope.storage import publishing_job
 
 
+@publishing_job()
 def publish_dashboards(levels: DataFrame, rates: DataFrame, views: DataFrame, output_dir: str) -> DataFrame:
     """Publish the overview, breakdown and risk dashboards of all views, replacing earlier ones.
 
     ``selection_growth``, ``state_growth_map`` and ``risk_dashboard`` are tables of their own. The other
     sheets share the table ``dashboard_charts``, which is returned.
     """
-    spark = levels.sparkSession
-    with staging(spark) as stage:
 
-        def publish_charts() -> DataFrame:
-            selections = publish_table(dashboards.selection_growth(levels, views), output_dir, "selection_growth")
-            overview = dashboards.overview_charts(selections, levels, views)
-            charts = overview.unionByName(dashboards.breakdown_charts(rates, views, stage))
-            return publish_table(charts, output_dir, "dashboard_charts")
+    def publish_charts() -> DataFrame:
+        selections = publish_table(dashboards.selection_growth(levels, views), output_dir, "selection_growth")
+        overview = dashboards.overview_charts(selections, levels, views)
+        charts = overview.unionByName(dashboards.breakdown_charts(rates, views))
+        return publish_table(charts, output_dir, "dashboard_charts")
 
-        charts, *_ = run_together(
-            spark,
-            publish_charts,
-            lambda: publish_table(dashboards.state_maps(rates, views, stage), output_dir, "state_growth_map"),
-            lambda: publish_table(dashboards.risk_sheets(rates, views, stage), output_dir, "risk_dashboard"),
-        )
+    charts, *_ = run_together(
+        levels.sparkSession,
+        publish_charts,
+        lambda: publish_table(dashboards.state_maps(rates, views), output_dir, "state_growth_map"),
+        lambda: publish_table(dashboards.risk_sheets(rates, views), output_dir, "risk_dashboard"),
+    )
     return charts

@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from tillscope import schemas
 from tillscope.operators.long_levels import long_levels
-from tillscope.operators.sheets import faulty_sheets, sheet_levels
+from tillscope.operators.sheets import faulty_sheets, sheet_layouts, sheet_levels
 from tillscope.operators.wide_rates import monthly_rates, series_means, with_regions
 from tillscope.plans.scans import publish_reconciliation
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sinks.publish import publish_table, report_issues, write_csv
-from tillscope.skew import Transform, broadcast_if_small, skew_join, sorted_evenly
+from tillscope.skew import Transform, broadcast_if_small, skew_join
 from tillscope.sources.landing import Landing, read_landing
 from tillscope.sources.long_csv import read_long_lines, unusable_long_files
 from tillscope.sources.wide_csv import market_layouts, read_wide_lines, unusable_markets
@@ -41,30 +41,42 @@ class LoadedFacts:
     report: DataFrame
 
 
-def levels_from_files(
-    files: DataFrame, unpacked: DataFrame, crosswalk: DataFrame, window: MonthRange
-) -> DataFrame:
-    """The levels fact, with the ``file_id`` of each row. ``unpacked`` holds the cells of the workbooks.
-
-    Files are not merged. A key that several of them give is repeated, for validation to find.
-    """
-    columns = ["file_id", *schemas.LEVEL_KEY, "sales_amount"]
-    from_sheets = sheet_levels(unpacked, crosswalk, window).select(*columns)
-    from_lines = long_levels(read_long_lines(files), crosswalk).select(*columns)
-    return from_sheets.unionByName(from_lines).dropna().where(window.contains(F.col("date")))
-
-
-def level_file_issues(files: DataFrame, unpacked: DataFrame, window: MonthRange) -> DataFrame:
-    """The level files and sheets that give no rows, each with its ``issue`` and a ``detail``."""
-    workbooks = unreadable_workbooks(unpacked).withColumnRenamed("error", "detail")
-    sheets = faulty_sheets(unpacked, window).withColumnRenamed("status", "detail")
-    others = unusable_long_files(files).withColumn("detail", F.lit("no date or no value column"))
-    return (
-        sheets.withColumn("issue", F.lit("bad_sheet"))
-        .unionByName(workbooks.withColumn("issue", F.lit("bad_workbook")), allowMissingColumns=True)
-        .unionByName(others.withColumn("issue", F.lit("skipped_file")), allowMissingColumns=True)
-        .select("market_id", "file_id", "file_name", "sheet", "issue", "detail")
-    )
+@dataclass(frozen=True)
+class OpenedLevelFiles:
+    """Level files with what several steps need of their workbooks, the cells and sheet layouts, stored once."""
+
+    files: DataFrame
+    cells: DataFrame
+    layouts: DataFrame
+    window: MonthRange
+
+    @classmethod
+    def of(cls, files: DataFrame, window: MonthRange, stage: Transform) -> "OpenedLevelFiles":
+        """Unpack the workbooks among some files."""
+        cells = stage(unpack_workbooks(files, window))
+        return cls(files, cells, stage(sheet_layouts(cells, window)), window)
+
+    def levels(self, crosswalk: DataFrame) -> DataFrame:
+        """The levels fact, with the ``file_id`` of each row.
+
+        Files are not merged. A key that several of them give is repeated, for validation to find.
+        """
+        columns = ["file_id", *schemas.LEVEL_KEY, "sales_amount"]
+        from_sheets = sheet_levels(self.cells, crosswalk, self.window, layouts=self.layouts).select(*columns)
+        from_lines = long_levels(read_long_lines(self.files), crosswalk).select(*columns)
+        return from_sheets.unionByName(from_lines).dropna().where(self.window.contains(F.col("date")))
+
+    def issues(self) -> DataFrame:
+        """The files and sheets that give no rows, each with its ``issue`` and a ``detail``."""
+        workbooks = unreadable_workbooks(self.cells).withColumnRenamed("error", "detail")
+        sheets = faulty_sheets(self.cells, self.window, self.layouts).withColumnRenamed("status", "detail")
+        others = unusable_long_files(self.files).withColumn("detail", F.lit("no date or no value column"))
+        return (
+            sheets.withColumn("issue", F.lit("bad_sheet"))
+            .unionByName(workbooks.withColumn("issue", F.lit("bad_workbook")), allowMissingColumns=True)
+            .unionByName(others.withColumn("issue", F.lit("skipped_file")), allowMissingColumns=True)
+            .select("market_id", "file_id", "file_name", "sheet", "issue", "detail")
+        )
 
 
 def rate_series_from_files(
@@ -79,12 +91,11 @@ def publish_levels_fact(
 ) -> DataFrame:
     """Publish the levels fact from whatever can be read, and list the rest in ``level_file_issues``."""
     with staging(files.sparkSession) as stage:
-        unpacked = stage(unpack_workbooks(files, window))
-        fact = levels_from_files(files, unpacked, crosswalk, window)
+        opened = OpenedLevelFiles.of(files, window, stage)
         stored, _ = run_together(
             files.sparkSession,
-            lambda: _publish_fact(fact, output_dir, schemas.LEVELS_FACT_NAME),
-            lambda: report_issues(level_file_issues(files, unpacked, window), output_dir, "level_file_issues"),
+            lambda: _publish_fact(opened.levels(crosswalk), output_dir, schemas.LEVELS_FACT_NAME),
+            lambda: report_issues(opened.issues(), output_dir, "level_file_issues"),
         )
     return stored
 
@@ -140,14 +151,11 @@ def load_facts(
 
 def _stage_levels(landing: Landing, window: MonthRange, stage: Transform) -> list[DataFrame]:
     """The level rows of all markets, the issues of their files, and the cells of their workbooks."""
-    files = landing.level_files
-    unpacked = stage(unpack_workbooks(files, window))
+    opened = OpenedLevelFiles.of(landing.level_files, window, stage)
     levels, issues = run_together(
-        files.sparkSession,
-        lambda: stage(levels_from_files(files, unpacked, landing.crosswalk, window)),
-        lambda: stage(level_file_issues(files, unpacked, window)),
+        opened.files.sparkSession, lambda: stage(opened.levels(landing.crosswalk)), lambda: stage(opened.issues())
     )
-    return [levels, issues, unpacked]
+    return [levels, issues, opened.cells]
 
 
 def _stage_rates(landing: Landing, window: MonthRange, stage: Transform) -> list[DataFrame]:
@@ -188,9 +196,10 @@ def _load_report(markets: DataFrame, levels: DataFrame, rates: DataFrame) -> Dat
 
 
 def _publish_series(series: DataFrame, output_dir: str, window: MonthRange) -> DataFrame:
-    """Publish the rates fact with each market's rows together, so that later sums combine before a shuffle."""
-    # Sorting is cheap here, while a row still holds twelve months.
-    rates = monthly_rates(sorted_evenly(series, schemas.MARKET_STATE), window)
+    """Publish the rates fact clustered by month and market, so that a filter on either skips most of it."""
+    # The shuffle is cheap here, while a row still holds twelve months.
+    by_year = series.repartitionByRange("start", *schemas.MARKET_STATE)
+    rates = monthly_rates(by_year, window).sortWithinPartitions(*schemas.MARKET_MONTH)
     return _publish_fact(rates, output_dir, schemas.RATES_FACT_NAME)
 
 

@@ -8,18 +8,17 @@ from tillscope.operators.trends import market_trends
 from tillscope.session import run_together
 from tillscope.sinks.publish import publish_in_order
 from tillscope.skew import sorted_evenly
+from tillscope.storage import publishing_job
 
 
-def ordered_trends_mart(levels: DataFrame) -> DataFrame:
-    """The trends mart in the order in which it is published."""
-    return sorted_evenly(market_trends(levels), schemas.LEVEL_KEY)
-
-
+@publishing_job()
 def publish_trends_mart(levels: DataFrame, output_dir: str) -> DataFrame:
     """Publish the trends mart, each market's rows ordered by month and industry."""
-    return publish_in_order(ordered_trends_mart(levels), output_dir, schemas.TRENDS_MART_NAME)
+    mart = sorted_evenly(market_trends(levels), schemas.LEVEL_KEY)
+    return publish_in_order(mart, output_dir, schemas.TRENDS_MART_NAME)
 
 
+@publishing_job()
 def publish_contribution_mart(rates: DataFrame, output_dir: str) -> DataFrame:
     """Publish the contribution mart, each market's rows ordered by month, industry and state."""
     mart = contribution_mart(rates, in_order=True)

@@ -20,7 +20,7 @@ from tillscope.operators.trends import market_trends
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH, RATE_KEY
 from tillscope.sinks.revisable_table import RevisableTable
 from tillscope.skew import broadcast_if_small, skew_join
-from tillscope.storage import staging
+from tillscope.storage import publishing_job, staging
 
 
 def revisable_copy(fact: DataFrame, schema: str, key: list[str], folder: str) -> RevisableTable:
@@ -46,6 +46,7 @@ def merge_rate_revisions(
     return table.read()
 
 
+@publishing_job()
 def refresh_trends_mart(
     levels: DataFrame, revisions: DataFrame, folder: str, since: datetime | None = None
 ) -> DataFrame:
@@ -78,10 +79,11 @@ def refresh_contribution_mart(
     """
     mart = RevisableTable(rates.sparkSession, folder, schemas.CONTRIBUTION_MART, MARKET_MONTH)
     if not mart.is_seeded():
-        mart.seed(contribution_mart(rates))
+        with publishing_job():
+            mart.seed(contribution_mart(rates))
     touched = broadcast_if_small(_received(revisions, since).select(*MARKET_MONTH).distinct())
     winners = winning_revisions(_competing(revisions, MARKET_MONTH, since), RATE_KEY)
-    with staging(revisions.sparkSession) as stage:
+    with publishing_job(), staging(revisions.sparkSession) as stage:
         revised = stage(apply_winners(in_market_months(rates, touched), winners, RATE_KEY))
         mart.replace(touched, contribution_mart(revised))
     return in_market_months(mart.read(), touched)

@@ -13,9 +13,10 @@ from tillscope.sources.landing import Landing
 from tillscope.sources.long_csv import read_long_lines
 from tillscope.sources.wide_csv import market_layouts, read_wide_cells, unusable_markets
 from tillscope.sources.workbooks import filled_cells, unpack_workbooks, unreadable_workbooks
-from tillscope.storage import materialize, staging
+from tillscope.storage import materialize, publishing_job, staging
 
 
+@publishing_job()
 def publish_manifest(level_files: DataFrame, rate_files: DataFrame, output_dir: str) -> DataFrame:
     """Publish the audit table of landed files. A feed without any file means that delivery is broken."""
     for feed, files in {"levels": level_files, "rates": rate_files}.items():

@@ -10,8 +10,15 @@ WITH amounts AS (
     GROUP BY market_id, industry, date, sales_amount
 ),
 bands AS (
-    SELECT market_id, industry, date, band, (sum(size) OVER series) - size AS before_band, first(lowest) OVER series AS base
-    FROM (SELECT market_id, industry, date, band, sum(copies) AS size, min(sales_amount) AS lowest FROM amounts GROUP BY ALL)
+    SELECT
+        market_id, industry, date, band,
+        (sum(size) OVER series) - size AS before_band,
+        first(lowest) OVER series AS base
+    FROM (
+        SELECT market_id, industry, date, band, sum(copies) AS size, min(sales_amount) AS lowest
+        FROM amounts
+        GROUP BY ALL
+    )
     WINDOW series AS (PARTITION BY market_id, industry ORDER BY date, band)
 ),
 -- Copies are dealt out in runs of 10,000.
@@ -19,7 +26,9 @@ runs AS (
     SELECT /*+ REPARTITION(market_id, industry, date, sales_amount, first_copy) */
         *, explode(sequence(1, copies, 10000)) AS first_copy
     FROM (
-        SELECT *, sum(copies) OVER (PARTITION BY market_id, industry, date, band ORDER BY sales_amount) - copies AS in_band
+        SELECT
+            *,
+            sum(copies) OVER (PARTITION BY market_id, industry, date, band ORDER BY sales_amount) - copies AS in_band
         FROM amounts
     )
     JOIN bands USING (market_id, industry, date, band)

@@ -96,7 +96,8 @@ YEARLY_GAPS = """
 
 WEIGHTED_SHARES = f"""
     WITH single AS (
-        SELECT market_id, date, state, industry, if(rate IS NOT NULL AND sales_amount > 0, sales_amount, NULL) AS weight,
+        SELECT market_id, date, state, industry,
+            if(rate IS NOT NULL AND sales_amount > 0, sales_amount, NULL) AS weight,
             weight * rate / 100 AS growth
         FROM (
             SELECT market_id, date, state, industry, date[:4]::INT - 1 AS year, avg(yoy_pct) AS rate
@@ -112,7 +113,8 @@ WEIGHTED_SHARES = f"""
     )
     SELECT *, round(100 * (weighted_share - unweighted_share), 9) AS shift_pp
     FROM (
-        SELECT *, greatest(weighted_growth, 0) / nullif(sum(greatest(weighted_growth, 0)) OVER peers, 0) AS weighted_share
+        SELECT *,
+            greatest(weighted_growth, 0) / nullif(sum(greatest(weighted_growth, 0)) OVER peers, 0) AS weighted_share
         FROM weighted
         WINDOW peers AS (PARTITION BY market_id, date, industry)
     )

@@ -79,6 +79,11 @@ def broadcast_if_small(frame: DataFrame, store: Transform = materialize) -> Data
     return stored.hint("broadcast" if stored.count() <= max_task_rows(frame.sparkSession) else "merge")
 
 
+def already_stored(frame: DataFrame) -> DataFrame:
+    """The ``store`` of :func:`broadcast_if_small` for a side that is cheap to read again."""
+    return frame
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal out a scan of few but costly rows that would leave cores idle. Others stay as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -7,10 +7,11 @@ whole decides which columns hold the state, the code and the months.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import evaluated_once
 from tillscope.functions.months import parse_period_code
 from tillscope.functions.numbers import parse_number
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
-from tillscope.skew import skew_join
+from tillscope.skew import already_stored, broadcast_if_small, skew_join, spread
 from tillscope.sources import csv_files
 from tillscope.sources.csv_files import data_lines, field_at, header_names, position_of
 
@@ -102,17 +103,14 @@ def read_wide_lines(files: DataFrame, layouts: DataFrame, window: MonthRange = A
 
 
 def _lines(files: DataFrame, layouts: DataFrame, *per_file: Column) -> DataFrame:
-    """Data lines with ``state`` and ``naics``. The ``per_file`` columns are computed once per file."""
-    # Only headers meet the layouts by market. Contents move by file, which no market can skew.
-    headers = files.select("file_id", "market_id", header_names().alias("header"))
-    located = skew_join(headers, layouts.where(F.col("error").isNull()), ["market_id"], "inner").select(
-        "file_id",
-        position_of(F.col("state_column")).alias("state_at"),
-        position_of(F.col("code_column")).alias("code_at"),
-        *per_file,
+    """Data lines with ``state`` and ``naics``. The ``per_file`` columns are computed once per file.
+
+    ``layouts`` is a stored table. As long as it can be broadcast, the files' bytes stay where they are read.
+    """
+    usable = broadcast_if_small(layouts.where(F.col("error").isNull()), already_stored)
+    located = skew_join(spread(files, "file_id"), usable, ["market_id"], "inner").select(
+        "*", evaluated_once(header_names()).alias("header")
     )
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    contents = files.select("file_id", "market_id", "content").repartition(tasks, "file_id")
-    lines = data_lines(contents.join(located.hint("shuffle_hash"), "file_id"))
+    positions = [position_of(F.col(f"{role}_column")).alias(f"{role}_at") for role in ("state", "code")]
+    lines = data_lines(located.select("file_id", "market_id", "content", *positions, *per_file))
     return lines.withColumns({"state": field_at("state_at"), "naics": field_at("code_at")})

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from tillscope.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_NAME = f"run-{uuid.uuid4().hex}"
+_JOB_CLEANUP: ContextVar[ExitStack | None] = ContextVar("job_cleanup", default=None)
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -66,54 +70,73 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. A local session without the setting uses its warehouse."""
+    """The folder that every executor can reach.
+
+    Only a local session may do without the setting. It gets a folder in its warehouse until it ends.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return spark.conf.get("spark.sql.warehouse.dir")
+    return _temporary(spark, join_path(spark.conf.get("spark.sql.warehouse.dir"), _RUN_NAME), None)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path inside the shared folder. What is written there lasts until the application ends."""
-    path = join_path(shared_folder(spark), "tillscope", f"{purpose}-{uuid.uuid4().hex}")
+    """A path inside the shared folder that no other run uses."""
+    return join_path(shared_folder(spark), "tillscope", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def working_folder(spark: SparkSession, cleanup: ExitStack | None = None) -> str:
+    """A new path that is removed with ``cleanup``, or else after the :func:`publishing_job` or the application."""
+    return join_path(_temporary(spark, fresh_folder(spark, "work"), cleanup or _JOB_CLEANUP.get()), "data")
+
+
+def _temporary(spark: SparkSession, path: str, cleanup: ExitStack | None) -> str:
+    """Create a folder under a name that this run has drawn, and arrange for its removal."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return join_path(path, "data")
+    if cleanup is None:
+        file_system.deleteOnExit(location)
+    else:
+        cleanup.callback(file_system.delete, location, True)
+    return path
+
+
+@contextmanager
+def publishing_job() -> Iterator[None]:
+    """Marks a job that publishes all its results, so that the working tables of its operators can go when it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_JOB_CLEANUP.reset, _JOB_CLEANUP.set(cleanup))
+        yield
 
 
 def materialize(frame: DataFrame, compression: str = "snappy") -> DataFrame:
-    """Compute a frame once into a working table that lasts until the application ends.
+    """Compute a frame once into a table in a :func:`working_folder`.
 
     The result has no lineage to replay, so it stays the same when executors are lost.
     """
-    return write_new(frame, fresh_folder(frame.sparkSession, "work"), compression)
+    return write_new(frame, working_folder(frame.sparkSession), compression)
 
 
 @contextmanager
 def staging(spark: SparkSession, compression: str = "snappy") -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like :func:`materialize` whose working tables last only as long as the ``with`` block.
-
-    Each table gets a new folder of its own, and only those folders are removed.
-    """
+    """A function like :func:`materialize` whose working tables last only as long as the ``with`` block."""
     with ExitStack() as cleanup:
 
         def stage(frame: DataFrame) -> DataFrame:
-            path = fresh_folder(spark, "work")
-            file_system, location = _locate(spark, path)
-            cleanup.callback(file_system.cancelDeleteOnExit, location.getParent())
-            cleanup.callback(file_system.delete, location.getParent(), True)
-            return write_new(frame, path, compression)
+            # A micro-batch belongs to its stream's session. Its stored copy should belong to the caller's.
+            return write_new(frame, working_folder(spark, cleanup), compression, reader=spark)
 
         yield stage
 
 
-def write_new(frame: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+def write_new(
+    frame: DataFrame, path: str, compression: str = "snappy", reader: SparkSession | None = None
+) -> DataFrame:
     """Write a frame to a Parquet folder that does not exist yet, and read it back."""
     frame.write.mode("errorifexists").parquet(path, compression=compression)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

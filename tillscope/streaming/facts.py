@@ -4,18 +4,16 @@ Nothing is ever too late to count, so no watermark is set and the state holds on
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillscope import schemas
 from tillscope.operators.revisions import winning_revisions
 from tillscope.operators.wide_rates import monthly_rates, series_means, table_lines, with_regions
-from tillscope.plans.facts import level_file_issues, levels_from_files
+from tillscope.plans.facts import OpenedLevelFiles
 from tillscope.plans.refresh import revisable_copy, store_winners
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sinks.publish import report_issues
 from tillscope.sinks.revisable_table import RevisableTable
-from tillscope.sources.workbooks import unpack_workbooks
 from tillscope.storage import join_path, make_folder, staging
 from tillscope.streaming.job import StreamJob, start_stream, start_upserts
 
@@ -36,9 +34,8 @@ def load_level_files(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with staging(spark) as stage:
-            unpacked = stage(unpack_workbooks(batch, window))
-            rows = levels_from_files(batch, unpacked, crosswalk, window)
-            issues = level_file_issues(batch, unpacked, window)
+            opened = OpenedLevelFiles.of(batch, window, stage)
+            rows, issues = opened.levels(crosswalk), opened.issues()
             run_together(
                 spark,
                 lambda: rows.write.mode("overwrite").parquet(join_path(fact_path, f"batch={batch_id}")),
