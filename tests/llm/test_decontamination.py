@@ -48,7 +48,15 @@ def test_no_leak_is_missed_at_any_size_however_near_the_threshold(spark, thresho
 
 def test_awkward_documents_and_items(spark):
     question = "What is the capital of the state of Ohio?"
-    items = [(1, question), (1, question), (2, question.upper()), (3, None), (4, "?!"), (5, "blue whale"), (None, prose(20, 2))]
+    items = [
+        (1, question),
+        (1, question),
+        (2, question.upper()),
+        (3, None),
+        (4, "?!"),
+        (5, "blue whale"),
+        (None, prose(20, 2)),
+    ]
     rows = awkward_rows() + [
         (20, f"{prose(5_000, 9)} “WHAT is\nthe capital—of the state of OHIO” {prose(5_000, 8)}"),
         (21, "A blue, whale."),

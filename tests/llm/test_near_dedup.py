@@ -79,9 +79,13 @@ def test_a_long_shuffled_path_is_one_component(spark):
 
 
 def test_awkward_rows(spark):
-    rows = awkward_rows() + [(20, "Two Words"), (21, "two\n words"), (22, "five words make a tie"), (23, "É"), (24, "é")]
+    rows = awkward_rows() + [
+        (20, "Two Words"), (21, "two\n words"), (22, "five words make a tie"), (23, "É"), (24, "é")
+    ]
     expected = with_components([(doc_id, simhash(text)) for doc_id, text in answered(rows)])
-    assert_rows(near_duplicates(documents(spark, rows)), [(doc_id, signed(code), root) for doc_id, code, root in expected])
+    assert_rows(
+        near_duplicates(documents(spark, rows)), [(doc_id, signed(code), root) for doc_id, code, root in expected]
+    )
 
 
 def test_an_empty_table(spark):

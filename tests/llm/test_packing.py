@@ -39,7 +39,8 @@ def plain_best_fit(lengths, limits, weights, term):
 
 
 @pytest.mark.parametrize(
-    "rule, term", [(residual_norm, lambda have, need: (have - need) ** 2), (dot_product, lambda have, need: have * need)]
+    "rule, term",
+    [(residual_norm, lambda have, need: (have - need) ** 2), (dot_product, lambda have, need: have * need)],
 )
 @pytest.mark.parametrize("limits", [(128, 64, 16_384), (128, 2, 16_384), (128, 8, 4_096)])
 def test_each_piece_takes_the_best_sequence_that_meets_every_capacity(rule, term, limits):
@@ -74,7 +75,7 @@ def test_an_empty_table(spark):
     assert queries.packing_layout(documents(spark, [])).collect() == []
 
 
-def test_the_query_leaves_no_gaps_and_needs_hardly_more_sequences_than_the_tokens_fill(spark, sample_folder, sample_rows):
+def test_the_query_leaves_no_gaps_and_wastes_hardly_a_sequence(spark, sample_folder, sample_rows):
     found = rows_of(queries.packed_pieces(spark, sample_folder))
     assert_rows([row[:5] for row in found], [(*row, zlib.crc32(ids)) for *row, ids in pieces_of(sample_rows, 2048)])
     filled = defaultdict(int)

@@ -50,7 +50,9 @@ def test_a_small_sample_is_enough_and_awkward_rows_all_get_a_verdict(spark):
     assert not any(kept[doc_id] for doc_id in [-5, 0, 1, 8, *dict(spoiled)])
 
 
-@pytest.mark.parametrize("clean, spoiled, abusive", [(0, 0, 0), (1, 0, 0), (40, 0, 0), (1, 4, 0), (0, 8, 0), (200, 1, 1)])
+@pytest.mark.parametrize(
+    "clean, spoiled, abusive", [(0, 0, 0), (1, 0, 0), (40, 0, 0), (1, 4, 0), (0, 8, 0), (200, 1, 1)]
+)
 def test_no_share_of_bad_documents_is_assumed(spark, clean, spoiled, abusive):
     good_rows = [(n, prose(80 + n, n)) for n in range(clean)]
     bad_texts = [*map(junk, range(spoiled)), *map(abuse, range(500, 500 + abusive))]

@@ -22,7 +22,9 @@ def brute_force(rows, window):
         for start in range(len(words) - window + 1):
             first.setdefault(tuple(words[start : start + window]), doc_id)
     for doc_id, words in split:
-        starts = [start for start in range(len(words) - window + 1) if first[tuple(words[start : start + window])] < doc_id]
+        starts = [
+            start for start in range(len(words) - window + 1) if first[tuple(words[start : start + window])] < doc_id
+        ]
         gone = {start + step for start in starts for step in range(window)}
         runs = [list(run) for is_gone, run in groupby(range(len(words)), gone.__contains__) if is_gone]
         kept = " ".join(word for place, word in enumerate(words) if place not in gone)
@@ -69,7 +71,9 @@ def test_only_later_documents_lose_a_passage_of_a_whole_window(spark):
 
 def test_awkward_rows_and_a_hot_passage_over_many_blocks_and_shards(spark):
     hot = prose(64, 10)
-    rows = awkward_rows() + [(100 + n, f"{prose(n % 70, n + 100)} {hot * (n % 3 == 0)} {prose(55, n % 40)}") for n in range(200)]
+    rows = awkward_rows() + [
+        (100 + n, f"{prose(n % 70, n + 100)} {hot * (n % 3 == 0)} {prose(55, n % 40)}") for n in range(200)
+    ]
     assert_rows(remove_repeats(documents(spark, rows), block_bytes=20_000), brute_force(rows, 50))
 
 

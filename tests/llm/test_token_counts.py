@@ -51,4 +51,6 @@ def test_small_tables(spark, full_count, rows):
 
 
 def test_the_query_on_the_sample(spark, full_count, sample_folder, sample_rows):
-    assert_rows(queries.token_counts(spark, sample_folder), [(doc_id, full_count(text)) for doc_id, text in sample_rows])
+    assert_rows(
+        queries.token_counts(spark, sample_folder), [(doc_id, full_count(text)) for doc_id, text in sample_rows]
+    )

@@ -71,7 +71,9 @@ def test_awkward_rows_come_back_from_many_files(spark, tmp_path, configure):
 
     files = [path.read_bytes() for path in sorted((folder / "tokens").glob("part-*"))]
     assert len(files) > 8
-    assert [doc_id for data in files for ids, _, _ in decode_file(data) for doc_id in ids] == [row[0] for row in expected]
+    assert [doc_id for data in files for ids, _, _ in decode_file(data) for doc_id in ids] == [
+        row[0] for row in expected
+    ]
     assert sum(map(len, files)) < 1.5 * sum(row[2] for row in expected)
 
     counts = Counter(np.frombuffer(b"".join(row[3] for row in expected), "<u4").tolist())

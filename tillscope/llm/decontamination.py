@@ -104,7 +104,8 @@ class LeakRule:
         for part in slices(batches):
             found, sizes = np.array(list(map(self._overlap, part["words"].to_pylist(), part["text"].to_pylist()))).T
             is_leak = sizes - found <= [self._may_lack(size) for size in sizes]
-            yield part.select(["doc_id", "item_id"]).append_column("containment", pa.array(found / sizes)).filter(is_leak)
+            pairs = part.select(["doc_id", "item_id"]).append_column("containment", pa.array(found / sizes))
+            yield pairs.filter(is_leak)
 
     def _overlap(self, item: str, document: str) -> tuple[int, int]:
         """How many of an item's different shingles a document has, and how many there are."""

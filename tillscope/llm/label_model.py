@@ -64,13 +64,16 @@ class LabelModel:
         """
         if not 0 < len(votes) <= MAX_LABELLERS:
             raise ValueError(f"expected 1 to {MAX_LABELLERS} labellers, got {len(votes)}")
-        signs = [F.when(each, 1).when(~each, -1).otherwise(0) for each in (vote() if known is None else known, *votes.values())]
+        opinions = [vote() if known is None else known, *votes.values()]
+        signs = [F.when(each, 1).when(~each, -1).otherwise(0) for each in opinions]
         counted = sorted(rows.groupBy(F.array(*signs).alias("pattern")).count().collect())
         table = np.array([[count, *pattern] for pattern, count in counted], float).reshape(-1, len(votes) + 2)
         return cls._fit_patterns(list(votes), counts=table[:, 0], known=table[:, 1], patterns=table[:, 2:])
 
     @classmethod
-    def _fit_patterns(cls, names: list[str], counts: np.ndarray, known: np.ndarray, patterns: np.ndarray) -> "LabelModel":
+    def _fit_patterns(
+        cls, names: list[str], counts: np.ndarray, known: np.ndarray, patterns: np.ndarray
+    ) -> "LabelModel":
         said_good, said_bad, silent = patterns > 0, patterns < 0, patterns == 0
         # Faults are of many kinds and a labeller sees only some, so at first every complaint is believed.
         posterior = 0.3 ** said_bad.sum(axis=1)

@@ -57,7 +57,8 @@ class LinearScorer:
         z_score, l1, l2 = np.array([by_chance, _L1_PENALTY, _L2_PENALTY]) * min(features.size / _SMALL_SAMPLE, 1)
         telling = _z_scores(features, columns, labels, trust) < -z_score
         entries = telling[columns]
-        rows, values, columns = features.rows[entries], features.values[entries], (telling.cumsum() - 1)[columns[entries]]
+        rows, values = features.rows[entries], features.values[entries]
+        columns = (telling.cumsum() - 1)[columns[entries]]
 
         # The last parameter is the bias.
         parameters = np.zeros(telling.sum() + 1)

@@ -79,7 +79,8 @@ class BestFit:
             demand = demands[:, piece, None]
             fitting = np.flatnonzero((room[:, :opened] >= demand).all(axis=0))
             if len(fitting):
-                best = fitting[self.rule(room.take(fitting, axis=1) / capacities, demand / capacities, weights).argmin()]
+                costs = self.rule(room.take(fitting, axis=1) / capacities, demand / capacities, weights)
+                best = fitting[costs.argmin()]
             else:
                 best, opened = opened, opened + 1
             sequences[piece], offsets[piece] = best, self.tokens - room[0, best]
@@ -130,13 +131,15 @@ def pack(
     groups = max(math.ceil(pieces.count() / pieces_per_task), 1)
 
     def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), *((key, "ascending") for key in ("doc_id", "piece", "piece_id"))])
+        ties = [(key, "ascending") for key in ("doc_id", "piece", "piece_id")]
+        group = group.sort_by([("length", "descending"), *ties])
         sequences, offsets = fit.place(group["length"].to_numpy())
         sequence_ids = sequences * groups + group["group"].to_numpy()
         return pa.table({"piece_id": group["piece_id"], "sequence_id": sequence_ids, "offset": offsets})
 
     dealt = pieces.drop("ids", "start").withColumn("group", hash_group(groups, "doc_id", "piece"))
-    return Packing(pieces, dealt.groupBy("group").applyInArrow(place, "piece_id BIGINT, sequence_id BIGINT, offset BIGINT"))
+    places = dealt.groupBy("group").applyInArrow(place, "piece_id BIGINT, sequence_id BIGINT, offset BIGINT")
+    return Packing(pieces, places)
 
 
 def _cut(batches: Batches, encoder: Encoder, piece_tokens: int) -> Iterator[pa.RecordBatch]:

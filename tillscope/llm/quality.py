@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import Batches, list_array, owners, slices
@@ -51,9 +51,8 @@ def prose_labellers() -> Votes:
     words = F.col("n_words") + SMOOTHING_WORDS
     characters = F.col("n_characters") + SMOOTHING_WORDS * _BYTES_PER_WORD
     symbols, capitals, digits = (F.col(name) / characters for name in ("n_symbols", "n_capitals", "n_digits"))
-    odd, short, ends, echoes, repeats = (
-        F.col(name) / words for name in ("n_odd_words", "n_short_words", "n_sentence_ends", "n_echoes", "n_repeated_pairs")
-    )
+    odd, short, ends = (F.col(name) / words for name in ("n_odd_words", "n_short_words", "n_sentence_ends"))
+    echoes, repeats = F.col("n_echoes") / words, F.col("n_repeated_pairs") / words
     is_long = F.col("n_words") >= 50
     return {
         "symbols": vote(bad=symbols > 0.06),
@@ -145,7 +144,8 @@ def _with_known(rows: DataFrame, known: DataFrame | None, aspects: Sequence[Aspe
     """Add each aspect's known label under its name, or null."""
     given = [each.name for each in aspects if known is not None and each.name in known.columns]
     if given:
-        rows = skew_join(rows, known.groupBy("doc_id").agg(*[F.bool_and(name).alias(name) for name in given]), ["doc_id"])
+        labels = known.groupBy("doc_id").agg(*[F.bool_and(name).alias(name) for name in given])
+        rows = skew_join(rows, labels, ["doc_id"])
     return rows.withColumns({each.name: vote() for each in aspects if each.name not in given})
 
 
@@ -178,13 +178,16 @@ def _featurize(batches: Batches, featurizer: Featurizer) -> Iterator[pa.RecordBa
     for part in slices(batches):
         features = featurizer(part["text"])
         offsets = np.searchsorted(features.rows, np.arange(features.size + 1))
-        with_buckets = part.drop_columns("text").append_column("buckets", list_array(features.buckets.astype(np.int32), offsets))
-        yield with_buckets.append_column("values", list_array(features.values.astype(np.float32), offsets))
+        buckets = list_array(features.buckets.astype(np.int32), offsets)
+        values = list_array(features.values.astype(np.float32), offsets)
+        yield part.drop_columns("text").append_column("buckets", buckets).append_column("values", values)
 
 
 def _score(batches: Batches, scorers: dict[str, tuple[Featurizer, LinearScorer]]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         texts = part["text"]
         has_words = np.asarray(pc.binary_length(pc.ascii_ltrim_whitespace(texts))) > 0
-        scores = {name: has_words * scorer.probabilities(featurizer(texts)) for name, (featurizer, scorer) in scorers.items()}
+        scores = {
+            name: has_words * scorer.probabilities(featurizer(texts)) for name, (featurizer, scorer) in scorers.items()
+        }
         yield pa.record_batch({"doc_id": part["doc_id"], **scores})

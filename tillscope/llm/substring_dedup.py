@@ -30,7 +30,8 @@ from tillscope.llm.words import FIRST_SEED, SECOND_SEED, Words
 
 _QUESTIONS = "block BIGINT, shard BIGINT, size BIGINT, payload BINARY"
 _ANSWERS = "block BIGINT, shard BIGINT, size BIGINT, bits BINARY, exact BOOLEAN"
-_RESULT = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING, removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"
+_SPANS = "ARRAY<STRUCT<start BIGINT, end BIGINT>>"
+_RESULT = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING, removed {_SPANS}"
 
 # A window's fingerprint and the first document of a block that holds it.
 _CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])

@@ -46,7 +46,8 @@ _MEMBERS = {
 }
 # The class of each byte. Those of characters beyond ASCII count as small letters.
 _CLASS = np.array(
-    [next((kind for kind, members in _MEMBERS.items() if chr(byte) in members), _SYMBOL) for byte in range(256)], np.uint8
+    [next((kind for kind, members in _MEMBERS.items() if chr(byte) in members), _SYMBOL) for byte in range(256)],
+    np.uint8,
 )
 _SHORT_WORD_BYTES = 3
 _LONG_WORD_BYTES = 7

@@ -32,7 +32,7 @@ from tillscope.llm import stream_vbyte
 from tillscope.llm.arrays import Batches, binary_array, bytes_of, offsets_of, slices
 from tillscope.llm.documents import texts_of
 from tillscope.llm.encoding import Encoder
-from tillscope.skew import Transform, broadcast_if_small, spread
+from tillscope.skew import Transform, already_stored, broadcast_if_small, spread
 from tillscope.storage import join_path, staging, write_new
 
 _MAGIC = b"SVB1"
@@ -42,7 +42,9 @@ _BYTES_PER_DOCUMENT = 12
 _TASKS_PER_SECTION = 1024
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, blocks_per_file: int = 128) -> None:
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, blocks_per_file: int = 128
+) -> None:
     """Tokenize every document once and write the ids to a new folder.
 
     A document is its ids followed by ``end_id``, so an empty one has one token. It always lies in one
@@ -74,7 +76,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
     ids_by_rank = _ids_by_rank(spark.read.parquet(join_path(folder, "ranks.parquet")))
     manifest = spark.read.parquet(join_path(folder, "manifest.parquet")).select("file", "start")
-    files = _files(spark, folder).join(broadcast_if_small(manifest, store=lambda stored: stored), "file")
+    files = _files(spark, folder).join(broadcast_if_small(manifest, already_stored), "file")
     return files.mapInArrow(
         partial(_decode_files, ids_by_rank=ids_by_rank), "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
     )
@@ -167,5 +169,7 @@ def _decode_files(batches: Batches, ids_by_rank: np.ndarray) -> Iterator[pa.Reco
             for doc_ids, lengths, ranks in decode_file(content.as_buffer()):
                 offsets = offsets_of(lengths)
                 ids = binary_array(ids_by_rank.take(ranks), offsets)
-                yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": lengths, "ids": ids})
+                yield pa.record_batch(
+                    {"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": lengths, "ids": ids}
+                )
                 start += len(ranks)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillscope.llm.arrays import binary_array, byte_set, bytes_of, list_array, mix, offsets_of, ranges, translate
+from tillscope.llm.arrays import binary_array, byte_set, bytes_of, list_array, mix, ranges, translate
 
 # Words are runs of these bytes.
 NOT_BLANK = ~byte_set(b" \t\n\v\f\r")
