@@ -67,6 +67,13 @@ def test_awkward_documents_and_items(spark):
     assert_rows(leak_report(documents(spark, rows), spark.createDataFrame(items, ITEMS)), expected)
 
 
+def test_a_document_with_a_whole_benchmark_and_an_item_in_most_documents(spark):
+    items = [(n, prose(12, n)) for n in range(5_000)]
+    rows = [(0, "\n".join(text for _, text in items))] + [(n, f"{n} {items[7][1]}") for n in range(1, 3_000)]
+    found = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert_rows(found, [(0, n, 1.0) for n in range(5_000)] + [(n, 7, 1.0) for n in range(1, 3_000)])
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b c d e")]), ([(1, "a b c d e")], [])])
 def test_empty_tables(spark, rows, items):
     assert find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS)).collect() == []

@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.arrays import Batches, list_array, offsets_of, slices
+from tillscope.llm.arrays import Batches, list_array, offsets_of, owners, slices
 from tillscope.llm.documents import texts_of, without
 from tillscope.llm.words import ALPHANUMERIC, Words
 from tillscope.skew import skew_join, spread
@@ -35,6 +36,7 @@ from tillscope.storage import materialize, staging
 # How many hashes of a signature a leak has at least, unless the item has fewer shingles.
 _SURE_HITS = 3
 _FILTER_BITS = 1 << 26
+_BUNDLE_BITS = 12
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 
 _SIGNED = "item_id BIGINT, words STRING, number INT, width INT, min_hits INT, hashes ARRAY<BIGINT>"
@@ -100,19 +102,26 @@ class LeakRule:
         return width + size_class, len(signature) - self._may_lack(len(hashes)), signature
 
     def verify(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Those pairs of a document's ``text`` and an item's ``words`` that are leaks."""
+        """The leaks among the candidate ``items`` of each document's ``text``."""
         for part in slices(batches):
-            found, sizes = np.array(list(map(self._overlap, part["words"].to_pylist(), part["text"].to_pylist()))).T
-            is_leak = sizes - found <= [self._may_lack(size) for size in sizes]
-            pairs = part.select(["doc_id", "item_id"]).append_column("containment", pa.array(found / sizes))
-            yield pairs.filter(is_leak)
-
-    def _overlap(self, item: str, document: str) -> tuple[int, int]:
-        """How many of an item's different shingles a document has, and how many there are."""
-        item_words, document_words = item.split(" "), document.split(" ")
-        shifts = range(min(len(item_words), self.shingle_words))
-        shingles = set(zip(*(item_words[shift:] for shift in shifts)))
-        return len(shingles.intersection(zip(*(document_words[shift:] for shift in shifts)))), len(shingles)
+            items = pc.list_flatten(part["items"])
+            overlaps = map(self._overlaps, part["text"].to_pylist(), part["items"].to_pylist())
+            found, sizes = np.array(list(chain.from_iterable(overlaps))).T
+            doc_ids = part["doc_id"].take(owners(pc.list_value_length(part["items"]).to_numpy()))
+            pairs = pa.record_batch(
+                {"doc_id": doc_ids, "item_id": items.field("item_id"), "containment": found / sizes}
+            )
+            yield pairs.filter(sizes - found <= [self._may_lack(size) for size in sizes])
+
+    def _overlaps(self, text: str, items: list[dict]) -> Iterator[tuple[int, int]]:
+        """For each item: how many of its different shingles a text has, and how many there are."""
+        present = {}
+        for words in (item["words"].split(" ") for item in items):
+            width = min(len(words), self.shingle_words)
+            if width not in present:
+                present[width] = _shingles(text.split(" "), width)
+            wanted = _shingles(words, width)
+            yield len(wanted & present[width]), len(wanted)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -130,7 +139,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
         shared = skew_join(sketched.select("row", F.explode("keys").alias("key")), index, ["key"], "inner")
         pairs = shared.groupBy("row", "item", "min_hits").count().where(F.col("count") >= F.col("min_hits"))
         with_items = skew_join(pairs, signed.select("item", "item_id", "words"), ["item"], "inner")
-        candidates = skew_join(with_items, sketched, ["row"], "inner").select("doc_id", "text", "item_id", "words")
+        # A document that holds a whole benchmark is read once for a few thousand items, not once for each.
+        bundles = with_items.groupBy("row", F.shiftright("item", _BUNDLE_BITS)).agg(
+            F.collect_list(F.struct("item_id", "words")).alias("items")
+        )
+        candidates = bundles.join(sketched, "row").select("doc_id", "text", "items")
         return materialize(candidates.mapInArrow(rule.verify, _LEAKS))
 
 
@@ -160,6 +173,10 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     return without(docs, find_leaks(docs, items, rule))
 
 
+def _shingles(words: list[str], width: int) -> set[tuple[str, ...]]:
+    return set(zip(*(words[shift:] for shift in range(width))))
+
+
 def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "), ALPHANUMERIC)
 

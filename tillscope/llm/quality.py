@@ -29,6 +29,8 @@ Featurizer = Callable[[pa.Array], Features]
 
 # With this many labels from people in the sample, an inferred label counts half as much as one of theirs.
 _HALVING_LABELS = 50
+# A text too long to leave room for this many is scored like any other, but not learned from.
+_MIN_SAMPLE_TEXTS = 50
 _BYTES_PER_WORD = 6
 
 
@@ -97,14 +99,14 @@ class QualityClassifier:
         known: DataFrame | None = None,
         aspects: Sequence[Aspect] = ASPECTS,
         sample_rows: int = 20_000,
-        sample_words: int = 3_000_000,
+        sample_bytes: int = 1 << 24,
     ) -> "QualityClassifier":
         """Fit the label models on all documents, and the scorers on a bounded sample of them.
 
         Args:
             known: Labels given by people, for any number of documents: ``doc_id`` and, named after any of
                 the aspects, a boolean that is true for good. Of conflicting labels the bad one holds.
-            sample_rows, sample_words: The most different texts, and the most words in all, that the
+            sample_rows, sample_bytes: The most different texts, and the most bytes of words, that the
                 scorers are fitted on. Texts are chosen by their hashes, those with known labels first.
         """
         texts = spread(texts_of(docs), "doc_id").withColumn("text_hash", F.xxhash64("text"))
@@ -113,7 +115,7 @@ class QualityClassifier:
             rows = stage(_with_known(texts.mapInArrow(_measure, schema), known, aspects))
             label_models = {each.name: LabelModel.fit(rows, each.labellers(), F.col(each.name)) for each in aspects}
             posteriors = {f"{each.name}_guess": label_models[each.name].posterior(each.labellers()) for each in aspects}
-            chosen = _choose_sample(rows.withColumns(posteriors), list(label_models), sample_rows, sample_words)
+            chosen = _choose_sample(rows.withColumns(posteriors), list(label_models), sample_rows, sample_bytes)
             sample = stage(texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).dropDuplicates(["text_hash"]))
             scorers = {each.name: _fit_scorer(sample, each) for each in aspects}
         return cls(aspects, label_models, scorers)
@@ -149,15 +151,15 @@ def _with_known(rows: DataFrame, known: DataFrame | None, aspects: Sequence[Aspe
     return rows.withColumns({each.name: vote() for each in aspects if each.name not in given})
 
 
-def _choose_sample(rows: DataFrame, aspects: list[str], max_rows: int, max_words: int) -> DataFrame:
+def _choose_sample(rows: DataFrame, aspects: list[str], max_rows: int, max_bytes: int) -> DataFrame:
     """One row for each chosen text, so that a text with many copies counts once."""
     unknown = F.coalesce(*aspects).isNull().alias("unknown")
-    details = F.struct(unknown, "doc_id", "n_words", *aspects, *[f"{name}_guess" for name in aspects])
-    eligible = rows.where(F.col("n_words").between(1, max_words))
+    details = F.struct(unknown, "doc_id", "n_characters", *aspects, *[f"{name}_guess" for name in aspects])
+    eligible = rows.where(F.col("n_characters").between(1, max_bytes // _MIN_SAMPLE_TEXTS))
     first_copies = eligible.groupBy("text_hash").agg(F.min(details).alias("row"))
     ranked = first_copies.select("text_hash", "row.*").orderBy("unknown", "text_hash").limit(max_rows)
     chosen = ranked.toArrow()
-    chosen = chosen.filter(chosen["n_words"].to_numpy().cumsum() <= max_words)
+    chosen = chosen.filter(chosen["n_characters"].to_numpy().cumsum() <= max_bytes)
     return rows.sparkSession.createDataFrame(chosen, ranked.schema)
 
 
