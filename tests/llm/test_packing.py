@@ -72,7 +72,7 @@ def test_sequences_hold_every_piece_of_awkward_rows_once(spark):
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_layout(documents(spark, [])).collect() == []
+    assert queries.placed_pieces(documents(spark, [])).collect() == []
 
 
 def test_the_query_leaves_no_gaps_and_wastes_hardly_a_sequence(spark, sample_folder, sample_rows):

@@ -38,5 +38,5 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     write_inputs(spark, tmp_path, [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert packed.collect() == []

@@ -48,7 +48,7 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return packing_layout(_documents(spark, folder))
+    return placed_pieces(_documents(spark, folder)).drop("ids")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,11 +100,11 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "document.text_sha256")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The result of :func:`packed_pieces` for any documents."""
+def placed_pieces(docs: DataFrame) -> DataFrame:
+    """The result of :func:`packed_pieces` for any documents, followed by each piece's ``ids``."""
     packing = pack(docs, tokenizer_file(PACKING_TOKENIZER))
-    pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pieces.join(packing.places, "piece_id").drop("piece_id")
+    placed = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).join(packing.places, "piece_id")
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def fit_quality_classifier(docs: DataFrame, folder: str) -> QualityClassifier:
