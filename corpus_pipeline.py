@@ -5,12 +5,15 @@ tables. All but the last return rows of their input, with every column as it was
 ``doc_id`` are left out, a null text counts as empty, and an empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.llm.decontamination import drop_leaks
 from tillscope.llm.exact_dedup import drop_exact_duplicates
 from tillscope.llm.near_dedup import MAX_DISTANCE, SHINGLE_WORDS, drop_near_duplicates
-from tillscope.llm.queries import fit_quality_classifier, packing_layout
+from tillscope.llm.queries import fit_quality_classifier, placed_pieces
+from tillscope.session import build_session
 from tillscope.sources.tables import read_table
 from tillscope.storage import materialize, publishing_job, staging
 
@@ -36,8 +39,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens; returns each piece with its place."""
-    return packing_layout(docs)
+    """Pack every row into sequences of 2,048 tokens; returns each piece with its place and its token ids."""
+    return placed_pieces(docs)
 
 
 STAGES = [
@@ -61,4 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             with publishing_job():
                 docs = stage(apply(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), "zstd")
+
+
+def main() -> None:
+    """Run the pipeline and write its pieces in the order in which a trainer reads them."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the Parquet files")
+    options = parser.parse_args()
+    by_sequence = run(build_session(), options.input).repartition("sequence_id")
+    by_sequence.sortWithinPartitions("sequence_id", "offset").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
