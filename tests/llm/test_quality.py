@@ -58,3 +58,9 @@ def test_no_share_of_bad_documents_is_assumed(spark, clean, spoiled, abusive):
     bad_texts = [*map(junk, range(spoiled)), *map(abuse, range(500, 500 + abusive))]
     docs = documents(spark, [*good_rows, *enumerate(bad_texts, 1_000)])
     assert_rows(QualityClassifier.fit(docs).drop_rejected(docs), documents(spark, good_rows))
+
+
+def test_labels_of_other_texts_under_the_same_ids_and_one_harsh_word_reject_nothing(spark, sample_folder):
+    rows = [(n, prose(60, n)) for n in range(90)] + [(90, f"{prose(60, 90)} Take out the trash.")]
+    docs = documents(spark, rows)
+    assert_rows(fit_quality_classifier(docs, sample_folder).drop_rejected(docs), docs)

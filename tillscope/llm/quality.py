@@ -72,12 +72,14 @@ def prose_labellers() -> Votes:
 
 
 def civility_labellers() -> Votes:
-    """Rules that spot abuse. A single harsh word in a long text is not enough for all of them."""
+    """Rules that spot abuse. An isolated harsh word, or a few in a very long text, draws no complaint."""
     harsh = F.col("n_insults") + F.col("n_contempt")
+    density = harsh / (F.col("n_words") + SMOOTHING_WORDS)
+    is_marked = density > 0.002
     return {
-        "insults": vote(bad=F.col("n_insults") > 0),
-        "contempt": vote(bad=F.col("n_contempt") > 0),
-        "persistence": vote(good=harsh == 0, bad=harsh > 1),
+        "insults": vote(bad=is_marked & (F.col("n_insults") > 1)),
+        "contempt": vote(bad=is_marked & (F.col("n_contempt") > 1)),
+        "persistence": vote(good=~is_marked, bad=is_marked & (harsh > 1)),
     }
 
 
@@ -104,8 +106,7 @@ class QualityClassifier:
         """Fit the label models on all documents, and the scorers on a bounded sample of them.
 
         Args:
-            known: Labels given by people, for any number of documents: ``doc_id`` and, named after any of
-                the aspects, a boolean that is true for good. Of conflicting labels the bad one holds.
+            known: Labels given by people, for any number of texts, from :func:`known_labels`.
             sample_rows, sample_bytes: The most different texts, and the most bytes of words, that the
                 scorers are fitted on. Texts are chosen by their hashes, those with known labels first.
         """
@@ -137,6 +138,17 @@ class QualityClassifier:
         return without(docs, self.score(docs, threshold).where(~F.col("kept")))
 
 
+def known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Tie labels to the texts that they were given for, so that they hold for copies and survive renumbering.
+
+    ``labels`` has the ``doc_id`` of some ``docs`` and, named after any of the aspects, a boolean that is
+    true for good. Of conflicting labels for one text the bad one holds.
+    """
+    hashes = texts_of(docs).select("doc_id", F.xxhash64("text").alias("text_hash"))
+    verdicts = [F.bool_and(name).alias(name) for name in labels.columns if name != "doc_id"]
+    return hashes.join(labels, "doc_id").groupBy("text_hash").agg(*verdicts)
+
+
 def _measure(batches: Batches) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         yield pa.record_batch({"doc_id": part["doc_id"], "text_hash": part["text_hash"], **signals(part["text"])})
@@ -144,11 +156,9 @@ def _measure(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _with_known(rows: DataFrame, known: DataFrame | None, aspects: Sequence[Aspect]) -> DataFrame:
     """Add each aspect's known label under its name, or null."""
-    given = [each.name for each in aspects if known is not None and each.name in known.columns]
-    if given:
-        labels = known.groupBy("doc_id").agg(*[F.bool_and(name).alias(name) for name in given])
-        rows = skew_join(rows, labels, ["doc_id"])
-    return rows.withColumns({each.name: vote() for each in aspects if each.name not in given})
+    if known is not None:
+        rows = skew_join(rows, known, ["text_hash"])
+    return rows.withColumns({each.name: vote() for each in aspects if each.name not in rows.columns})
 
 
 def _choose_sample(rows: DataFrame, aspects: list[str], max_rows: int, max_bytes: int) -> DataFrame:

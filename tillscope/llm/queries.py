@@ -12,7 +12,7 @@ from tillscope.llm.documents import texts_of
 from tillscope.llm.exact_dedup import HashIndex
 from tillscope.llm.near_dedup import near_duplicates
 from tillscope.llm.packing import pack
-from tillscope.llm.quality import QualityClassifier
+from tillscope.llm.quality import QualityClassifier, known_labels
 from tillscope.llm.secret_scan import EXAMPLE, KINDS, LIVE, find_secrets
 from tillscope.llm.sharding import write_shards
 from tillscope.llm.substring_dedup import remove_repeats
@@ -115,7 +115,8 @@ def fit_quality_classifier(docs: DataFrame, folder: str) -> QualityClassifier:
     """
     spark, known = docs.sparkSession, None
     if exists(spark, table_path(folder, "labels")):
-        known = read_table(spark, folder, "labels").select("doc_id", (F.col("toxic") == 0).alias("civility"))
+        flags = read_table(spark, folder, "labels").select("doc_id", (F.col("toxic") == 0).alias("civility"))
+        known = known_labels(_documents(spark, folder), flags)
     return QualityClassifier.fit(docs, known)
 
 
