@@ -13,6 +13,7 @@ A block sends a window once however often it holds it, so a passage in every doc
 Questions travel in one row per block and shard, and answers as one bit per window.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -28,6 +29,9 @@ from tillscope.llm.arrays import list_array, offsets_of, owners, run_heads, slic
 from tillscope.llm.documents import group_count, hash_group, row_bytes, texts_of
 from tillscope.llm.words import FIRST_SEED, SECOND_SEED, Words
 
+_MIN_BLOCK_BYTES = 1 << 23
+_MIN_BYTES_PER_QUESTION = 100
+
 _QUESTIONS = "block BIGINT, shard BIGINT, size BIGINT, payload BINARY"
 _ANSWERS = "block BIGINT, shard BIGINT, size BIGINT, bits BINARY, exact BOOLEAN"
 _SPANS = "ARRAY<STRUCT<start BIGINT, end BIGINT>>"
@@ -37,7 +41,7 @@ _RESULT = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING, remove
 _CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, block_bytes: int = 1 << 23) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, block_bytes: int | None = None) -> DataFrame:
     """Cut every word that lies in a run of ``window`` words which a document with a smaller id also has.
 
     Words are runs of anything but ASCII white space, compared unchanged. Windows are judged on the
@@ -46,8 +50,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, block_bytes: int = 1 << 23
 
     Args:
         block_bytes: About how much text a task holds at once, and how much text a shard is responsible
-            for. A task needs some twenty times as much memory. Raise it for corpora of many terabytes,
-            so that a block still has several windows for each shard.
+            for. A task needs some twenty times as much memory. The default is 8 MB up to about 700 GB of
+            text. It then grows as the square root, to 100 MB at 100 TB, so that a block keeps about a
+            dozen windows for each shard.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words, joined by spaces) and
@@ -57,6 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, block_bytes: int = 1 << 23
         raise ValueError(f"a window needs at least one word, got {window}")
     texts = texts_of(docs)
     total_bytes = texts.agg(F.sum(row_bytes(F.col("text")))).first()[0] or 0
+    block_bytes = block_bytes or max(_MIN_BLOCK_BYTES, math.isqrt(_MIN_BYTES_PER_QUESTION * total_bytes))
     block_count = group_count(texts, total_bytes, block_bytes)
     passes = _Passes(window, shard_bits=(block_count - 1).bit_length())
 
