@@ -16,9 +16,9 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
-def text_or_empty(column: str = "text") -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+def text_or_empty() -> Column:
+    """The ``text`` column, with null as the empty text."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

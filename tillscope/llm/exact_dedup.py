@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.documents import hash_group, identified, row_bytes, text_or_empty, texts_of
 from tillscope.skew import skew_join
-from tillscope.storage import fresh_folder, join_path, staging, write_new
+from tillscope.sources.tables import read_table, table_path
+from tillscope.storage import staging, working_folder, write_new
 
 # The directory is broadcast. It has at most two to this power rows of three numbers.
 MAX_DEPTH = 22
@@ -47,20 +48,20 @@ class HashIndex:
         """Index ``docs`` in a new folder. A bucket holds different texts of about ``bucket_bytes`` at most."""
         with staging(docs.sparkSession) as stage:
             loads = stage(_loads(texts_of(docs), key_of))
-            directory = write_new(_grow_directory(loads, bucket_bytes), join_path(folder, "directory.parquet"))
+            directory = write_new(_grow_directory(loads, bucket_bytes), table_path(folder, "directory"))
         entries = _chain(_route(identified(docs), directory, key_of))
-        return cls(directory, write_new(entries, join_path(folder, "entries.parquet"), "zstd"), key_of)
+        return cls(directory, write_new(entries, table_path(folder, "entries"), "zstd"), key_of)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, key_of: Hash = F.xxhash64) -> "HashIndex":
         """The index that :meth:`build` left in a folder."""
-        directory, entries = (spark.read.parquet(join_path(folder, f"{name}.parquet")) for name in ("directory", "entries"))
+        directory, entries = (read_table(spark, folder, name) for name in ("directory", "entries"))
         return cls(directory, entries, key_of)
 
     def groups(self) -> DataFrame:
         """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``document``.
 
-        ``document`` is a struct of the row's own columns, in which a dropped row's text may be null.
+        ``document`` is a struct of the row's own columns, with the text emptied.
         """
         place = ["key", "page", "chain"]
         merged = self._merged_heads().select(*place, F.struct("keep_id", "group_size").alias("merged"))
@@ -72,11 +73,12 @@ class HashIndex:
 
     def survivors(self) -> DataFrame:
         """The rows that stay, with the columns that they were given with."""
-        return self._keepers().select("document.*")
+        text = F.when(F.col("document.text").isNotNull(), F.col("text"))
+        return self._keepers().select(F.col("document").withField("text", text).alias("row")).select("row.*")
 
     def lookup(self, docs: DataFrame) -> DataFrame:
         """Per row of another table: ``doc_id``, and the ``keep_id`` of the same text here, or null."""
-        stored = self._keepers().select("key", _stored_text().alias("text"), "keep_id")
+        stored = self._keepers().select("key", "text", "keep_id")
         probes = texts_of(docs).withColumn("key", self.key_of(F.col("text")))
         return skew_join(probes, stored, ["key", "text"]).select("doc_id", "keep_id")
 
@@ -86,20 +88,16 @@ class HashIndex:
 
     def _merged_heads(self) -> DataFrame:
         """The heads of overflow pages, with the ``keep_id`` and ``group_size`` of their text on all pages."""
-        heads = self.entries.where(F.col("head") & F.col("overflow")).withColumn("text", _stored_text())
+        heads = self.entries.where(F.col("head") & F.col("overflow"))
         totals = heads.groupBy("key", "text").agg(
             F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
         )
-        return skew_join(heads.drop("keep_id", "group_size"), totals, ["key", "text"], "inner").drop("text")
+        return skew_join(heads.drop("keep_id", "group_size"), totals, ["key", "text"], "inner")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each different text; see :class:`HashIndex`."""
-    return HashIndex.build(docs, fresh_folder(docs.sparkSession, "hash-index")).survivors()
-
-
-def _stored_text() -> Column:
-    return text_or_empty("document.text")
+    return HashIndex.build(docs, working_folder(docs.sparkSession)).survivors()
 
 
 def _slot(key: Column, depth: int) -> Column:
@@ -147,10 +145,13 @@ def _grow_directory(loads: DataFrame, bucket_bytes: int) -> DataFrame:
 def _route(docs: DataFrame, directory: DataFrame, key_of: Hash) -> DataFrame:
     """Each document with its key and the page that owns it."""
     depth = directory.count().bit_length() - 1
+    # The bytes travel beside the row, where readers can skip them. The row remembers whether they were null.
+    emptied = F.struct("*").withField("text", F.left("text", F.lit(0)))
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         key_of(text_or_empty()).alias("key"),
-        F.struct("*").alias("document"),
+        text_or_empty().alias("text"),
+        emptied.alias("document"),
     )
     return keyed.join(F.broadcast(directory), _slot(F.col("key"), depth) == F.col("slot"), "left").select(
         "bucket",
@@ -165,15 +166,11 @@ def _chain(routed: DataFrame) -> DataFrame:
     same_key = Window.partitionBy("bucket", "page", "key").orderBy("text")
     same_text = Window.partitionBy("bucket", "page", "key", "text").orderBy(F.desc("doc_id"))
     whole = same_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A null and an empty text stay as they are in the struct; the bytes travel beside it.
-    bare = F.col("document").withField("text", F.left(F.col("document.text"), F.lit(0)))
-    pages = routed.withColumns({"text": _stored_text(), "document": bare}).repartition("bucket", "page")
-    grouped = pages.withColumns(
+    grouped = routed.repartition("bucket", "page").withColumns(
         {
             "head": F.row_number().over(same_text) == 1,
             "keep_id": F.max("doc_id").over(whole),
             "group_size": F.count("*").over(whole),
         }
     ).withColumn("chain", F.dense_rank().over(same_key))
-    text = F.when(F.col("head") & F.col("document.text").isNotNull(), F.col("text"))
-    return grouped.withColumn("document", F.col("document").withField("text", text)).drop("text")
+    return grouped.withColumn("text", F.when(F.col("head"), F.col("text")))
