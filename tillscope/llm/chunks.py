@@ -5,16 +5,16 @@ and the tokenizer sees only the chunks that the task has not met before.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from tillscope.llm.arrays import binary_array, bytes_of
+from tillscope.llm.arrays import Batches, binary_array, bytes_of, slices
 
 # Every lookup hashes the remembered chunks anew, so it should serve a good amount of text.
-LOOKUP_BYTES = 1 << 23
+_LOOKUP_BYTES = 1 << 22
 _MEMO_BYTES = 1 << 23
 
 
@@ -23,6 +23,13 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+def lookup_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A task's rows in slices of the right size for a :class:`ChunkMemo`."""
+    yield from slices(batches, size=_LOOKUP_BYTES)
+    # The worker lives on for other tasks, and Arrow would keep the memory of all those hash tables.
+    pa.default_memory_pool().release_unused()
+
+
 def cut_into_chunks(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the offsets that bound each text's chunks.
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
 from tillscope.llm.arrays import Batches, byte_set, list_array, slices, translate
-from tillscope.llm.chunks import LOOKUP_BYTES, ChunkMemo, cut_into_chunks
+from tillscope.llm.chunks import ChunkMemo, cut_into_chunks, lookup_slices
 
 _BLANK = byte_set(b" \n")
 _STOP = byte_set(b".,;:!?")
@@ -44,7 +44,7 @@ class Encoder:
     def encode(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each slice of the rows: their ``doc_id``, their ids end to end, and the offsets between them."""
         memo = None
-        for part in slices(batches, size=LOOKUP_BYTES):
+        for part in lookup_slices(batches):
             memo = memo or ChunkMemo(_ChunkEncoder(self._definition))
             chunks, chunk_offsets = cut_into_chunks(part["text"], _word_ends if self._can_cut else _nowhere)
             by_chunk = memo(chunks)

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tillscope.llm.arrays import Batches, byte_set, offsets_of, slices
-from tillscope.llm.chunks import LOOKUP_BYTES, ChunkMemo, cut_into_chunks
+from tillscope.llm.arrays import Batches, byte_set, offsets_of
+from tillscope.llm.chunks import ChunkMemo, cut_into_chunks, lookup_slices
 from tillscope.llm.documents import texts_of
 from tillscope.skew import spread
 
@@ -108,7 +108,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
 def _count(batches: Batches, model: bytes) -> Iterator[pa.RecordBatch]:
     processor, counter = SentencePieceProcessor(model_proto=model), None
-    for part in slices(batches, size=LOOKUP_BYTES):
+    for part in lookup_slices(batches):
         counter = counter or _counter_of(processor)
         texts = [processor.normalize(text).replace(_SPACE_MARK, " ") for text in part["text"].to_pylist()]
         yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": counter.count_all(pa.array(texts, pa.string()))})
