@@ -166,11 +166,10 @@ def _chain(routed: DataFrame) -> DataFrame:
     same_key = Window.partitionBy("bucket", "page", "key").orderBy("text")
     same_text = Window.partitionBy("bucket", "page", "key", "text").orderBy(F.desc("doc_id"))
     whole = same_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    grouped = routed.repartition("bucket", "page").withColumns(
-        {
-            "head": F.row_number().over(same_text) == 1,
-            "keep_id": F.max("doc_id").over(whole),
-            "group_size": F.count("*").over(whole),
-        }
-    ).withColumn("chain", F.dense_rank().over(same_key))
-    return grouped.withColumn("text", F.when(F.col("head"), F.col("text")))
+    return (
+        routed.repartition("bucket", "page")
+        .withColumn("head", F.row_number().over(same_text) == 1)
+        .withColumns({"keep_id": F.max("doc_id").over(whole), "group_size": F.count("*").over(whole)})
+        .withColumn("chain", F.dense_rank().over(same_key))
+        .withColumn("text", F.when(F.col("head"), F.col("text")))
+    )
