@@ -72,6 +72,13 @@ def test_many_revised_keys_in_a_month_do_not_make_a_history_hot(spark, configure
     assert "Union" not in plan_of(rate_history(table(spark, "rate_revisions", feed)))
 
 
+def test_one_small_file_is_dealt_out_but_many_files_are_not(spark, data_root, tmp_path):
+    assert "Exchange" in plan_of(skew.spread(read_table(spark, data_root / "sf0.1", "level_files"), "file_id"))
+    files = 2 * spark.sparkContext.defaultParallelism
+    spark.range(files, numPartitions=files).write.parquet(str(tmp_path / "many.parquet"))
+    assert "Exchange" not in plan_of(skew.spread(read_table(spark, tmp_path, "many"), "id"))
+
+
 def test_only_a_counted_small_side_is_broadcast(three_markets):
     for rows, strategy in {2: "BroadcastHashJoin", 3: "SortMergeJoin"}.items():
         side = skew.broadcast_if_small(three_markets.limit(rows))

@@ -24,8 +24,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sorted marts are written from a cache, and would otherwise get one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The facts compress to a few bytes per row, so even a small file is worth several tasks.
+    # The facts compress to a few bytes per row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -85,9 +85,13 @@ def already_stored(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan of few but costly rows that would leave cores idle. Others stay as they are."""
+    """Deal out a small scan of costly rows that would leave cores idle. Others stay as they are.
+
+    Spark cuts a few small files into a split for each core, but most such splits hold no row group.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
+    is_small = frame.rdd.getNumPartitions() <= cores and len(frame.inputFiles()) < cores
+    return frame.repartition(cores, key) if is_small else frame
 
 
 def top_rows(
