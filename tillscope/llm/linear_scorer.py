@@ -1,14 +1,19 @@
 """Logistic regression on hashed features, trained on posterior labels."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import mix, owners
 from tillscope.llm.label_model import sigmoid
+from tillscope.skew import Transform
 
 BUCKET_BITS = 24
+MAX_FEATURES = 4096
 
 _STEPS = 300
 _STEP_SIZE = 1.0
@@ -47,21 +52,15 @@ class LinearScorer:
     def fit(cls, features: Features, labels: np.ndarray, trust: np.ndarray) -> "LinearScorer":
         """Fit by proximal AdaGrad to each row's probability of being good. A row counts as much as its ``trust``.
 
-        Only features that go with bad labels more than the luckiest of them would by chance are used.
         No weight is positive: features stand for faults, so good text cannot make up for one, and a
         short or unfamiliar text is not rejected for being so.
         """
-        buckets = np.unique(features.buckets)
-        columns = np.searchsorted(buckets, features.buckets)
-        by_chance = np.sqrt(2 * np.log1p(len(buckets)))
-        z_score, l1, l2 = np.array([by_chance, _L1_PENALTY, _L2_PENALTY]) * min(features.size / _SMALL_SAMPLE, 1)
-        telling = _z_scores(features, columns, labels, trust) < -z_score
-        entries = telling[columns]
-        rows, values = features.rows[entries], features.values[entries]
-        columns = (telling.cumsum() - 1)[columns[entries]]
+        buckets, columns = np.unique(features.buckets, return_inverse=True)
+        rows, values = features.rows, features.values
+        l1, l2 = _L1_PENALTY * _strictness(features.size), _L2_PENALTY * _strictness(features.size)
 
         # The last parameter is the bias.
-        parameters = np.zeros(telling.sum() + 1)
+        parameters = np.zeros(len(buckets) + 1)
         squares = np.ones(len(parameters))
         for _ in range(_STEPS):
             log_odds = parameters[-1] + np.bincount(rows, parameters[columns] * values, features.size)
@@ -74,7 +73,7 @@ class LinearScorer:
             parameters -= np.clip(parameters, -steps * l1, steps * l1)
             parameters[:-1] = np.minimum(parameters[:-1], 0)
         weights = parameters[:-1]
-        return cls(parameters[-1], buckets[telling][weights != 0], weights[weights != 0])
+        return cls(parameters[-1], buckets[weights != 0], weights[weights != 0])
 
     def probabilities(self, features: Features) -> np.ndarray:
         """For each row, the probability that it is good."""
@@ -83,11 +82,37 @@ class LinearScorer:
         return sigmoid(self.bias + np.bincount(features.rows[weighted], terms, features.size))
 
 
-def _z_scores(features: Features, columns: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Each column's correlation with the labels in standard errors, a row counting as much as it is trusted."""
-    size = max(trust.sum(), 1)
-    centred = labels - trust @ labels / size
-    weighted = trust[features.rows] * features.values
-    spread = np.bincount(columns, weighted * features.values) - np.bincount(columns, weighted) ** 2 / size
-    covariance = np.bincount(columns, weighted * centred[features.rows])
-    return covariance * np.sqrt(size / np.maximum(spread * (trust @ centred**2), 1e-9))
+def train_scorer(examples: DataFrame, stage: Transform) -> LinearScorer:
+    """Fit to a stored sample of rows with a unique ``key``, a ``label``, a ``trust``, ``buckets`` and ``values``.
+
+    Spark first screens the features for those that go with bad labels more than the luckiest of them
+    would by chance. Only the entries of the best ``MAX_FEATURES`` of those are collected.
+    """
+    rows = examples.select("key", "label", "trust").toArrow().sort_by("key")
+    keys, labels, trust = (column.to_numpy() for column in rows.columns)
+    pairs = F.arrays_zip(F.col("buckets").alias("bucket"), F.col("values").alias("value"))
+    entries = examples.select("key", "label", "trust", F.inline(pairs))
+
+    screened = stage(_z_scores(entries, labels, trust))
+    by_chance = math.sqrt(2 * math.log1p(screened.count())) * _strictness(len(keys))
+    telling = screened.where(F.col("z") < -by_chance).orderBy("z", "bucket").limit(MAX_FEATURES)
+    kept = entries.join(F.broadcast(telling), "bucket").select("key", "bucket", "value").toArrow()
+    kept = kept.sort_by([("key", "ascending"), ("bucket", "ascending")])
+    entry_keys, buckets, values = (column.to_numpy() for column in kept.columns)
+    return LinearScorer.fit(Features(len(keys), np.searchsorted(keys, entry_keys), buckets, values), labels, trust)
+
+
+def _strictness(rows: int) -> float:
+    return min(rows / _SMALL_SAMPLE, 1)
+
+
+def _z_scores(entries: DataFrame, labels: np.ndarray, trust: np.ndarray) -> DataFrame:
+    """Each bucket's correlation with the labels in standard errors, a row counting as much as it is trusted."""
+    size = max(float(trust.sum()), 1)
+    mean = float(trust @ labels) / size
+    label_spread = float(trust @ (labels - mean) ** 2)
+    weighted = F.col("trust") * F.col("value")
+    spread = F.sum(weighted * F.col("value")) - F.sum(weighted) ** 2 / size
+    covariance = F.sum(weighted * (F.col("label") - mean))
+    z_score = covariance * F.sqrt(size / F.greatest(spread * label_spread, F.lit(1e-9)))
+    return entries.groupBy("bucket").agg(z_score.alias("z"))

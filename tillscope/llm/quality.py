@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.arrays import Batches, list_array, owners, slices
+from tillscope.llm.arrays import Batches, list_array, slices
 from tillscope.llm.documents import texts_of, without
 from tillscope.llm.label_model import LabelModel, Votes, vote
-from tillscope.llm.linear_scorer import Features, LinearScorer
+from tillscope.llm.linear_scorer import Features, LinearScorer, train_scorer
 from tillscope.llm.text_signals import SIGNALS, SMOOTHING_WORDS, shape_features, signals, term_features
 from tillscope.skew import skew_join, spread
 from tillscope.storage import staging
@@ -118,7 +118,7 @@ class QualityClassifier:
             posteriors = {f"{each.name}_guess": label_models[each.name].posterior(each.labellers()) for each in aspects}
             chosen = _choose_sample(rows.withColumns(posteriors), list(label_models), sample_rows, sample_bytes)
             sample = stage(texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).dropDuplicates(["text_hash"]))
-            scorers = {each.name: _fit_scorer(sample, each) for each in aspects}
+            scorers = {each.name: train_scorer(stage(_examples(sample, each)), stage) for each in aspects}
         return cls(aspects, label_models, scorers)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -173,17 +173,18 @@ def _choose_sample(rows: DataFrame, aspects: list[str], max_rows: int, max_bytes
     return rows.sparkSession.createDataFrame(chosen, ranked.schema)
 
 
-def _fit_scorer(sample: DataFrame, aspect: Aspect) -> LinearScorer:
+def _examples(sample: DataFrame, aspect: Aspect) -> DataFrame:
+    """The sample as an aspect's scorer learns from it."""
     known = F.col(aspect.name)
-    label = F.coalesce(known.cast("double"), f"{aspect.name}_guess")
-    labelled = sample.select("text_hash", known.isNotNull().alias("is_known"), label.alias("label"), "text")
-    schema = "text_hash BIGINT, is_known BOOLEAN, label DOUBLE, buckets ARRAY<INT>, values ARRAY<FLOAT>"
-    table = labelled.mapInArrow(partial(_featurize, featurizer=aspect.features), schema).toArrow().sort_by("text_hash")
-    buckets, values = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "values"))
-    rows = owners(pc.list_value_length(table["buckets"]).to_numpy())
-    is_known = table["is_known"].to_numpy()
-    trust = np.where(is_known, 1, _HALVING_LABELS / (_HALVING_LABELS + is_known.sum()))
-    return LinearScorer.fit(Features(table.num_rows, rows, buckets, values), table["label"].to_numpy(), trust)
+    trust_in_guesses = _HALVING_LABELS / (_HALVING_LABELS + sample.where(known.isNotNull()).count())
+    labelled = sample.select(
+        F.col("text_hash").alias("key"),
+        F.coalesce(known.cast("double"), f"{aspect.name}_guess").alias("label"),
+        F.when(known.isNotNull(), 1.0).otherwise(trust_in_guesses).alias("trust"),
+        "text",
+    )
+    schema = "key BIGINT, label DOUBLE, trust DOUBLE, buckets ARRAY<INT>, values ARRAY<FLOAT>"
+    return labelled.mapInArrow(partial(_featurize, featurizer=aspect.features), schema)
 
 
 def _featurize(batches: Batches, featurizer: Featurizer) -> Iterator[pa.RecordBatch]:
