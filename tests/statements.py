@@ -86,6 +86,7 @@ STATEMENTS = {
     concentration.concentration_snapshot: concentration_sql.LATEST_LEADERS,
     concentration.concentration_change: concentration_sql.CONCENTRATION_CHANGE,
     concentration.concentration_index: concentration_sql.CONCENTRATION_INDEX,
+    concentration.weighted_concentration: concentration_sql.WEIGHTED_CONCENTRATION,
     concentration.growth_dependency_ratio: concentration_sql.DEPENDENCY_RATIO,
     concentration.driver_persistence: concentration_sql.LEADER_PERSISTENCE,
     concentration.tier_transitions: concentration_sql.TIER_TRANSITIONS,
@@ -97,6 +98,7 @@ STATEMENTS = {
     repairs.repair_state_rates: repairs_sql.REPAIRED_RATES,
     contribution.weighted_contribution: contribution_sql.WEIGHTED_SHARES,
     revisions.rates_as_of: revisions_sql.RATES_BY_RELEASE,
+    revisions.revision_bias: revisions_sql.FIRST_RELEASE_BIAS,
     orders.order_lines_to_trends: orders_sql.ORDER_TRENDS,
     orders.order_lines_to_contribution: orders_sql.ORDER_CONTRIBUTION,
     revisions.merge_rate_revisions: revisions_sql.REVISED_RATES,

@@ -104,6 +104,44 @@ def test_weights_come_from_the_year_before_and_declines_offset_overall_growth(sp
     )
 
 
+def test_each_basis_of_concentration_has_its_own_top_five(spark):
+    # G grows least but gains most, and H has no weight. Gains are 6 x 10 + 40; rates are 6 x 10 + 5 + 15.
+    growth = [(state, "Food", 10.0) for state in "ABCDEF"] + [("G", "Food", 5.0), ("H", "Food", 15.0)]
+    growth += [("A", "Motor", -1.0), ("B", "Motor", None), ("A", "Toys", 2.0), ("A", "Toys", 2.0)]
+    sales = [(state, "Food", 100.0) for state in "ABCDEF"] + [("G", "Food", 800.0), ("A", "Motor", 50.0)]
+    shares = weighting.weighted_contribution(
+        table(spark, "state_rates", [(1, "2024-03", state, None, industry, rate) for state, industry, rate in growth]),
+        table(spark, "state_sales", [(1, 2023, *row) for row in sales]),
+    )
+    found = weighting.weighted_concentration(shares)
+    assert_rows(
+        found.where(found.industry != ALL).drop("market_id", "date"),
+        [
+            ("Food", 8, 7, 0.22, 850 / 80**2, 80, 68.75, 11.25),
+            ("Motor", 2, 1, None, None, None, None, None),
+            ("Toys", 1, 0, None, 1, None, 100, None),
+        ],
+    )
+    assert weighting.weighted_concentration(shares.limit(0)).isEmpty()
+
+
+def test_bias_compares_the_first_stated_rate_with_the_one_in_force(spark):
+    def version(revision_id, state, rate, industry="Food", **details):
+        return revision(revision_id, 1, "2024-03", state, None, industry, rate, **details)
+
+    raised = [version(3, "A", -1.0), version(2, "A", 50.0, released=1), version(1, "A", 3.0, released=2)]
+    lowered_in_a_tie = [version(4, "B", None), version(6, "B", 4.0, released=1), version(5, "B", 5.0, released=1)]
+    restored = [version(7, "C", 2.0), version(8, "C", 9.0, withdrawn=True), version(9, "C", 2.0, released=2)]
+    withdrawn = [version(10, "D", 1.0), version(11, "D", 8.0, released=1, withdrawn=True)]
+    delivered_twice = [version(12, "A", 7.0, "Motor")] * 2
+    feed = table(spark, "rate_revisions", raised + lowered_in_a_tie + restored + withdrawn + delivered_twice)
+    assert_rows(
+        revisions.first_release_bias(feed),
+        [(1, "Food", 4, 1, 3, 1, 1, 1, 1, 5 / 3), (1, "Motor", 1, 0, 0, 0, 0, 0, None, None)],
+    )
+    assert revisions.first_release_bias(feed.limit(0)).isEmpty()
+
+
 @pytest.fixture
 def two_years(spark):
     before = [("2023-01", "Food", 50), ("2023-01", "Motor", 30), ("2023-01", "Toys", 20), ("2023-02", "Food", 0)]

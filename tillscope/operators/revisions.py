@@ -92,6 +92,33 @@ def rate_history(revisions: DataFrame) -> DataFrame:
     )
 
 
+def first_release_bias(revisions: DataFrame) -> DataFrame:
+    """Per market and industry: how far, and which way, rates move between their first release and their last.
+
+    A key's first rate is that of its first version to state one. The key is compared if a later version is
+    in force and states a rate too; the means are over those keys, in percentage points, and null without
+    any. ``growth_flips`` counts the keys that grew in only one of the two, which moves a state into or out
+    of the positive-only shares. Both steps are aggregates, so a key may have any number of versions.
+    """
+    stated, order = F.when(~F.col("withdrawn"), F.col("yoy_pct")), F.struct(*RELEASE_ORDER)
+    version = F.struct("revision_id", "withdrawn", stated.alias("rate"))
+    keys = revisions.groupBy(*RATE_KEY).agg(
+        F.min_by(version, F.when(stated.isNotNull(), order)).alias("first"), F.max_by(version, order).alias("last")
+    )
+    first = F.col("first.rate")
+    last = F.when(F.col("last.revision_id") != F.col("first.revision_id"), F.col("last.rate"))
+    return keys.groupBy("market_id", "industry").agg(
+        F.count("*").alias("released_keys"),
+        F.count_if("last.withdrawn").alias("withdrawn_keys"),
+        F.count(last).alias("compared_keys"),
+        F.count_if(last > first).alias("raised"),
+        F.count_if(last < first).alias("lowered"),
+        F.count_if((last > 0) != (first > 0)).alias("growth_flips"),
+        F.avg(last - first).alias("mean_change_pp"),
+        F.avg(F.abs(last - first)).alias("mean_abs_change_pp"),
+    )
+
+
 def level_impact(levels: DataFrame, revisions: DataFrame) -> DataFrame:
     """For each month that revisions name: the total before and after them, and the keys that they change."""
     stored = in_months_of(levels, revisions).groupBy(*LEVEL_KEY).agg(F.sum("sales_amount").alias("stored"))

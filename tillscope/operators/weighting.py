@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import year_of
 from tillscope.functions.numbers import positive_part, settled
+from tillscope.operators.concentration import LEADER_COUNT
 from tillscope.operators.contribution import PEER_GROUP, all_industries
 from tillscope.schemas import MARKET_MONTH, RATE_KEY, RATE_SERIES
 from tillscope.settings import ALL_INDUSTRIES
-from tillscope.skew import skew_join
+from tillscope.skew import skew_join, top_rows
 from tillscope.storage import materialize
 
 # Growth is an amount in millions, so this is whole units of the currency.
@@ -52,3 +53,24 @@ def weighted_contribution(rates: DataFrame, sales: DataFrame) -> DataFrame:
         unweighted_share.alias("unweighted_share"),
         settled(100 * (weighted_share - unweighted_share)).alias("shift_pp"),
     )
+
+
+def weighted_concentration(shares: DataFrame) -> DataFrame:
+    """Per month and industry: the top five's percentage and the Herfindahl index, with and without weights.
+
+    ``shares`` comes from :func:`weighted_contribution`. Each basis has its own top five, and its figures
+    are null where nothing grows on it. ``weighted_states`` tells how many of the states had a weight.
+    """
+    bases = ["weighted", "unweighted"]
+    states = shares.withColumnsRenamed({f"{basis}_share": basis for basis in bases})
+    indices = states.groupBy(*PEER_GROUP).agg(
+        F.count("*").alias("state_count"),
+        F.count("weight").alias("weighted_states"),
+        *[F.sum(F.col(basis) ** 2).alias(f"{basis}_hhi") for basis in bases],
+    )
+    growing = states.unpivot(PEER_GROUP, bases, "basis", "share").where("share > 0")
+    leaders = top_rows(growing, [*PEER_GROUP, "basis"], [F.desc("share")], LEADER_COUNT, "rank")
+    held = {f"{basis}_top5_pct": F.sum(F.when(F.col("basis") == basis, F.col("share"))) for basis in bases}
+    tops = leaders.groupBy(*PEER_GROUP).agg(*[settled(100 * share).alias(name) for name, share in held.items()])
+    shift = settled(F.col("weighted_top5_pct") - F.col("unweighted_top5_pct"))
+    return indices.join(tops, PEER_GROUP, "left").withColumn("shift_pp", shift)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import concentration, narratives
-from tillscope.sources.tables import read_rates
+from tillscope.operators import concentration, narratives, weighting
+from tillscope.sources.tables import read_rates, read_table
 
 
 def top_n_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,12 @@ def concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.concentration_index(read_rates(spark, data_dir))
 
 
+def weighted_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether growth depends more or less on a few states once each is weighted by its sales."""
+    shares = weighting.weighted_contribution(read_rates(spark, data_dir), read_table(spark, data_dir, "state_sales"))
+    return weighting.weighted_concentration(shares)
+
+
 def growth_dependency_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five states' growth divided by that of all others."""
     return concentration.dependency_ratio(read_rates(spark, data_dir))

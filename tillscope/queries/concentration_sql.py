@@ -1,6 +1,7 @@
 """The results of ``concentration`` in plain DuckDB SQL."""
 
 from tillscope.queries.common_sql import STATE_GROWTH, month_number, ranked_panel
+from tillscope.queries.contribution_sql import WEIGHTED_SHARES
 
 
 def leaders_share_of(rates: str) -> str:
@@ -104,3 +105,14 @@ TIER_TRANSITIONS = f"""
     FROM tiers AS now JOIN tiers AS base USING (market_id, state)
     WHERE now.month = base.month + 1
     GROUP BY market_id, base.tier, now.tier"""
+
+WEIGHTED_CONCENTRATION = f"""
+    SELECT *, round(weighted_top5_pct - unweighted_top5_pct, 9) AS shift_pp
+    FROM (
+        SELECT market_id, date, industry, count(*) AS state_count, count(weight) AS weighted_states,
+            sum(weighted_share ** 2) AS weighted_hhi, sum(unweighted_share ** 2) AS unweighted_hhi,
+            round(100 * list_sum(max(weighted_share, 5)), 9) AS weighted_top5_pct,
+            round(100 * list_sum(max(unweighted_share, 5)), 9) AS unweighted_top5_pct
+        FROM ({WEIGHTED_SHARES})
+        GROUP BY ALL
+    )"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators.revisions import level_impact, rate_history, rates_by_release
+from tillscope.operators.revisions import first_release_bias, level_impact, rate_history, rates_by_release
 from tillscope.plans import refresh
 from tillscope.sinks.publish import write_parquet
 from tillscope.sources.tables import read_levels, read_rates, read_table
@@ -38,6 +38,11 @@ def rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_release(read_rates(spark, data_dir), read_table(spark, data_dir, "rate_revisions"))
 
 
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and which way first-released rates are revised, to judge how much a fresh figure can be trusted."""
+    return first_release_bias(read_table(spark, data_dir, "rate_revisions"))
+
+
 def level_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far level revisions would move each monthly total, to be seen before they are applied."""
     return level_impact(read_levels(spark, data_dir), read_table(spark, data_dir, "level_revisions"))

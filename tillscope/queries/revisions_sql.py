@@ -51,6 +51,24 @@ RATE_HISTORY = f"""
     FROM (SELECT DISTINCT * FROM rate_revisions)
     WINDOW versions AS (PARTITION BY {_RATE_KEY} ORDER BY released_at, revision_id)"""
 
+FIRST_RELEASE_BIAS = f"""
+    WITH firsts AS (
+        SELECT DISTINCT ON ({_RATE_KEY}) {_RATE_KEY}, revision_id AS first_id, yoy_pct AS first_rate
+        FROM rate_revisions
+        WHERE NOT withdrawn AND yoy_pct IS NOT NULL
+        ORDER BY released_at, revision_id
+    ), changes AS (
+        SELECT *, if(NOT withdrawn AND revision_id <> first_id, yoy_pct - first_rate, NULL) AS change_pp
+        FROM {_winners("rate_revisions", _RATE_KEY)} LEFT JOIN firsts USING ({_RATE_KEY})
+    )
+    SELECT market_id, industry, count(*) AS released_keys, count(*) FILTER (withdrawn) AS withdrawn_keys,
+        count(change_pp) AS compared_keys,
+        count(*) FILTER (change_pp > 0) AS raised, count(*) FILTER (change_pp < 0) AS lowered,
+        count(change_pp) FILTER ((yoy_pct > 0) <> (first_rate > 0)) AS growth_flips,
+        avg(change_pp) AS mean_change_pp, avg(abs(change_pp)) AS mean_abs_change_pp
+    FROM changes
+    GROUP BY ALL"""
+
 LEVEL_IMPACT = f"""
     SELECT *, (revised_total / nullif(stored_total, 0) - 1) * 100 AS change_pct
     FROM (
