@@ -27,6 +27,11 @@ _CSV_DIALECT = {
 # Text may hold line breaks, so readers cannot split a CSV file. This keeps each one a task's worth.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+MAX_PLAIN_CSV_ROWS_SETTING = "spark.tillscope.maxPlainCsvRows"
+# What a spreadsheet holds below its header. Longer tables are read by programs, so their CSV parts are gzipped.
+DEFAULT_MAX_PLAIN_CSV_ROWS = 2**20 - 1
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def csv_path(folder: str, name: str) -> str:
     """Where a folder keeps the CSV form of a table."""
@@ -39,10 +44,12 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | s
     return reader.csv(csv_path(folder, name))
 
 
-def write_csv(frame: DataFrame, folder: str, name: str, rows_per_file: int = _CSV_ROWS_PER_FILE) -> DataFrame:
+def write_csv(
+    frame: DataFrame, folder: str, name: str, rows_per_file: int = _CSV_ROWS_PER_FILE, gzip: bool = False
+) -> DataFrame:
     """Overwrite a table as CSV part files, each with a header. Zero ``rows_per_file`` sets no limit."""
     writer = frame.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.csv(csv_path(folder, name))
+    writer.options(**(_GZIP if gzip else {})).csv(csv_path(folder, name))
     return read_csv(frame.sparkSession, folder, name, frame.schema)
 
 
@@ -55,7 +62,7 @@ def write_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
 def publish_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite a table as Parquet and as CSV. The copy is made from the Parquet files, so they agree."""
     stored = write_parquet(frame, folder, name)
-    write_csv(stored, folder, name)
+    write_csv(stored, folder, name, gzip=_is_long(stored))
     return stored
 
 
@@ -64,7 +71,7 @@ def publish_in_order(frame: DataFrame, folder: str, name: str) -> DataFrame:
     # Reading the Parquet files back would deal them out by size, so both forms come from one cache.
     with cached(frame):
         stored = write_parquet(frame, folder, name)
-        write_csv(frame, folder, name)
+        write_csv(frame, folder, name, gzip=_is_long(stored))
     return stored
 
 
@@ -82,3 +89,8 @@ def report_issues(issues: DataFrame, folder: str, name: str) -> DataFrame:
     if not stored.isEmpty():
         log.warning("some input was left out; see %s", csv_path(folder, name))
     return stored
+
+
+def _is_long(stored: DataFrame) -> bool:
+    limit = stored.sparkSession.conf.get(MAX_PLAIN_CSV_ROWS_SETTING, str(DEFAULT_MAX_PLAIN_CSV_ROWS))
+    return stored.count() > int(limit)
