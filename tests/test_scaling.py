@@ -67,6 +67,16 @@ def shares(spark, rates):
     return weighting.weighted_contribution(rates, table(spark, "state_sales", [(1, 2023, "S1", "I1", 5.0)]))
 
 
+def test_weighted_shares_need_one_shuffle_and_no_working_table(rates, shares):
+    assert shares.inputFiles() == rates.inputFiles()
+    assert shuffled_rows(shares) == ROWS + 1
+
+
+def test_weighted_shares_on_either_route(spark, odd_folder, either_route):
+    found = contribution.weighted_contribution(spark, str(odd_folder))
+    assert_matches_sql(found, contribution_sql.WEIGHTED_SHARES, odd_folder)
+
+
 @pytest.fixture
 def feed(spark):
     return table(spark, "rate_revisions", [revision(1, 1, "2024-03", "S1", "West", "I1", 9.0)])

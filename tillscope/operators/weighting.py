@@ -1,20 +1,26 @@
 """Contributions in which a large state counts for more than a small one."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscope.functions.months import year_of
 from tillscope.functions.numbers import positive_part, settled
 from tillscope.operators.concentration import LEADER_COUNT
-from tillscope.operators.contribution import PEER_GROUP, all_industries
+from tillscope.operators.contribution import PEER_GROUP
 from tillscope.schemas import MARKET_MONTH, RATE_KEY, RATE_SERIES
 from tillscope.settings import ALL_INDUSTRIES
-from tillscope.skew import skew_join, top_rows
+from tillscope.skew import broadcast_if_small, by_market_size, in_portions, partitions_for, skew_join, top_rows
 from tillscope.storage import materialize
 
 # Growth is an amount in millions, so this is whole units of the currency.
 _AMOUNT_DECIMALS = 6
 
+# For a rate, "year" is that of the sales which weigh it.
+_MARKET_YEAR = ["market_id", "year"]
+_SERIES_YEAR = [*RATE_SERIES, "year"]
+
 
 def weighted_contribution(rates: DataFrame, sales: DataFrame) -> DataFrame:
     """Each state's share of positive growth, weighted by its sales of the year before and unweighted.
@@ -23,29 +29,19 @@ def weighted_contribution(rates: DataFrame, sales: DataFrame) -> DataFrame:
     or without sales above zero. ``All Industries`` adds up a state's industries before the floor at
     zero, so there declines offset growth. ``shift_pp`` is what weighting changes, in percentage points.
     """
-    keys = rates.groupBy(*RATE_KEY).agg(
-        F.avg("yoy_pct").alias("rate"), F.sum(positive_part("yoy_pct")).alias("pos_yoy")
+    dated = rates.select(*RATE_KEY, "region", "yoy_pct", (year_of("date") - 1).alias("year"))
+    weights = sales.where("sales_amount > 0").select(*_SERIES_YEAR, "sales_amount").dropna(subset=_SERIES_YEAR)
+    both = dated.unionByName(weights, allowMissingColumns=True)
+    partitions = partitions_for(rates.sparkSession, both.count())
+    rows = by_market_size(
+        both,
+        both.select(*_MARKET_YEAR),
+        ordinary=partial(_weigh_in_windows, partitions=partitions),
+        hot=partial(_weigh_by_state, partitions=partitions),
     )
-    weights = sales.where("sales_amount > 0").select(*RATE_SERIES, "year", "sales_amount").distinct()
-    by_industry = skew_join(keys.withColumn("year", year_of("date") - 1), weights, [*RATE_SERIES, "year"]).select(
-        *RATE_KEY,
-        "pos_yoy",
-        F.when(F.col("rate").isNotNull(), F.col("sales_amount")).alias("weight"),
-        (F.col("sales_amount") * F.col("rate") / 100).alias("weighted_growth"),
-    )
-    unweighted = all_industries(rates).select(*MARKET_MONTH, "state", positive_part("yoy_pct").alias("pos_yoy"))
-    overall = (
-        by_industry.drop("pos_yoy")
-        .unionByName(unweighted, allowMissingColumns=True)
-        .groupBy(*MARKET_MONTH, "state", F.lit(ALL_INDUSTRIES).alias("industry"))
-        .agg(*[F.sum(name).alias(name) for name in ("pos_yoy", "weight", "weighted_growth")])
-    )
-    rounded = F.round("weighted_growth", _AMOUNT_DECIMALS)
-    rows = materialize(by_industry.unionByName(overall).withColumn("weighted_growth", rounded))
-    gain = positive_part("weighted_growth")
-    totals = rows.groupBy(*PEER_GROUP).agg(F.sum(gain).alias("all_gains"), F.sum("pos_yoy").alias("all_growth"))
-    weighted_share, unweighted_share = F.try_divide(gain, "all_gains"), F.try_divide("pos_yoy", "all_growth")
-    return skew_join(rows, totals, PEER_GROUP).select(
+    weighted_share = F.try_divide(positive_part("weighted_growth"), "all_gains")
+    unweighted_share = F.try_divide("pos_yoy", "all_growth")
+    return rows.select(
         *RATE_KEY,
         "weight",
         "weighted_growth",
@@ -74,3 +70,85 @@ def weighted_concentration(shares: DataFrame) -> DataFrame:
     tops = leaders.groupBy(*PEER_GROUP).agg(*[settled(100 * share).alias(name) for name, share in held.items()])
     shift = settled(F.col("weighted_top5_pct") - F.col("unweighted_top5_pct"))
     return indices.join(tops, PEER_GROUP, "left").withColumn("shift_pp", shift)
+
+
+def _weigh_in_windows(rows: DataFrame, partitions: list[int]) -> DataFrame:
+    """One shuffle brings a market's rates of a year and their sales together, and serves every later step."""
+    cells = rows.repartition(*partitions, *_MARKET_YEAR).withColumns(_rate_terms())
+    peers = Window.partitionBy(*PEER_GROUP, "year")
+    has_peers = F.col("market_id").isNotNull() & F.col("date").isNotNull() & F.col("industry").isNotNull()
+    totals = {name: F.when(has_peers, total.over(peers)) for name, total in _peer_totals().items()}
+    return _state_growth(cells).withColumns(totals)
+
+
+def _weigh_by_state(rows: DataFrame, partitions: list[int]) -> DataFrame:
+    """Add up repeated keys, weigh each state on its own, and join the totals back. No task sees a peer group."""
+    keys = in_portions(rows, partitions, _SERIES_YEAR).groupBy(*_SERIES_YEAR, "date", "region", "sales_amount")
+    cells = keys.agg(*[F.sum(term).alias(name) for name, term in _rate_terms().items()])
+    states = materialize(_state_growth(cells.repartition(*partitions, *_MARKET_YEAR, "state")))
+    totals = states.groupBy(*PEER_GROUP).agg(*[total.alias(name) for name, total in _peer_totals().items()])
+    return skew_join(states, broadcast_if_small(totals), PEER_GROUP)
+
+
+def _state_growth(cells: DataFrame) -> DataFrame:
+    """From rows of rates and of sales to ``pos_yoy``, ``weight`` and ``weighted_growth`` per key and overall."""
+    by_month = Window.partitionBy(*_SERIES_YEAR).orderBy("date")
+    rated = cells.withColumns(
+        {
+            "amount": F.max("sales_amount").over(_whole(by_month)),
+            "rate": _mean_of_ties(by_month),
+            "key_growth": F.sum("pos_yoy").over(_ties(by_month)),
+            "heads_key": _heads_ties(by_month),
+        }
+    ).where(F.col("sales_amount").isNull())
+
+    # Only the first row of a key, or of a region, carries its figures, so that sums count them once.
+    by_region = Window.partitionBy(*MARKET_MONTH, "year", "state").orderBy("region")
+    weight = F.when(F.col("heads_key") & F.col("rate").isNotNull(), F.col("amount"))
+    weighed = rated.withColumns(
+        {
+            "weight": weight,
+            "weighted_growth": weight * F.col("rate") / 100,
+            "region_rate": settled(F.when(_heads_ties(by_region), _mean_of_ties(by_region))),
+        }
+    )
+    own = F.struct("industry", F.col("key_growth").alias("pos_yoy"), "weight", "weighted_growth", "heads_key")
+    terms = {"pos_yoy": positive_part("region_rate"), "weight": "weight", "weighted_growth": "weighted_growth"}
+    overall = F.struct(
+        F.lit(ALL_INDUSTRIES).alias("industry"),
+        *[F.sum(term).over(_whole(by_region)).alias(name) for name, term in terms.items()],
+        (F.row_number().over(by_region) == 1).alias("heads_key"),
+    )
+    return (
+        weighed.withColumn("overall", overall)
+        .select(*MARKET_MONTH, "year", "state", F.inline(F.array(own, "overall")))
+        .where("heads_key")
+        .drop("heads_key")
+        .withColumn("weighted_growth", F.round("weighted_growth", _AMOUNT_DECIMALS))
+    )
+
+
+def _rate_terms() -> dict[str, Column]:
+    rate = F.col("yoy_pct")
+    return {"rate_sum": rate, "rate_count": rate.isNotNull().cast("long"), "pos_yoy": positive_part(rate)}
+
+
+def _peer_totals() -> dict[str, Column]:
+    return {"all_gains": F.sum(positive_part("weighted_growth")), "all_growth": F.sum("pos_yoy")}
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _ties(window: WindowSpec) -> WindowSpec:
+    """The rows that tie with the current one in a window's order."""
+    return window.rangeBetween(Window.currentRow, Window.currentRow)
+
+
+def _heads_ties(window: WindowSpec) -> Column:
+    return F.row_number().over(window) == F.rank().over(window)
+
+
+def _mean_of_ties(window: WindowSpec) -> Column:
+    return F.try_divide(F.sum("rate_sum").over(_ties(window)), F.sum("rate_count").over(_ties(window)))

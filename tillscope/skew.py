@@ -6,6 +6,7 @@ measure the groups first, give ordinary markets a plain window, and give *hot* m
 that spreads every group over many tasks. Both routes return the same rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,6 +20,11 @@ from tillscope.storage import materialize
 MAX_TASK_ROWS_SETTING = "spark.tillscope.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 250_000
 
+PARTITION_ROWS_SETTING = "spark.tillscope.partitionRows"
+DEFAULT_PARTITION_ROWS = 500_000
+# With more partitions than this, Spark also sorts and spills a shuffle on its sending side.
+_UNSORTED_PARTITIONS = 200
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -47,6 +53,26 @@ def by_market_size(frame: DataFrame, groups: DataFrame, ordinary: Transform, hot
     return ordinary(small).unionByName(hot(large))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> list[int]:
+    """The count to give ``repartition`` for so many rows, in a list that is empty if Spark may choose.
+
+    Spark sizes tasks by compressed bytes. The facts take only a few per row, so it would give one task
+    millions of rows to sort or hash. A session with more shuffle partitions allows higher counts.
+    """
+    needed = math.ceil(rows / int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS))))
+    most = max(_UNSORTED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return [max(min(needed, most), spark.sparkContext.defaultParallelism)] if needed > 1 else []
+
+
+def in_portions(frame: DataFrame, partitions: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """Deal out a scan for an aggregate whose keys are mostly unique, and would fill the scanning task's memory.
+
+    A key's rows from different splits go separate ways, so its copies still combine in many tasks.
+    """
+    marked = frame.withColumn("_source", F.spark_partition_id())
+    return marked.repartition(*partitions, *keys, "_source").drop("_source")
+
+
 def skew_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which adaptive execution is free to split a hot key of ``frame`` over many tasks.
 
