@@ -67,6 +67,15 @@ def shares(spark, rates):
     return weighting.weighted_contribution(rates, table(spark, "state_sales", [(1, 2023, "S1", "I1", 5.0)]))
 
 
+def test_weighted_concentration_shuffles_the_rates_once(shares):
+    assert ROWS <= shuffled_rows(weighting.weighted_concentration(shares)) < 1.2 * ROWS
+
+
+def test_weighted_concentration_on_either_route(spark, odd_folder, either_route):
+    found = concentration.weighted_concentration(spark, str(odd_folder))
+    assert_matches_sql(found, concentration_sql.WEIGHTED_CONCENTRATION, odd_folder)
+
+
 def test_weighted_shares_need_one_shuffle_and_no_working_table(rates, shares):
     assert shares.inputFiles() == rates.inputFiles()
     assert shuffled_rows(shares) == ROWS + 1

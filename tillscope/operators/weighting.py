@@ -69,7 +69,8 @@ def weighted_concentration(shares: DataFrame) -> DataFrame:
     held = {f"{basis}_top5_pct": F.sum(F.when(F.col("basis") == basis, F.col("share"))) for basis in bases}
     tops = leaders.groupBy(*PEER_GROUP).agg(*[settled(100 * share).alias(name) for name, share in held.items()])
     shift = settled(F.col("weighted_top5_pct") - F.col("unweighted_top5_pct"))
-    return indices.join(tops, PEER_GROUP, "left").withColumn("shift_pp", shift)
+    # A left join would add not-null filters to one side, and the two would no longer share their shuffle.
+    return indices.join(tops, PEER_GROUP, "full").withColumn("shift_pp", shift)
 
 
 def _weigh_in_windows(rows: DataFrame, partitions: list[int]) -> DataFrame:
