@@ -96,3 +96,9 @@ def views(spark, configure):
     """Views of one month and industry, too many to be broadcast one by one."""
     configure(skew.MAX_TASK_ROWS_SETTING, 4)
     return table(spark, "dashboard_views", [(view, 1, "2024-03", "2024-03", None, "I1") for view in range(5)])
+
+
+def test_a_merged_fact_shuffles_only_the_revised_months(rates, feed, tmp_path):
+    merged = refresh.merge_rate_revisions(rates, feed, str(tmp_path))
+    assert shuffled_rows(merged) < 1.1 * ROWS / MONTHS
+    assert_rows(merged.groupBy("revision_id").count(), [(None, ROWS - 1), (1, 1)])

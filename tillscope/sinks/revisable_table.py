@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import storage
-from tillscope.skew import skew_join
+from tillscope.schemas import MARKET_MONTH
+from tillscope.skew import already_stored, broadcast_if_small, filter_by_market, skew_join
 
 # With more segments than this, the newest are merged.
 MAX_SEGMENTS = 16
@@ -78,10 +79,25 @@ class RevisableTable:
 
     def _resolve(self, segments: list[str]) -> DataFrame:
         """The rows and tombstones of some segments that no later tombstone among them cancels."""
-        later = self._scan(segments[1:]).where("_tombstone").groupBy(*self.key).agg(F.max("_version").alias("_since"))
-        stored = self._scan(segments)
+        stored, tombstones = self._scan(segments), self._scan(segments[1:]).where("_tombstone")
+        if len(segments) < 2:
+            return stored
+        if not set(MARKET_MONTH) <= set(self.key):
+            return self._uncancelled(stored, tombstones)
+        # Only a row that is older than the last tombstone of its market and month has to be looked up by key.
+        months = tombstones.dropna(subset="date").groupBy(*MARKET_MONTH).agg(F.max("_version").alias("version"))
+        versions = F.map_from_entries(F.collect_list(F.struct("date", "version"))).alias("_versions")
+        markets = broadcast_if_small(months.groupBy("market_id").agg(versions), already_stored)
+        is_older = F.col("_version") < F.try_element_at("_versions", "date")
+        current = filter_by_market(stored, markets, is_older, "left_anti")
+        if set(self.key) == set(MARKET_MONTH):
+            return current
+        return current.unionByName(self._uncancelled(filter_by_market(stored, markets, is_older), tombstones))
+
+    def _uncancelled(self, rows: DataFrame, tombstones: DataFrame) -> DataFrame:
+        later = tombstones.groupBy(*self.key).agg(F.max("_version").alias("_since"))
         alive = F.col("_version") >= F.coalesce("_since", F.lit(0))
-        return skew_join(stored, later, self.key).where(alive).select(*stored.columns)
+        return skew_join(rows, later.hint("merge"), self.key).where(alive).select(*rows.columns)
 
     def _commit(self, kept: list[str], segment: DataFrame) -> None:
         version = _last_commit(self.spark, self.folder)[0] + 1

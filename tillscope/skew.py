@@ -84,6 +84,17 @@ def skew_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def filter_by_market(frame: DataFrame, markets: DataFrame, matches: Column, how: str = "left_semi") -> DataFrame:
+    """The rows for which ``matches`` holds, given their market's one row in ``markets``; ``left_anti`` for the rest.
+
+    Keys that are gathered into one row per market can be broadcast long after a row per key could not.
+    Beyond that, the hash serves as in :func:`skew_join`.
+    """
+    own, listed = (F.col(name).cast(frame.schema["market_id"].dataType) for name in ("market_id", "_market_id"))
+    same_market = (own == listed) & (F.xxhash64(own) == F.xxhash64(listed))
+    return frame.join(markets.withColumnRenamed("market_id", "_market_id"), same_market & matches, how)
+
+
 def sorted_evenly(frame: DataFrame, order: Sequence[ColumnOrName], merge_small: bool = True) -> DataFrame:
     """A global sort in which even rows with equal sort keys can lie in several partitions.
 
