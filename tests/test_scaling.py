@@ -91,6 +91,12 @@ def feed(spark):
     return table(spark, "rate_revisions", [revision(1, 1, "2024-03", "S1", "West", "I1", 9.0)])
 
 
+def test_a_refreshed_mart_is_read_without_shuffling_it(rates, feed, tmp_path):
+    refreshed = refresh.refresh_contribution_mart(rates, feed, str(tmp_path))
+    assert shuffled_rows(refreshed) < STATES
+    assert refreshed.count() == STATES * (INDUSTRIES + 1)
+
+
 @pytest.fixture
 def views(spark, configure):
     """Views of one month and industry, too many to be broadcast one by one."""

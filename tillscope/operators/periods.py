@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.months import earliest, latest, month_at, month_index
-from tillscope.schemas import MARKET_MONTH
-from tillscope.skew import broadcast_if_small, skew_join
+from tillscope.skew import already_stored, broadcast_if_small, filter_by_market
+from tillscope.storage import materialize
 
 # Length of the trailing period in KPIs and in dashboards that choose no range.
 TRAILING_MONTHS = 12
@@ -17,8 +17,16 @@ def market_extents(table: DataFrame) -> DataFrame:
 
 
 def in_market_months(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose market and month occur in ``wanted``."""
-    return skew_join(in_months_of(table, wanted), wanted, MARKET_MONTH, "left_semi").select(*table.columns)
+    """The rows of ``table`` whose market and month occur in ``wanted``, which is cheap to read again."""
+    inside, _ = split_by_months(in_months_of(table, wanted), wanted)
+    return inside
+
+
+def split_by_months(table: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`in_market_months`, and all others. Each market's months come to them as one list."""
+    months = broadcast_if_small(wanted.groupBy("market_id").agg(F.collect_set("date").alias("_months")), already_stored)
+    is_wanted = F.array_contains("_months", F.col("date"))
+    return filter_by_market(table, months, is_wanted), filter_by_market(table, months, is_wanted, "left_anti")
 
 
 def in_months_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def trailing_months(table: DataFrame, months: int = TRAILING_MONTHS) -> DataFram
     """The rows of the last ``months`` calendar months up to each market's latest month."""
     end = month_index("latest_month")
     wanted = market_extents(table).withColumn("month", F.explode(F.sequence(end - (months - 1), end)))
-    return in_market_months(table, broadcast_if_small(wanted.select("market_id", month_at("month").alias("date"))))
+    return in_market_months(table, materialize(wanted.select("market_id", month_at("month").alias("date"))))
 
 
 def latest_month(table: DataFrame) -> DataFrame:

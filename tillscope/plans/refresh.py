@@ -19,8 +19,8 @@ from tillscope.operators.revisions import apply_winners, winning_revisions
 from tillscope.operators.trends import market_trends
 from tillscope.schemas import LEVEL_KEY, MARKET_INDUSTRY, MARKET_MONTH, RATE_KEY
 from tillscope.sinks.revisable_table import RevisableTable
-from tillscope.skew import broadcast_if_small, skew_join
-from tillscope.storage import publishing_job, staging
+from tillscope.skew import skew_join
+from tillscope.storage import materialize, publishing_job, staging
 
 
 def revisable_copy(fact: DataFrame, schema: str, key: list[str], folder: str) -> RevisableTable:
@@ -81,7 +81,7 @@ def refresh_contribution_mart(
     if not mart.is_seeded():
         with publishing_job():
             mart.seed(contribution_mart(rates))
-    touched = broadcast_if_small(_received(revisions, since).select(*MARKET_MONTH).distinct())
+    touched = materialize(_received(revisions, since).select(*MARKET_MONTH).distinct())
     winners = winning_revisions(_competing(revisions, MARKET_MONTH, since), RATE_KEY)
     with publishing_job(), staging(revisions.sparkSession) as stage:
         revised = stage(apply_winners(in_market_months(rates, touched), winners, RATE_KEY))
