@@ -104,6 +104,12 @@ def views(spark, configure):
     return table(spark, "dashboard_views", [(view, 1, "2024-03", "2024-03", None, "I1") for view in range(5)])
 
 
+def test_past_releases_shuffle_only_the_revised_months(rates, feed):
+    for fact in (revisions.rates_by_release(rates, feed), revisions.rates_at_release(rates, feed, "2024-06")):
+        assert shuffled_rows(fact) < 1.1 * ROWS / MONTHS
+        assert_rows(fact.groupBy("revision_id").count(), [(None, ROWS - 1), (1, 1)])
+
+
 def test_a_merged_fact_shuffles_only_the_revised_months(rates, feed, tmp_path):
     merged = refresh.merge_rate_revisions(rates, feed, str(tmp_path))
     assert shuffled_rows(merged) < 1.1 * ROWS / MONTHS

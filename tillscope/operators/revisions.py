@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.months import month_of
 from tillscope.functions.numbers import growth_pct
-from tillscope.operators.periods import in_months_of
+from tillscope.operators.periods import in_months_of, split_by_months
 from tillscope.schemas import LEVEL_KEY, MARKET_MONTH, RATE_KEY
 from tillscope.skew import OrderedGroups, broadcast_if_small, skew_join
 
@@ -36,7 +36,9 @@ def apply_winners(fact: DataFrame, winners: DataFrame, key: list[str]) -> DataFr
 def rates_at_release(rates: DataFrame, revisions: DataFrame, release_month: str) -> DataFrame:
     """The rates fact as it stood at the end of a month, given as ``YYYY-MM``."""
     released = revisions.where(month_of("released_at") <= release_month)
-    return apply_winners(rates, winning_revisions(released, RATE_KEY), RATE_KEY)
+    touched, untouched = split_by_months(rates, released)
+    revised = apply_winners(touched, winning_revisions(released, RATE_KEY), RATE_KEY)
+    return revised.unionByName(untouched, allowMissingColumns=True)
 
 
 def rates_by_release(rates: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -44,13 +46,17 @@ def rates_by_release(rates: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A market without revisions appears once, under a null month. Each row is first given the span of
     releases in which it holds, and only then repeated, so nothing is shuffled once per release.
+    Rows of months that no revision names are not shuffled at all.
     """
     dated = revisions.withColumn("since", month_of("released_at"))
     winners = winning_revisions(dated, [*RATE_KEY, "since"])
     versions = winners.withColumn("until", F.lead("since").over(Window.partitionBy(*RATE_KEY).orderBy("since")))
     first_revised = revisions.groupBy(*RATE_KEY).agg(month_of(F.min("released_at")).alias("until"))
-    rows = skew_join(rates, first_revised, RATE_KEY).unionByName(
-        versions.where(~F.col("withdrawn")), allowMissingColumns=True
+    touched, untouched = split_by_months(rates, revisions)
+    rows = (
+        skew_join(touched, first_revised.hint("merge"), RATE_KEY)
+        .unionByName(untouched, allowMissingColumns=True)
+        .unionByName(versions.where(~F.col("withdrawn")), allowMissingColumns=True)
     )
     releases = dated.groupBy("market_id").agg(F.collect_set("since").alias("releases"))
     release = F.col("release_month")
