@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import answered, awkward_rows, documents, prose, token_ids
 from tests.support import assert_rows, rows_of
-from tillscope.llm import chunks, queries, stream_vbyte
+from tillscope.llm import chunks, encoding, queries, stream_vbyte
 from tillscope.llm.chunks import tokenizer_file
 from tillscope.llm.encoding import Encoder
 from tillscope.llm.token_files import decode_file, read_tokens, write_tokens
@@ -41,6 +41,27 @@ def test_encoding_by_chunks_equals_encoding_whole_texts_even_when_the_memo_overf
     assert found == [token_ids(name, text).tolist() for text in texts]
 
 
+@pytest.mark.parametrize("name", [queries.FILE_TOKENIZER, queries.PACKING_TOKENIZER])
+def test_plain_words_go_straight_to_the_model(name, monkeypatch):
+    encoder, lines, plain_ids = Encoder(tokenizer_file(name), 0), [], encoding._ids
+    monkeypatch.setattr(encoding, "_ids", lambda tokenizer, line: lines.append(line) or plain_ids(tokenizer, line))
+    text = " Several unremarkable WÖRTER İstanbul été ΟΔΟΣ Straße"
+    assert encoded(encoder, [text]) == [token_ids(name, text).tolist()]
+    assert [line.replace(encoding._SEPARATOR, "") for line in lines] == [" İstanbul ΟΔΟΣ"]
+
+
+@pytest.mark.parametrize("rule", ["added word", "replaced word"])
+def test_a_tokenizer_with_rules_of_its_own_for_some_words_keeps_them(tmp_path, rule):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.FILE_TOKENIZER))
+    if rule == "added word":
+        tokenizer.add_tokens(["tillscope"])
+    else:
+        tokenizer.normalizer = normalizers.Replace("colour", "color")
+    tokenizer.save(str(tmp_path / "changed.json"))
+    text = "The colours of tillscope"
+    assert encoded(Encoder(str(tmp_path / "changed.json"), 7), [text]) == [[*tokenizer.encode(text).ids, 7]]
+
+
 def test_a_tokenizer_that_treats_the_start_of_a_text_specially_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.FILE_TOKENIZER))
     tokenizer.pre_tokenizer.add_prefix_space = True

@@ -1,10 +1,13 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library."""
 
+import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from tillscope.llm.arrays import Batches, byte_set, list_array, slices, translate
@@ -22,6 +25,8 @@ _INSIDE_SPACE = byte_set(bytes(space[-2] for space in _SPACES if len(space) > 1)
 _SEPARATOR = chr(0xFFFF)
 _BYTES_PER_CALL = 1 << 16
 _IDS = pa.list_(pa.uint32())
+_LATIN = "".join(chr(code) for code in (*range(0x80), *range(0xC0, 0x100)) if chr(code).isalpha())
+_PLAIN_WORD = f"^ [{_LATIN}]+$"
 # Has every kind of place at which texts are cut. A tokenizer that joins across one gets whole texts.
 _PROBE = "It's one, two.  Three:\n\n4 e.g. U.S.A.\nWhy? a;b no!\n x.y été (in New York) of the end.\n"
 
@@ -40,12 +45,13 @@ class Encoder:
         self.id_count = max(end_id, *tokenizer.get_vocab().values()) + 1
         self._definition = tokenizer.to_str()
         self._can_cut = _respects_cuts(tokenizer)
+        self._spelling = _spelling(tokenizer) if self._can_cut else None
 
     def encode(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each slice of the rows: their ``doc_id``, their ids end to end, and the offsets between them."""
         memo = None
         for part in lookup_slices(batches):
-            memo = memo or ChunkMemo(_ChunkEncoder(self._definition))
+            memo = memo or ChunkMemo(_ChunkEncoder(self._definition, self._spelling))
             chunks, chunk_offsets = cut_into_chunks(part["text"], _word_ends if self._can_cut else _nowhere)
             by_chunk = memo(chunks)
             offsets = by_chunk.offsets.to_numpy()[chunk_offsets].astype(np.int64)
@@ -56,15 +62,21 @@ class Encoder:
 class _ChunkEncoder:
     """The ids of each of many chunks."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, spelling: dict[int, str] | None) -> None:
         self._definition = definition
+        self._spelling = spelling
         self._unchanged = None
         self._separating = Tokenizer.from_str(definition)
         self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": chunks})], size=_BYTES_PER_CALL)
-        return pa.concat_arrays([pa.array([], _IDS), *(self._together(part["text"].to_pylist()) for part in parts)])
+        is_word = np.asarray(pc.match_substring_regex(chunks, _PLAIN_WORD)) & (self._spelling is not None)
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        parts = [*map(self._spelled, _calls(chunks.take(words))), *map(self._together, _calls(chunks.take(others)))]
+        return pa.concat_arrays([pa.array([], _IDS), *parts]).take(np.argsort(np.append(words, others), kind="stable"))
+
+    def _spelled(self, words: list[str]) -> pa.Array:
+        return pa.array(_word_ids(self._separating, self._spelling, words), _IDS)
 
     def _together(self, chunks: list[str]) -> pa.Array:
         line = _SEPARATOR.join(["", *chunks, ""])
@@ -81,6 +93,41 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _calls(chunks: pa.Array) -> Iterator[list[str]]:
+    for part in slices([pa.record_batch({"text": chunks})], size=_BYTES_PER_CALL):
+        yield part["text"].to_numpy(zero_copy_only=False).tolist()
+
+
+def _word_ids(tokenizer: Tokenizer, spelling: dict[int, str], words: list[str]) -> list[list[int]]:
+    """Plain words go straight to the model, as normalizing and splitting them would cost far more than it does."""
+    tokenize = tokenizer.model.tokenize
+    return [[token.id for token in tokenize(word.translate(spelling))] for word in words]
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model is given a blank and each Latin letter; None unless a plain word reaches it in one piece.
+
+    That is tried on every pair of letters, and on every word that the tokenizer's own rules name.
+    """
+    if tokenizer.pre_tokenizer is None:
+        return None
+
+    def pieces(text: str) -> list[str]:
+        normalized = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    blank = "".join(pieces(" a"))[:-1]
+    letters = {letter: "".join(pieces(f" {letter}")).removeprefix(blank) for letter in _LATIN}
+    spelling = str.maketrans({" ": blank, **letters})
+    definition = json.loads(tokenizer.to_str())
+    rules = str([definition[part] for part in ("added_tokens", "normalizer", "pre_tokenizer")])
+    pairs = "".join(first + second for first in _LATIN for second in _LATIN)
+    words = [f" {word}" for word in (*_LATIN, pairs, *re.findall(f"[{_LATIN}]+", rules))]
+    if any(pieces(word) != [word.translate(spelling)] for word in words):
+        return None
+    return spelling if _word_ids(tokenizer, spelling, words) == [_ids(tokenizer, word) for word in words] else None
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where a run of white space starts, and where punctuation follows an ASCII letter."""
     at = np.flatnonzero(translate(data, _BLANK | _STOP)[2:]) + 2
