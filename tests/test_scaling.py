@@ -86,6 +86,15 @@ def test_weighted_shares_on_either_route(spark, odd_folder, either_route):
     assert_matches_sql(found, contribution_sql.WEIGHTED_SHARES, odd_folder)
 
 
+def test_state_series_are_gathered_in_tasks_sized_by_rows(rates, configure, monkeypatch, either_route):
+    configure(skew.PARTITION_ROWS_SETTING, ROWS // 20)
+    gathered = []
+    monkeypatch.setattr(imputation, "materialize", lambda series: gathered.append(series) or series)
+    imputation.estimate_suppressed(rates)
+    rows, partitions = max(shuffles_of(gathered[-1]))
+    assert rows == ROWS and partitions >= 20
+
+
 @pytest.fixture
 def feed(spark):
     return table(spark, "rate_revisions", [revision(1, 1, "2024-03", "S1", "West", "I1", 9.0)])

@@ -15,7 +15,7 @@ from tillscope.functions.numbers import or_zero
 from tillscope.operators import month_effects
 from tillscope.schemas import MARKET_INDUSTRY, RATE_SERIES
 from tillscope.settings import PLAUSIBLE_RATES, RateRange
-from tillscope.skew import Transform, by_market_size, skew_join
+from tillscope.skew import Transform, by_market_size, in_portions, partitions_for, skew_join
 from tillscope.storage import materialize
 
 # Executors then need no installed copy of the package.
@@ -48,16 +48,17 @@ def estimate_suppressed(rates: DataFrame, plausible: RateRange = PLAUSIBLE_RATES
         F.when(plausible.contains(rate), rate).alias("sum"),
         rate.isNotNull().alias("is_rated"),
     )
+    partitions = partitions_for(rates.sparkSession, rates.count())
     return by_market_size(
         cells,
         rates.select(*MARKET_INDUSTRY),
-        ordinary=lambda rows: _estimate(rows, _fit_whole),
-        hot=lambda rows: _estimate(_one_cell_per_month(rows), _fit_in_parts),
+        ordinary=lambda rows: _estimate(rows, _fit_whole, partitions),
+        hot=lambda rows: _estimate(_one_cell_per_month(rows, partitions), _fit_in_parts, partitions),
     )
 
 
-def _estimate(cells: DataFrame, fit: Transform) -> DataFrame:
-    series = materialize(_state_series(cells))
+def _estimate(cells: DataFrame, fit: Transform, partitions: list[int]) -> DataFrame:
+    series = materialize(_state_series(cells.repartition(*partitions, *RATE_SERIES)))
     fits = fit(series.where(F.size("months") > 0))
     by_month = F.map_from_arrays("months", F.arrays_zip("counts", "effects", "clusters"))
     incomplete = series.where(F.size("suppressed") > 0)
@@ -87,9 +88,9 @@ def _estimate(cells: DataFrame, fit: Transform) -> DataFrame:
     )
 
 
-def _one_cell_per_month(cells: DataFrame) -> DataFrame:
+def _one_cell_per_month(cells: DataFrame, partitions: list[int]) -> DataFrame:
     """Add up repeated keys, of which a hot market may have any number, before a series is gathered."""
-    return cells.groupBy(*RATE_SERIES, "month").agg(
+    return in_portions(cells, partitions, RATE_SERIES).groupBy(*RATE_SERIES, "month").agg(
         F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.bool_or("is_rated").alias("is_rated")
     )
 
