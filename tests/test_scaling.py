@@ -123,3 +123,14 @@ def test_a_merged_fact_shuffles_only_the_revised_months(rates, feed, tmp_path):
     merged = refresh.merge_rate_revisions(rates, feed, str(tmp_path))
     assert shuffled_rows(merged) < 1.1 * ROWS / MONTHS
     assert_rows(merged.groupBy("revision_id").count(), [(None, ROWS - 1), (1, 1)])
+
+
+def test_a_long_mart_is_gzipped_and_stays_in_order(rates, tmp_path, configure):
+    configure(publish.MAX_PLAIN_CSV_ROWS_SETTING, ROWS)
+    configure(skew.PARTITION_ROWS_SETTING, ROWS // 20)
+    marts.publish_contribution_mart(rates, tmp_path)
+    parts = sorted((tmp_path / f"{schemas.CONTRIBUTION_MART_NAME}.csv").glob("part-*"))
+    rows = [line.split(b",") for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()[1:]]
+    keys = [(date, industry, state) for _, date, _, state, industry, *_ in rows]
+    assert len(parts) >= 20
+    assert keys == sorted(keys) and len(keys) == ROWS + MONTHS * STATES

@@ -15,7 +15,15 @@ from tillscope.functions.months import half_year
 from tillscope.functions.numbers import percent, positive_part, settled
 from tillscope.schemas import MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
-from tillscope.skew import OrderedGroups, broadcast_if_small, by_market_size, skew_join, sorted_evenly, top_rows
+from tillscope.skew import (
+    OrderedGroups,
+    broadcast_if_small,
+    by_market_size,
+    partitions_for,
+    skew_join,
+    sorted_evenly,
+    top_rows,
+)
 from tillscope.storage import materialize
 
 # The rows among which growth is shared out and states are ranked.
@@ -74,10 +82,11 @@ def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order:
         only: The markets, months and industries to compute; all of them by default.
         in_order: Sort each market's rows by month, industry and state, as they are published.
     """
+    partitions = partitions_for(rates.sparkSession, rates.count()) if only is None else []
     scored = by_market_size(
         growth_panel(rates, only),
         rates.select(*MARKET_MONTH),
-        ordinary=partial(_score_in_windows, in_order=in_order),
+        ordinary=partial(_score_in_windows, in_order=in_order, partitions=partitions),
         hot=partial(_score_by_joins, in_order=in_order),
     )
     return scored.select(
@@ -89,12 +98,16 @@ def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order:
     )
 
 
-def _score_in_windows(panel: DataFrame, in_order: bool) -> DataFrame:
+def _score_in_windows(panel: DataFrame, in_order: bool, partitions: list[int]) -> DataFrame:
     """One shuffle serves both windows and, when it is by range, the published order as well."""
     ranked = Window.partitionBy(*PEER_GROUP).orderBy(*rank_order())
     whole_group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Flooring a rate again is cheaper than shuffling it twice.
+    rows = panel.drop("pos_yoy")
+    shuffle = rows.repartitionByRange if in_order else rows.repartition
     scored = (
-        (panel.repartitionByRange(*PEER_GROUP) if in_order else panel.repartition(*PEER_GROUP))
+        shuffle(*partitions, *PEER_GROUP)
+        .withColumn("pos_yoy", positive_part("yoy_pct"))
         .withColumn("region_growth", F.sum("pos_yoy").over(Window.partitionBy(*PEER_GROUP, "region")))
         .withColumn("group_growth", F.sum("pos_yoy").over(whole_group))
         .withColumn("state_rank", F.row_number().over(ranked))
