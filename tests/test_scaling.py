@@ -134,3 +134,10 @@ def test_a_long_mart_is_gzipped_and_stays_in_order(rates, tmp_path, configure):
     keys = [(date, industry, state) for _, date, _, state, industry, *_ in rows]
     assert len(parts) >= 20
     assert keys == sorted(keys) and len(keys) == ROWS + MONTHS * STATES
+
+
+def test_slices_shuffle_only_the_chosen_industries(spark, rates, configure):
+    configure(skew.MAX_TASK_ROWS_SETTING, STATES * INDUSTRIES)
+    choices = [(view, 1, None, None, None, "Absent" if view else "I1") for view in range(130)]
+    slices = dashboards.contribution_slices(rates, table(spark, "dashboard_views", choices))
+    assert max(shuffles_of(slices))[0] == slices.count() == MONTHS * STATES

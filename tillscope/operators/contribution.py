@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import ColumnOrName, as_column
 from tillscope.functions.months import half_year
 from tillscope.functions.numbers import percent, positive_part, settled
-from tillscope.schemas import MARKET_MONTH
+from tillscope.schemas import MARKET_INDUSTRY, MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
 from tillscope.skew import (
     OrderedGroups,
     broadcast_if_small,
     by_market_size,
+    filter_by_market,
     partitions_for,
     skew_join,
     sorted_evenly,
@@ -61,16 +62,26 @@ def growth_panel(rates: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The fact's rows and its ``All Industries`` rows, with ``pos_yoy``: the rate, floored last.
 
     ``only`` names the markets, months and industries that are needed. The fact is cut down to them before
-    anything is averaged.
+    anything is averaged or shuffled.
     """
     single = overall = rates
     if only is not None:
-        single = skew_join(rates, only, PEER_GROUP, "left_semi")
-        overall = skew_join(rates, only.where(F.col("industry") == ALL_INDUSTRIES), MARKET_MONTH, "left_semi")
+        markets = _months_by_industry(only)
+        single, overall = (
+            filter_by_market(rates, markets, F.array_contains(F.try_element_at("_months", industry), F.col("date")))
+            for industry in (F.col("industry"), F.lit(ALL_INDUSTRIES))
+        )
     panel = single.select(*_PANEL_COLUMNS).unionByName(all_industries(overall))
     return panel.withColumn("pos_yoy", positive_part("yoy_pct"))
 
 
+def _months_by_industry(groups: DataFrame) -> DataFrame:
+    """Peer groups as one row per market, in which ``_months`` maps each industry to its months."""
+    industries = groups.dropna(subset="industry").groupBy(*MARKET_INDUSTRY).agg(F.collect_set("date").alias("months"))
+    months = F.map_from_entries(F.collect_list(F.struct("industry", "months")))
+    return broadcast_if_small(industries.groupBy("market_id").agg(months.alias("_months")))
+
+
 def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order: bool = False) -> DataFrame:
     """The contribution mart: every panel row with its own and its region's share of growth, and its tier.
 
