@@ -113,6 +113,10 @@ def views(spark, configure):
     return table(spark, "dashboard_views", [(view, 1, "2024-03", "2024-03", None, "I1") for view in range(5)])
 
 
+def test_breakdown_charts_shuffle_only_the_chosen_industries(rates, views):
+    assert max(shuffles_of(dashboards.breakdown_charts(rates, views)))[0] <= STATES
+
+
 def test_past_releases_shuffle_only_the_revised_months(rates, feed):
     for fact in (revisions.rates_by_release(rates, feed), revisions.rates_at_release(rates, feed, "2024-06")):
         assert shuffled_rows(fact) < 1.1 * ROWS / MONTHS
