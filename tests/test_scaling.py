@@ -129,6 +129,10 @@ def test_a_merged_fact_shuffles_only_the_revised_months(rates, feed, tmp_path):
     assert_rows(merged.groupBy("revision_id").count(), [(None, ROWS - 1), (1, 1)])
 
 
+def test_risk_sheets_shuffle_only_the_chosen_industries(rates, views):
+    assert max(shuffles_of(dashboards.risk_sheets(rates, views)))[0] <= STATES
+
+
 def test_a_long_mart_is_gzipped_and_stays_in_order(rates, tmp_path, configure):
     configure(publish.MAX_PLAIN_CSV_ROWS_SETTING, ROWS)
     configure(skew.PARTITION_ROWS_SETTING, ROWS // 20)
