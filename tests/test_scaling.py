@@ -149,3 +149,14 @@ def test_slices_shuffle_only_the_chosen_industries(spark, rates, configure):
     choices = [(view, 1, None, None, None, "Absent" if view else "I1") for view in range(130)]
     slices = dashboards.contribution_slices(rates, table(spark, "dashboard_views", choices))
     assert max(shuffles_of(slices))[0] == slices.count() == MONTHS * STATES
+
+
+def test_the_rates_fact_is_sorted_in_tasks_sized_by_rows(spark, tmp_path, configure):
+    configure(skew.PARTITION_ROWS_SETTING, 120)
+    header = ",".join(["state,naics", *(f"2022{month:02}" for month in range(1, 13))])
+    lines = [f"S{state},445" + ",1" * 12 for state in range(STATES)]
+    files = table(spark, "rate_files", [(1, 1, "a.csv", builders.NOON, "\n".join([header, *lines]).encode())])
+    states = table(spark, "state_region_map", [(1, f"S{state}", None, "West", None, None) for state in range(STATES)])
+    stored = facts.publish_rates_fact(files, builders.crosswalk(spark), states, str(tmp_path))
+    sizes = [row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 12 * STATES and max(sizes) <= 2 * 120

@@ -16,7 +16,7 @@ from tillscope.sources.csv_files import BARE_MONTH_PATTERN, PREFIXED_MONTH_PATTE
 _TEXTS = "array<string>"
 
 # A row of means holds this many months of one series. Its "start" is their place in the window, from 1.
-_MONTHS_PER_ROW = 12
+MONTHS_PER_ROW = 12
 _ROW_KEY = [*RATE_SERIES, "start", "reported"]
 
 
@@ -80,8 +80,8 @@ def series_means(
     mapped = map_industry_or_total(lines, crosswalk).where(F.col("industry").isNotNull())
     years = (
         mapped.withColumns({"state": trimmed("state"), "rates": F.transform("cells", parse_number)})
-        .withColumn("start", F.explode(F.lit(list(range(1, len(window.months) + 1, _MONTHS_PER_ROW)))))
-        .withColumns({name: F.slice(name, "start", _MONTHS_PER_ROW) for name in ("rates", "reported")})
+        .withColumn("start", F.explode(F.lit(list(range(1, len(window.months) + 1, MONTHS_PER_ROW)))))
+        .withColumns({name: F.slice(name, "start", MONTHS_PER_ROW) for name in ("rates", "reported")})
     )
     statistics = {"yoy_pct": _per_month(F.avg), **(extras or {})}
     return years.groupBy(*_ROW_KEY).agg(*[value.alias(name) for name, value in statistics.items()])
@@ -107,7 +107,7 @@ def monthly_rates(series: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Da
     arrays = [name for name, kind in series.dtypes if kind.startswith("array")]
     scalars = [name for name in series.columns if name not in arrays]
     statistics = [name for name in series.columns if name not in (*_ROW_KEY, "region")]
-    dates = F.slice(F.lit(window.months), "start", _MONTHS_PER_ROW).alias("date")
+    dates = F.slice(F.lit(window.months), "start", MONTHS_PER_ROW).alias("date")
     return (
         series.select(*scalars, F.inline(F.arrays_zip(dates, *arrays)))
         .where("reported")
@@ -117,7 +117,7 @@ def monthly_rates(series: DataFrame, window: MonthRange = ANALYSIS_WINDOW) -> Da
 
 
 def _per_month(aggregate: Callable[[Column], Column]) -> Column:
-    return F.array(*[aggregate(F.get("rates", month)) for month in range(_MONTHS_PER_ROW)])
+    return F.array(*[aggregate(F.get("rates", month)) for month in range(MONTHS_PER_ROW)])
 
 
 def _month_named(column: str) -> str:

@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 from tillscope import schemas
 from tillscope.operators.long_levels import long_levels
 from tillscope.operators.sheets import faulty_sheets, sheet_layouts, sheet_levels
-from tillscope.operators.wide_rates import monthly_rates, series_means, with_regions
+from tillscope.operators.wide_rates import MONTHS_PER_ROW, monthly_rates, series_means, with_regions
 from tillscope.plans.scans import publish_reconciliation
 from tillscope.session import run_together
 from tillscope.settings import ANALYSIS_WINDOW, MonthRange
 from tillscope.sinks.publish import publish_table, report_issues, write_csv
-from tillscope.skew import Transform, broadcast_if_small, skew_join
+from tillscope.skew import Transform, broadcast_if_small, partitions_for, skew_join
 from tillscope.sources.landing import Landing, read_landing
 from tillscope.sources.long_csv import read_long_lines, unusable_long_files
 from tillscope.sources.wide_csv import market_layouts, read_wide_lines, unusable_markets
@@ -197,9 +197,11 @@ def _load_report(markets: DataFrame, levels: DataFrame, rates: DataFrame) -> Dat
 
 def _publish_series(series: DataFrame, output_dir: str, window: MonthRange) -> DataFrame:
     """Publish the rates fact clustered by month and market, so that a filter on either skips most of it."""
-    # The shuffle is cheap here, while a row still holds twelve months.
-    by_year = series.repartitionByRange("start", *schemas.MARKET_STATE)
-    rates = monthly_rates(by_year, window).sortWithinPartitions(*schemas.MARKET_MONTH)
+    # The shuffle is cheap here, while a row still holds twelve months. Its tasks are sized for the sort after it.
+    partitions = partitions_for(series.sparkSession, series.count() * MONTHS_PER_ROW)
+    by_year = series.repartitionByRange(*partitions, "start", *schemas.MARKET_STATE)
+    # The same order in every month makes the files, and every later shuffle of them, compress better.
+    rates = monthly_rates(by_year, window).sortWithinPartitions(*schemas.MARKET_MONTH, "industry", "region", "state")
     return _publish_fact(rates, output_dir, schemas.RATES_FACT_NAME)
 
 
