@@ -106,6 +106,12 @@ def test_a_refreshed_mart_is_read_without_shuffling_it(rates, feed, tmp_path):
     assert refreshed.count() == STATES * (INDUSTRIES + 1)
 
 
+def test_a_join_adds_no_noise_to_the_rows_that_it_shuffles(rates):
+    joined = skew.skew_join(rates, rates.select(*schemas.RATE_KEY), schemas.RATE_KEY)
+    hashed = re.findall(r"xxhash64\(.*?, 42\)", joined._jdf.queryExecution().optimizedPlan().toString())
+    assert hashed and not any("state" in keys for keys in hashed)
+
+
 @pytest.fixture
 def views(spark, configure):
     """Views of one month and industry, too many to be broadcast one by one."""

@@ -55,7 +55,7 @@ def write_csv(
 
 def write_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite a table as Parquet."""
-    frame.write.mode("overwrite").parquet(table_path(folder, name))
+    frame.write.mode("overwrite").parquet(table_path(folder, name), compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(table_path(folder, name))
 
 

@@ -77,9 +77,10 @@ def skew_join(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """An equi-join in which adaptive execution is free to split a hot key of ``frame`` over many tasks.
 
     Spark declines to split if ``other`` is an aggregate on the same keys, or if a later step could
-    reuse the join's partitioning. Joining on the keys' hash as well rules both out.
+    reuse the join's partitioning. Joining on a hash as well rules both out. It is that of the first key
+    alone, which repeats from row to row and so adds next to nothing to a compressed shuffle.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(frame.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(F.col(keys[0]).cast(frame.schema[keys[0]].dataType))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (frame, other))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
