@@ -166,3 +166,33 @@ def test_the_rates_fact_is_sorted_in_tasks_sized_by_rows(spark, tmp_path, config
     stored = facts.publish_rates_fact(files, builders.crosswalk(spark), states, str(tmp_path))
     sizes = [row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 12 * STATES and max(sizes) <= 2 * 120
+
+
+def test_maps_shuffle_only_the_chosen_industries(rates, views):
+    maps = dashboards.state_maps(rates, views)
+    assert max(shuffles_of(maps))[0] <= STATES
+    assert maps.count() == views.count() * STATES
+
+
+@pytest.fixture
+def overall_view(spark, configure):
+    """A view of all months and industries, in a session that spreads the means over many tasks."""
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return table(spark, "dashboard_views", [(1, 1, None, None, None, None)])
+
+
+def test_breakdown_charts_share_their_means_and_shuffle_them_once_each(rates, overall_view):
+    assert shuffled_rows(dashboards.breakdown_charts(rates, overall_view)) < 3.1 * MONTHS * STATES
+
+
+@pytest.fixture
+def long_views(spark, configure):
+    """Views of one industry over all months. A row for each of their months could not be broadcast."""
+    configure(skew.MAX_TASK_ROWS_SETTING, STATES * INDUSTRIES)
+    return table(spark, "dashboard_views", [(view, 1, None, None, None, "I1") for view in range(2 * STATES)])
+
+
+@pytest.mark.parametrize("serve", [dashboards.breakdown_charts, dashboards.contribution_slices])
+def test_views_are_not_shuffled_month_by_month(rates, long_views, serve):
+    assert max(shuffles_of(serve(rates, long_views)))[0] <= MONTHS * STATES

@@ -5,6 +5,7 @@ before the shuffle, so a market with millions of states needs no special treatme
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillscope.operators.contribution import (
 )
 from tillscope.operators.periods import latest_month
 from tillscope.schemas import MARKET_MONTH, MARKET_STATE
-from tillscope.skew import OrderedGroups, skew_join, top_rows
+from tillscope.skew import OrderedGroups, Transform, by_market_size, skew_join, top_rows
 
 # The number of states whose share of growth is the headline measure of concentration.
 LEADER_COUNT = 5
@@ -83,10 +84,26 @@ def top_against_rest(rates: DataFrame, only: DataFrame | None = None) -> DataFra
         bucket("Top5", top_count, top_growing, F.col("top5_growth")),
         bucket("Rest", rows - top_count, growing - top_growing, F.col("rest_growth")),
     )
-    shares = _leaders_and_rest(growth_panel(rates, only), PEER_GROUP)
+    shares = _summarize_panel(rates, only, _ranked_leaders_and_rest, partial(_leaders_and_rest, keys=PEER_GROUP))
     return shares.select(*PEER_GROUP, F.inline(buckets)).where("row_count > 0")
 
 
+def _summarize_panel(rates: DataFrame, only: DataFrame | None, of_ranked: Transform, of_any: Transform) -> DataFrame:
+    """Summarize the growth panel by ``of_any``, or by ``of_ranked``, which does the same given each row's ``rank``.
+
+    Much of a panel that is cut to ``only`` some groups is ``All Industries`` means. Averaging scatters them,
+    so the more tasks there are, the less a summary shrinks before its shuffles. Ordinary markets are
+    therefore shuffled just once, and ranked in full.
+    """
+    panel = growth_panel(rates, only)
+    if only is None:
+        return of_any(panel)
+    rank = F.row_number().over(Window.partitionBy(*PEER_GROUP).orderBy(F.desc("pos_yoy")))
+    return by_market_size(
+        panel, rates.select(*MARKET_MONTH), ordinary=lambda rows: of_ranked(rows.withColumn("rank", rank)), hot=of_any
+    )
+
+
 def dependency_ratio(rates: DataFrame) -> DataFrame:
     """The growth that the top five states supply for each unit supplied by all others together."""
     return _leaders_and_rest(state_growth(rates), MARKET_MONTH).select(
@@ -118,6 +135,17 @@ def _leaders_and_rest(growth: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _ranked_leaders_and_rest(panel: DataFrame) -> DataFrame:
+    """:func:`_leaders_and_rest` of peer groups in which every row has its ``rank``."""
+    rate, leads = F.col("pos_yoy"), F.col("rank") <= LEADER_COUNT
+    return panel.groupBy(*PEER_GROUP).agg(
+        F.sum(F.when(leads, rate)).alias("top5_growth"),
+        F.count("*").alias("row_count"),
+        F.count_if(rate > 0).alias("growing_rows"),
+        or_zero(F.sum(F.when(~leads, rate))).alias("rest_growth"),
+    )
+
+
 def direction_of(change: Column) -> Column:
     """A change in concentration as a word."""
     return F.when(change > 0, "rising").when(change < 0, "falling").when(change == 0, "flat")

@@ -17,6 +17,7 @@ from tillscope.schemas import MARKET_INDUSTRY, MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
 from tillscope.skew import (
     OrderedGroups,
+    already_stored,
     broadcast_if_small,
     by_market_size,
     filter_by_market,
@@ -64,22 +65,30 @@ def growth_panel(rates: DataFrame, only: DataFrame | None = None) -> DataFrame:
     ``only`` names the markets, months and industries that are needed. The fact is cut down to them before
     anything is averaged or shuffled.
     """
-    single = overall = rates
-    if only is not None:
-        markets = _months_by_industry(only)
-        single, overall = (
-            filter_by_market(rates, markets, F.array_contains(F.try_element_at("_months", industry), F.col("date")))
-            for industry in (F.col("industry"), F.lit(ALL_INDUSTRIES))
-        )
+    single, overall = (rates, rates) if only is None else rows_behind(rates, only)
     panel = single.select(*_PANEL_COLUMNS).unionByName(all_industries(overall))
     return panel.withColumn("pos_yoy", positive_part("yoy_pct"))
 
 
+def rows_behind(rates: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact's rows for those peer groups that name one industry, and for those of ``All Industries``.
+
+    ``groups`` should be cheap to read again. No copy of it is stored, so that two panels of the same
+    groups are the same plan to Spark, and share their shuffle.
+    """
+    markets = _months_by_industry(groups)
+    single, overall = (
+        filter_by_market(rates, markets, F.array_contains(F.try_element_at("_months", industry), F.col("date")))
+        for industry in (F.col("industry"), F.lit(ALL_INDUSTRIES))
+    )
+    return single, overall
+
+
 def _months_by_industry(groups: DataFrame) -> DataFrame:
     """Peer groups as one row per market, in which ``_months`` maps each industry to its months."""
     industries = groups.dropna(subset="industry").groupBy(*MARKET_INDUSTRY).agg(F.collect_set("date").alias("months"))
     months = F.map_from_entries(F.collect_list(F.struct("industry", "months")))
-    return broadcast_if_small(industries.groupBy("market_id").agg(months.alias("_months")))
+    return broadcast_if_small(industries.groupBy("market_id").agg(months.alias("_months")), already_stored)
 
 
 def contribution_mart(rates: DataFrame, only: DataFrame | None = None, in_order: bool = False) -> DataFrame:
@@ -155,16 +164,21 @@ def by_region(rates: DataFrame, only: DataFrame | None = None) -> DataFrame:
 
     def summed(panel: DataFrame, state_count: Column) -> DataFrame:
         regions = panel.groupBy(*PEER_GROUP, "region")
-        return regions.agg(state_count.cast("long").alias("state_count"), F.sum("pos_yoy").alias("pos_yoy"))
+        sums = regions.agg(state_count.cast("long").alias("state_count"), F.sum("pos_yoy").alias("pos_yoy"))
+        return sums.withColumn("share", _share_within(PEER_GROUP))
+
+    def ordinary(panel: DataFrame) -> DataFrame:
+        # Much of a cut panel is means, which lie too scattered to combine. One shuffle serves sums and shares.
+        rows = panel if only is None else panel.repartition(*PEER_GROUP)
+        # A small set of states combines before the shuffle, whereas a distinct count shuffles every state.
+        return summed(rows, F.size(F.collect_set("state")))
 
-    # A small set of states combines before the shuffle, whereas a distinct count shuffles every state.
-    regions = by_market_size(
+    return by_market_size(
         growth_panel(rates, only),
         rates.select(*MARKET_MONTH),
-        ordinary=partial(summed, state_count=F.size(F.collect_set("state"))),
+        ordinary=ordinary,
         hot=partial(summed, state_count=F.count_distinct("state")),
     )
-    return regions.withColumn("share", _share_within(PEER_GROUP))
 
 
 def by_industry(rates: DataFrame) -> DataFrame:

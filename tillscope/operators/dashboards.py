@@ -11,10 +11,10 @@ from tillscope.functions.columns import ColumnOrName, as_column
 from tillscope.functions.months import month_at, month_index
 from tillscope.functions.numbers import or_zero, settled
 from tillscope.operators import concentration
-from tillscope.operators.contribution import PEER_GROUP, by_region, contribution_mart, growth_panel
+from tillscope.operators.contribution import PEER_GROUP, by_region, contribution_mart, growth_panel, rows_behind
 from tillscope.operators.periods import TRAILING_MONTHS, in_months_of, market_extents
 from tillscope.operators.trends import industry_mix, industry_totals, period_growth
-from tillscope.schemas import MARKET_MONTH
+from tillscope.schemas import MARKET_INDUSTRY, MARKET_MONTH
 from tillscope.settings import ALL_INDUSTRIES
 from tillscope.skew import broadcast_if_small, skew_join, top_rows
 from tillscope.storage import materialize
@@ -38,21 +38,23 @@ def selection_growth(levels: DataFrame, views: DataFrame) -> DataFrame:
 
 def contribution_slices(rates: DataFrame, views: DataFrame) -> DataFrame:
     """Per view, the contribution mart's rows for its industry and dates. Only those groups are computed."""
-    wanted = _wanted_groups(views, rates)
-    mart = contribution_mart(in_months_of(rates, wanted), only=wanted)
-    return skew_join(mart, wanted, PEER_GROUP, "inner").select("view_id", *mart.columns)
+    ranges = broadcast_if_small(_rate_ranges(views, rates))
+    wanted = _wanted_groups(ranges)
+    return _per_view(contribution_mart(in_months_of(rates, wanted), only=wanted), ranges)
 
 
 def state_maps(rates: DataFrame, views: DataFrame) -> DataFrame:
     """Per view, each state's mean rate in the view's last month and industry. Declines stay negative."""
-    last_month = month_at("range_end").alias("date")
-    maps = broadcast_if_small(_with_ranges(views, rates).select("view_id", "market_id", last_month, "choice"))
-    return (
-        skew_join(in_months_of(rates, maps), maps, MARKET_MONTH, "inner")
-        .where((F.col("choice") == ALL_INDUSTRIES) | (F.col("choice") == F.col("industry")))
-        .groupBy("view_id", *MARKET_MONTH, F.col("choice").alias("industry"), "state")
+    shown = [month_at("range_end").alias("date"), F.col("choice").alias("industry")]
+    maps = _stored_for_merging(_with_ranges(views, rates).select("view_id", "market_id", *shown).distinct())
+    single, overall = rows_behind(in_months_of(rates, maps), maps)
+    means = (
+        single.where(F.col("industry") != ALL_INDUSTRIES)
+        .unionByName(overall.withColumn("industry", F.lit(ALL_INDUSTRIES)))
+        .groupBy(*PEER_GROUP, "state")
         .agg(settled(F.avg("yoy_pct")).alias("yoy_pct"))
     )
+    return skew_join(means, maps, PEER_GROUP, "inner").select("view_id", *means.columns)
 
 
 def overview_charts(selections: DataFrame, levels: DataFrame, views: DataFrame) -> DataFrame:
@@ -71,10 +73,11 @@ def overview_charts(selections: DataFrame, levels: DataFrame, views: DataFrame)
 
 def breakdown_charts(rates: DataFrame, views: DataFrame) -> DataFrame:
     """The points of each view's shares of growth: by region, and of the top five against the rest."""
-    wanted = _wanted_groups(views, rates)
+    ranges = _stored_for_merging(_rate_ranges(views, rates))
+    wanted = _wanted_groups(ranges)
     needed = in_months_of(rates, wanted)
-    regions = skew_join(by_region(needed, wanted), wanted, PEER_GROUP, "inner")
-    buckets = skew_join(concentration.top_against_rest(needed, wanted), wanted, PEER_GROUP, "inner")
+    regions = _per_view(by_region(needed, wanted), ranges)
+    buckets = _per_view(concentration.top_against_rest(needed, wanted), ranges)
     return _charts(regions, _point("region_contribution", "region", "date", "share")).unionByName(
         _charts(buckets, _point("top_vs_long_tail", "bucket", "date", "share"))
     )
@@ -104,7 +107,7 @@ def risk_sheets(rates: DataFrame, views: DataFrame) -> DataFrame:
             value.alias("chart_value"),
         )
 
-    trend = materialize(with_shares(_wanted_groups(views, rates)))
+    trend = materialize(with_shares(broadcast_if_small(_wanted_groups(_rate_ranges(views, rates)))))
     latest = broadcast_if_small(top_rows(trend, ["view_id"], [F.desc("date")], 1, "recency"))
     leaders = concentration.ranked_leaders(growth_panel(in_months_of(rates, latest), latest))
     year_before = month_at(month_index("date") - 12).alias("date")
@@ -139,13 +142,33 @@ def _is_chosen() -> Column:
     return (or_zero(F.array_size("level_industries")) == 0) | F.array_contains("level_industries", F.col("industry"))
 
 
-def _wanted_groups(views: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per view and month of its range that its market's rates span, with its industry."""
-    start = F.greatest("range_start", month_index("earliest_month"))
-    end = F.least("range_end", month_index("latest_month"))
-    months = _with_ranges(views, rates).withColumn("month", F.explode(F.when(start <= end, F.sequence(start, end))))
-    groups = months.select("view_id", "market_id", month_at("month").alias("date"), F.col("choice").alias("industry"))
-    return broadcast_if_small(groups)
+def _rate_ranges(views: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per view, with its industry and the part of its range that its market's rates span, if any."""
+    ranges = _with_ranges(views, rates).select(
+        "view_id",
+        "market_id",
+        F.col("choice").alias("industry"),
+        F.greatest("range_start", month_index("earliest_month")).alias("range_start"),
+        F.least("range_end", month_index("latest_month")).alias("range_end"),
+    )
+    return ranges.where(F.col("range_start") <= F.col("range_end"))
+
+
+def _wanted_groups(ranges: DataFrame) -> DataFrame:
+    """One row per view and month of its range, with its industry."""
+    months = ranges.withColumn("month", F.explode(F.sequence("range_start", "range_end")))
+    return months.select("view_id", "market_id", month_at("month").alias("date"), "industry")
+
+
+def _per_view(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows of peer groups, once for each view that shows them. A view joins as one row, however long its range."""
+    in_range = month_index("date").between(F.col("range_start"), F.col("range_end"))
+    return skew_join(rows, ranges, MARKET_INDUSTRY, "inner").where(in_range).select("view_id", *rows.columns)
+
+
+def _stored_for_merging(views: DataFrame) -> DataFrame:
+    """Views as a join side for finished figures. Those are cheap to shuffle, so one plan serves every size."""
+    return materialize(views).hint("merge")
 
 
 def _with_ranges(views: DataFrame, fact: DataFrame) -> DataFrame:
