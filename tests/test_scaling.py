@@ -196,3 +196,29 @@ def long_views(spark, configure):
 @pytest.mark.parametrize("serve", [dashboards.breakdown_charts, dashboards.contribution_slices])
 def test_views_are_not_shuffled_month_by_month(rates, long_views, serve):
     assert max(shuffles_of(serve(rates, long_views)))[0] <= MONTHS * STATES
+
+
+@pytest.fixture
+def stored_trends(monkeypatch):
+    """The plans of the share trends that the risk sheets store."""
+    trends = []
+
+    def store(frame):
+        if "top5_share_pct" in frame.columns:
+            trends.append(frame)
+        return materialize(frame)
+
+    monkeypatch.setattr(dashboards, "materialize", store)
+    return trends
+
+
+def test_the_risk_trend_shuffles_its_means_once(rates, overall_view, stored_trends):
+    dashboards.risk_sheets(rates, overall_view)
+    assert shuffled_rows(stored_trends[0]) < 2.05 * MONTHS * STATES
+    # One shuffle averages the states and one ranks them. All others hold at most a row per month.
+    assert [rows for rows, _ in shuffles_of(stored_trends[0]) if rows > MONTHS] == [MONTHS * STATES] * 2
+
+
+def test_the_risk_trend_does_not_shuffle_views_month_by_month(rates, long_views, stored_trends):
+    dashboards.risk_sheets(rates, long_views)
+    assert max(shuffles_of(stored_trends[0]))[0] <= MONTHS * STATES

@@ -44,10 +44,16 @@ def top_shares(growth: DataFrame, keys: list[str], sizes: Sequence[int] = (LEADE
     ``top{n}_growth`` and ``top{n}_share_pct``.
     """
     largest = top_rows(growth.where("pos_yoy > 0"), keys, [F.desc("pos_yoy")], max(sizes), "rank")
-    sums = largest.groupBy(*keys).agg(
-        *[F.sum(F.when(F.col("rank") <= n, F.col("pos_yoy"))).alias(f"top{n}_growth") for n in sizes]
-    )
-    result = _beside(_group_totals(growth, keys), sums, keys)
+    sums = largest.groupBy(*keys).agg(*_top_sums(sizes))
+    return _with_top_shares(_beside(_group_totals(growth, keys), sums, keys), sizes)
+
+
+def _top_sums(sizes: Sequence[int]) -> list[Column]:
+    return [F.sum(F.when(F.col("rank") <= n, F.col("pos_yoy"))).alias(f"top{n}_growth") for n in sizes]
+
+
+def _with_top_shares(sums: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    result = sums
     for n in sizes:
         # Where the top takes all, it gets the total itself, and its share is 100 to the last digit.
         top = F.when(F.col("growing_rows") <= n, F.col("total_growth")).otherwise(F.col(f"top{n}_growth"))
@@ -63,7 +69,11 @@ def leaders_share(rates: DataFrame) -> DataFrame:
 
 def share_trend(rates: DataFrame, sizes: Sequence[int] = TREND_SIZES, only: DataFrame | None = None) -> DataFrame:
     """The share of growth held by the top states, per month, for every industry and for all of them."""
-    shares = top_shares(growth_panel(rates, only), PEER_GROUP, sizes)
+
+    def of_ranked(panel: DataFrame) -> DataFrame:
+        return _with_top_shares(_group_totals(panel, PEER_GROUP, *_top_sums(sizes)), sizes)
+
+    shares = _summarize_panel(rates, only, of_ranked, partial(top_shares, keys=PEER_GROUP, sizes=sizes))
     return shares.select(*PEER_GROUP, "row_count", *[f"top{n}_share_pct" for n in sizes])
 
 
@@ -298,11 +308,12 @@ def _unless_negligible(total: Column) -> Column:
     return F.when(F.abs(total) > _NEGLIGIBLE_SUM, total)
 
 
-def _group_totals(growth: DataFrame, keys: list[str]) -> DataFrame:
+def _group_totals(growth: DataFrame, keys: list[str], *further: Column) -> DataFrame:
     return growth.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("pos_yoy") > 0).alias("growing_rows"),
         F.sum("pos_yoy").alias("total_growth"),
+        *further,
     )
 
 

@@ -91,9 +91,9 @@ def risk_sheets(rates: DataFrame, views: DataFrame) -> DataFrame:
     * ``callout``: the change of that month's top-five share on the year, even from outside the range.
     """
 
-    def with_shares(groups: DataFrame) -> DataFrame:
-        shares = concentration.share_trend(in_months_of(rates, groups), only=groups)
-        return skew_join(shares, groups, PEER_GROUP, "inner")
+    def with_shares(ranges: DataFrame) -> DataFrame:
+        wanted = _wanted_groups(ranges)
+        return _per_view(concentration.share_trend(in_months_of(rates, wanted), only=wanted), ranges)
 
     def sheet(rows: DataFrame, name: str, position: Column, label: Column, value: Column) -> DataFrame:
         return rows.select(
@@ -107,11 +107,11 @@ def risk_sheets(rates: DataFrame, views: DataFrame) -> DataFrame:
             value.alias("chart_value"),
         )
 
-    trend = materialize(with_shares(broadcast_if_small(_wanted_groups(_rate_ranges(views, rates)))))
-    latest = broadcast_if_small(top_rows(trend, ["view_id"], [F.desc("date")], 1, "recency"))
+    trend = materialize(with_shares(_stored_for_merging(_rate_ranges(views, rates))).drop("row_count"))
+    latest = _stored_for_merging(top_rows(trend, ["view_id"], [F.desc("date")], 1, "recency"))
     leaders = concentration.ranked_leaders(growth_panel(in_months_of(rates, latest), latest))
-    year_before = month_at(month_index("date") - 12).alias("date")
-    prior = with_shares(latest.select("view_id", "market_id", year_before, "industry"))
+    year_before = [(month_index("date") - 12).alias(end) for end in ("range_start", "range_end")]
+    prior = with_shares(latest.select("view_id", *MARKET_INDUSTRY, *year_before))
     compared = latest.join(prior.select("view_id", F.col("top5_share_pct").alias("prior")), "view_id", "left")
     change = settled(F.col("top5_share_pct") - F.col("prior"))
 
@@ -155,9 +155,9 @@ def _rate_ranges(views: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _wanted_groups(ranges: DataFrame) -> DataFrame:
-    """One row per view and month of its range, with its industry."""
+    """The peer groups that the ranges cover, once for each view."""
     months = ranges.withColumn("month", F.explode(F.sequence("range_start", "range_end")))
-    return months.select("view_id", "market_id", month_at("month").alias("date"), "industry")
+    return months.select("market_id", month_at("month").alias("date"), "industry")
 
 
 def _per_view(rows: DataFrame, ranges: DataFrame) -> DataFrame:
